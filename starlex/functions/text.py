@@ -46,16 +46,24 @@ def tokens(column: str = TEXT) -> Column:
     return F.expr(tokens_sql(column))
 
 
-def is_stop_word(token: Column, stop_words: Sequence[str] | None = None) -> Column:
-    """Whether a token is one of the lower-case ``stop_words``, by default the English ones."""
-    return token.isin(list(default_stop_words() if stop_words is None else stop_words))
+def is_stop_word(column: str) -> Column:
+    """Whether the token in ``column`` is an English stop word."""
+    return F.expr(f"`{column}` IN {_default_stop_words_sql()}")
 
 
-def without_stop_words(words: Column, stop_words: Sequence[str] | None = None) -> Column:
-    """The array ``words`` less its stop words, in order and with repeats."""
-    return F.filter(words, lambda token: ~is_stop_word(token, stop_words))
+def without_words(words: Column, unwanted: Sequence[str]) -> Column:
+    """The array ``words`` less the ``unwanted`` ones, in order and with repeats."""
+    return F.filter(words, lambda token: ~token.isin(list(unwanted)))
 
 
 def terms(column: str = TEXT, stop_words: Sequence[str] | None = None) -> Column:
-    """A text's terms: its tokens less the stop words."""
-    return without_stop_words(tokens(column), stop_words)
+    """A text's terms: its tokens less the lower-case ``stop_words``, by default the English ones."""
+    if stop_words is not None:
+        return without_words(tokens(column), stop_words)
+    return F.expr(f"filter({tokens_sql(column)}, token -> token NOT IN {_default_stop_words_sql()})")
+
+
+def _default_stop_words_sql() -> str:
+    """As text, the list reaches the JVM in one call instead of several for each word."""
+    escaped = (word.replace("'", r"\'") for word in default_stop_words())
+    return "('" + "', '".join(escaped) + "')"

@@ -29,7 +29,7 @@ def term_rows(reviews: DataFrame, *keep: str) -> DataFrame:
 
     Stop words go after the explosion, which keeps the whole step in generated code.
     """
-    return reviews.select(*keep, F.explode(tokens()).alias("term")).where(~is_stop_word(F.col("term")))
+    return reviews.select(*keep, F.explode(tokens()).alias("term")).where(~is_stop_word("term"))
 
 
 def hash_terms(rows: DataFrame, num_features: int = NUM_FEATURES, output: str = COUNTS) -> DataFrame:

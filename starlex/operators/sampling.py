@@ -46,6 +46,7 @@ def sharded(rows: DataFrame, shards: int | None = None) -> DataFrame:
     """Deal ``rows`` into even shards, whatever their keys and the files they come from.
 
     Without a count, rows are only shuffled if their partitions are too few to occupy the cluster.
+    Finding that out runs any shuffle that ``rows`` already need, so pass a scan or a cached table.
     """
     if shards is None:
         cores = rows.sparkSession.sparkContext.defaultParallelism

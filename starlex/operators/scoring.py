@@ -18,7 +18,15 @@ from starlex.functions.labels import is_star, sentiment
 from starlex.functions.splits import SEED
 from starlex.functions.text import TEXT
 from starlex.functions.vectors import argmax, cells, values
-from starlex.operators.features import COUNTS, TERMS, counts_at, hash_terms, with_counts_at, with_term_bucket, with_terms
+from starlex.operators.features import (
+    COUNTS,
+    TERMS,
+    counts_at,
+    hash_terms,
+    with_counts_at,
+    with_term_bucket,
+    with_terms,
+)
 from starlex.operators.metrics import weighted_metrics
 from starlex.operators.sampling import KEY
 from starlex.operators.shaping import salted_join, with_costly

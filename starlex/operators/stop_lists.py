@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlex.functions.text import lower_sql, tokens, without_stop_words
+from starlex.functions.text import lower_sql, tokens, without_words
 from starlex.operators.features import TERMS
 from starlex.operators.shaping import salted_join
 
@@ -44,7 +44,7 @@ def _remove_inline(tokenized: DataFrame, lists: dict[str, set[str | None]]) -> D
     versions = [
         F.struct(
             F.lit(name).alias("list_name"),
-            without_stop_words(F.col("tokens"), sorted(words - {None})).alias(TERMS),
+            without_words(F.col("tokens"), sorted(words - {None})).alias(TERMS),
         )
         for name, words in sorted(lists.items())
     ]

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, IDFModel
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +67,17 @@ ELASTIC_NET = Settings(max_iter=10, reg_param=0.1, l1_share=0.8)
 SENTIMENT = Settings(num_classes=2)
 
 
+def text_pipeline(settings: Settings = RIDGE) -> Pipeline:
+    """All steps from ``review_body`` to ``label`` as one unfitted estimator, for use with MLlib's own tools.
+
+    ``fit_text_model`` gives the same model, but tokenizes the text once instead of once per pass.
+    """
+    weighting = IDF(inputCol=COUNTS, outputCol=FEATURES)
+    return Pipeline(
+        stages=[*counting_stages(settings.num_features, settings.stop_words), weighting, _classifier(settings)]
+    )
+
+
 def fit_text_model(reviews: DataFrame, settings: Settings = RIDGE, shards: int | None = None) -> PipelineModel:
     """Fit a model that goes from ``review_body`` to ``label``.
 
@@ -89,16 +100,7 @@ def fit_counts(
         raise ValueError("There are no reviews with text and a valid rating to train on.")
     idf = idf or fit_idf(counts, n_rows)
     tasks = solver_tasks(counts.sparkSession, n_rows)
-    classifier = LogisticRegression(
-        featuresCol=FEATURES,
-        family="binomial" if settings.num_classes == 2 else "multinomial",
-        maxIter=settings.max_iter,
-        regParam=settings.reg_param,
-        elasticNetParam=settings.l1_share,
-        tol=settings.tolerance,
-        maxBlockSizeInMB=BLOCK_MEGABYTES,
-        aggregationDepth=max(2, math.ceil(math.log(tasks, GRADIENT_FAN_IN))),
-    )
+    classifier = _classifier(settings).setAggregationDepth(max(2, math.ceil(math.log(tasks, GRADIENT_FAN_IN))))
     # Declaring the classes gives the model the same shape even if the rows lack the highest ones.
     label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": settings.num_classes}})
     features = idf.transform(counts.coalesce(tasks)).select(label, FEATURES)
@@ -184,5 +186,17 @@ def objective_history(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return small_table(spark, enumerate(history), "iteration int, objective double")
 
 
+def _classifier(settings: Settings) -> LogisticRegression:
+    return LogisticRegression(
+        featuresCol=FEATURES,
+        family="binomial" if settings.num_classes == 2 else "multinomial",
+        maxIter=settings.max_iter,
+        regParam=settings.reg_param,
+        elasticNetParam=settings.l1_share,
+        tol=settings.tolerance,
+        maxBlockSizeInMB=BLOCK_MEGABYTES,
+    )
+
+
 def _labels(classifier: LogisticRegressionModel) -> Sequence[int]:
     return [1] if classifier.getFamily() == "binomial" else list(range(classifier.numClasses))

@@ -42,7 +42,7 @@ def top_terms(
     # Every document is given the empty term, whose frequency is then the number of documents.
     present = reviews.select(F.explode(F.array_union(tokens(), F.array(F.lit("")))).alias("term"))
     vocabulary = materialize(
-        present.where(~is_stop_word(F.col("term"))).groupBy("term").agg(F.count("*").alias("doc_freq"))
+        present.where(~is_stop_word("term")).groupBy("term").agg(F.count("*").alias("doc_freq"))
     )
     num_docs = vocabulary.where(F.col("term") == "").select("doc_freq").scalar()
     occurrences = (
@@ -152,8 +152,7 @@ def estimate_vocabulary(reviews: DataFrame, group: str, log_registers: int = 14)
     One pass fills a HyperLogLog sketch per group, whose standard error is 0.8% by default. The
     overall figure is the union of those sketches, and no term is shuffled.
     """
-    term = F.col("term")
-    kept = F.when(~is_stop_word(term), F.xxhash64(term))
+    kept = F.when(~is_stop_word("term"), F.xxhash64("term"))
     occurrences = reviews.select(group, F.posexplode_outer(tokens()).alias("position", "term")).select(
         group, "position", kept.alias("term_hash"), (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")
     )

@@ -1,6 +1,15 @@
 """What the queries in ``features`` return, in DuckDB's SQL."""
 
-from starlex.plans.common_sql import ARCHIVE, CURRENT_REVIEWS, TERMS, TOKENS, bucket, hashed_terms, lower, weighted_terms
+from starlex.plans.common_sql import (
+    ARCHIVE,
+    CURRENT_REVIEWS,
+    TERMS,
+    TOKENS,
+    bucket,
+    hashed_terms,
+    lower,
+    weighted_terms,
+)
 
 _ARCHIVE_TERMS = f"{ARCHIVE}, {weighted_terms('SELECT review_id AS doc, review_body FROM archive')}"
 
@@ -35,7 +44,8 @@ FROM counts JOIN idf USING (bucket) JOIN documents USING (doc)"""
 
 IDF_BY_FOLD_AND_WIDTH = f"""WITH {ARCHIVE},
 {hashed_terms("SELECT review_id AS doc, * FROM rated WHERE split = 'train'")},
-fitted AS (SELECT doc, held_out_fold FROM documents JOIN unnest([0, 1, 2]) folds(held_out_fold) ON fold <> held_out_fold),
+fitted AS (
+    SELECT doc, held_out_fold FROM documents JOIN unnest([0, 1, 2]) folds(held_out_fold) ON fold <> held_out_fold),
 sizes AS (SELECT held_out_fold, count(*) AS num_docs FROM fitted GROUP BY ALL),
 frequencies AS (
     SELECT num_features, held_out_fold, {bucket("num_features")} AS bucket, count(DISTINCT doc) AS doc_freq

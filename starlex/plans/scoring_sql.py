@@ -29,7 +29,8 @@ judged AS (
     WHERE class = IF(family = 'binomial', {SENTIMENT}, label)),
 {class_metrics("FROM judged", "model_name, split")}
 SELECT model_name, split, n, accuracy, weighted_f1, log_loss
-FROM weighted JOIN (SELECT model_name, split, avg(loss) AS log_loss FROM judged GROUP BY ALL) USING (model_name, split)"""
+FROM weighted
+JOIN (SELECT model_name, split, avg(loss) AS log_loss FROM judged GROUP BY ALL) USING (model_name, split)"""
 
 TOP_WEIGHTED_TERMS = f"""WITH {ARCHIVE}, {hashed_terms(_ALL)},
 strongest AS (

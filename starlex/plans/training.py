@@ -68,8 +68,8 @@ def objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluation_report(spark: SparkSession, data_dir: str, settings: Settings = RIDGE) -> DataFrame:
     """From raw reviews to a model's accuracy and weighted metrics, on its training rows and on the holdout."""
-    _, cells = experiments.fit_and_evaluate(rated_archive(spark, data_dir), settings)
-    return metrics.weighted_metrics(cells, ["split"])
+    evaluation = experiments.fit_and_evaluate(rated_archive(spark, data_dir), settings)
+    return metrics.weighted_metrics(evaluation.cells, ["split"])
 
 
 def cross_validated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from starlex.sources import filesystem
 from starlex.sources.tables import MAX_BATCH_BYTES, REVIEW_SCHEMA
 
 # Input per shard. Compressed text grows about fourfold, to the size of an ordinary scan task.
@@ -58,10 +57,17 @@ class Exports:
         """The URI of each file."""
         return sorted(spark.read.option("recursiveFileLookup", True).text(self.source).inputFiles())
 
-    def even_shards(self, spark: SparkSession) -> int:
-        """How many shards to deal the rows into before heavy work, as one task reads a whole gzip file."""
-        by_size = math.ceil(filesystem.total_bytes(spark, self.source) / BYTES_PER_SHARD)
-        return max(spark.sparkContext.defaultParallelism, by_size)
+    def even_shards(self, spark: SparkSession) -> int | None:
+        """How many shards to deal the rows into before heavy work; None if the scan is even as it is.
+
+        One task reads a whole gzip file, so only a large one makes the shuffle worth its cost.
+        """
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.source)
+        unsplittable = F.when(F.col("path").endswith(".gz"), F.col("length"))
+        total, largest = listing.agg(F.sum("length"), F.max(unsplittable)).first()
+        if (largest or 0) <= BYTES_PER_SHARD:
+            return None
+        return max(spark.sparkContext.defaultParallelism, math.ceil(total / BYTES_PER_SHARD))
 
     def column_types(self, spark: SparkSession) -> DataFrame:
         """``(position, column_name, data_type, non_null)`` of each header column, from one pass over all rows.

@@ -22,12 +22,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def total_bytes(spark: SparkSession, pattern: str) -> int:
-    """The size of all files at or below the addresses that match ``pattern``."""
-    system, path = locate(spark, pattern)
-    return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(path) or [])
-
-
 def publish(spark: SparkSession, address: str, text: str = "") -> None:
     """Create a small file that a reader sees either whole or not at all."""
     system, path = locate(spark, address)

@@ -29,7 +29,8 @@ class Versions:
 
     def committed(self, before: int | None = None) -> dict[int, str]:
         """The folder of each committed version below ``before``, oldest first."""
-        return {number: f"{self.folder}/{name}" for number, name in self._markers() if before is None or number < before}
+        markers = (marker for marker in self._markers() if before is None or marker[0] < before)
+        return {number: f"{self.folder}/{name}" for number, name in markers}
 
     def latest(self, before: int | None = None) -> str | None:
         """The folder of the newest committed version below ``before``, if there is one."""

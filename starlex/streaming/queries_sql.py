@@ -1,6 +1,14 @@
 """What the streams in ``queries`` hold once they have caught up, in DuckDB's SQL."""
 
-from starlex.plans.common_sql import CURRENT_REVIEWS, EVENTS, LATEST_EVENTS, PAIRS, class_metrics, scored, weighted_terms
+from starlex.plans.common_sql import (
+    CURRENT_REVIEWS,
+    EVENTS,
+    LATEST_EVENTS,
+    PAIRS,
+    class_metrics,
+    scored,
+    weighted_terms,
+)
 
 _WITH_TEXT = "SELECT event_id AS doc, * FROM events WHERE review_body IS NOT NULL"
 

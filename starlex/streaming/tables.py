@@ -67,13 +67,10 @@ class ProductRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._votes = KeyedTable(spark, f"{folder}/votes", f"{VERSION_SCHEMA}, product_id bigint, label int", "review_id")
-        self._totals = KeyedTable(
-            spark,
-            f"{folder}/products",
-            "product_id bigint, n_reviews bigint, n_positive bigint, label_sum bigint",
-            "product_id",
-        )
+        votes = f"{VERSION_SCHEMA}, product_id bigint, label int"
+        totals = "product_id bigint, n_reviews bigint, n_positive bigint, label_sum bigint"
+        self._votes = KeyedTable(spark, f"{folder}/votes", votes, "review_id")
+        self._totals = KeyedTable(spark, f"{folder}/products", totals, "product_id")
 
     def result(self) -> DataFrame:
         products = self._totals.read().where(F.col("n_reviews") > 0)
