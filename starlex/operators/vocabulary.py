@@ -198,10 +198,11 @@ def estimate_frequent_terms(reviews: DataFrame, share: float = 0.002) -> DataFra
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"), F.count("*").alias("terms"))
     )
-    top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
+    # Spark cannot combine zero sketches. Grouped by a constant, it is never asked to.
     return (
-        sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("terms").alias("total"))
-        .select("total", F.inline(F.when(F.col("total") > 0, top)))
+        sketches.groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("terms").alias("total"))
+        .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")))
         .where(F.col("count") >= 0.75 * share * F.col("total"))
         .select(F.col("item").alias("term"), F.col("count").alias("occurrences"), F.col("total").alias("total_terms"))
     )
