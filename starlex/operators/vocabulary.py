@@ -74,7 +74,7 @@ def _with_doc_freq(rows: DataFrame, group: str, vocabulary: DataFrame, budget: i
     return (
         rows.join(F.broadcast(common), "term", "left")
         .withColumn("salt", F.when(F.col("common_freq").isNull(), 0).otherwise(F.hash(group)))
-        .join(vocabulary.withColumn("salt", F.lit(0)).hint("shuffle_hash"), ["term", "salt"], "left")
+        .join(vocabulary.withColumn("salt", F.lit(0)).hint("merge"), ["term", "salt"], "left")
         .select(*rows.columns, F.coalesce("common_freq", "doc_freq").alias("doc_freq"))
     )
 

@@ -1,4 +1,4 @@
-"""What all stream jobs share: where they keep their files, and how they are started."""
+"""What all stream jobs share: how they drop redeliveries, where they keep their files, and how they start."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,6 +22,21 @@ STATE_ON_DISK = {
 }
 
 
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Each ``event_id`` of a stream once, however late or often it is delivered again.
+
+    Spark sends all copies of an event to the one task that remembers it. So each reading task first
+    drops the copies within its own Arrow batches, and a storm of redeliveries is never shuffled.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first = np.unique(batch["event_id"].to_numpy(), return_index=True)
+            yield batch.take(first)
+
+    return events.mapInArrow(thinned, events.schema).dropDuplicates(["event_id"])
+
+
 class StreamJob(ABC):
     """A stream and the table that it maintains in ``folder``. The same folder resumes the same job."""
 

@@ -14,7 +14,7 @@ from starlex.operators.online import OnlineModel, with_presence
 from starlex.operators.sampling import with_split
 from starlex.runtime import held
 from starlex.sources.storage import Versions, read_folders
-from starlex.streaming.base import StreamJob
+from starlex.streaming.base import StreamJob, first_deliveries
 
 _HOLDOUT_SCHEMA = "event_id bigint, review_id bigint, label int, review_body string"
 
@@ -44,7 +44,7 @@ class OnlineTraining(StreamJob):
         return self.model().predict(holdout).select("event_id", "review_id", "label", "prediction")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = corpus.rated(stream).select("event_id", "review_id", "label", TEXT).dropDuplicates(["event_id"])
+        events = first_deliveries(corpus.rated(stream).select("event_id", "review_id", "label", TEXT))
         return events.writeStream.foreachBatch(self._learn)
 
     def _learn(self, events: DataFrame, batch: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starlex.operators import corpus, metrics
 from starlex.operators.features import NUM_FEATURES, with_buckets
 from starlex.operators.frequencies import FREQUENCY_SCHEMA, count_documents, idf_table
-from starlex.streaming.base import TotalsJob
+from starlex.streaming.base import TotalsJob, first_deliveries
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -21,12 +21,11 @@ class DailyRatings(TotalsJob):
     def _totals(self, stream: DataFrame) -> DataFrame:
         written = F.col("written_at")
         is_late = F.col("received_at") > written + F.expr(LATE_AFTER)
+        events = corpus.rated(stream.where(written.isNotNull()))
         return (
-            corpus.rated(stream.where(written.isNotNull()))
-            .select("event_id", F.to_date(written).alias("day"), "label", is_late.alias("is_late"))
-            .dropDuplicates(["event_id"])
+            first_deliveries(events.select("event_id", F.to_date(written).alias("day"), "label", is_late.alias("late")))
             .groupBy("day", "label")
-            .agg(F.count("*").alias("n"), F.count_if("is_late").alias("n_late"))
+            .agg(F.count("*").alias("n"), F.count_if("late").alias("n_late"))
         )
 
 
@@ -42,7 +41,7 @@ class DocumentFrequencies(TotalsJob):
     def _totals(self, stream: DataFrame) -> DataFrame:
         # Hashing comes first, so that the shuffle that finds redeliveries carries buckets and not text.
         documents = with_buckets(corpus.with_text(stream), self._num_features).select("event_id", "buckets")
-        return count_documents(documents.dropDuplicates(["event_id"]), F.col("buckets"))
+        return count_documents(first_deliveries(documents), F.col("buckets"))
 
     def _report(self, totals: DataFrame) -> DataFrame:
         return idf_table(totals)

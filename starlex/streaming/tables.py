@@ -15,7 +15,7 @@ from starlex.operators.versions import VERSION, VERSION_SCHEMA, effective_events
 from starlex.runtime import held
 from starlex.sources.storage import KeyedTable
 from starlex.sources.stored_models import StoredModel
-from starlex.streaming.base import AppendJob, StreamJob
+from starlex.streaming.base import AppendJob, StreamJob, first_deliveries
 
 
 class ExportIngestion(AppendJob):
@@ -39,7 +39,7 @@ class EventScoring(AppendJob):
     def _rows(self, stream: DataFrame) -> DataFrame:
         # Scoring the few redeliveries too is cheaper than shuffling all the text to find them first.
         scored = score(corpus.labelled(stream), self._model)
-        return scored.select("event_id", "review_id", "label", "prediction", "probability").dropDuplicates(["event_id"])
+        return first_deliveries(scored.select("event_id", "review_id", "label", "prediction", "probability"))
 
 
 class CorpusUpserts(StreamJob):
