@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from starlex.functions.labels import STARS
 from starlex.functions.vectors import buckets, values
+from starlex.operators import classifiers
 from starlex.operators.features import COUNTS, NUM_FEATURES, TERMS, with_terms
-from starlex.operators.scoring import linear_classifier
 from starlex.operators.training import FEATURES
 
 STEPS_PER_BATCH = 6
@@ -72,7 +72,7 @@ class OnlineModel:
         return self._transform(rows).select(*rows.columns, F.lit(list(STARS))[position].alias("prediction"))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return linear_classifier(self.weights[:, :-1], self.weights[:, -1], FEATURES).transform(rows)
+        return classifiers.from_weights(self.weights[:, :-1], self.weights[:, -1], FEATURES).transform(rows)
 
     def _gradient(self, rows: DataFrame) -> np.ndarray:
         """The gradient of the summed log loss. Spark adds it up by bucket; only those sums are collected."""

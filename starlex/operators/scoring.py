@@ -9,8 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from starlex.functions.labels import is_star, sentiment
 from starlex.functions.splits import SEED
 from starlex.functions.text import TEXT
 from starlex.functions.vectors import argmax, cells, values
+from starlex.operators import classifiers
 from starlex.operators.features import (
     COUNTS,
     TERMS,
@@ -38,24 +37,6 @@ from starlex.sources.stored_models import StoredModel
 MAX_BROADCAST_WEIGHTS = 2**22
 
 
-def linear_classifier(weights: np.ndarray, intercepts: Sequence[float], features: str) -> LogisticRegressionModel:
-    """An MLlib softmax classifier with the given weights, one row per class, over the column ``features``.
-
-    PySpark only offers such a model as the result of a fit, so its JVM constructor is called.
-    """
-    classes, width = weights.shape
-    matrix = DenseMatrix(classes, width, np.ascontiguousarray(weights, np.float64).ravel(), isTransposed=True)
-    java_model = LogisticRegressionModel._new_java_obj(
-        "org.apache.spark.ml.classification.LogisticRegressionModel",
-        LogisticRegressionModel._randomUID(),
-        matrix,
-        DenseVector(intercepts),
-        classes,
-        True,
-    )
-    return LogisticRegressionModel(java_model).setFeaturesCol(features)
-
-
 def score(reviews: DataFrame, model: StoredModel, key: str = KEY) -> DataFrame:
     """Add ``prediction``, its ``margin`` and ``probability``, and the array ``margins`` of all classes.
 
@@ -204,7 +185,7 @@ def _with_margins(rows: DataFrame, model: StoredModel, counts: str, output: str,
         found = per_count.toArrow()
         matrix = np.zeros((len(model.classes), model.num_features))
         matrix[np.searchsorted(model.classes, found["label"]), found["bucket"].to_numpy()] = found["weight"]
-        classifier = linear_classifier(matrix, model.intercepts, counts)
+        classifier = classifiers.from_weights(matrix, model.intercepts, counts)
         classifier.setRawPredictionCol(output).setProbabilityCol("").setPredictionCol("")
         return with_costly(classifier.transform(rows), **{output: values(output)})
     if rows.isStreaming:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starlex.functions.labels import STARS
 from starlex.functions.vectors import values
+from starlex.operators import classifiers
 from starlex.operators.features import COUNTS, NUM_FEATURES, counting_stages, with_counts
 from starlex.operators.sampling import sharded
 from starlex.operators.shaping import with_costly
@@ -32,6 +33,7 @@ INTERCEPT = -1
 
 # Every solver task returns a dense gradient, so a task must have enough rows to be worth one.
 MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_COEFFICIENT = 0.05
 MAX_ROWS_PER_TASK = 1_000_000
 
 # MLlib also spends time in proportion to the gradient on each block; its default is 1 MB.
@@ -42,6 +44,7 @@ GRADIENT_FAN_IN = 32
 
 # The optimizer's history takes about this many bytes per coefficient.
 OPTIMIZER_BYTES_PER_COEFFICIENT = 600
+MAX_CONCURRENT_FITS = 16
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,14 @@ class Settings:
     tolerance: float = 1e-6
     stop_words: tuple[str, ...] | None = None
 
+    @property
+    def is_binomial(self) -> bool:
+        return self.num_classes == 2
+
+    @property
+    def num_coefficients(self) -> int:
+        return self.num_features * (1 if self.is_binomial else self.num_classes)
+
 
 UNPENALIZED = Settings()
 RIDGE = Settings(max_iter=10, reg_param=0.01)
@@ -99,7 +110,7 @@ def fit_counts(
     if not n_rows:
         raise ValueError("There are no reviews with text and a valid rating to train on.")
     idf = idf or fit_idf(counts, n_rows)
-    tasks = solver_tasks(counts.sparkSession, n_rows)
+    tasks = solver_tasks(counts.sparkSession, n_rows, settings.num_coefficients)
     classifier = _classifier(settings).setAggregationDepth(max(2, math.ceil(math.log(tasks, GRADIENT_FAN_IN))))
     # Declaring the classes gives the model the same shape even if the rows lack the highest ones.
     label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": settings.num_classes}})
@@ -117,10 +128,11 @@ def as_text_model(counts_model: PipelineModel, settings: Settings) -> PipelineMo
     return PipelineModel([*counting_stages(settings.num_features, settings.stop_words), *counts_model.stages])
 
 
-def solver_tasks(spark: SparkSession, n_rows: int) -> int:
+def solver_tasks(spark: SparkSession, n_rows: int, num_coefficients: int = 0) -> int:
     """The most tasks that a pass over ``n_rows`` should use; small partitions are merged to fit."""
+    worthwhile = math.ceil(n_rows / max(MIN_ROWS_PER_TASK, MIN_ROWS_PER_COEFFICIENT * num_coefficients))
     fills_cluster = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    return max(1, min(math.ceil(n_rows / MIN_ROWS_PER_TASK), fills_cluster))
+    return max(1, min(worthwhile, fills_cluster))
 
 
 def concurrent_fits(spark: SparkSession, n_rows: int, settings: Settings) -> int:
@@ -128,16 +140,16 @@ def concurrent_fits(spark: SparkSession, n_rows: int, settings: Settings) -> int
 
     One fit leaves the executors idle while the optimizer takes its step, so a few always overlap.
     """
-    context = spark.sparkContext
-    busy = min(3 * context.defaultParallelism // solver_tasks(spark, n_rows), context.defaultParallelism, 16)
-    state = settings.num_features * settings.num_classes * OPTIMIZER_BYTES_PER_COEFFICIENT
+    context, tasks = spark.sparkContext, solver_tasks(spark, n_rows, settings.num_coefficients)
+    busy = min(3 * context.defaultParallelism // tasks, context.defaultParallelism, MAX_CONCURRENT_FITS)
+    state = settings.num_coefficients * OPTIMIZER_BYTES_PER_COEFFICIENT
     return max(1, min(max(2, busy), context._jvm.Runtime.getRuntime().maxMemory() // state))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the likeliest class ``prediction``, its ``confidence``, and the arrays ``probabilities`` and ``margins``."""
     scored = with_costly(
-        model.transform(rows),
+        _transform(model, rows),
         prediction=F.col("prediction").cast("int"),
         probabilities=values("probability"),
         margins=values("rawPrediction"),
@@ -150,7 +162,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def accuracy(model: PipelineModel, rows: DataFrame) -> tuple[int, float | None]:
     """The number of ``rows``, and the share of them whose label the model predicts; None without rows."""
     is_right = (F.col("prediction") == F.col("label")).cast("double")
-    return tuple(model.transform(rows).agg(F.count("*"), F.avg(is_right)).first())
+    return tuple(_transform(model, rows).agg(F.count("*"), F.avg(is_right)).first())
 
 
 def intercepts(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -186,10 +198,15 @@ def objective_history(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return small_table(spark, enumerate(history), "iteration int, objective double")
 
 
+def _transform(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    *preparation, classifier = model.stages
+    return PipelineModel([*preparation, classifiers.densified(classifier)]).transform(rows)
+
+
 def _classifier(settings: Settings) -> LogisticRegression:
     return LogisticRegression(
         featuresCol=FEATURES,
-        family="binomial" if settings.num_classes == 2 else "multinomial",
+        family="binomial" if settings.is_binomial else "multinomial",
         maxIter=settings.max_iter,
         regParam=settings.reg_param,
         elasticNetParam=settings.l1_share,

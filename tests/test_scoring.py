@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF
 
-from starlex.operators import scoring
+from starlex.operators import classifiers, scoring
 from starlex.plans import scoring as queries
 from starlex.plans import scoring_sql
 from starlex.plans.corpus import rated_archive
@@ -22,7 +22,7 @@ def test_a_classifier_can_be_made_from_weights(spark):
     texts = ["toy", "good toy toy", "   "]
     rows = frame(spark, [(brute_force.terms(text),) for text in texts], "terms array<string>")
     counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=4).transform(rows)
-    scored = scoring.linear_classifier(weights, intercepts, "counts").transform(counted).collect()
+    scored = classifiers.from_weights(weights, intercepts, "counts").transform(counted).collect()
     expected = brute_force.counts(texts, 4) @ weights.T + intercepts
     assert np.allclose([row.rawPrediction.toArray() for row in scored], expected)
 

@@ -6,9 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import DenseMatrix, SparseMatrix
 from pyspark.sql import functions as F
 
-from starlex.operators import corpus, experiments, training
+from starlex.operators import classifiers, corpus, experiments, training
 from starlex.operators.sampling import train_and_test
 from starlex.operators.training import ELASTIC_NET, INTERCEPT, RIDGE, SENTIMENT, Settings, fit_text_model, predict
 from tests import brute_force
@@ -83,6 +84,22 @@ def test_the_stock_pipeline_gives_the_same_model(spark, learnable, ridge):
         assert np.allclose(own, other, atol=1e-6)
 
 
+@pytest.mark.parametrize("base", [RIDGE, SENTIMENT], ids=["multinomial", "binomial"])
+def test_sparse_weights_are_made_dense_for_scoring(learnable, base):
+    rows = corpus.as_sentiment(learnable) if base.is_binomial else learnable
+    model = fit_text_model(rows, replace(base, num_features=4_096, max_iter=3))
+    assert isinstance(model.stages[-1].coefficientMatrix, SparseMatrix)
+    assert isinstance(classifiers.densified(model.stages[-1]).coefficientMatrix, DenseMatrix)
+    for own, stock in zip(predict(model, rows).collect(), model.transform(rows).collect(), strict=True):
+        assert (own.prediction, own.probabilities) == (stock.prediction, pytest.approx(list(stock.probability)))
+
+
+def test_tasks_follow_the_rows_the_gradient_and_the_cluster(spark):
+    assert training.solver_tasks(spark, 0) == training.solver_tasks(spark, 20_000, RIDGE.num_coefficients) == 1
+    assert training.solver_tasks(spark, 1_000_000) == min(100, spark.sparkContext.defaultParallelism)
+    assert training.solver_tasks(spark, 10**11, RIDGE.num_coefficients) == 100_000
+
+
 def test_a_saved_model_scores_alike(learnable, ridge, tmp_path):
     ridge.save(str(tmp_path / "model"))
     loaded = PipelineModel.load(str(tmp_path / "model"))
