@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlex.functions.labels import STARS
+from starlex.functions.text import default_stop_words
 from starlex.functions.vectors import values
 from starlex.operators import classifiers
 from starlex.operators.features import COUNTS, NUM_FEATURES, counting_stages, with_counts
 from starlex.operators.sampling import sharded
 from starlex.operators.shaping import with_costly
 from starlex.runtime import held, small_table
+from starlex.sources.stored_models import StoredModel
 
 FEATURES = "features"
 
@@ -177,25 +179,47 @@ def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
     The weights apply to TF-IDF values as they are, not to standardized ones.
     """
-    classifier = model.stages[-1]
-    matrix = classifier.coefficientMatrix.toArray()
+    offsets = intercepts(spark, model).select("label", F.lit(INTERCEPT).alias("bucket"), "intercept")
+    return _weights(spark, model).drop("idf").unionByName(offsets.withColumnRenamed("intercept", "weight"))
+
+
+def as_stored_model(spark: SparkSession, model: PipelineModel, name: str) -> StoredModel:
+    """A text model in the form of the stored ones, which can be explained, compared and saved as tables."""
+    *_, remover, _, _, classifier = model.stages
+    if set(remover.getStopWords()) != set(default_stop_words()):
+        raise ValueError("Stored models always remove the default stop words, and this model does not.")
+    offsets = classifier.interceptVector.toArray().tolist()
+    is_binomial = len(offsets) == 1
+    return StoredModel(
+        name=name,
+        num_features=classifier.numFeatures,
+        is_binomial=is_binomial,
+        classes=tuple(range(classifier.numClasses)),
+        intercepts=(0.0, *offsets) if is_binomial else tuple(offsets),
+        weights=_weights(spark, model),
+    )
+
+
+def objective_history(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """``(iteration, objective)`` from the starting point on. Saving a model does not keep this."""
+    history = model.stages[-1].summary.objectiveHistory
+    return small_table(spark, enumerate(history), "iteration int, objective double")
+
+
+def _weights(spark: SparkSession, model: PipelineModel) -> DataFrame:
+    """``(label, bucket, idf, weight)`` for each non-zero weight. They reach Spark as one row of arrays per class."""
+    *_, weighting, classifier = model.stages
+    matrix, idf = classifier.coefficientMatrix.toArray(), weighting.idf.toArray()
     used = [np.flatnonzero(row) for row in matrix]
     per_class = pa.table(
         {
             "label": pa.array(_labels(classifier), pa.int32()),
             "bucket": pa.array(used, pa.list_(pa.int32())),
+            "idf": pa.array([idf[at] for at in used], pa.list_(pa.float64())),
             "weight": pa.array([row[at] for row, at in zip(matrix, used, strict=True)], pa.list_(pa.float64())),
         }
     )
-    weights = spark.createDataFrame(per_class).select("label", F.inline(F.arrays_zip("bucket", "weight")))
-    offsets = intercepts(spark, model).select("label", F.lit(INTERCEPT).alias("bucket"), "intercept")
-    return weights.unionByName(offsets.withColumnRenamed("intercept", "weight"))
-
-
-def objective_history(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """``(iteration, objective)`` from the starting point on. Saving a model does not keep this."""
-    history = model.stages[-1].summary.objectiveHistory
-    return small_table(spark, enumerate(history), "iteration int, objective double")
+    return spark.createDataFrame(per_class).select("label", F.inline(F.arrays_zip("bucket", "idf", "weight")))
 
 
 def _transform(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlex.functions.text import TEXT
-from starlex.operators import corpus, experiments, metrics, training, tuning
+from starlex.operators import corpus, experiments, metrics, scoring, training, tuning
 from starlex.operators.sampling import train_and_test
 from starlex.operators.training import ELASTIC_NET, RIDGE, SENTIMENT, UNPENALIZED, Settings, fit_text_model, predict
 from starlex.plans.corpus import archive, rated_archive
 from starlex.runtime import small_table, work_folder
+from starlex.sources.stored_models import load_model, save_model
 from starlex.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -145,6 +146,17 @@ def text_model_save_and_score(spark: SparkSession, data_dir: str, folder: str |
     return scored.select("event_id", "review_id", "label", "prediction", "confidence").dropDuplicates(["event_id"])
 
 
+def publish_fitted_model(
+    spark: SparkSession, data_dir: str, name: str = "stars_ridge", folder: str | None = None
+) -> DataFrame:
+    """Write the ridge model as stored-model tables in the new ``folder``, and score the holdout from those."""
+    folder = folder or work_folder(spark, "published-model")
+    save_model(spark, folder, training.as_stored_model(spark, _fit(spark, data_dir, RIDGE), name))
+    _, holdout = train_and_test(rated_archive(spark, data_dir))
+    scored = scoring.score(holdout, load_model(spark, folder, name))
+    return scored.select("review_id", "label", "prediction", "probability")
+
+
 def _fit(spark: SparkSession, data_dir: str, settings: Settings) -> PipelineModel:
     rows, _ = train_and_test(rated_archive(spark, data_dir))
     return fit_text_model(rows, settings)

@@ -25,6 +25,9 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Inf(inity)?) *\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# What those three can begin with. Any other value is text, which spares the review bodies the patterns.
+_FIRST_CHARACTERS = "0123456789+-. NI"
+
 # The kinds of value, as bits. Among the numbers, a higher bit is a wider type.
 _INT, _BIGINT, _DOUBLE, _DAY, _TEXT = 1, 2, 4, 8, 16
 
@@ -131,6 +134,7 @@ def _kind(value: Column) -> Column:
     size = F.when(integer.between(-(2**31), 2**31 - 1), _INT).when(integer.isNotNull(), _BIGINT).otherwise(_DOUBLE)
     return (
         F.when(value.isNull(), 0)
+        .when(~F.contains(F.lit(_FIRST_CHARACTERS), F.substring(value, 1, 1)), _TEXT)
         .when(value.rlike(_INTEGER), size)
         .when(value.rlike(_NUMBER), _DOUBLE)
         .when(value.rlike(_DATE), F.when(value.try_cast("date").isNotNull(), _DAY).otherwise(_TEXT))

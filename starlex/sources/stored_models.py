@@ -1,4 +1,4 @@
-"""Linear text models that were fitted elsewhere and are kept in the ``stored_*`` tables."""
+"""Linear text models in the ``stored_*`` tables, a form that any SQL engine can write and read."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlex.runtime import small_table
 from starlex.sources.tables import read_table
 
 # The models that jobs use unless they are told otherwise.
@@ -58,6 +59,20 @@ def load_models(spark: SparkSession, data_dir: str, name: str | None = None) ->
     return models
 
 
+def save_model(spark: SparkSession, folder: str, model: StoredModel) -> None:
+    """Write ``model`` as the four tables of the new ``folder``; it cannot be loaded until all are whole."""
+    family = "binomial" if model.is_binomial else "multinomial"
+    offsets = list(zip(model.classes, model.intercepts, strict=True))[1 if model.is_binomial else 0 :]
+    tables = {
+        "stored_weights": model.weights.select("label", "bucket", "weight"),
+        "stored_idf": model.weights.select("bucket", "idf").distinct(),
+        "stored_intercepts": small_table(spark, offsets, "label int, intercept double"),
+        "stored_models": small_table(spark, [(family, model.num_features)], "family string, num_features int"),
+    }
+    for name, rows in tables.items():
+        rows.select(F.lit(model.name).alias("model_name"), "*").write.parquet(f"{folder}/{name}.parquet")
+
+
 def load_model(spark: SparkSession, data_dir: str, name: str) -> StoredModel:
     """The stored model called ``name``."""
     models = load_models(spark, data_dir, name)

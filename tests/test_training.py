@@ -9,9 +9,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import DenseMatrix, SparseMatrix
 from pyspark.sql import functions as F
 
-from starlex.operators import classifiers, corpus, experiments, training
+from starlex.operators import classifiers, corpus, experiments, scoring, training
 from starlex.operators.sampling import train_and_test
 from starlex.operators.training import ELASTIC_NET, INTERCEPT, RIDGE, SENTIMENT, Settings, fit_text_model, predict
+from starlex.sources.stored_models import load_model, save_model
 from tests import brute_force
 from tests.comparing import assert_same, column, rows_of
 from tests.samples import LEARNABLE_SCHEMA, ODD_TEXTS, frame
@@ -107,6 +108,22 @@ def test_a_saved_model_scores_alike(learnable, ridge, tmp_path):
     assert_same(*(predict(model, odd).select("review_id", "prediction", "confidence") for model in (loaded, ridge)))
 
 
+@pytest.mark.parametrize("base", [RIDGE, SENTIMENT], ids=["multinomial", "binomial"])
+def test_a_model_published_as_tables_scores_alike(spark, learnable, tmp_path, base):
+    rows = corpus.as_sentiment(learnable) if base.is_binomial else learnable
+    model = fit_text_model(rows, replace(base, num_features=WIDTH, max_iter=3))
+    save_model(spark, str(tmp_path), training.as_stored_model(spark, model, "ours"))
+    published = scoring.score(rows, load_model(spark, str(tmp_path), "ours"))
+    fitted = predict(model, rows).withColumnRenamed("confidence", "probability")
+    assert_same(*(scored.select("review_id", "prediction", "probability") for scored in (published, fitted)))
+
+
+def test_a_model_with_its_own_stop_words_cannot_be_published(spark, learnable):
+    model = fit_text_model(learnable, replace(SMALL, max_iter=1, stop_words=("the",)))
+    with pytest.raises(ValueError, match="stop words"):
+        training.as_stored_model(spark, model, "ours")
+
+
 def test_a_binomial_model_reports_only_class_one(spark, learnable):
     rows, holdout = train_and_test(corpus.as_sentiment(learnable))
     model = fit_text_model(rows, replace(SENTIMENT, num_features=WIDTH, max_iter=7))

@@ -136,6 +136,12 @@ def test_stop_list_comparison(spark, data_dir, labels):
     assert all(row.test_accuracy > majority + 0.15 for row in rows)
 
 
+def test_a_published_model_scores_the_holdout(spark, data_dir, labels):
+    rows = training.publish_fitted_model(spark, data_dir).collect()
+    assert_covers(rows, labels[1])
+    assert lead(rows) > 0.15
+
+
 def test_a_saved_model_scores_each_event_once(spark, data_dir):
     rows = training.text_model_save_and_score(spark, data_dir).collect()
     events = read_table(spark, data_dir, "review_feed").where("review_body IS NOT NULL")
