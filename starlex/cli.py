@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from starlex.functions.text import TEXT
-from starlex.operators import tuning
+from starlex.operators import statistics, tuning
 from starlex.operators.features import NUM_FEATURES
 from starlex.operators.sampling import KEY
 from starlex.operators.training import RIDGE, SENTIMENT, UNPENALIZED
@@ -63,8 +63,9 @@ def _score(spark: SparkSession, exports: Exports, options: argparse.Namespace) -
     jobs.score_exports(spark, exports, PipelineModel.load(options.model)).write.parquet(options.output)
 
 
-def _stats(spark: SparkSession, exports: Exports, _: argparse.Namespace) -> None:
-    _print({"ratings": jobs.label_statistics(spark, exports)})
+def _stats(spark: SparkSession, exports: Exports, options: argparse.Namespace) -> None:
+    ratings = jobs.label_statistics(spark, exports, view="reviews")
+    _print({"ratings": ratings if options.label is None else statistics.count_in_view(spark, "reviews", options.label)})
 
 
 def _ingest(spark: SparkSession, exports: Exports, options: argparse.Namespace) -> None:
@@ -139,7 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("model", help="the model folder that train or search saved")
     score.add_argument("output", help="new folder for the predictions")
 
-    command("stats", _stats, "report the rating histogram and the mean rating")
+    stats = command("stats", _stats, "report the rating histogram and the mean rating")
+    stats.add_argument("--label", type=int, help="only count the reviews with this label")
 
     ingest = command("ingest", _ingest, "load new files into a labelled table and a quarantine")
     ingest.add_argument("folder", help="where the two tables are kept")

@@ -145,7 +145,8 @@ def concurrent_fits(spark: SparkSession, n_rows: int, settings: Settings) -> int
     context, tasks = spark.sparkContext, solver_tasks(spark, n_rows, settings.num_coefficients)
     busy = min(3 * context.defaultParallelism // tasks, context.defaultParallelism, MAX_CONCURRENT_FITS)
     state = settings.num_coefficients * OPTIMIZER_BYTES_PER_COEFFICIENT
-    return max(1, min(max(2, busy), context._jvm.Runtime.getRuntime().maxMemory() // state))
+    half_of_heap = context._jvm.Runtime.getRuntime().maxMemory() // 2
+    return max(1, min(max(2, busy), half_of_heap // state))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

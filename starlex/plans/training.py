@@ -85,12 +85,18 @@ def grid_search_cv(spark: SparkSession, data_dir: str, grid: tuning.Grid = tunin
     return tuning.candidate_table(spark, grid, tuning.cross_validate(rows, grid))
 
 
-def best_model_predict(spark: SparkSession, data_dir: str, grid: tuning.Grid = tuning.Grid(folds=2)) -> DataFrame:
-    """The holdout as scored by the winner of a two-fold search, whose mean accuracies are logged."""
+def best_model_predict(
+    spark: SparkSession, data_dir: str, grid: tuning.Grid = tuning.Grid(folds=2), report: str | None = None
+) -> DataFrame:
+    """The holdout as scored by the winner of a two-fold search.
+
+    Each candidate's mean accuracy is logged, and written as a table to the new folder ``report``.
+    """
     rows, holdout = train_and_test(rated_archive(spark, data_dir))
     tuned = tuning.tune(rows, grid)
     for number, accuracy in tuning.mean_accuracies(tuned.trials).items():
         log.info("Candidate %d, %s: mean accuracy %s", number, grid.candidates[number], accuracy)
+    tuning.candidate_table(spark, grid, tuned.trials).write.parquet(report or work_folder(spark, "candidates"))
     return predict(tuned.model, holdout).select(
         "review_id",
         "label",

@@ -16,7 +16,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from starlex.sources.tables import MAX_BATCH_BYTES, REVIEW_SCHEMA
+from starlex.sources.tables import MAX_BATCH_BYTES, MAX_FILE_AGE, REVIEW_SCHEMA
 
 # Input per shard. Compressed text grows about fourfold, to the size of an ordinary scan task.
 BYTES_PER_SHARD = 32 * 2**20
@@ -52,9 +52,8 @@ class Exports:
     def stream(self, spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """``read`` as a stream that takes up each file once. Files must appear whole."""
         schema = self.schema or self._reader(spark, None).csv(self.source).schema
-        reader = spark.readStream.schema(schema).options(**self._options(), maxBytesPerTrigger=max_batch_bytes)
-        # Spark's default would ignore a file dated more than a week before the newest one.
-        return _with_file_name(reader.option("maxFileAge", "36500d").csv(self.source))
+        reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=MAX_FILE_AGE)
+        return _with_file_name(reader.schema(schema).options(**self._options()).csv(self.source))
 
     def files(self, spark: SparkSession) -> list[str]:
         """The URI of each file."""

@@ -18,7 +18,13 @@ def locate(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, less those that Spark treats as hidden; none if it is missing."""
     system, path = locate(spark, folder)
-    names = [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
+    if not system.exists(path):
+        return []
+    # The listing is fetched as one text. Entry by entry, a stream's many commits would take seconds.
+    jvm = spark.sparkContext._jvm
+    entries = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+    addresses = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(entries).mkString("\n").splitlines()
+    names = (address.rpartition("/")[2] for address in addresses)
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 

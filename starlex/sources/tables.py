@@ -27,6 +27,9 @@ SCHEMAS = {
 # A stream works off a backlog in batches of about this size, each of which is committed on its own.
 MAX_BATCH_BYTES = 64 * 2**30
 
+# By default, a stream would ignore a file dated more than a week before the newest one.
+MAX_FILE_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, read with its declared schema so that no job runs to discover one."""
@@ -35,6 +38,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """A table as a stream of its files: those it has now and those that are added later."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_batch_bytes)
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=MAX_FILE_AGE)
     # A plain address must be a folder, while a pattern may also match a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -6,8 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -31,8 +31,8 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, first = np.unique(batch["event_id"].to_numpy(), return_index=True)
-            yield batch.take(first)
+            ids = batch["event_id"]
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
 
     return events.mapInArrow(thinned, events.schema).dropDuplicates(["event_id"])
 

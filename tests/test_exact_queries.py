@@ -29,8 +29,7 @@ QUERIES = [
     pytest.param(getattr(queries, name.lower()), statement, id=name.lower())
     for queries, statements in MODULES.items()
     for name, statement in vars(statements).items()
-    if name.isupper() and getattr(getattr(queries, name.lower(), None), "__module__", None) == queries.__name__
-    and statement.startswith(("WITH", "SELECT"))
+    if name[0].isupper() and statement.startswith(("WITH", "SELECT"))
 ]
 
 UNWANTED_STEPS = ("EvalPython", "InPandas", "CartesianProduct", "BroadcastNestedLoopJoin")

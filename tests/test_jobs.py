@@ -43,10 +43,10 @@ def test_train_and_evaluate(spark, exports, tmp_path):
     assert reports["objective"].count() == 13
     assert reports["coefficients"].where("bucket = -1").count() == 6
 
-    scored = training.predict(outcome.model, frame(spark, USABLE, "key bigint, label int, review_body string")).collect()
+    scored = training.predict(outcome.model, frame(spark, USABLE, "key bigint, label int, review_body string"))
     found = {(row.split, row.scope): (row.support, row.recall) for row in reports["metrics"].collect()}
     outcomes = {}
-    for row in scored:
+    for row in scored.collect():
         for scope in ("all", str(row.label)):
             side = "train" if brute_force.is_training(row.key) else "test"
             outcomes.setdefault((side, scope), []).append(row.label == row.prediction)
@@ -146,6 +146,7 @@ def test_search_then_score_from_the_command_line(spark, exports, tmp_path, capsy
     [
         (["train", "--sentiment", "--num-features", "64", "--max-iter", "2", "--key", "review_body"], "objective"),
         (["stats", "--literal-quotes"], "mean_label"),
+        (["stats", "--label", "10"], "|   10|  1|"),
         (["ingest", "{folder}"], "New files: 2"),
         (["featurize", "{folder}", "--num-features", "8"], "tfidf_sum"),
     ],

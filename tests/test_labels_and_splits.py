@@ -44,10 +44,13 @@ def test_split_and_fold_depend_on_the_key_alone(spark):
         assert (found[key].split == "train", found[key].fold) == (brute_force.is_training(key), brute_force.fold(key))
 
 
-@pytest.mark.parametrize("arguments", [{"train_percent": 101}, {"train_percent": -1}])
-def test_impossible_splits_are_refused(learnable, arguments):
+def test_impossible_divisions_are_refused(learnable):
     with pytest.raises(ValueError, match="train_percent"):
-        sampling.with_split(learnable, **arguments)
+        sampling.with_split(learnable, train_percent=101)
+    with pytest.raises(ValueError, match="two folds"):
+        sampling.with_fold(learnable, folds=1)
+    with pytest.raises(ValueError, match="shards"):
+        sampling.sharded(learnable, 0)
 
 
 def test_random_split_is_fair_whole_and_repeatable(spark, data_dir):

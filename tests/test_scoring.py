@@ -72,5 +72,6 @@ def test_sampled_accuracy_is_near_the_true_one(spark, data_dir):
 def test_sampling_everything_or_nothing(spark, odd_dir):
     rated, model = rated_archive(spark, odd_dir), load_model(spark, odd_dir, "stars_wide")
     right = [row.label == row.prediction for row in scoring.score(rated, model).collect()]
-    assert scoring.estimate_accuracy(rated, model, 1.0).first() == pytest.approx((len(right), len(right), np.mean(right)))
+    everything = scoring.estimate_accuracy(rated, model, 1.0).first()
+    assert everything == pytest.approx((len(right), len(right), np.mean(right)))
     assert scoring.estimate_accuracy(rated, model, 0.0).first() == (len(right), 0, None)

@@ -1,5 +1,6 @@
 """Stream jobs give the same result whatever the batches, the arrival order and the restarts."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,7 @@ from starlex.sources.exports import Exports
 from starlex.sources.tables import read_table, stream_table
 from starlex.streaming import queries, queries_sql
 from starlex.streaming.learning import OnlineTraining
+from starlex.streaming.monitors import DailyRatings
 from starlex.streaming.tables import ExportIngestion
 from tests import brute_force, samples
 from tests.comparing import assert_matches_sql, rows_of
@@ -51,7 +53,10 @@ def test_late_events_restarts_and_replayed_batches_change_nothing(spark, tmp_pat
     data = samples.write_tables(tmp_path / "data", {k: rows for k, rows in tables.items() if k not in STREAMED})
     for arrival in range(2):
         for table in STREAMED:
-            samples.write_table(f"{data}/{table}.parquet/{arrival}.parquet", table, tables[table][arrival::2])
+            file = f"{data}/{table}.parquet/{arrival}.parquet"
+            samples.write_table(file, table, tables[table][arrival::2])
+            if arrival:
+                os.utime(file, (0, 0))
         getattr(queries, name)(spark, data, state)
     forget_last_batch(state)
     assert_matches_sql(getattr(queries, name)(spark, data, state), data, getattr(queries_sql, name.upper()))
@@ -72,6 +77,17 @@ def test_a_batch_that_dies_between_its_two_tables_is_redone(spark, odd_dir, tmp_
     assert_matches_sql(result, odd_dir, queries_sql.STREAM_PRODUCT_RATINGS)
 
 
+def test_a_storm_of_redeliveries_is_thinned_before_the_shuffle(spark, tmp_path):
+    stormy, *others = samples.odd_tables()["review_feed"]
+    samples.write_table(tmp_path / "review_feed.parquet", "review_feed", [stormy] * 30_000 + others)
+    job = DailyRatings(spark, str(tmp_path / "state"))
+    query = job.start(stream_table(spark, str(tmp_path), "review_feed"))
+    query.awaitTermination()
+    dedupe = next(step for step in query.recentProgress[0].stateOperators if step.operatorName == "dedupe")
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert_matches_sql(job.result(), str(tmp_path), queries_sql.STREAM_DAILY_LABEL_COUNTS)
+
+
 def test_each_export_is_ingested_once(spark, tmp_path):
     line = samples.export_line
     exports, job = Exports(str(tmp_path / "inbox")), ExportIngestion(spark, str(tmp_path / "state"))
@@ -97,7 +113,8 @@ def test_an_online_step_equals_adagrad_in_numpy(spark, learnable):
 
 
 def test_online_training_learns_no_batch_twice(spark, tmp_path):
-    events = [(key, key, 1, "Toys", str(label), text, None, samples.at(0)) for key, _, label, text in samples.learnable_reviews()]
+    reviews = samples.learnable_reviews()
+    events = [(key, key, 1, "Toys", str(label), text, None, samples.at(0)) for key, _, label, text in reviews]
     job = OnlineTraining(spark, str(tmp_path / "state"), num_features=256)
 
     def arrive(number, rows):

@@ -76,7 +76,8 @@ def test_an_l1_penalty_keeps_few_weights(spark, learnable, ridge, design):
     weights, intercepts = exported(spark, sparse)
     history = column(training.objective_history(spark, sparse), "objective")
     assert 0 < np.count_nonzero(weights) < np.count_nonzero(exported(spark, ridge)[0]) / 10
-    assert history[0] > history[-1] == pytest.approx(brute_force.objective(features, labels, weights, intercepts, 0.1, 0.8))
+    assert history[-1] == pytest.approx(brute_force.objective(features, labels, weights, intercepts, 0.1, 0.8))
+    assert history[-1] < history[0]
 
 
 def test_the_stock_pipeline_gives_the_same_model(spark, learnable, ridge):
@@ -142,6 +143,20 @@ def test_test_rows_never_shape_the_model(spark, learnable):
     assert np.allclose(exported(spark, first.model)[0], exported(spark, second.model)[0], atol=1e-6)
 
 
+def test_losing_the_cache_between_passes_changes_nothing(spark, learnable, ridge, monkeypatch):
+    fit_idf, lost = training.fit_idf, []
+
+    def fit_then_lose_cache(*arguments):
+        idf = fit_idf(*arguments)
+        lost.extend(cached.unpersist(True) for cached in spark.sparkContext._jsc.getPersistentRDDs().values())
+        return idf
+
+    monkeypatch.setattr(training, "fit_idf", fit_then_lose_cache)
+    weights, _ = exported(spark, fit_text_model(learnable, SMALL, shards=3))
+    assert lost
+    assert np.allclose(weights, exported(spark, ridge)[0], atol=1e-6)
+
+
 def test_training_needs_rows(learnable):
     with pytest.raises(ValueError, match="no reviews"):
         fit_text_model(learnable.limit(0), SMALL)

@@ -100,7 +100,7 @@ def test_cross_validated_predictions(spark, data_dir, labels):
     assert lead(rows) > 0.1
 
 
-def test_the_three_searches_agree(spark, data_dir, labels):
+def test_the_three_searches_agree(spark, data_dir, labels, tmp_path):
     candidates = sorted(training.grid_search_cv(spark, data_dir, TWO_CANDIDATES).collect())
     assert [row.is_best for row in candidates] == [False, True]
 
@@ -109,7 +109,8 @@ def test_the_three_searches_agree(spark, data_dir, labels):
     for row in candidates:
         assert row.mean_accuracy == pytest.approx(sum(t.accuracy for t in trials if t.candidate == row.candidate) / 2)
 
-    rows = training.best_model_predict(spark, data_dir, TWO_CANDIDATES).collect()
+    rows = training.best_model_predict(spark, data_dir, TWO_CANDIDATES, str(tmp_path / "report")).collect()
+    assert sorted(spark.read.parquet(str(tmp_path / "report")).collect()) == candidates
     assert_covers(rows, labels[1])
     assert {(row.num_features, row.reg_param) for row in rows} == {(10_000, 0.01)}
     assert lead(rows) > 0.15

@@ -12,7 +12,7 @@ from starlex.operators.sampling import with_fold
 from starlex.operators.training import RIDGE
 from starlex.operators.tuning import Grid, Trial
 from tests import brute_force
-from tests.comparing import rows_of
+from tests.comparing import column, rows_of
 
 GRID = Grid(widths=(8, 256), penalties=(2.0, 0.01), folds=2, base=replace(RIDGE, max_iter=4))
 
@@ -95,7 +95,7 @@ def test_an_empty_fold_has_no_accuracy(learnable):
 def test_a_fold_never_sees_its_own_labels(learnable):
     settings = GRID.candidates[4]
     found = rows_of(tuning.out_of_fold_predictions(learnable, settings))
-    assert [row[:2] for row in found] == [(row.review_id, brute_force.fold(row.review_id)) for row in learnable.collect()]
+    assert [row[:2] for row in found] == [(key, brute_force.fold(key)) for key in column(learnable, "review_id")]
     assert brute_force.lead_over_majority(*zip(*(row[2:] for row in found), strict=True)) > 0.3
 
     spoiled = with_fold(learnable).withColumn("label", F.when(F.col("fold") == 0, 1).otherwise(F.col("label")))
