@@ -2,7 +2,7 @@
 
 ``functions`` holds column expressions, ``operators`` DataFrame transformations and model fitting,
 ``sources`` readers and stored tables, ``plans`` complete queries and batch jobs, and ``streaming``
-the jobs that follow arriving data.
+the jobs that follow arriving data. ``cli`` is the command line.
 """
 
 __version__ = "0.1.0"

@@ -21,6 +21,9 @@ from starlex.sources.tables import MAX_BATCH_BYTES, MAX_FILE_AGE, REVIEW_SCHEMA
 # Input per shard. Compressed text grows about fourfold, to the size of an ordinary scan task.
 BYTES_PER_SHARD = 32 * 2**20
 
+# The endings of the compressed files that one task must read from start to end.
+_UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst)\z"
+
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Inf(inity)?) *\z"
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -65,7 +68,7 @@ class Exports:
         One task reads a whole gzip file, so only a large one makes the shuffle worth its cost.
         """
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.source)
-        unsplittable = F.when(F.col("path").endswith(".gz"), F.col("length"))
+        unsplittable = F.when(F.col("path").rlike(_UNSPLITTABLE), F.col("length"))
         total, largest = listing.agg(F.sum("length"), F.max(unsplittable)).first()
         if (largest or 0) <= BYTES_PER_SHARD:
             return None

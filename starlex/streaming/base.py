@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starlex.runtime import is_single_machine
 from starlex.sources.storage import Snapshots
 
 # Remembering every event id outgrows the heap, where Spark keeps state by default.
@@ -21,6 +22,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+MIN_CLUSTER_STATE_PARTITIONS = 200
+
 
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Each ``event_id`` of a stream once, however late or often it is delivered again.
@@ -48,7 +51,7 @@ class StreamJob(ABC):
         """Process ``stream`` at the interval ``every``, such as ``'1 minute'``; without one, until it runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _defaults(self.spark, STATE_ON_DISK):
+        with _defaults(self.spark, {**STATE_ON_DISK, "spark.sql.shuffle.partitions": _state_partitions(self.spark)}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -110,6 +113,12 @@ class TotalsJob(StreamJob):
         """The streaming aggregation."""
 
 
+def _state_partitions(spark: SparkSession) -> str:
+    """One state store per core. Their number is fixed for a stream's life, so a cluster gets room to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return str(cores if is_single_machine(spark) else max(cores, MIN_CLUSTER_STATE_PARTITIONS))
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the ``settings`` that the session leaves unset. A stream copies them as it starts."""

@@ -15,7 +15,7 @@ from starlex.sources.exports import Exports
 from starlex.sources.tables import read_table, stream_table
 from starlex.streaming import queries, queries_sql
 from starlex.streaming.learning import OnlineTraining
-from starlex.streaming.monitors import DailyRatings
+from starlex.streaming.monitors import DailyRatings, RollingMetrics
 from starlex.streaming.tables import ExportIngestion
 from tests import brute_force, samples
 from tests.comparing import assert_matches_sql, rows_of
@@ -88,6 +88,16 @@ def test_a_storm_of_redeliveries_is_thinned_before_the_shuffle(spark, tmp_path):
     assert_matches_sql(job.result(), str(tmp_path), queries_sql.STREAM_DAILY_LABEL_COUNTS)
 
 
+def test_a_stream_sizes_its_state_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    before = session.conf.getAll
+    query = RollingMetrics(session, str(tmp_path)).start(stream_table(session, odd_dir, "prediction_log"))
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.getAll == before
+
+
 def test_each_export_is_ingested_once(spark, tmp_path):
     line = samples.export_line
     exports, job = Exports(str(tmp_path / "inbox")), ExportIngestion(spark, str(tmp_path / "state"))
