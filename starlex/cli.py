@@ -93,7 +93,7 @@ def _hand_over(spark: SparkSession, outcome: jobs.Outcome, output: str | None) -
 def _print(reports: Mapping[str, DataFrame]) -> None:
     for name, report in reports.items():
         print(name)
-        report.show(PRINTED_ROWS, truncate=60)
+        report.orderBy(*report.columns[:2]).show(PRINTED_ROWS, truncate=60)
 
 
 def _positive(text: str) -> int:

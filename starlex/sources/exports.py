@@ -20,6 +20,7 @@ from starlex.sources.tables import MAX_BATCH_BYTES, MAX_FILE_AGE, REVIEW_SCHEMA
 
 # Input per shard. Compressed text grows about fourfold, to the size of an ordinary scan task.
 BYTES_PER_SHARD = 32 * 2**20
+COMPRESSION_RATIO = 4
 
 # The endings of the compressed files that one task must read from start to end.
 _UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst)\z"
@@ -65,14 +66,16 @@ class Exports:
     def even_shards(self, spark: SparkSession) -> int | None:
         """How many shards to deal the rows into before heavy work; None if the scan is even as it is.
 
-        One task reads a whole gzip file, so only a large one makes the shuffle worth its cost.
+        One task reads a whole gzip file. The shuffle is worth its cost if such a file holds more
+        than an ordinary task's text, or more than one core's share.
         """
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.source)
         unsplittable = F.when(F.col("path").rlike(_UNSPLITTABLE), F.col("length"))
         total, largest = listing.agg(F.sum("length"), F.max(unsplittable)).first()
-        if (largest or 0) <= BYTES_PER_SHARD:
+        cores = spark.sparkContext.defaultParallelism
+        if largest is None or largest <= min(BYTES_PER_SHARD, total / cores / COMPRESSION_RATIO):
             return None
-        return max(spark.sparkContext.defaultParallelism, math.ceil(total / BYTES_PER_SHARD))
+        return max(cores, math.ceil(total / BYTES_PER_SHARD))
 
     def column_types(self, spark: SparkSession) -> DataFrame:
         """``(position, column_name, data_type, non_null)`` of each header column, from one pass over all rows.

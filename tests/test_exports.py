@@ -68,10 +68,11 @@ def test_types_come_from_all_values_in_all_files(spark, tmp_path):
 
 
 def test_only_a_large_gzip_file_calls_for_a_shuffle(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports_module, "BYTES_PER_SHARD", 500)
-    lines = [export_line(number, 5, str(number**7)) for number in range(400)]
+    exports, lines = Exports(str(tmp_path)), [export_line(number, 5, str(number**7)) for number in range(4_000)]
     write_export(tmp_path / "large.tsv", lines)
     write_export(tmp_path / "small.tsv.gz", lines[:1])
-    assert Exports(str(tmp_path)).even_shards(spark) is None
+    assert exports.even_shards(spark) is None
     write_export(tmp_path / "large.tsv.gz", lines)
-    assert Exports(str(tmp_path)).even_shards(spark) > 40
+    assert exports.even_shards(spark) == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(exports_module, "BYTES_PER_SHARD", 500)
+    assert exports.even_shards(spark) > 400
