@@ -83,7 +83,7 @@ def quality_report(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def sentiment_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Judge star predictions only on whether the review is positive; a rate without a divisor is 0."""
+    """Rate star predictions only on whether the review is positive; a rate without a divisor is 0."""
     label, prediction = F.col("label"), F.col("prediction")
     outcomes = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
     counts = (

@@ -20,7 +20,7 @@ _HOLDOUT_SCHEMA = "event_id bigint, review_id bigint, label int, review_body str
 
 
 class OnlineTraining(StreamJob):
-    """Learns from each training event once, and sets the test events aside to judge the model by.
+    """Learns from each training event once, and sets the test events aside to test the model on.
 
     The split is by review, so all versions of a review are on one side. Every batch starts from
     the model that the batch before it saved. A batch that is replayed after a failure therefore
