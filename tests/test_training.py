@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import DenseMatrix, SparseMatrix
 from pyspark.sql import functions as F
 
-from starlex.operators import classifiers, corpus, experiments, scoring, training
+from starlex.operators import classifiers, corpus, experiments, metrics, scoring, training
 from starlex.operators.sampling import train_and_test
 from starlex.operators.training import ELASTIC_NET, INTERCEPT, RIDGE, SENTIMENT, Settings, fit_text_model, predict
 from starlex.sources.stored_models import load_model, save_model
@@ -157,6 +157,15 @@ def test_losing_the_cache_between_passes_changes_nothing(spark, learnable, ridge
     assert np.allclose(weights, exported(spark, ridge)[0], atol=1e-6)
 
 
+def test_a_table_with_its_own_column_names_goes_from_text_to_metrics(learnable):
+    table = learnable.select("review_id", "review_body", F.col("label").cast("string")).toDF("id", "comment", "stars")
+    train, test = train_and_test(corpus.rated(table, text="comment", rating="stars"), key="id")
+    model = fit_text_model(train, SMALL)
+    report = metrics.weighted_metrics(metrics.confusion_matrix(predict(model, test))).first()
+    assert (report.n, report.accuracy) == pytest.approx(training.accuracy(model, test))
+    assert report.accuracy > 0.8
+
+
 def test_training_needs_rows(learnable):
     with pytest.raises(ValueError, match="no reviews"):
         fit_text_model(learnable.limit(0), SMALL)
