@@ -5,6 +5,7 @@ They restate the rules without Spark, down to the hash function, so that agreeme
 
 from __future__ import annotations
 
+import os
 import zipfile
 from pathlib import Path
 
@@ -12,7 +13,11 @@ import pyspark
 
 
 def _english_stop_words() -> list[str]:
-    jar = next((Path(pyspark.__file__).parent / "jars").glob("spark-mllib_*.jar"))
+    # Under spark-submit the package is imported from an archive, and only SPARK_HOME leads to the jars.
+    homes = (Path(home) for home in (os.environ.get("SPARK_HOME"), Path(pyspark.__file__).parent) if home)
+    jar = next((jar for home in homes for jar in home.glob("jars/spark-mllib_*.jar")), None)
+    if jar is None:
+        raise FileNotFoundError("Spark's MLlib jar, which holds the stop list, was not found; set SPARK_HOME.")
     with zipfile.ZipFile(jar) as contents:
         return contents.read("org/apache/spark/ml/feature/stopwords/english.txt").decode().split()
 
