@@ -18,6 +18,11 @@ def with_text(reviews: DataFrame, text: str = TEXT) -> DataFrame:
     return reviews.where(F.col(text).isNotNull())
 
 
+def with_id(reviews: DataFrame) -> DataFrame:
+    """The reviews with a ``review_id``, which is null throughout if they had no such column."""
+    return reviews if "review_id" in reviews.columns else reviews.withColumn("review_id", F.lit(None).cast("string"))
+
+
 def with_label(reviews: DataFrame, rating: str = RATING) -> DataFrame:
     """Add the integer ``label``, which is null where the rating is no number."""
     return reviews.withColumn("label", rating_label(F.col(rating)))

@@ -1,8 +1,12 @@
 """Tab-delimited review exports: a header line, then one review per line, plain or compressed.
 
-Reading never fails on a bad line. Empty and missing fields are null, extra fields are dropped, and
-a value that does not fit its type is null while the rest of its row stays. A review never spans
-lines, so an unclosed quote costs one field at most and plain files can be split between tasks.
+Columns are found by the names in each file's own header. Reading never fails on a bad line: empty and
+missing fields are null, extra fields are dropped, and a value that does not fit its type is null while
+the rest of its row stays. Lines of only spaces and tabs are skipped, and so are repeats of the header.
+A review never spans lines, so an unclosed quote costs one line at most and plain files can be split.
+
+A field that opens with a double quote runs to its closing quote or the line's end, and inside it only
+``\\"`` is an escape. If text follows the closing quote, the field stays as it is written.
 """
 
 from __future__ import annotations
@@ -10,12 +14,16 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructField, StructType
 
+from starlex.runtime import small_table
+from starlex.sources import filesystem
 from starlex.sources.tables import MAX_BATCH_BYTES, MAX_FILE_AGE, REVIEW_SCHEMA
 
 # Input per shard. Compressed text grows about fourfold, to the size of an ordinary scan task.
@@ -35,29 +43,63 @@ _FIRST_CHARACTERS = "0123456789+-. NI"
 # The kinds of value, as bits. Among the numbers, a higher bit is a wider type.
 _INT, _BIGINT, _DOUBLE, _DAY, _TEXT = 1, 2, 4, 8, 16
 
+# Possessive repeats keep the matcher from recursing, however long a field is.
+_IN_QUOTES = r'(?:[^"\\]++|\\"|\\)*+'
+_FIELD = rf'\G("{_IN_QUOTES}(?:"[^\t]*+|\z)|[^\t]*+)(?:\t|\z)'
+_QUOTED = rf'\A"({_IN_QUOTES})"?\z'
+
 
 @dataclass(frozen=True)
 class Exports:
     """The files at or below ``source``: a file, folder or pattern on any file system that Spark reads.
 
-    ``schema`` gives the columns by position; None takes their names from the header and reads them
-    as text. With ``quoted`` off, quotes and backslashes are ordinary characters.
+    ``schema`` names the columns to read and their types; None reads all that the headers name, as text.
+    A file whose header lacks one of them has nulls there, unless it is ``required``: then it is refused.
+    With ``quoted`` off, quotes and backslashes are ordinary characters.
     """
 
     source: str
     schema: str | None = REVIEW_SCHEMA
     quoted: bool = True
+    required: tuple[str, ...] = ("review_body", "star_rating")
 
     def read(self, spark: SparkSession, files: Sequence[str] | None = None) -> DataFrame:
         """The parsed rows and their ``file_name``: of all files, or of some that ``files`` listed."""
-        addresses = self.source if files is None else [_literal_address(file) for file in files]
-        return _with_file_name(self._reader(spark, self.schema).csv(addresses))
+        layouts = self._layouts(spark, self.files(spark) if files is None else files)
+        columns = self._columns(list(layouts))
+        if not layouts:
+            return small_table(spark, [], "file_name string").select(*(_null(field) for field in columns), "file_name")
+        parts = []
+        for header, own in layouts.items():
+            addresses = self.source if files is None and len(layouts) == 1 else list(map(_literal_address, own))
+            parts.append(self._parsed(spark.read.text(addresses, recursiveFileLookup=True), header, columns))
+        return reduce(DataFrame.union, parts)
 
     def stream(self, spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        """``read`` as a stream that takes up each file once. Files must appear whole."""
-        schema = self.schema or self._reader(spark, None).csv(self.source).schema
+        """``read`` as a stream that takes up each file once. Files must appear whole.
+
+        All must have the header of those that are there at the start, or without any, the schema's.
+        A file with another header stops the stream rather than being misread.
+        """
+        headers = list(self._layouts(spark, self.files(spark)))
+        if len(headers) > 1:
+            raise ValueError(f"A stream needs one layout, but the files in {self.source} have {len(headers)} headers.")
+        columns = self._columns(headers)
+        header = headers[0] if headers else "\t".join(columns.names)
         reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=MAX_FILE_AGE)
-        return _with_file_name(reader.schema(schema).options(**self._options()).csv(self.source))
+        lines = reader.text(self.source, recursiveFileLookup=True)
+        names = (F.concat(F.lit("\t"), "value", F.lit("\t")).contains(f"\t{name}\t") for name in self.required)
+        is_foreign = reduce(Column.__and__, names, (F.col("value") != header) & bool(self.required))
+        complaint = F.concat(F.col("_metadata.file_path"), F.lit(" has another header than the stream began with."))
+        return self._parsed(lines.where(F.assert_true(~is_foreign, complaint).isNull()), header, columns)
+
+    def with_text_ids(self) -> Exports:
+        """The same files, with ``review_id`` as it is written and not as a number."""
+        return replace(self, schema=self.schema and re.sub(r"(\breview_id`? +)\w+", r"\1string", self.schema))
+
+    def has_column(self, spark: SparkSession, name: str) -> bool:
+        """Whether the header of every file names this column."""
+        return all(name in self._names(header) for header in self._layouts(spark, self.files(spark)))
 
     def files(self, spark: SparkSession) -> list[str]:
         """The URI of each file."""
@@ -82,7 +124,7 @@ class Exports:
 
         The type is the first of int, bigint, double, date and string that every value fits.
         """
-        text = self._reader(spark, None).csv(self.source)
+        text = replace(self, schema=None).read(spark).drop("file_name")
         names = text.columns
         fields = [f"field_{position}" for position in range(len(names))]
         seen = text.toDF(*fields).agg(
@@ -104,29 +146,64 @@ class Exports:
         """The same files, to be read with the names of their header and the types of their values."""
         columns = sorted(self.column_types(spark).collect())
         schema = ", ".join(f"`{column.column_name.replace('`', '``')}` {column.data_type}" for column in columns)
-        return Exports(self.source, schema, self.quoted)
-
-    def _options(self) -> dict[str, str | bool]:
-        return {
-            "sep": "\t",
-            "header": True,
-            "encoding": "UTF-8",
-            "quote": '"' if self.quoted else "",
-            "mode": "PERMISSIVE",
-            "dateFormat": "yyyy-MM-dd",
-            "enableDateTimeParsingFallback": False,
-            "recursiveFileLookup": True,
-        }
-
-    def _reader(self, spark: SparkSession, schema: str | None) -> DataFrameReader:
-        reader = spark.read.options(**self._options())
-        return reader.schema(schema) if schema else reader
-
-
-def _with_file_name(rows: DataFrame) -> DataFrame:
-    # Spark reports the name as in a URI, where a plus sign stands for itself.
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return rows.withColumn("file_name", F.url_decode(encoded))
+        return replace(self, schema=schema)
+
+    def _layouts(self, spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
+        """The files under each header line. A file without any line has no layout."""
+        layouts: dict[str, list[str]] = {}
+        for file, header in zip(files, filesystem.first_lines(spark, files), strict=True):
+            if header is not None:
+                layouts.setdefault(header, []).append(file)
+        wanted = StructType.fromDDL(self.schema).names if self.schema else ()
+        for header, (file, *_) in layouts.items():
+            if missing := [name for name in self.required if name in wanted and name not in self._names(header)]:
+                raise ValueError(f"The header of {file} lacks the column {' and the column '.join(missing)}.")
+        return layouts
+
+    def _names(self, header: str) -> list[str]:
+        return [name.strip(' "' if self.quoted else " ") for name in header.split("\t")]
+
+    def _columns(self, headers: list[str]) -> StructType:
+        if self.schema:
+            return StructType.fromDDL(self.schema)
+        names = dict.fromkeys(name for header in headers for name in self._names(header) if name)
+        return StructType([StructField(name, StringType()) for name in names])
+
+    def _parsed(self, lines: DataFrame, header: str, columns: StructType) -> DataFrame:
+        line, names = F.col("value"), self._names(header)
+        fields = F.split(line, "\t", len(names) + 1)
+        if self.quoted:
+            fields = F.when(line.contains('"'), F.regexp_extract_all(line, F.lit(_FIELD), 1)).otherwise(fields)
+        # Spark reports the name as in a URI, where a plus sign stands for itself.
+        file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        # No filter is pushed below a generator, so each line is split once.
+        split = lines.where((line != header) & line.rlike(r"[^ \t]")).select(
+            F.explode_outer(F.array(fields)).alias("fields"), file_name.alias("file_name")
+        )
+
+        def value(column: StructField) -> Column:
+            if column.name not in names:
+                return _null(column)
+            field = F.get("fields", names.index(column.name))
+            return _typed(_unquoted(field) if self.quoted else field, column.dataType).alias(column.name)
+
+        return split.select(*map(value, columns), "file_name")
+
+
+def _null(column: StructField) -> Column:
+    return F.lit(None).cast(column.dataType).alias(column.name)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('\\"'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(_QUOTED), inside).otherwise(field)
+
+
+def _typed(field: Column, kind: DataType) -> Column:
+    """The field as a value of its type; null if it is empty or does not fit."""
+    if isinstance(kind, IntegralType | DateType):
+        return F.when(field.rlike(_DATE if isinstance(kind, DateType) else _INTEGER), field.try_cast(kind))
+    return F.when(field != "", field.try_cast(kind))
 
 
 def _literal_address(uri: str) -> str:

@@ -3,11 +3,13 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from starlex.plans import jobs
 from starlex.sources import exports as exports_module
 from starlex.sources.exports import Exports
-from tests.comparing import rows_of
+from starlex.streaming.tables import ExportIngestion
+from tests.comparing import plan_of, rows_of
 from tests.samples import export_line, write_export
 
 SHORT_HEADER = "review_id\tstar_rating\treview_body"
@@ -26,6 +28,12 @@ LINES = {
     '9\t1\t"said" twice': [(9, "1", '"said" twice')] * 2,
     '10\t"5\tswallowed': [(10, "5\tswallowed", None), (10, '"5', "swallowed")],
     "eleven\t5\t#bad id": [(None, "5", "#bad id")] * 2,
+    "12\t5\twide" + "\tx" * 30_000: [(12, "5", "wide")] * 2,
+    '13\t5\t"long' + ' \\"' * 30_000 + '"': [(13, "5", "long" + ' "' * 30_000), (13, "5", '"long' + ' \\"' * 30_000 + '"')],
+    '14\t"a\\"b"c\t"a" ': [(14, '"a\\"b"c', '"a" ')] * 2,
+    '15\t""\t"a\\\\b"': [(15, None, "a\\\\b"), (15, '""', '"a\\\\b"')],
+    '16\t5\t"a\\': [(16, "5", "a\\"), (16, "5", '"a\\')],
+    "\x0c": [(None, None, None)] * 2,
     "": [],
     " \t ": [],
 }
@@ -37,6 +45,29 @@ def test_broken_lines_never_fail_or_spread(spark, tmp_path, name, quoted):
     found = Exports(write_export(tmp_path / name, LINES, SHORT_HEADER), SHORT_SCHEMA, quoted).read(spark)
     expected = [(*readings[not quoted], name) for readings in LINES.values() if readings]
     assert [tuple(row) for row in found.collect()] == expected
+    assert "Python" not in plan_of(found)
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    write_export(tmp_path / "a.tsv", ["US\tgood\t5\tR1"], '\ufeffshop\t"review_body"\tstar_rating\treview_id')
+    write_export(tmp_path / "b.tsv.gz", ["1\tbad"], "star_rating\treview_body")
+    (tmp_path / "empty.tsv").touch()
+    exports = Exports(str(tmp_path), SHORT_SCHEMA).with_text_ids()
+    assert rows_of(exports.read(spark)) == [(None, "1", "bad", "b.tsv.gz"), ("R1", "5", "good", "a.tsv")]
+    assert (exports.has_column(spark, "review_body"), exports.has_column(spark, "review_id")) == (True, False)
+    write_export(tmp_path / "c.tsv", ["no stars"], "review_body")
+    with pytest.raises(ValueError, match="c.tsv lacks the column star_rating"):
+        exports.read(spark)
+
+
+def test_a_stream_keeps_text_ids_and_stops_at_another_header(spark, tmp_path):
+    exports = Exports(str(tmp_path / "inbox")).with_text_ids()
+    write_export(tmp_path / "inbox" / "a.tsv", ["good\t5\tR1"], "review_body\tstar_rating\treview_id")
+    job, stream = ExportIngestion(spark, str(tmp_path / "state"), id_type="string"), exports.stream(spark)
+    assert rows_of(job.catch_up(stream)) == [("a.tsv", "R1", 5, "good")]
+    write_export(tmp_path / "inbox" / "b.tsv", ["2\t1\tbad"], SHORT_HEADER)
+    with pytest.raises(StreamingQueryException, match="another header"):
+        job.catch_up(stream)
 
 
 def test_an_unfit_value_is_null_and_its_row_stays(spark, tmp_path):
