@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TEXT = "review_body"
+TEXT_KEY = "text_key"
 
 # The six ASCII white-space characters, which are what \s matches in a Java pattern.
 SEPARATORS = " \t\n\x0b\x0c\r"
@@ -21,6 +22,11 @@ def default_stop_words() -> tuple[str, ...]:
     return tuple(StopWordsRemover.loadDefaultStopWords("english"))
 
 
+def text_key(column: str = TEXT) -> Column:
+    """A digest that stands for a text in a join. Unlike an id, it is never shared by rows that read differently."""
+    return F.unhex(F.sha2(column, 256))
+
+
 def lower_sql(value: str) -> str:
     """SQL that lower-cases by Unicode's own rules; plain ``lower`` follows each machine's locale."""
     return f"collate(lower(collate({value}, 'UNICODE')), 'UTF8_BINARY')"

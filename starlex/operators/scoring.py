@@ -1,7 +1,8 @@
 """Scoring reviews with linear models that are kept as tables, and looking into those models.
 
 A model of ordinary size becomes an MLlib classifier, so scoring is one pass without a shuffle and
-also works on a stream. A larger one is joined to the reviews' buckets instead.
+also works on a stream. A larger one is joined to the buckets of each different text instead, with
+the same result; ids play no part in either.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starlex.functions.labels import is_star, sentiment
 from starlex.functions.splits import SEED
-from starlex.functions.text import TEXT
+from starlex.functions.text import TEXT, TEXT_KEY, text_key
 from starlex.functions.vectors import argmax, cells, values
 from starlex.operators import classifiers
 from starlex.operators.features import (
@@ -37,23 +38,29 @@ from starlex.sources.stored_models import StoredModel
 MAX_BROADCAST_WEIGHTS = 2**22
 
 
-def score(reviews: DataFrame, model: StoredModel, key: str = KEY) -> DataFrame:
+def score(reviews: DataFrame, model: StoredModel) -> DataFrame:
     """Add ``prediction``, its ``margin`` and ``probability``, and the array ``margins`` of all classes.
 
-    The class with the highest margin wins, the lowest one on a tie. Only a model too large to
-    broadcast needs ``key``, which must then be unique.
+    The class with the highest margin wins, the lowest one on a tie. A stream is scored batch by batch
+    unless the model ``is_broadcastable``.
     """
-    scored = _score_terms(with_terms(reviews), model, key)
+    scored = _score_terms(with_terms(reviews), model)
     return scored.select(*reviews.columns, "prediction", "margin", "probability", "margins")
 
 
-def score_sentiment(reviews: DataFrame, model: StoredModel, key: str = KEY) -> DataFrame:
+def class_probabilities(model: StoredModel) -> list[Column]:
+    """Each class's probability under the name ``p`` and its label, from the columns that ``score`` adds."""
+    relative = (F.exp(F.col("margins")[place] - F.col("margin")) for place in range(len(model.classes)))
+    return [(odds * F.col("probability")).alias(f"p{c}") for c, odds in zip(model.classes, relative, strict=True)]
+
+
+def score_sentiment(reviews: DataFrame, model: StoredModel) -> DataFrame:
     """Add a binomial model's ``margin``, the chance ``p_positive``, and ``prediction``, 1 above margin 0."""
     if not model.is_binomial:
         raise ValueError(f"{model.name!r} is not a binomial model")
     margin = _margin_of(F.col("margins"), model, F.lit(1))
     return (
-        score(reviews, model, key)
+        score(reviews, model)
         .select(*reviews.columns, margin.alias("margin"), "prediction")
         .withColumn("p_positive", 1 / (1 + F.exp(-F.col("margin"))))
     )
@@ -85,16 +92,13 @@ def sentiment_rollup(labelled: DataFrame, model: StoredModel, group: str) -> Dat
 def estimate_accuracy(rated: DataFrame, model: StoredModel, fraction: float = 0.1, seed: int = SEED) -> DataFrame:
     """One row: ``n_rows``, and the ``accuracy`` on the ``n_sampled`` of them drawn with chance ``fraction``.
 
-    Rows outside the sample are only counted. Their text is blanked rather than filtered out, so that
-    a single scan gives both figures and nothing else is tokenized.
+    Rows outside the sample are only counted; they are neither tokenized nor scored.
     """
-    sampled = F.col("sampled")
-    drawn = rated.select(KEY, "label", TEXT).withColumn("sampled", F.rand(seed) < fraction)
-    scored = score(drawn.withColumn(TEXT, F.when(sampled, F.col(TEXT)).otherwise("")), model)
-    return scored.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(sampled).alias("n_sampled"),
-        F.avg(F.when(sampled, (F.col("prediction") == F.col("label")).cast("double"))).alias("accuracy"),
+    sample = rated.select("label", TEXT).where(F.rand(seed) < fraction)
+    return score(sample, model).agg(
+        F.lit(rated.count()).cast("bigint").alias("n_rows"),
+        F.count("*").alias("n_sampled"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
     )
 
 
@@ -109,7 +113,7 @@ def evaluate_models(rated: DataFrame, models: Sequence[StoredModel], by: Sequenc
     rows = with_counts_at(rated, [model.num_features for model in models])
     outcomes = []
     for number, model in enumerate(models):
-        rows = _with_margins(rows, model, counts_at(model.num_features), f"margins_{number}", KEY)
+        rows = _with_margins(rows, model, counts_at(model.num_features), f"margins_{number}")
         margins = F.col(f"margins_{number}")
         truth = sentiment(F.col("label")) if model.is_binomial else F.col("label")
         loss = F.array_max(margins) - _margin_of(margins, model, truth) + F.log(_relative_mass(margins, model))
@@ -131,13 +135,13 @@ def explain(reviews: DataFrame, model: StoredModel, count: int = 3, key: str = K
 
     Only the occurrences that have a positive weight for that class are shuffled, once, by review.
     """
-    scored = _score_terms(with_terms(reviews), model, key)
+    scored = _score_terms(with_terms(reviews), model)
     occurrences = with_term_bucket(
         scored.select(key, "prediction", F.explode_outer(TERMS).alias("term")).where(F.col("term").isNotNull()),
         model.num_features,
     )
     helpful = model.weights.where(F.col("idf") * F.col("weight") > 0).withColumnRenamed("label", "prediction")
-    if _is_broadcastable(model):
+    if is_broadcastable(model):
         weighted = occurrences.join(F.broadcast(helpful), ["prediction", "bucket"])
     else:
         weighted = salted_join(occurrences, helpful, ["prediction", "bucket"], key)
@@ -163,13 +167,14 @@ def strongest_weights(weights: DataFrame, reviews: DataFrame, num_features: int,
     )
 
 
-def _is_broadcastable(model: StoredModel) -> bool:
+def is_broadcastable(model: StoredModel) -> bool:
+    """Whether the model is small enough to be sent to every executor."""
     return len(model.classes) * model.num_features <= MAX_BROADCAST_WEIGHTS
 
 
-def _score_terms(rows: DataFrame, model: StoredModel, key: str) -> DataFrame:
+def _score_terms(rows: DataFrame, model: StoredModel) -> DataFrame:
     margins = F.col("margins")
-    return _with_margins(hash_terms(rows, model.num_features), model, COUNTS, "margins", key).withColumns(
+    return _with_margins(hash_terms(rows, model.num_features), model, COUNTS, "margins").withColumns(
         {
             "prediction": _winner(margins, model),
             "margin": F.array_max(margins),
@@ -178,10 +183,10 @@ def _score_terms(rows: DataFrame, model: StoredModel, key: str) -> DataFrame:
     )
 
 
-def _with_margins(rows: DataFrame, model: StoredModel, counts: str, output: str, key: str) -> DataFrame:
+def _with_margins(rows: DataFrame, model: StoredModel, counts: str, output: str) -> DataFrame:
     """Add the array ``output`` of each class's margin, given the vector column ``counts``."""
     per_count = model.weights.select("label", "bucket", (F.col("idf") * F.col("weight")).alias("weight"))
-    if _is_broadcastable(model):
+    if is_broadcastable(model):
         found = per_count.toArrow()
         matrix = np.zeros((len(model.classes), model.num_features))
         matrix[np.searchsorted(model.classes, found["label"]), found["bucket"].to_numpy()] = found["weight"]
@@ -191,13 +196,15 @@ def _with_margins(rows: DataFrame, model: StoredModel, counts: str, output: str,
     if rows.isStreaming:
         raise ValueError(f"{model.name!r} is too large to score a stream with; score each batch instead")
     product = F.col("value") * F.col("weight")
+    keyed = rows.withColumn(TEXT_KEY, text_key())
+    texts = keyed.select(TEXT_KEY, counts).dropDuplicates([TEXT_KEY])
     sums = (
-        salted_join(rows.select(key, cells(counts)), per_count, ["bucket"], key)
-        .groupBy(key)
+        salted_join(texts.select(TEXT_KEY, cells(counts)), per_count, ["bucket"], TEXT_KEY)
+        .groupBy(TEXT_KEY)
         .agg(F.array(*(F.sum(F.when(F.col("label") == label, product)) for label in model.classes)).alias(output))
     )
     margins = [F.coalesce(F.col(output)[i], F.lit(0.0)) + offset for i, offset in enumerate(model.intercepts)]
-    return rows.join(sums, key, "left").withColumn(output, F.array(*margins))
+    return keyed.join(sums, TEXT_KEY, "left").drop(TEXT_KEY).withColumn(output, F.array(*margins))
 
 
 def _winner(margins: Column, model: StoredModel) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlex.functions.text import lower_sql, tokens, without_words
+from starlex.functions.text import TEXT_KEY, lower_sql, text_key, tokens, without_words
 from starlex.operators.features import TERMS
 from starlex.operators.shaping import salted_join
 
@@ -14,13 +14,13 @@ MAX_INLINE_ENTRIES = 5_000
 
 
 def with_listed_words_removed(
-    reviews: DataFrame, stop_lists: DataFrame, key: str = "review_id", max_inline: int = MAX_INLINE_ENTRIES
+    reviews: DataFrame, stop_lists: DataFrame, max_inline: int = MAX_INLINE_ENTRIES
 ) -> DataFrame:
     """One row per review and list, adding ``list_name``, ``n_tokens`` and the ``terms`` that it keeps.
 
     Words are lower-cased like tokens but not trimmed, and null words are ignored. Short lists are
-    applied in one pass without a shuffle. Long ones are joined to the tokens, which needs ``key``
-    to be unique.
+    applied in one pass without a shuffle. Long ones are joined to the tokens of each different text,
+    with the same result.
     """
     entries = stop_lists.select("list_name", F.expr(lower_sql("word")).alias("word"))
     tokenized = reviews.withColumn("tokens", tokens()).withColumn("n_tokens", F.size("tokens"))
@@ -31,7 +31,7 @@ def with_listed_words_removed(
             lists.setdefault(name, set()).add(word)
         cleaned = _remove_inline(tokenized, lists)
     else:
-        cleaned = _remove_by_join(tokenized, entries.distinct(), key)
+        cleaned = _remove_by_join(tokenized.withColumn(TEXT_KEY, text_key()), entries.distinct())
     return cleaned.select(*reviews.columns, "list_name", "n_tokens", TERMS)
 
 
@@ -51,18 +51,18 @@ def _remove_inline(tokenized: DataFrame, lists: dict[str, set[str | None]]) -> D
     return tokenized.select("*", F.inline(F.array(*versions)))
 
 
-def _remove_by_join(tokenized: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+def _remove_by_join(tokenized: DataFrame, entries: DataFrame) -> DataFrame:
     """Find the listed words of each review by a join, salted because stop words are the hottest keys."""
-    review_words = tokenized.select(key, F.explode(F.array_distinct("tokens")).alias("word"))
+    review_words = tokenized.select(TEXT_KEY, F.explode(F.array_distinct("tokens")).alias("word"))
     listed = (
-        salted_join(review_words, entries, ["word"], key)
-        .groupBy(key, "list_name")
-        .agg(F.collect_list("word").alias("listed"))
+        salted_join(review_words, entries, ["word"], TEXT_KEY)
+        .groupBy(TEXT_KEY, "list_name")
+        .agg(F.collect_set("word").alias("listed"))
     )
     names = F.lit(list_names(entries)).cast("array<string>")
     found = F.coalesce("listed", F.array())
     return (
         tokenized.withColumn("list_name", F.explode(names))
-        .join(listed, [key, "list_name"], "left")
+        .join(listed, [TEXT_KEY, "list_name"], "left")
         .withColumn(TERMS, F.filter("tokens", lambda token: ~F.array_contains(found, token)))
     )

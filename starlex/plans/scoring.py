@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlex.functions.text import TEXT
-from starlex.operators import scoring
+from starlex.operators import scoring, thresholds
+from starlex.operators.corpus import as_sentiment
 from starlex.operators.incremental import ReviewTable
 from starlex.operators.sampling import with_split
 from starlex.operators.versions import VERSION
@@ -17,9 +18,10 @@ from starlex.sources.tables import read_table
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, model: str = RATING_MODEL) -> DataFrame:
-    """Each review's predicted rating, with that class's margin and probability."""
-    scored = scoring.score(archive(spark, data_dir), load_model(spark, data_dir, model))
-    return scored.select("review_id", "prediction", "margin", "probability")
+    """Each review's predicted rating, with that class's margin and probability, and every class's as ``p0`` on."""
+    loaded = load_model(spark, data_dir, model)
+    scored = scoring.score(archive(spark, data_dir), loaded)
+    return scored.select("review_id", "prediction", "margin", "probability", *scoring.class_probabilities(loaded))
 
 
 def predict_sentiment(spark: SparkSession, data_dir: str, model: str = SENTIMENT_MODEL) -> DataFrame:
@@ -28,6 +30,12 @@ def predict_sentiment(spark: SparkSession, data_dir: str, model: str = SENTIMENT
     return scored.select("review_id", "margin", "p_positive", "prediction")
 
 
+def sentiment_roc_curve(spark: SparkSession, data_dir: str, model: str = SENTIMENT_MODEL) -> DataFrame:
+    """What calling reviews positive from 1% to 99% would get right and wrong, and the area under the ROC curve."""
+    scored = scoring.score_sentiment(as_sentiment(rated_archive(spark, data_dir)), load_model(spark, data_dir, model))
+    return thresholds.threshold_curve(scored)
+
+
 def stored_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, weighted F1 and log loss of every stored model, on the training and the test split."""
     return scoring.evaluate_models(with_split(rated_archive(spark, data_dir)), load_models(spark, data_dir), ["split"])

@@ -5,9 +5,13 @@ from starlex.plans.common_sql import ARCHIVE, CURRENT_REVIEWS, SENTIMENT, bucket
 _ALL = "SELECT review_id AS doc, * FROM archive"
 _RATED = "SELECT review_id AS doc, * FROM rated"
 _STARS_WIDE = "model_name = 'stars_wide'"
+_CLASS_PROBABILITIES = ", ".join(
+    f"sum(exp(class_margin - top_margin) * probability) FILTER (class = {label}) AS p{label}" for label in range(6)
+)
 
 PREDICT_RATINGS = f"""WITH {ARCHIVE}, {scored(_ALL, _STARS_WIDE)}
-SELECT doc AS review_id, prediction, top_margin AS margin, probability FROM scores"""
+SELECT doc AS review_id, prediction, top_margin AS margin, probability, {_CLASS_PROBABILITIES}
+FROM scores JOIN (SELECT doc, class, margin AS class_margin FROM margins) USING (doc) GROUP BY ALL"""
 
 _SENTIMENTS = f"""{ARCHIVE}, {scored(_ALL, "model_name = 'sentiment'")},
 sentiments AS (
@@ -16,6 +20,19 @@ sentiments AS (
 
 PREDICT_SENTIMENT = f"WITH {_SENTIMENTS} SELECT * FROM sentiments"
 
+SENTIMENT_ROC_CURVE = f"""WITH {_SENTIMENTS},
+judged AS (
+    SELECT round(margin, 9) AS margin, p_positive, label >= 4 AS positive
+    FROM sentiments JOIN archive USING (review_id) WHERE label BETWEEN 1 AND 5),
+ranked AS (SELECT positive, rank() OVER (ORDER BY margin) + (count(*) OVER (PARTITION BY margin) - 1) / 2 AS place FROM judged),
+sides AS (SELECT count(*) FILTER (positive) AS p, count(*) FILTER (NOT positive) AS n, sum(place) FILTER (positive) AS places FROM ranked),
+called AS (
+    SELECT percent::INTEGER AS percent, count(*) FILTER (positive) AS tp, count(*) FILTER (NOT positive) AS fp
+    FROM range(1, 100) percents(percent) LEFT JOIN judged ON p_positive > percent / 100 GROUP BY ALL)
+SELECT percent, tp, fp, p - tp AS fn, n - fp AS tn, coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+    tp / nullif(p, 0) AS tpr, fp / nullif(n, 0) AS fpr, (places - p * (p + 1) / 2) / nullif(p * n, 0) AS auc
+FROM called, sides"""
+
 PRODUCT_SENTIMENT_ROLLUP = f"""WITH {_SENTIMENTS}
 SELECT product_id, count(*) AS n_reviews, count(*) FILTER (prediction = 1) AS n_positive,
     avg(p_positive) AS mean_p_positive, count(*) FILTER (label BETWEEN 1 AND 5) AS n_rated,

@@ -36,7 +36,7 @@ UNWANTED_STEPS = ("EvalPython", "InPandas", "CartesianProduct", "BroadcastNested
 
 
 def test_no_statement_is_overlooked():
-    assert len(QUERIES) == 43
+    assert len(QUERIES) == 44
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])

@@ -1,12 +1,14 @@
 """Scoring with stored models, by broadcast and by join."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import HashingTF
 
 from starlex.operators import classifiers, scoring
+from starlex.operators.thresholds import threshold_curve
 from starlex.plans import scoring as queries
 from starlex.plans import scoring_sql
 from starlex.plans.corpus import rated_archive
@@ -52,6 +54,27 @@ def test_a_model_too_large_to_broadcast_is_joined_with_salt(spark, odd_dir, monk
         scoring.score(stream_table(spark, odd_dir, "review_feed"), load_model(spark, odd_dir, "stars_wide"))
 
 
+@pytest.mark.parametrize("limit", [100, scoring.MAX_BROADCAST_WEIGHTS])
+def test_rows_that_share_or_lack_an_id_are_scored_apart(spark, odd_dir, monkeypatch, limit):
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_WEIGHTS", limit)
+    rows = [(key, text) for key in (7, 7, None) for text in ("awful broken", "  ")]
+    scored = scoring.score(frame(spark, rows, "review_id bigint, review_body string"), load_model(spark, odd_dir, "stars_wide"))
+    assert Counter(map(tuple, scored.select("review_body", "prediction").collect())) == {("awful broken", 1): 3, ("  ", 4): 3}
+
+
+def test_the_area_under_the_curve_counts_ties_as_half(spark):
+    rows = [(1, 2.0, 0.9), (1, 0.0, 0.5), (0, 0.0, 0.5), (0, 0.0, 0.5), (0, -2.0, 0.1)]
+    curve = {row.percent: row[1:] for row in threshold_curve(frame(spark, rows, "label int, margin double, p_positive double")).collect()}
+    assert curve[49] == pytest.approx((2, 2, 0, 1, 0.5, 1.0, 2 / 3, 5 / 6))
+    assert curve[50] == pytest.approx((1, 0, 1, 3, 1.0, 0.5, 0.0, 5 / 6))
+    assert curve[90] == pytest.approx((0, 0, 2, 3, 0.0, 0.0, 0.0, 5 / 6))
+
+
+def test_the_sample_is_drawn_before_anything_is_scored(spark, odd_dir):
+    plan = queries.approx_model_accuracy(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("UDF") < plan.index("Filter (rand(")
+
+
 def test_wrong_models_are_refused(spark, odd_dir, learnable):
     with pytest.raises(KeyError, match="missing"):
         load_model(spark, odd_dir, "missing")
