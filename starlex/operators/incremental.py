@@ -1,4 +1,4 @@
-"""Stored tables that follow new and edited reviews, at a cost that depends on the edits.
+"""Stored tables that follow new and edited reviews, shuffling only the rows that the edits touch.
 
 Both tables remember which version of each edited review they hold. Merging an event again, or an
 older one late, therefore changes nothing, and an interrupted merge can simply be repeated.
@@ -23,7 +23,7 @@ from starlex.operators.frequencies import (
 )
 from starlex.operators.versions import VERSION, VERSION_SCHEMA, effective_events
 from starlex.runtime import held
-from starlex.sources.storage import KeyedTable, Snapshots, overlay
+from starlex.sources.storage import KeyedTable, Snapshots, key_filter, overlay
 
 
 class ReviewTable:
@@ -47,7 +47,7 @@ class ReviewTable:
 
         A stream passes its batch ``number``, so that a replayed batch replaces its first attempt.
         """
-        held_versions = self._edits.read(before=number).select("review_id", *VERSION)
+        held_versions = self._edits.rows_of(events, before=number).select("review_id", *VERSION)
         changes = _marking_removals(effective_events(events, held_versions).drop("replaced"))
         self._edits.merge(self._derive(changes), number)
 
@@ -82,7 +82,8 @@ class IdfTable:
         if not self._frequencies.exists():
             raise ValueError("Initialize the table before merging events into it.")
         number = self._frequencies.next_number()
-        effective = effective_events(events.select("review_id", *VERSION, TEXT), self._edits.read(before=number))
+        on_record = self._edits.rows_of(events, before=number)
+        effective = effective_events(events.select("review_id", *VERSION, TEXT), on_record)
         hashed = with_buckets(_marking_removals(effective), self._num_features).select(
             "review_id",
             *VERSION,
@@ -92,7 +93,7 @@ class IdfTable:
         )
         with held(hashed) as changes:
             self._edits.merge(changes, number)
-            originals = with_text(archive).join(changes.where("is_first_edit"), "review_id", "left_semi")
+            originals = key_filter(changes.where("is_first_edit"), "review_id")(with_text(archive))
             signed = (
                 changes.select("buckets", F.lit(1).alias("sign"))
                 .union(changes.select("old_buckets", F.lit(-1)))
@@ -101,6 +102,7 @@ class IdfTable:
             difference = count_documents(signed, F.col("buckets"), weight=F.col("sign"))
             # This write commits the merge: edits recorded under its number count only from now on.
             self._frequencies.write(add_frequencies(self._frequencies.read(), difference), number)
+        self._frequencies.expire(number - 1)
 
     def read(self) -> DataFrame:
         """``(bucket, doc_freq, num_docs, idf)`` for each bucket in use."""

@@ -7,6 +7,7 @@ Singer, 2011), whose step for a bucket shrinks as evidence on that bucket accumu
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,12 @@ from starlex.functions.vectors import buckets, values
 from starlex.operators import classifiers
 from starlex.operators.features import COUNTS, NUM_FEATURES, TERMS, with_terms
 from starlex.operators.training import FEATURES
+from starlex.runtime import held
+
+# An update sees at most this many rows. Smaller batches take smaller steps, so that they too make several.
+MAX_ROWS_PER_STEP = 100_000
+MIN_STEPS = 6
 
-STEPS_PER_BATCH = 6
 LEARNING_RATE = 1.0
 
 # Added to the accumulated squares, so that a bucket seen once with a tiny gradient barely moves.
@@ -57,13 +62,17 @@ class OnlineModel:
         columns = {"label": STARS, "weights": list(self.weights), "squared_gradients": list(self.squared_gradients)}
         spark.createDataFrame(pa.table(columns), _SCHEMA).coalesce(1).write.parquet(path)
 
-    def learn(self, batch: DataFrame, key: str, steps: int = STEPS_PER_BATCH) -> OnlineModel:
-        """The model after one pass over the cached ``batch``, dealt by ``key`` into ``steps`` updates."""
+    def learn(self, batch: DataFrame, key: str, steps: int | None = None) -> OnlineModel:
+        """The model after one pass over ``batch``, dealt by ``key`` into as many updates as its rows call for."""
+        steps = steps or max(MIN_STEPS, math.ceil(batch.count() / MAX_ROWS_PER_STEP))
+        dealt = batch.select("label", FEATURES, F.pmod(F.xxhash64(key), F.lit(steps)).alias("step"))
         model = self
-        for step in range(steps):
-            gradient = model._gradient(batch.where(F.pmod(F.xxhash64(key), F.lit(steps)) == step))
-            squares = model.squared_gradients + gradient**2
-            model = OnlineModel(model.weights - LEARNING_RATE * gradient / np.sqrt(squares + DAMPING), squares)
+        # Sorted, the cache's statistics let each update skip the rows of the others.
+        with held(dealt.sortWithinPartitions("step")) as rows:
+            for step in range(steps):
+                gradient = model._gradient(rows.where(F.col("step") == step))
+                squares = model.squared_gradients + gradient**2
+                model = OnlineModel(model.weights - LEARNING_RATE * gradient / np.sqrt(squares + DAMPING), squares)
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Parquet outputs that can be replaced or merged into safely, on storage without transactions.
 
-Nothing here overwrites or deletes. Each write goes to a new folder, which becomes visible when its
-marker appears. A job that dies halfway leaves no trace for readers, and a job may read the version
-that it is about to supersede. There must be one writer at a time.
+Nothing here overwrites. Each write goes to a new folder, which becomes visible when its marker
+appears. A job that dies halfway leaves no trace for readers, and a job may read the version that it
+is about to supersede. There must be one writer at a time. A writer can expire superseded versions,
+but only those that it wrote itself.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
@@ -19,6 +20,9 @@ from pyspark.sql.types import StructType
 from starlex.runtime import small_table
 from starlex.sources import filesystem
 
+# Up to this many keys, about 32 MB of ids, are sent to every executor to pick rows out of a table.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 class Versions:
     """Numbered folders under one address. Committing a number again supersedes the earlier attempt."""
@@ -26,6 +30,7 @@ class Versions:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._written: list[tuple[int, str]] = []
 
     def committed(self, before: int | None = None) -> dict[int, str]:
         """The folder of each committed version below ``before``, oldest first."""
@@ -50,6 +55,14 @@ class Versions:
         name = f"{number:010d}-{attempt:04d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.folder}/{name}"
         filesystem.publish(self.spark, f"{self.folder}/_commits/{name}")
+        self._written.append((number, name))
+
+    def expire(self, before: int) -> None:
+        """Remove the versions below ``before`` that this object wrote. Those of earlier runs are left alone."""
+        for number, name in [version for version in self._written if version[0] < before]:
+            filesystem.remove(self.spark, f"{self.folder}/_commits/{name}")
+            filesystem.remove(self.spark, f"{self.folder}/{name}")
+            self._written.remove((number, name))
 
     def _markers(self) -> list[tuple[int, str]]:
         names = filesystem.names_in(self.spark, f"{self.folder}/_commits")
@@ -78,7 +91,7 @@ class KeyedTable:
     """A table with one row per key, where a merge writes only the rows that it inserts or replaces.
 
     Reading lays the merges over the last full copy. A new full copy is made after ``max_pending``
-    merges, which bounds the work of a read.
+    merges, which bounds the work of a read. What the copy before it had replaced is then expired.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, max_pending: int = 16):
@@ -90,17 +103,28 @@ class KeyedTable:
         """Insert or replace ``rows``, which hold each key once. The last ``number`` may be merged again."""
         number = self._merges.next_number() if number is None else number
         if len(self._pending(number)) >= self._max_pending:
+            previous = max(self._copies.committed(number), default=-1)
             self._copies.write(self.read(before=number), number - 1)
+            self._copies.expire(previous)
+            self._merges.expire(previous)
         self._merges.write(rows, number)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as the merges numbered below ``before`` left it; by default, as it is now."""
+        return self._read(before, lambda rows: rows)
+
+    def rows_of(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose key is in ``keys``. They are picked out before anything is shuffled."""
+        return self._read(before, key_filter(keys, self._key))
+
+    def _read(self, before: int | None, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
         before = self._merges.next_number() if before is None else before
-        layers = [read_folders(self._spark, [folder], self._schema) for folder in self._pending(before)]
+        layers = [pick(read_folders(self._spark, [folder], self._schema)) for folder in self._pending(before)]
+        copy = pick(self._copies.read(before))
         if not layers:
-            return self._copies.read(before)
+            return copy
         merged = layers[0] if len(layers) == 1 else self._last_of(layers)
-        return overlay(self._copies.read(before), merged, self._key) if self._copies.committed(before) else merged
+        return overlay(copy, merged, self._key) if self._copies.committed(before) else merged
 
     def _pending(self, before: int) -> list[str]:
         copied = max(self._copies.committed(before), default=-1)
@@ -112,6 +136,13 @@ class KeyedTable:
         return stacked.withColumn("age", age).where(F.col("age") == 1).drop("layer", "age")
 
 
+def key_filter(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps the rows whose ``key`` is in ``keys``: within the scan if they are few, else by a join."""
+    wanted = keys.select(key).distinct()
+    wanted = F.broadcast(wanted) if keys.count() <= MAX_BROADCAST_KEYS else wanted
+    return lambda rows: rows.join(wanted, key, "left_semi").select(rows.columns)
+
+
 def overlay(base: DataFrame, newer: DataFrame, key: str) -> DataFrame:
     """``newer``, and the rows of ``base`` whose key it lacks. Columns that one side lacks are null."""
     return base.join(newer.select(key), key, "left_anti").unionByName(newer, allowMissingColumns=True)

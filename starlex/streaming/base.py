@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -94,14 +95,16 @@ class TotalsJob(StreamJob):
     schema: str
 
     def result(self) -> DataFrame:
-        return self._report(self._snapshots().read())
+        return self._report(self._snapshots.read())
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return self._totals(stream).writeStream.outputMode("complete").foreachBatch(self._store)
 
     def _store(self, totals: DataFrame, batch: int) -> None:
-        self._snapshots().write(totals, batch)
+        self._snapshots.write(totals, batch)
+        self._snapshots.expire(batch - 1)
 
+    @cached_property
     def _snapshots(self) -> Snapshots:
         return Snapshots(self.spark, f"{self.folder}/totals", self.schema)
 

@@ -13,9 +13,11 @@ from starlex.operators.features import NUM_FEATURES
 from starlex.operators.online import OnlineModel, with_presence
 from starlex.operators.sampling import with_split
 from starlex.runtime import held
-from starlex.sources.storage import Versions, read_folders
+from starlex.sources.storage import Snapshots, Versions, read_folders
 from starlex.streaming.base import StreamJob, first_deliveries
 
+KEPT_MODELS = 3
+
 _HOLDOUT_SCHEMA = "event_id bigint, review_id bigint, label int, review_body string"
 
 
@@ -24,22 +26,23 @@ class OnlineTraining(StreamJob):
 
     The split is by review, so all versions of a review are on one side. Every batch starts from
     the model that the batch before it saved. A batch that is replayed after a failure therefore
-    replaces its first attempt, instead of being learned twice.
+    replaces its first attempt, instead of being learned twice. Only the last few models are kept.
     """
 
     def __init__(self, spark: SparkSession, folder: str, num_features: int = NUM_FEATURES):
         super().__init__(spark, folder)
         self._num_features = num_features
-        self._batches = Versions(spark, f"{folder}/batches")
+        self._models = Versions(spark, f"{folder}/models")
+        self._holdouts = Snapshots(spark, f"{folder}/holdouts", _HOLDOUT_SCHEMA)
 
     def model(self, before: int | None = None) -> OnlineModel:
         """The model as of the last finished batch, or of the last one below ``before``."""
-        latest = self._batches.latest(before)
-        return OnlineModel.load(self.spark, f"{latest}/model") if latest else OnlineModel.untrained(self._num_features)
+        latest = self._models.latest(before)
+        return OnlineModel.load(self.spark, latest) if latest else OnlineModel.untrained(self._num_features)
 
     def result(self) -> DataFrame:
         """Every test event so far, as predicted by the current model."""
-        folders = [f"{folder}/holdout" for folder in self._batches.committed().values()]
+        folders = list(self._holdouts.committed(before=self._models.next_number()).values())
         holdout = with_presence(read_folders(self.spark, folders, _HOLDOUT_SCHEMA), self._num_features)
         return self.model().predict(holdout).select("event_id", "review_id", "label", "prediction")
 
@@ -51,7 +54,7 @@ class OnlineTraining(StreamJob):
         is_test = F.col("split") == TEST
         # Training rows are kept as vectors, test rows as text; the stream's batch is evaluated once.
         prepared = with_presence(with_split(events), self._num_features).withColumn(TEXT, F.when(is_test, F.col(TEXT)))
-        with held(prepared) as rows, self._batches.commit(batch) as folder:
-            rows.where(is_test).select(events.columns).write.parquet(f"{folder}/holdout")
-            learned = self.model(before=batch).learn(rows.where(F.col("split") == TRAIN), "event_id")
-            learned.save(self.spark, f"{folder}/model")
+        with held(prepared) as rows, self._models.commit(batch) as folder:
+            self._holdouts.write(rows.where(is_test), batch)
+            self.model(before=batch).learn(rows.where(F.col("split") == TRAIN), "event_id").save(self.spark, folder)
+        self._models.expire(batch + 1 - KEPT_MODELS)

@@ -10,36 +10,54 @@ from starlex.functions.labels import is_star, sentiment
 from starlex.functions.text import TEXT
 from starlex.operators import corpus
 from starlex.operators.incremental import ReviewTable
-from starlex.operators.scoring import score
+from starlex.operators.scoring import is_broadcastable, score
 from starlex.operators.versions import VERSION, VERSION_SCHEMA, effective_events
 from starlex.runtime import held
-from starlex.sources.storage import KeyedTable
+from starlex.sources.storage import KeyedTable, Snapshots, read_folders
 from starlex.sources.stored_models import StoredModel
 from starlex.streaming.base import AppendJob, StreamJob, first_deliveries
 
 
 class ExportIngestion(AppendJob):
-    """Appends the reviews that can be trained on, from a stream of export files. Repeated lines stay."""
+    """Appends the reviews that can be trained on, from a stream of export files. Repeated lines stay.
 
-    schema = "file_name string, review_id bigint, label int, review_body string"
+    ``id_type`` is the type in which ids are kept; ``string`` suits files whose ids are not numbers.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, id_type: str = "bigint"):
+        super().__init__(spark, folder)
+        self._id_type = id_type
+        self.schema = f"file_name string, review_id {id_type}, label int, review_body string"
 
     def _rows(self, stream: DataFrame) -> DataFrame:
-        return corpus.rated(stream).select("file_name", F.col("review_id").try_cast("bigint"), "label", TEXT)
+        reviews = corpus.rated(corpus.with_id(stream))
+        return reviews.select("file_name", F.col("review_id").try_cast(self._id_type), "label", TEXT)
 
 
-class EventScoring(AppendJob):
+class EventScoring(StreamJob):
     """Appends a stored model's prediction for each event with text, once however often it is delivered."""
 
-    schema = "event_id bigint, review_id bigint, label int, prediction int, probability double"
+    _SCHEMA = "event_id bigint, review_id bigint, label int, prediction int, probability double"
 
     def __init__(self, spark: SparkSession, folder: str, model: StoredModel):
         super().__init__(spark, folder)
         self._model = model
+        self._batches = Snapshots(spark, f"{folder}/scores", self._SCHEMA)
 
-    def _rows(self, stream: DataFrame) -> DataFrame:
+    def result(self) -> DataFrame:
+        return read_folders(self.spark, list(self._batches.committed().values()), self._SCHEMA)
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        events = corpus.labelled(stream).select("event_id", "review_id", "label", TEXT)
+        if not is_broadcastable(self._model):
+            return first_deliveries(events).writeStream.foreachBatch(self._score_by_join)
         # Scoring the few redeliveries too is cheaper than shuffling all the text to find them first.
-        scored = score(corpus.labelled(stream), self._model)
-        return first_deliveries(scored.select("event_id", "review_id", "label", "prediction", "probability"))
+        scored = score(events, self._model).select("event_id", "review_id", "label", "prediction", "probability")
+        return first_deliveries(scored).writeStream.foreachBatch(self._batches.write)
+
+    def _score_by_join(self, events: DataFrame, batch: int) -> None:
+        with held(events):
+            self._batches.write(score(events, self._model), batch)
 
 
 class CorpusUpserts(StreamJob):
@@ -84,7 +102,7 @@ class ProductRatings(StreamJob):
 
     def _merge(self, events: DataFrame, batch: int) -> None:
         """Both tables are read as they were before this batch, so replaying it gives the same result."""
-        with held(effective_events(events, self._votes.read(before=batch))) as changes:
+        with held(events), held(effective_events(events, self._votes.rows_of(events, before=batch))) as changes:
             self._votes.merge(changes, batch)
             given = _vote(F.col("product_id"), F.col("label"), 1)
             taken_back = _vote(F.col("replaced.product_id"), F.col("replaced.label"), -1)
@@ -95,7 +113,8 @@ class ProductRatings(StreamJob):
                 .groupBy("product_id")
                 .agg(*(F.sum(name).alias(name) for name in measures))
             )
-            before = self._totals.read(before=batch).select("product_id", F.struct(*measures).alias("before"))
+            touched = self._totals.rows_of(differences, before=batch)
+            before = touched.select("product_id", F.struct(*measures).alias("before"))
             updated = differences.join(before, "product_id", "left").withColumns(
                 {name: F.col(name) + F.coalesce(f"before.{name}", F.lit(0)) for name in measures}
             )

@@ -36,6 +36,38 @@ def test_keyed_table_follows_a_dictionary_through_compactions_and_replays(spark,
         assert rows_of(table.read()) == sorted(expected.items())
 
 
+def test_a_writer_expires_only_the_versions_that_it_wrote(spark, tmp_path):
+    Snapshots(spark, str(tmp_path), SCHEMA).write(frame(spark, [(1, "earlier run")], SCHEMA))
+    table = Snapshots(spark, str(tmp_path), SCHEMA)
+    for value in ("superseded", "current"):
+        table.write(frame(spark, [(1, value)], SCHEMA))
+    table.expire(before=2)
+    assert list(table.committed()) == [0, 2]
+    assert len([folder for folder in tmp_path.iterdir() if folder.name[0].isdigit()]) == 2
+    assert rows_of(table.read()) == [(1, "current")]
+
+
+def shuffled_rows(plan):
+    """The rows that the exchanges of an executed plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(child)) for child in range(plan.children().size()))
+
+
+def test_looking_up_a_few_keys_shuffles_no_more_in_a_larger_table(spark, tmp_path):
+    costs = []
+    for size in (1_000, 10_000):
+        table = KeyedTable(spark, str(tmp_path / str(size)), SCHEMA, "key", max_pending=2)
+        for value in "abcd":
+            table.merge(spark.range(size).select(F.col("id").cast("int").alias("key"), F.lit(value).alias("value")))
+        found = table.rows_of(frame(spark, [(5,), (5,), (7,), (-1,)], "key int"))
+        assert sorted(map(tuple, found.collect())) == [(5, "d"), (7, "d")]
+        costs.append(shuffled_rows(found._jdf.queryExecution().executedPlan()))
+    assert costs[0] == costs[1] < 50
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

@@ -1,6 +1,7 @@
 """Stream jobs give the same result whatever the batches, the arrival order and the restarts."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from starlex.operators import corpus
 from starlex.operators.online import DAMPING, LEARNING_RATE, OnlineModel, with_presence
+from starlex.operators.scoring import is_broadcastable, score
 from starlex.sources import filesystem
 from starlex.sources.exports import Exports
+from starlex.sources.stored_models import load_model
 from starlex.sources.tables import read_table, stream_table
 from starlex.streaming import queries, queries_sql
 from starlex.streaming.learning import OnlineTraining
 from starlex.streaming.monitors import DailyRatings, RollingMetrics
-from starlex.streaming.tables import ExportIngestion
+from starlex.streaming.tables import EventScoring, ExportIngestion
 from tests import brute_force, samples
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -62,6 +65,26 @@ def test_late_events_restarts_and_replayed_batches_change_nothing(spark, tmp_pat
     assert_matches_sql(getattr(queries, name)(spark, data, state), data, getattr(queries_sql, name.upper()))
 
 
+def test_a_model_with_a_million_buckets_scores_a_stream_across_a_restart(spark, odd_dir, tmp_path):
+    wide = replace(load_model(spark, odd_dir, "stars_wide"), num_features=2**20)
+    events = samples.odd_tables()["review_feed"]
+    for arrival in range(2):
+        samples.write_table(tmp_path / "review_feed.parquet" / f"{arrival}.parquet", "review_feed", events[arrival::2])
+        job = EventScoring(spark, str(tmp_path / "state"), wide)
+        result = job.catch_up(stream_table(spark, str(tmp_path), "review_feed"))
+    batch = score(corpus.labelled(read_table(spark, odd_dir, "review_feed")).distinct(), wide)
+    assert not is_broadcastable(wide)
+    assert rows_of(result.drop("probability")) == rows_of(batch.select("event_id", "review_id", "label", "prediction"))
+
+
+def test_online_updates_follow_the_rows(spark, learnable, monkeypatch):
+    steps = []
+    monkeypatch.setattr("starlex.operators.online.MAX_ROWS_PER_STEP", 100)
+    monkeypatch.setattr(OnlineModel, "_gradient", lambda model, rows: steps.append(rows.count()) or 0 * model.weights)
+    OnlineModel.untrained(8).learn(with_presence(learnable, 8), "review_id")
+    assert sum(steps) == learnable.count() and max(steps) < 150
+
+
 def test_a_batch_that_dies_between_its_two_tables_is_redone(spark, odd_dir, tmp_path, monkeypatch):
     publish = filesystem.publish
 
