@@ -7,20 +7,20 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from starlex.functions.text import TEXT
-from starlex.operators import statistics, tuning
+from starlex.operators import statistics, training, tuning
 from starlex.operators.features import NUM_FEATURES
 from starlex.operators.sampling import KEY
 from starlex.operators.training import RIDGE, SENTIMENT, UNPENALIZED
 from starlex.plans import jobs, loading
+from starlex.runtime import work_folder
 from starlex.sources.exports import Exports
 from starlex.streaming.tables import ExportIngestion
 
-# Reports are printed up to this many rows; ``--output`` keeps them whole.
-PRINTED_ROWS = 120
+# Reports that grow with the model or the data are written, but not printed row by row.
+LONG_REPORTS = ("coefficients", "predictions", "winner")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("starlex").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"starlex {options.command}").getOrCreate()
     exports = Exports(options.source, quoted=not options.literal_quotes)
-    options.run(spark, exports.inferred(spark) if options.infer_schema else exports, options)
+    options.run(spark, (exports.inferred(spark) if options.infer_schema else exports).with_text_ids(), options)
 
 
 def _train(spark: SparkSession, exports: Exports, options: argparse.Namespace) -> None:
@@ -42,7 +42,8 @@ def _train(spark: SparkSession, exports: Exports, options: argparse.Namespace) -
         reg_param=options.reg_param,
         l1_share=options.l1_share,
     )
-    _hand_over(spark, job(spark, exports, settings, options.key), options.output)
+    key = None if options.random_split else _split_key(spark, exports, options.key, None)
+    _hand_over(spark, job(spark, exports, settings, key), options.output)
 
 
 def _search(spark: SparkSession, exports: Exports, options: argparse.Namespace) -> None:
@@ -52,7 +53,7 @@ def _search(spark: SparkSession, exports: Exports, options: argparse.Namespace)
         options.partitions,
         options.max_iter,
         grid=tuning.Grid(tuple(options.widths), tuple(options.penalties), options.folds),
-        key=options.key,
+        key=_split_key(spark, exports, options.key, TEXT),
         parallelism=options.parallelism,
         record=options.record,
     )
@@ -60,7 +61,7 @@ def _search(spark: SparkSession, exports: Exports, options: argparse.Namespace)
 
 
 def _score(spark: SparkSession, exports: Exports, options: argparse.Namespace) -> None:
-    jobs.score_exports(spark, exports, PipelineModel.load(options.model)).write.parquet(options.output)
+    jobs.score_with_saved_model(spark, exports, options.model, options.output)
 
 
 def _stats(spark: SparkSession, exports: Exports, options: argparse.Namespace) -> None:
@@ -81,19 +82,30 @@ def _featurize(spark: SparkSession, exports: Exports, options: argparse.Namespac
 
 
 def _watch(spark: SparkSession, exports: Exports, options: argparse.Namespace) -> None:
-    ExportIngestion(spark, options.folder).start(exports.stream(spark), options.every).awaitTermination()
+    job = ExportIngestion(spark, options.folder, id_type="string")
+    job.start(exports.stream(spark), options.every).awaitTermination()
+
+
+def _split_key(spark: SparkSession, exports: Exports, chosen: str | None, fallback: str | None) -> str | None:
+    """The chosen column; else the id if every file has one; else ``fallback``."""
+    if chosen and not exports.has_column(spark, chosen):
+        raise ValueError(f"Not every file has the column {chosen}.")
+    return chosen or (KEY if exports.has_column(spark, KEY) else fallback)
 
 
 def _hand_over(spark: SparkSession, outcome: jobs.Outcome, output: str | None) -> None:
-    if output:
-        outcome.model.save(f"{output}/model")
-    _print(outcome.save_reports(spark, f"{output}/reports") if output else outcome.reports)
+    output = output or work_folder(spark, "run")
+    outcome.model.save(f"{output}/model")
+    reports = outcome.save_reports(spark, f"{output}/reports")
+    short = {name: report for name, report in reports.items() if name not in LONG_REPORTS}
+    _print(short | {"classes": training.coefficient_summary(reports["coefficients"])})
+    print(f"The model and all reports are in {output}")
 
 
 def _print(reports: Mapping[str, DataFrame]) -> None:
     for name, report in reports.items():
         print(name)
-        report.orderBy(*report.columns[:2]).show(PRINTED_ROWS, truncate=60)
+        report.orderBy(*report.columns[:2]).show(max(report.count(), 1), truncate=60)
 
 
 def _positive(text: str) -> int:
@@ -106,11 +118,11 @@ def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("source", help="tab-delimited review exports: a file, folder or pattern")
     reading.add_argument("--literal-quotes", action="store_true", help="treat quotes as ordinary characters")
-    reading.add_argument("--infer-schema", action="store_true", help="find the columns by the names in the header")
+    reading.add_argument("--infer-schema", action="store_true", help="read all columns, with types from their values")
 
     learning = argparse.ArgumentParser(add_help=False)
-    learning.add_argument("--key", default=KEY, help=f"column that decides the split; {TEXT} keeps copies together")
-    learning.add_argument("--output", help="new folder for the model and the reports")
+    learning.add_argument("--key", help=f"column that decides the split, by default {KEY}; {TEXT} keeps copies together")
+    learning.add_argument("--output", help="new folder for the model and the reports; by default a work folder")
 
     parser = argparse.ArgumentParser(prog="starlex", description="Learn star ratings and sentiment from review text.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -122,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
 
     train = command("train", _train, "fit one model and report its training and holdout quality", learning)
     train.add_argument("--sentiment", action="store_true", help="learn positive or negative instead of stars")
+    train.add_argument("--random-split", action="store_true", help="split at random, as for files without ids")
     train.add_argument("--num-features", type=_positive, default=NUM_FEATURES, help="number of hash buckets")
     train.add_argument("--max-iter", type=_positive, default=UNPENALIZED.max_iter, help="iteration limit")
     train.add_argument("--reg-param", type=float, default=0.0, help="strength of the penalty")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlex.functions.splits import FOLDS, SEED, TEST, TRAIN, TRAIN_PERCENT, fold_of, holdout_slot, split_of
-from starlex.runtime import held
 
 KEY = "review_id"
 
@@ -56,10 +55,18 @@ def sharded(rows: DataFrame, shards: int | None = None) -> DataFrame:
     return rows.repartition(shards)
 
 
+def stage(rows: DataFrame, shards: int, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> DataFrame:
+    """Keep ``rows`` in ``shards`` even partitions until the result is unpersisted; ``shard`` names each row's."""
+    return sharded(rows, shards).withColumn("shard", F.spark_partition_id()).persist(level)
+
+
 @contextmanager
 def staged(
     rows: DataFrame, shards: int, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
 ) -> Iterator[DataFrame]:
-    """Hold ``rows`` in ``shards`` even partitions while the block runs; ``shard`` names each row's."""
-    with held(sharded(rows, shards).withColumn("shard", F.spark_partition_id()), level) as ready:
+    """``stage`` the rows while the block runs, and release them afterwards."""
+    ready = stage(rows, shards, level)
+    try:
         yield ready
+    finally:
+        ready.unpersist()

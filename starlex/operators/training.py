@@ -98,21 +98,26 @@ def fit_text_model(reviews: DataFrame, settings: Settings = RIDGE, shards: int |
     """
     counted = with_counts(sharded(reviews, shards), settings.num_features, settings.stop_words)
     with held(counted.select("label", COUNTS)) as counts:
-        return as_text_model(fit_counts(counts, settings), settings)
+        return as_text_model(fit_counts(counts, settings, tasks=shards), settings)
 
 
 def fit_counts(
-    counts: DataFrame, settings: Settings, n_rows: int | None = None, idf: IDFModel | None = None
+    counts: DataFrame,
+    settings: Settings,
+    n_rows: int | None = None,
+    idf: IDFModel | None = None,
+    tasks: int | None = None,
 ) -> PipelineModel:
     """Fit the idf and the classifier on rows of ``label`` and ``counts``, which are read several times.
 
-    A caller that fits the same rows repeatedly can pass their number and their ``idf``.
+    A caller that fits the same rows repeatedly can pass their number and their ``idf``. One that has
+    dealt them into shards passes that count as ``tasks``; otherwise small partitions are merged.
     """
     n_rows = counts.count() if n_rows is None else n_rows
     if not n_rows:
         raise ValueError("There are no reviews with text and a valid rating to train on.")
     idf = idf or fit_idf(counts, n_rows)
-    tasks = solver_tasks(counts.sparkSession, n_rows, settings.num_coefficients)
+    tasks = tasks or solver_tasks(counts.sparkSession, n_rows, settings.num_coefficients)
     classifier = _classifier(settings).setAggregationDepth(max(2, math.ceil(math.log(tasks, GRADIENT_FAN_IN))))
     # Declaring the classes gives the model the same shape even if the rows lack the highest ones.
     label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": settings.num_classes}})
@@ -137,12 +142,12 @@ def solver_tasks(spark: SparkSession, n_rows: int, num_coefficients: int = 0) ->
     return max(1, min(worthwhile, fills_cluster))
 
 
-def concurrent_fits(spark: SparkSession, n_rows: int, settings: Settings) -> int:
+def concurrent_fits(spark: SparkSession, n_rows: int, settings: Settings, tasks: int | None = None) -> int:
     """How many fits of this size to run at once: enough to keep the cores busy, if their state fits.
 
     One fit leaves the executors idle while the optimizer takes its step, so a few always overlap.
     """
-    context, tasks = spark.sparkContext, solver_tasks(spark, n_rows, settings.num_coefficients)
+    context, tasks = spark.sparkContext, tasks or solver_tasks(spark, n_rows, settings.num_coefficients)
     busy = min(3 * context.defaultParallelism // tasks, context.defaultParallelism, MAX_CONCURRENT_FITS)
     state = settings.num_coefficients * OPTIMIZER_BYTES_PER_COEFFICIENT
     half_of_heap = context._jvm.Runtime.getRuntime().maxMemory() // 2
@@ -184,6 +189,17 @@ def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return _weights(spark, model).drop("idf").unionByName(offsets.withColumnRenamed("intercept", "weight"))
 
 
+def coefficient_summary(weights: DataFrame) -> DataFrame:
+    """Per class of a table from ``coefficients``: the intercept, and the number and range of the other weights."""
+    weight = F.when(F.col("bucket") != INTERCEPT, F.col("weight"))
+    return weights.groupBy("label").agg(
+        F.max(F.when(F.col("bucket") == INTERCEPT, F.col("weight"))).alias("intercept"),
+        F.count(weight).alias("n_weights"),
+        F.min(weight).alias("lowest_weight"),
+        F.max(weight).alias("highest_weight"),
+    )
+
+
 def as_stored_model(spark: SparkSession, model: PipelineModel, name: str) -> StoredModel:
     """A text model in the form of the stored ones, which can be explained, compared and saved as tables."""
     *_, remover, _, _, classifier = model.stages

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from starlex.functions.splits import FOLDS
 from starlex.functions.text import TEXT
 from starlex.operators.features import COUNTS, counts_at, with_counts, with_counts_at
+from starlex.operators.metrics import confusion_matrix
 from starlex.operators.sampling import KEY, sharded, with_fold
 from starlex.operators.training import (
     RIDGE,
@@ -37,7 +38,7 @@ from starlex.operators.training import (
     predict,
     solver_tasks,
 )
-from starlex.runtime import concurrently, held, small_table, stored
+from starlex.runtime import concurrently, held, materialize, small_table, stored
 from starlex.sources import filesystem
 
 log = logging.getLogger(__name__)
@@ -81,12 +82,16 @@ class Trial(NamedTuple):
 
 @dataclass(frozen=True)
 class Tuned:
-    """The outcome of a search: its trials, the winning settings, and their model fitted on all ``n_rows``."""
+    """The outcome of a search: its trials, the winning settings, and their model fitted on all ``n_rows``.
+
+    ``cells`` is that model's confusion matrix ``(label, prediction, n)`` on the same rows.
+    """
 
     trials: list[Trial]
     settings: Settings
     model: PipelineModel
     n_rows: int
+    cells: DataFrame
 
 
 def tune(
@@ -105,8 +110,10 @@ def tune(
     with _folded(training, grid, key, shards) as folds:
         trials = folds.run_trials(parallelism, record)
         settings = grid.candidates[best_candidate(trials)]
-        model = fit_counts(folds.counts(settings.num_features), settings, folds.n_rows)
-    return Tuned(trials, settings, as_text_model(model, settings), folds.n_rows)
+        counts = folds.counts(settings.num_features)
+        model = fit_counts(counts, settings, folds.n_rows, tasks=shards)
+        cells = materialize(confusion_matrix(predict(model, counts)))
+    return Tuned(trials, settings, as_text_model(model, settings), folds.n_rows, cells)
 
 
 def cross_validate(
@@ -121,10 +128,10 @@ def cross_validate(
 ) -> list[Trial]:
     """Score every candidate of ``grid`` on every fold of ``training``.
 
-    ``shards`` is the number of partitions in which the rows are held, and ``parallelism`` the number
-    of fits at a time; by default both follow the data and the cluster. Each trial is written to the
-    folder ``record`` as soon as it ends, and a later call with the same rows and grid fits only what
-    is missing there. ``max_fits`` ends this call early, to spread a search over several sittings.
+    ``shards`` is the number of partitions that hold the rows and that every fit runs on, and
+    ``parallelism`` the number of fits at a time; by default both follow the data and the cluster. Each
+    trial is written to the folder ``record`` as soon as it ends, and a later call with the same rows and grid
+    fits only what is missing there. ``max_fits`` ends this call early, to spread a search over sittings.
     """
     with _folded(training, grid, key, shards) as folds:
         return folds.run_trials(parallelism, record, max_fits)
@@ -182,14 +189,14 @@ def _folded(training: DataFrame, grid: Grid, key: str, shards: int | None) -> It
     counted = with_counts_at(sharded(with_fold(training, grid.folds, key), shards), grid.widths, grid.base.stop_words)
     vectors = [counts_at(width) for width in sorted(set(grid.widths))]
     with held(counted.select("fold", "label", F.xxhash64("label", TEXT).alias("digest"), *vectors)) as rows:
-        yield _Folds(rows, grid)
+        yield _Folds(rows, grid, shards)
 
 
 class _Folds:
     """The cached count vectors of a training set at every width of a grid."""
 
-    def __init__(self, rows: DataFrame, grid: Grid):
-        self._rows, self._grid, self._spark = rows, grid, rows.sparkSession
+    def __init__(self, rows: DataFrame, grid: Grid, shards: int | None):
+        self._rows, self._grid, self._shards, self._spark = rows, grid, shards, rows.sparkSession
         totals = rows.groupBy("fold").agg(F.count("*"), F.sum(F.col("digest").cast("decimal(38,0)"))).collect()
         self._sizes = {fold: size for fold, size, _ in totals}
         self.n_rows = sum(self._sizes.values())
@@ -209,7 +216,7 @@ class _Folds:
         # The widest fits take longest; starting with them keeps the end of the search parallel.
         missing = sorted(missing, key=lambda todo: -candidates[todo[0]].num_features)[:max_fits]
         widest = replace(self._grid.base, num_features=max(self._grid.widths))
-        workers = parallelism or concurrent_fits(self._spark, self.n_rows, widest)
+        workers = parallelism or concurrent_fits(self._spark, self.n_rows, widest, self._shards)
 
         shared = sorted({(candidates[candidate].num_features, fold) for candidate, fold in missing})
         idfs = dict(zip(shared, concurrently(self._spark, lambda on: self._idf(*on), shared, workers), strict=True))
@@ -242,7 +249,7 @@ class _Folds:
         n_fit, share_right = self.n_rows - n_validation, None
         if idf is not None:
             counts = self.counts(settings.num_features)
-            model = fit_counts(counts.where(F.col("fold") != fold), settings, n_fit, idf)
+            model = fit_counts(counts.where(F.col("fold") != fold), settings, n_fit, idf, self._shards)
             validation = counts.where(F.col("fold") == fold).coalesce(solver_tasks(self._spark, n_validation))
             _, share_right = accuracy(model, validation)
         return Trial(candidate, fold, settings.num_features, settings.reg_param, n_fit, n_validation, share_right)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starlex.functions.labels import STARS, sentiment
 from starlex.functions.text import TEXT
 from starlex.operators import corpus, sampling, statistics
-from starlex.runtime import stored
 from starlex.sources.tables import read_table
 
 
@@ -74,10 +73,12 @@ def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_training_set(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
-    """The training rows as they lie in ``shards`` even shards. The cache is released; a written copy stays."""
+    """The training rows as they lie in ``shards`` even shards.
+
+    Only the cache holds them, so ``unpersist()`` on the result releases them. They can still be read after that.
+    """
     training, _ = sampling.train_and_test(rated_archive(spark, data_dir))
-    with sampling.staged(training.select("review_id", "label", TEXT), shards) as ready:
-        return stored(ready, "training-set")
+    return sampling.stage(training.select("review_id", "label", TEXT), shards)
 
 
 def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

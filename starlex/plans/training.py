@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from starlex.functions.text import TEXT
 from starlex.operators import corpus, experiments, metrics, scoring, training, tuning
+from starlex.operators.promotion import ModelRegistry
 from starlex.operators.sampling import train_and_test
 from starlex.operators.training import ELASTIC_NET, RIDGE, SENTIMENT, UNPENALIZED, Settings, fit_text_model, predict
+from starlex.operators.versions import VERSION, latest_events
 from starlex.plans.corpus import archive, rated_archive
-from starlex.runtime import small_table, work_folder
-from starlex.sources.stored_models import load_model, save_model
+from starlex.runtime import small_table, stored, work_folder
+from starlex.sources.storage import overlay
+from starlex.sources.stored_models import load_model, load_models, save_model
 from starlex.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -163,6 +166,24 @@ def publish_fitted_model(
     return scored.select("review_id", "label", "prediction", "probability")
 
 
+def retrain_and_promote_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Retrain on every review's current version, and replace the live rating models that the new one beats.
+
+    The new ``folder`` gets the model and the record of who serves each name. The result has, for each live
+    model and test review, the old and the new prediction and the one that is served from now on.
+    """
+    folder = folder or work_folder(spark, "promotion")
+    fields = ("review_id", corpus.RATING, TEXT)
+    edits = latest_events(read_table(spark, data_dir, "review_feed").select(*fields, *VERSION)).select(*fields)
+    current = corpus.rated(overlay(read_table(spark, data_dir, "product_reviews").select(*fields), edits, "review_id"))
+    rows, holdout = train_and_test(stored(current.select("review_id", "label", TEXT), "current-reviews"))
+    fit_text_model(rows, RIDGE).save(f"{folder}/model")
+    registry = ModelRegistry(spark, f"{folder}/serving", data_dir)
+    live = [model for model in load_models(spark, data_dir) if not model.is_binomial]
+    compared = registry.challenge(live, f"{folder}/model", holdout)
+    return compared.join(registry.serve(holdout.select("review_id", TEXT)).drop(TEXT), ["model_name", "review_id"])
+
+
 def _fit(spark: SparkSession, data_dir: str, settings: Settings) -> PipelineModel:
     rows, _ = train_and_test(rated_archive(spark, data_dir))
     return fit_text_model(rows, settings)

@@ -6,6 +6,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from starlex import cli
 from starlex.operators import statistics, training, tuning
@@ -63,22 +64,49 @@ def test_learn_sentiment(spark, exports):
 
 
 def test_search_honors_partitions_and_iterations(spark, exports, monkeypatch):
-    fitted = set()
+    fitted, fit = [], LogisticRegression.fit
 
-    def recording(counts, settings, *rest):
-        fitted.add((counts.rdd.getNumPartitions(), settings.max_iter))
-        return training.fit_counts(counts, settings, *rest)
+    def recording(classifier, rows):
+        fitted.append((rows.rdd.getNumPartitions(), classifier.getMaxIter()))
+        return fit(classifier, rows)
 
-    monkeypatch.setattr(tuning, "fit_counts", recording)
+    monkeypatch.setattr(LogisticRegression, "fit", recording)
     outcome = jobs.search_grid(spark, exports, 5, 3, grid=tuning.Grid((4, WIDTH), (0.01,), folds=2))
     narrow, wide = sorted(outcome.reports["candidates"].collect())
-    assert fitted == {(5, 3)}
+    assert fitted == [(5, 3)] * 5
     assert (narrow.is_best, narrow.test_accuracy, wide.is_best) == (False, None, True)
     assert (wide.train_rows + wide.test_rows, wide.test_accuracy > 0.7) == (len(USABLE), True)
     assert (outcome.reports["sample"].count(), outcome.reports["schema"].count()) == (5, 10)
     raw_text = frame(spark, [("AWFUL broken refund",)], "review_body string")
     assert column(training.predict(outcome.model, raw_text), "prediction") == [1]
 
+    winner = {row[:3]: row.value for row in outcome.reports["winner"].collect()}
+    rows = [row for row in USABLE if brute_force.is_training(row[0])]
+    counts, labels = brute_force.counts([text for *_, text in rows], WIDTH), np.array([row[1] for row in rows])
+    weights = np.array([[winner.get(("weight", label, bucket), 0) for bucket in range(WIDTH)] for label in range(6)])
+    margins = counts * brute_force.idf(counts) @ weights.T + [winner["intercept", label, None] for label in range(6)]
+    right = margins.argmax(axis=1) == labels
+    assert (winner["num_features", None, None], winner["support", None, None]) == (WIDTH, len(rows))
+    assert winner["accuracy", None, None] == pytest.approx(right.mean())
+    assert winner["recall", 2, None] == pytest.approx(right[labels == 2].mean())
+    assert winner["mean_accuracy", None, 2] == wide.mean_accuracy
+    assert winner["objective", None, 3] < winner["objective", None, 0]
+
+
+def test_files_without_ids_are_split_at_random_and_scored_row_by_row(spark, tmp_path):
+    lines = [f"{text}\t{label}" for _, label, text in USABLE] + ["great\t5"] * 200
+    exports = Exports(write_export(tmp_path / "a.tsv", lines, "review_body\tstar_rating"))
+    outcome = jobs.train_and_evaluate(spark, exports, replace(UNPENALIZED, num_features=WIDTH, max_iter=8), key=None)
+    rows = outcome.reports["predictions"].collect()
+    reported = {row.split: row.support for row in outcome.reports["metrics"].where("scope = 'all'").collect()}
+    assert Counter(row.split for row in rows) == reported and len(rows) == len(lines)
+    assert 130 < sum(row.split == "train" and row.review_body == "great" for row in rows) < 190
+
+    outcome.model.save(str(tmp_path / "model"))
+    bare = Exports(write_export(tmp_path / "new.tsv", ["great superb love", "awful broken refund"], "review_body"))
+    scored = jobs.score_with_saved_model(spark, bare, str(tmp_path / "model"), str(tmp_path / "scores"))
+    assert rows_of(scored.select("review_id", "label", "prediction")) == [(None, None, 1), (None, None, 5)]
+
 
 def test_label_statistics_leave_a_view(spark, exports):
     report = jobs.label_statistics(spark, exports, view="my_reviews")
@@ -108,7 +136,7 @@ def test_ingestion_takes_each_file_once(spark, tmp_path, monkeypatch):
         ("a [1].tsv", "out_of_range", 1, None),
         ("b.tsv.gz", "kept", 1, 2),
     ]
-    assert sorted(column(ingestion.quarantine(), "review_id")) == [9001, 9002, 9003, 9004]
+    assert sorted(column(ingestion.quarantine(), "review_id")) == ["9001", "9002", "9003", "9004"]
 
 
 def test_a_rebuild_replaces_vectors_and_idf(spark, exports, tmp_path):
@@ -137,14 +165,17 @@ def test_search_then_score_from_the_command_line(spark, exports, tmp_path, capsy
     cli.main(["search", exports.source, "2", "4", *small_grid, "--output", str(tmp_path)])
     assert "mean_accuracy" in capsys.readouterr().out
     new = write_export(tmp_path / "new.tsv", ["great superb love\t1", "\t2"], header="review_body\treview_id")
-    cli.main(["score", new, str(tmp_path / "model"), str(tmp_path / "scores"), "--infer-schema"])
-    assert rows_of(spark.read.parquet(str(tmp_path / "scores")).drop("confidence")) == [("new.tsv", 1, 5)]
+    cli.main(["score", new, str(tmp_path / "model"), str(tmp_path / "scores")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "scores")).drop("confidence")) == [
+        ("new.tsv", "1", None, "great superb love", 5)
+    ]
 
 
 @pytest.mark.parametrize(
     ("arguments", "printed"),
     [
         (["train", "--sentiment", "--num-features", "64", "--max-iter", "2", "--key", "review_body"], "objective"),
+        (["train", "--num-features", "64", "--max-iter", "2", "--random-split"], "intercept|n_weights"),
         (["stats", "--literal-quotes"], "mean_label"),
         (["stats", "--label", "10"], "|   10|  1|"),
         (["ingest", "{folder}"], "New files: 2"),
