@@ -121,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     reading.add_argument("--infer-schema", action="store_true", help="read all columns, with types from their values")
 
     learning = argparse.ArgumentParser(add_help=False)
-    learning.add_argument("--key", help=f"column that decides the split, by default {KEY}; {TEXT} keeps copies together")
+    learning.add_argument("--key", help=f"what decides the split, by default {KEY}; {TEXT} keeps copies together")
     learning.add_argument("--output", help="new folder for the model and the reports; by default a work folder")
 
     parser = argparse.ArgumentParser(prog="starlex", description="Learn star ratings and sentiment from review text.")

@@ -36,13 +36,17 @@ class ModelRegistry:
         rows = rows.select("review_id", "label", TEXT, F.col("prediction").alias("new_prediction"))
         for number, model in enumerate(live):
             rows = scoring.score(rows, model).select(*rows.columns, F.col("prediction").alias(f"live_{number}"))
-        answers = [F.struct(F.lit(m.name).alias("model_name"), F.col(f"live_{n}").alias("live_prediction")) for n, m in enumerate(live)]
+        answers = [
+            F.struct(F.lit(model.name).alias("model_name"), F.col(f"live_{number}").alias("live_prediction"))
+            for number, model in enumerate(live)
+        ]
         compared = small_table(self._spark, [], _COMPARISON)
         if live:
             compared = stored(rows.select("*", F.inline(F.array(*answers))).select(compared.columns), "challenge")
 
         live_right, new_right = (F.count_if(F.col("label") == F.col(f"{side}_prediction")) for side in ("live", "new"))
-        counts = {name: own for name, *own in compared.groupBy("model_name").agg(F.count("*"), live_right, new_right).collect()}
+        tallies = compared.groupBy("model_name").agg(F.count("*"), live_right, new_right)
+        counts = {name: own for name, *own in tallies.collect()}
         decisions = []
         for model in live:
             total, old, new = counts.get(model.name, (0, 0, 0))

@@ -10,13 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlex.functions.labels import is_star, sentiment
 from starlex.functions.splits import SEED
 from starlex.functions.text import TEXT, TEXT_KEY, text_key
-from starlex.functions.vectors import argmax, cells, values
+from starlex.functions.vectors import argmax, buckets, cells, values
 from starlex.operators import classifiers
 from starlex.operators.features import (
     COUNTS,
@@ -133,20 +135,41 @@ def evaluate_models(rated: DataFrame, models: Sequence[StoredModel], by: Sequenc
 def explain(reviews: DataFrame, model: StoredModel, count: int = 3, key: str = KEY) -> DataFrame:
     """The ``count`` buckets that pushed each review most toward its predicted class, with their terms.
 
-    Only the occurrences that have a positive weight for that class are shuffled, once, by review.
+    Buckets are ranked within the row, without a shuffle. A bucket's term is the first in the alphabet of
+    the review's terms that fall into it. Only a model too large to broadcast is joined instead.
     """
     scored = _score_terms(with_terms(reviews), model)
+    if not is_broadcastable(model):
+        return _explain_by_join(scored, model, count, key)
+    pushes = F.lit(None)
+    for label, weights in zip(model.classes, _dense_weights(model), strict=True):
+        product = ElementwiseProduct(scalingVec=DenseVector(weights), inputCol=COUNTS, outputCol=f"pushes_{label}")
+        scored = product.transform(scored)
+        pushes = F.when(F.col("prediction") == label, values(f"pushes_{label}")).otherwise(pushes)
+    pairs = F.zip_with(pushes, buckets(COUNTS), lambda push, at: F.struct((-push).alias("drag"), at.alias("bucket")))
+    best = F.slice(F.sort_array(F.filter(pairs, lambda pair: pair["drag"] < 0)), 1, count)
+    ranked = with_costly(scored, best=best, different=F.array_distinct(TERMS))
+    candidates = ranked.select(key, "prediction", "best", "different", F.explode("different").alias("term"))
+    rank = F.array_position(F.col("best.bucket"), F.col("bucket")).cast("int")
+    named = with_term_bucket(candidates, model.num_features).withColumn("rank", rank).where(F.col("rank") > 0)
+
+    earlier_terms = F.filter("different", lambda other: other < F.col("term"))
+    earlier = hash_terms(named.withColumn(TERMS, earlier_terms), model.num_features, "earlier")
+    first = with_costly(earlier, is_named=F.array_contains(buckets("earlier"), F.col("bucket"))).where("not is_named")
+    contribution = -F.element_at("best", F.col("rank"))["drag"]
+    return first.select(key, "rank", "prediction", "bucket", "term", contribution.alias("contribution"))
+
+
+def _explain_by_join(scored: DataFrame, model: StoredModel, count: int, key: str) -> DataFrame:
+    """Only the occurrences that have a positive weight for the predicted class are shuffled by review."""
     occurrences = with_term_bucket(
         scored.select(key, "prediction", F.explode_outer(TERMS).alias("term")).where(F.col("term").isNotNull()),
         model.num_features,
     )
     helpful = model.weights.where(F.col("idf") * F.col("weight") > 0).withColumnRenamed("label", "prediction")
-    if is_broadcastable(model):
-        weighted = occurrences.join(F.broadcast(helpful), ["prediction", "bucket"])
-    else:
-        weighted = salted_join(occurrences, helpful, ["prediction", "bucket"], key)
     contributions = (
-        weighted.repartition(key)
+        salted_join(occurrences, helpful, ["prediction", "bucket"], key)
+        .repartition(key)
         .groupBy(key, "bucket", "prediction", "idf", "weight")
         .agg(F.min("term").alias("term"), F.count("*").alias("tf"))
         .withColumn("contribution", F.col("tf") * F.col("idf") * F.col("weight"))
@@ -183,14 +206,22 @@ def _score_terms(rows: DataFrame, model: StoredModel) -> DataFrame:
     )
 
 
+def _weights_per_count(model: StoredModel) -> DataFrame:
+    return model.weights.select("label", "bucket", (F.col("idf") * F.col("weight")).alias("weight"))
+
+
+def _dense_weights(model: StoredModel) -> np.ndarray:
+    """What one occurrence in each bucket adds to each class's margin."""
+    found = _weights_per_count(model).toArrow()
+    matrix = np.zeros((len(model.classes), model.num_features))
+    matrix[np.searchsorted(model.classes, found["label"]), found["bucket"].to_numpy()] = found["weight"]
+    return matrix
+
+
 def _with_margins(rows: DataFrame, model: StoredModel, counts: str, output: str) -> DataFrame:
     """Add the array ``output`` of each class's margin, given the vector column ``counts``."""
-    per_count = model.weights.select("label", "bucket", (F.col("idf") * F.col("weight")).alias("weight"))
     if is_broadcastable(model):
-        found = per_count.toArrow()
-        matrix = np.zeros((len(model.classes), model.num_features))
-        matrix[np.searchsorted(model.classes, found["label"]), found["bucket"].to_numpy()] = found["weight"]
-        classifier = classifiers.from_weights(matrix, model.intercepts, counts)
+        classifier = classifiers.from_weights(_dense_weights(model), model.intercepts, counts)
         classifier.setRawPredictionCol(output).setProbabilityCol("").setPredictionCol("")
         return with_costly(classifier.transform(rows), **{output: values(output)})
     if rows.isStreaming:
@@ -199,7 +230,7 @@ def _with_margins(rows: DataFrame, model: StoredModel, counts: str, output: str)
     keyed = rows.withColumn(TEXT_KEY, text_key())
     texts = keyed.select(TEXT_KEY, counts).dropDuplicates([TEXT_KEY])
     sums = (
-        salted_join(texts.select(TEXT_KEY, cells(counts)), per_count, ["bucket"], TEXT_KEY)
+        salted_join(texts.select(TEXT_KEY, cells(counts)), _weights_per_count(model), ["bucket"], TEXT_KEY)
         .groupBy(TEXT_KEY)
         .agg(F.array(*(F.sum(F.when(F.col("label") == label, product)) for label in model.classes)).alias(output))
     )

@@ -33,8 +33,8 @@ def threshold_curve(scored: DataFrame) -> DataFrame:
     rows = []
     for percent in PERCENTS:
         tp, fp = (sum(step[side] for step in steps if step[0] >= percent) for side in (1, 2))
-        rates = (tp / (tp + fp) if tp + fp else 0.0, tp / positives if positives else None, fp / negatives if negatives else None)
-        rows.append((percent, tp, fp, positives - tp, negatives - fp, *rates, auc))
+        tpr, fpr = tp / positives if positives else None, fp / negatives if negatives else None
+        rows.append((percent, tp, fp, positives - tp, negatives - fp, tp / max(tp + fp, 1), tpr, fpr, auc))
     counts = "percent int, tp bigint, fp bigint, fn bigint, tn bigint"
     return small_table(spark, rows, f"{counts}, precision double, tpr double, fpr double, auc double")
 
@@ -47,7 +47,8 @@ def _ordered_pairs(margins: DataFrame) -> float:
     cuts = sorted(set(margins.approxQuantile("margin", [step / RANGES for step in range(1, RANGES)], 0.1 / RANGES)))
     ranged = margins.withColumn("range", F.size(F.filter(F.lit(cuts), lambda cut: F.col("margin") > cut)))
     below = F.sum("negatives").over(Window.partitionBy("range").orderBy("margin")) - F.col("negatives") / 2
-    totals = ranged.withColumn("pairs", F.col("positives") * below).groupBy("range").sum("pairs", "positives", "negatives")
+    paired = ranged.withColumn("pairs", F.col("positives") * below)
+    totals = paired.groupBy("range").sum("pairs", "positives", "negatives")
     pairs, lower = 0.0, 0
     for _, within, positives, negatives in sorted(totals.collect()):
         pairs, lower = pairs + within + positives * lower, lower + negatives

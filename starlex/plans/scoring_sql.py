@@ -24,8 +24,12 @@ SENTIMENT_ROC_CURVE = f"""WITH {_SENTIMENTS},
 judged AS (
     SELECT round(margin, 9) AS margin, p_positive, label >= 4 AS positive
     FROM sentiments JOIN archive USING (review_id) WHERE label BETWEEN 1 AND 5),
-ranked AS (SELECT positive, rank() OVER (ORDER BY margin) + (count(*) OVER (PARTITION BY margin) - 1) / 2 AS place FROM judged),
-sides AS (SELECT count(*) FILTER (positive) AS p, count(*) FILTER (NOT positive) AS n, sum(place) FILTER (positive) AS places FROM ranked),
+ranked AS (
+    SELECT positive, rank() OVER (ORDER BY margin) + (count(*) OVER (PARTITION BY margin) - 1) / 2 AS place
+    FROM judged),
+sides AS (
+    SELECT count(*) FILTER (positive) AS p, count(*) FILTER (NOT positive) AS n, sum(place) FILTER (positive) AS places
+    FROM ranked),
 called AS (
     SELECT percent::INTEGER AS percent, count(*) FILTER (positive) AS tp, count(*) FILTER (NOT positive) AS fp
     FROM range(1, 100) percents(percent) LEFT JOIN judged ON p_positive > percent / 100 GROUP BY ALL)

@@ -37,7 +37,8 @@ def first_lines(spark: SparkSession, uris: Sequence[str]) -> list[str | None]:
     """The first line of each text file, plain or compressed; None if it is empty. No more of it is read."""
     jvm, settings = spark.sparkContext._jvm, spark._jsparkSession.sessionState().newHadoopConf()
     codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
-    path_of, decoder, buffered = jvm.org.apache.hadoop.fs.Path, jvm.java.io.InputStreamReader, jvm.java.io.BufferedReader
+    path_of = jvm.org.apache.hadoop.fs.Path
+    decoder, buffered = jvm.java.io.InputStreamReader, jvm.java.io.BufferedReader
 
     def first_line(uri: str) -> str | None:
         path = path_of(unquote(uri))

@@ -58,6 +58,7 @@ def test_query_matches_its_statement(spark, request, tables, query, statement):
         features.hashing_tf,
         scoring.predict_ratings,
         scoring.large_prediction_errors,
+        scoring.explain_predictions,
     ],
 )
 def test_row_by_row_queries_do_not_shuffle(spark, data_dir, query):

@@ -14,6 +14,7 @@ from tests.samples import export_line, write_export
 
 SHORT_HEADER = "review_id\tstar_rating\treview_body"
 SHORT_SCHEMA = "review_id bigint, star_rating string, review_body string"
+MANY_ESCAPES = '"long' + ' \\"' * 30_000 + '"'
 
 # Each line, and how it is read with and without quoting.
 LINES = {
@@ -29,7 +30,7 @@ LINES = {
     '10\t"5\tswallowed': [(10, "5\tswallowed", None), (10, '"5', "swallowed")],
     "eleven\t5\t#bad id": [(None, "5", "#bad id")] * 2,
     "12\t5\twide" + "\tx" * 30_000: [(12, "5", "wide")] * 2,
-    '13\t5\t"long' + ' \\"' * 30_000 + '"': [(13, "5", "long" + ' "' * 30_000), (13, "5", '"long' + ' \\"' * 30_000 + '"')],
+    "13\t5\t" + MANY_ESCAPES: [(13, "5", "long" + ' "' * 30_000), (13, "5", MANY_ESCAPES)],
     '14\t"a\\"b"c\t"a" ': [(14, '"a\\"b"c', '"a" ')] * 2,
     '15\t""\t"a\\\\b"': [(15, None, "a\\\\b"), (15, '""', '"a\\\\b"')],
     '16\t5\t"a\\': [(16, "5", "a\\"), (16, "5", '"a\\')],

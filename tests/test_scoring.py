@@ -15,7 +15,7 @@ from starlex.plans.corpus import rated_archive
 from starlex.sources.stored_models import load_model
 from starlex.sources.tables import stream_table
 from tests import brute_force
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 from tests.samples import frame
 
 
@@ -58,13 +58,21 @@ def test_a_model_too_large_to_broadcast_is_joined_with_salt(spark, odd_dir, monk
 def test_rows_that_share_or_lack_an_id_are_scored_apart(spark, odd_dir, monkeypatch, limit):
     monkeypatch.setattr(scoring, "MAX_BROADCAST_WEIGHTS", limit)
     rows = [(key, text) for key in (7, 7, None) for text in ("awful broken", "  ")]
-    scored = scoring.score(frame(spark, rows, "review_id bigint, review_body string"), load_model(spark, odd_dir, "stars_wide"))
-    assert Counter(map(tuple, scored.select("review_body", "prediction").collect())) == {("awful broken", 1): 3, ("  ", 4): 3}
+    reviews = frame(spark, rows, "review_id bigint, review_body string")
+    scored = scoring.score(reviews, load_model(spark, odd_dir, "stars_wide")).select("review_body", "prediction")
+    assert Counter(rows_of(scored)) == {("awful broken", 1): 3, ("  ", 4): 3}
+
+
+def test_terms_that_share_a_bucket_are_explained_alike_in_the_row_and_by_join(spark, data_dir, monkeypatch):
+    in_row = rows_of(queries.explain_predictions(spark, data_dir, "stars_narrow").drop("contribution"))
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_WEIGHTS", 100)
+    assert in_row == rows_of(queries.explain_predictions(spark, data_dir, "stars_narrow").drop("contribution"))
 
 
 def test_the_area_under_the_curve_counts_ties_as_half(spark):
     rows = [(1, 2.0, 0.9), (1, 0.0, 0.5), (0, 0.0, 0.5), (0, 0.0, 0.5), (0, -2.0, 0.1)]
-    curve = {row.percent: row[1:] for row in threshold_curve(frame(spark, rows, "label int, margin double, p_positive double")).collect()}
+    scored = frame(spark, rows, "label int, margin double, p_positive double")
+    curve = {row.percent: row[1:] for row in threshold_curve(scored).collect()}
     assert curve[49] == pytest.approx((2, 2, 0, 1, 0.5, 1.0, 2 / 3, 5 / 6))
     assert curve[50] == pytest.approx((1, 0, 1, 3, 1.0, 0.5, 0.0, 5 / 6))
     assert curve[90] == pytest.approx((0, 0, 2, 3, 0.0, 0.0, 0.0, 5 / 6))

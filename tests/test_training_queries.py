@@ -153,11 +153,13 @@ def test_a_saved_model_scores_each_event_once(spark, data_dir):
 
 def test_only_the_live_models_that_the_new_one_beats_are_replaced(spark, data_dir, tmp_path):
     rows = training.retrain_and_promote_job(spark, data_dir, str(tmp_path)).collect()
-    record = {entry.model_name: entry for entry in ModelRegistry(spark, f"{tmp_path}/serving", data_dir).record().collect()}
+    registry = ModelRegistry(spark, f"{tmp_path}/serving", data_dir)
+    record = {entry.model_name: entry for entry in registry.record().collect()}
     assert set(record) == {"stars_wide", "stars_mid", "stars_narrow"}
     for name, entry in record.items():
         own = [row for row in rows if row.model_name == name]
         live, new = (sum(row.label == row[f"{side}_prediction"] for row in own) for side in ("live", "new"))
-        assert (entry.live_accuracy, entry.new_accuracy, entry.promoted) == (live / len(own), new / len(own), new > live)
+        assert (entry.live_accuracy, entry.new_accuracy) == (live / len(own), new / len(own))
+        assert entry.promoted == (new > live)
         assert all(row.served_prediction == (row.new_prediction if new > live else row.live_prediction) for row in own)
         assert not any(brute_force.is_training(row.review_id) for row in own) and len(own) == len(rows) / 3
