@@ -109,12 +109,13 @@ def _findings(text: Column, earlier: Column, items: pa.Table, window: int) -> Co
         )
         bounds = np.searchsorted(firsts, words.bounds)
         base = words.offsets[owners(bounds)]
+        spans = nested(bounds, start=words.starts[firsts] - base, end=words.ends[ends - 1] - base, words=ends - firsts)
         return {
             "n_words": np.diff(words.bounds),
             "n_hit": part_sums(ends - firsts, bounds),
             "longest_match": longest,
             "item_ids": [sorted(ids) for ids in named_items],
-            "spans": nested(bounds, start=words.starts[firsts] - base, end=words.ends[ends - 1] - base, words=ends - firsts),
+            "spans": spans,
         }
 
     # Marked so that a later filter on the findings does not make Spark scan each text a second time.

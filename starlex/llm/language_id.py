@@ -20,7 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from starlex.llm.arrays import GOLDEN, LOW_BYTES, Words, octets, owners, part_sums, unpack
-from starlex.llm.frames import VECTOR_PARTS, bounded_batches, named, over_texts, summed_vectors, vector_parts, with_fields
+from starlex.llm.frames import (
+    VECTOR_PARTS,
+    bounded_batches,
+    named,
+    over_texts,
+    summed_vectors,
+    vector_parts,
+    with_fields,
+)
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 256
@@ -36,7 +44,7 @@ _MOST_CERTAINTY = 6.0
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """``code`` and ``reliability`` have a row per language, ``weights`` a row per n-gram bucket, all a column per bit."""
+    """``code`` and ``reliability`` are languages by bits, and ``weights`` is n-gram buckets by bits."""
 
     languages: list[str]
     code: np.ndarray

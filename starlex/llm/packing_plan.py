@@ -92,7 +92,8 @@ class _GramInverse:
 
     def times(self, vector: np.ndarray) -> np.ndarray:
         terms = self._vectors[: self._pending, : self._size]
-        return self._base[: self._size, : self._size] @ vector + (terms @ vector * self._factors[: self._pending]) @ terms
+        pending = (terms @ vector * self._factors[: self._pending]) @ terms
+        return self._base[: self._size, : self._size] @ vector + pending
 
     def add(self, products: np.ndarray, square: float) -> bool:
         """Append a vector, given its products with the others and itself, unless it depends on them."""

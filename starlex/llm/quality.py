@@ -132,12 +132,12 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
-            return (F.get(ordered, place - 1)["run"] == window["run"]) | (F.get(ordered, place + 1)["run"] == window["run"])
+            return window["run"].isin(F.get(ordered, place - 1)["run"], F.get(ordered, place + 1)["run"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW)))
+        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def count(runs: Column) -> Column:

@@ -49,10 +49,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document comes from benchmark items, and from which."""
     found = decontamination.find_contamination(_texts(spark, data_dir), table(spark, data_dir, "benchmark"))
-    n_items, digest = F.size("item_ids").cast("long"), F.sha2(F.array_join("item_ids", ","), 256)
-    return found.select(
-        "doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), "contaminated", "longest_match"
-    )
+    n_items = F.size("item_ids").cast("long").alias("n_items")
+    digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated", "longest_match")
 
 
 def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,15 +84,16 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_digests(docs: DataFrame) -> DataFrame:
     """The placed pieces of some documents, with a checksum in place of their ids."""
-    pieces = packing.cut_into_pieces(docs)
-    return packing.place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    pieces = packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.place_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
 
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failure bits, and the verdicts of the base and the standard policy."""
     judged = quality.apply_policy(quality.record_ledger(_texts(spark, data_dir)))
     leading = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select(*leading, quality.fails(quality.BASE_POLICY).alias("base_failed"), "kept", "failures", "policy_version")
+    base_failed = quality.fails(quality.BASE_POLICY).alias("base_failed")
+    return judged.select(*leading, base_failed, "kept", "failures", "policy_version")
 
 
 def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

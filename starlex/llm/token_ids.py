@@ -40,8 +40,9 @@ class TextEncoder:
         cuts[offsets] = True
         if self._by_chunks:
             blanks = np.flatnonzero((data == 0x20) | (data == 0x0A))
-            before = data[blanks - 1]
-            cuts[blanks[(before > 0x20) & ((before < 0x80) | ~np.isin(data[blanks - min(2, len(data))], _SPACE_LEADS))]] = True
+            before, second_before = (data.take(blanks - back, mode="clip") for back in (1, 2))
+            may_be_space = (before <= 0x20) | ((before >= 0x80) & np.isin(second_before, _SPACE_LEADS))
+            cuts[blanks[~may_be_space]] = True
         cuts = np.flatnonzero(cuts)
         coded = pack(data, cuts).dictionary_encode()
         chunk_of = np.asarray(coded.indices)

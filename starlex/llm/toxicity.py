@@ -147,7 +147,9 @@ def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     data, bounds = unpack(pc.utf8_lower(spellings.cast(pa.string(), safe=False)))
     starts, sizes = bounds[:-1], np.diff(bounds)
     whole = hash_ranges(data, starts, sizes)
-    prefixes = [np.where(sizes > size, ~hash_ranges(data, starts, np.minimum(sizes, size)), whole) for size in _PREFIX_BYTES]
+    prefixes = [
+        np.where(sizes > size, ~hash_ranges(data, starts, np.minimum(sizes, size)), whole) for size in _PREFIX_BYTES
+    ]
     return owners(words.bounds), word_of, np.column_stack([whole, *prefixes])
 
 
@@ -194,7 +196,7 @@ class _IdentitySwap:
     def pairs(self, texts: list[str | None]) -> tuple[list[str], list[str]]:
         """The sentences that name an identity, and the same sentences with other identities."""
         naming = [text for text in (text.lower() for text in texts if text) if self._terms.search(text)]
-        sentences = [sentence for text in naming for sentence in _SENTENCE.findall(text) if self._terms.search(sentence)]
+        sentences = [part for text in naming for part in _SENTENCE.findall(text) if self._terms.search(part)]
         return sentences, [self._swapped(sentence) for sentence in sentences]
 
     def _swapped(self, sentence: str) -> str:
@@ -205,20 +207,26 @@ class _IdentitySwap:
 def _rows(kinds: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
     """Sparse rows for the solver. Columns count from 1, and a negative one has the value -1."""
     bounds = bounds_of(np.bincount(rows, minlength=len(kinds))).astype(np.int32)
-    return pa.record_batch({"kind": kinds.astype(np.int32), "columns": pa.ListArray.from_arrays(bounds, columns.astype(np.int32))})
+    lists = pa.ListArray.from_arrays(bounds, columns.astype(np.int32))
+    return pa.record_batch({"kind": kinds.astype(np.int32), "columns": lists})
 
 
 def _differences(originals: pa.Array, swapped: pa.Array, features: np.ndarray) -> pa.RecordBatch:
     """A row of kind -1 for each pair of sentences, with the features that only one of the two has."""
-    before, after = ((rows << 32) + columns for rows, columns in (_present(side, features) for side in (originals, swapped)))
+    sides = (_present(sentences, features) for sentences in (originals, swapped))
+    before, after = ((rows << 32) + columns for rows, columns in sides)
     changed = np.setxor1d(before, after, assume_unique=True)
     columns = ((changed & 0xFFFFFFFF) + 1) * np.where(find(before, changed) >= 0, 1, -1)
     return _rows(np.full(len(originals), -1), changed >> 32, columns)
 
 
-def _solve(patterns: pa.Table, width: int, class_weights: np.ndarray, settings: ToxicitySettings) -> tuple[np.ndarray, float]:
+def _solve(
+    patterns: pa.Table, width: int, class_weights: np.ndarray, settings: ToxicitySettings
+) -> tuple[np.ndarray, float]:
     """Minimise the penalised loss by Newton steps on one weight at a time. No weight falls below 0."""
-    patterns = patterns.take(sorted(range(len(patterns)), key=list(zip(*patterns.to_pydict().values(), strict=True)).__getitem__))
+    # A fixed order of rows makes the sums, and so the model, independent of how they arrived.
+    keys = list(zip(*patterns.to_pydict().values(), strict=True))
+    patterns = patterns.take(sorted(range(len(keys)), key=keys.__getitem__))
     kind, entries = np.asarray(patterns["kind"]), np.asarray(pc.list_flatten(patterns["columns"]))
     is_pair = kind < 0
     cost = np.asarray(patterns["count"]) * np.where(is_pair, 2 * settings.fairness, class_weights[kind])

@@ -54,16 +54,19 @@ def test_findings_match_a_search_by_hand(spark, automaton_bytes):
     def text(most):
         return "".join(draw.choice(["a", "B", "c", "é"]) + draw.choice(" ,\n") for _ in range(draw.randrange(most)))
 
-    items = [(number, text(14)) for number in range(8, 20)] + [(3, None), (4, "!"), (None, "one"), (5, "c é"), (5, "c é")]
+    items = [(number, text(14)) for number in range(8, 20)]
+    items += [(3, None), (4, "!"), (None, "one"), (5, "c é"), (5, "c é")]
     rows = odd_rows() + [(number, text(120)) for number in range(80)]
-    found = find_contamination(documents(spark, rows), benchmark(spark, items), Limits(5, automaton_bytes=automaton_bytes))
+    limits = Limits(window=5, automaton_bytes=automaton_bytes)
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), limits)
     expected = [(doc_id, *by_hand(text, items, 5)) for doc_id, text in rows]
     assert bag(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()) == bag(expected)
     assert_passed_through(found, ("n_words", "spans"))
 
 
 def test_covered_documents_go_and_overlong_spans_are_cut(spark):
-    short, long, before, after = prose("short", 13), prose("long item", 51), "é " + prose("before", 2000), prose("after", 9)
+    short, long = prose("short", 13), prose("long item", 51)
+    before, after = "é " + prose("before", 2000), prose("after", 9)
     at_limit, below_limit = f"{prose(1, 247)} {short}", f"{prose(1, 248)} {short}"
     rows = [(1, at_limit), (2, below_limit), (3, f"{before} {long.upper()}. {after}"), *odd_rows()]
     items = benchmark(spark, [(1, short), (2, long)])

@@ -14,10 +14,12 @@ def by_hand(rows, options):
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - options.words + 1, 1) if words else 0)
         sets.append({tuple(words[start : start + options.words]) for start in starts})
-    links = [
-        [j for j, b in enumerate(sets) if i != j and a and 100 * len(a & b) >= options.percent * (len(a) + len(b) - len(a & b))]
-        for i, a in enumerate(sets)
-    ]
+
+    def similar(one, other):
+        shared = len(one & other)
+        return shared and 100 * shared >= options.percent * (len(one) + len(other) - shared)
+
+    links = [[j for j, other in enumerate(sets) if i != j and similar(one, other)] for i, one in enumerate(sets)]
     for row, (doc_id, _) in enumerate(rows):
         reached = [row]
         for member in reached:
@@ -34,7 +36,8 @@ def drifting_copies(seed, count, words, vocabulary):
         copy = list(draw.choice(texts))
         for _ in range(draw.randrange(3)):
             place = draw.randrange(len(copy) + 1)
-            copy[place : place + draw.randrange(2)] = prose(draw.random(), draw.randrange(2), vocabulary).upper().split()
+            inserted = prose(draw.random(), draw.randrange(2), vocabulary).upper().split()
+            copy[place : place + draw.randrange(2)] = inserted
         texts.append(copy)
     return [" ".join(words) for words in texts]
 

@@ -36,7 +36,8 @@ def test_odd_and_mixed_texts(spark):
     rows = found.collect()
     assert len(rows) == len(odd_rows()) + 2 and all(0 <= row.score <= 1 for row in rows)
     assert all((row.lang_pred == "und") == (not any(map(str.isalpha, row.text or ""))) for row in rows)
-    assert [(row.ambiguous, {row.lang_pred, row.runner_up}) for row in rows if row.doc_id == 1] == [(True, {"north", "south"})]
+    both = next(row for row in rows if row.doc_id == 1)
+    assert both.ambiguous and {both.lang_pred, both.runner_up} == {"north", "south"}
     assert_passed_through(found, ("score",))
 
 

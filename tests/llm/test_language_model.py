@@ -38,7 +38,8 @@ def test_counts_and_base_scores_match_a_count_by_hand(spark, model):
     for row in rows:
         seen = [counts[token] for token in tokens(row.text)]
         assert (row.n_tokens, row.n_known) == (len(seen), np.count_nonzero(seen))
-        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (model.tokens + len(counts) + 1)) for c in seen))
+        total = counts.total() + len(counts) + 1
+        assert row.base_score == pytest.approx(sum(math.log10((count + 1) / total) for count in seen))
         assert -math.inf < row.score < 0
     assert_passed_through(scored, ("score",))
 

@@ -15,7 +15,8 @@ from starlex.llm.token_ids import TextEncoder
 from starlex.runtime import small_table
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
-BITS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "it", "'s", "é", "日本", "😀", "12", "?!", "<|endoftext|>"]
+BITS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c"]
+BITS += ["it", "'s", "é", "日本", "😀", "12", "?!", "<|endoftext|>"]
 
 
 def tokenizer(name=packing.DEFAULT_TOKENIZER):
@@ -60,7 +61,7 @@ def test_sequences_hold_every_document_with_little_padding(spark):
     pieces, whole, expected = placed.collect(), tokenizer(), []
     for doc_id, text in rows:
         ids = np.array(whole.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
-        expected += [(doc_id, start, len(ids), ids[start : start + window].tobytes()) for start in range(0, len(ids), window)]
+        expected += [(doc_id, at, len(ids), ids[at : at + window].tobytes()) for at in range(0, len(ids), window)]
     assert bag((row.doc_id, row.start, row.doc_tokens, bytes(row.ids)) for row in pieces) == bag(expected)
 
     sequences = packing.assemble_sequences(placed, window, pad_id=7).orderBy("sequence_id").collect()

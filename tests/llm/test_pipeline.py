@@ -9,7 +9,7 @@ from tests.llm.corpus import assert_passed_through, documents, odd_rows, prose
 
 PASSAGE, ITEM = prose("passage", 60), prose("item", 30)
 
-# Made-up documents: 100 to 139 hold an invented insult, and each of 200 to 205 is there for one stage.
+# Made-up documents: 100 to 139 hold an invented insult, and each of 200 to 204 is there for one stage.
 CLEAN = [(number, prose(number, 80)) for number in range(100)]
 TOXIC = [(number, prose(number, 80) + " grubnik") for number in range(100, 140)]
 PLANTED = [
@@ -23,7 +23,8 @@ PLANTED = [
 
 def write_tables(spark, folder, rows):
     marks = [(number, int(number >= 100)) for number, _ in CLEAN + TOXIC]
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     small_table(spark, marks, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     small_table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -44,7 +45,8 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
         "decontamination": [204],
     }
     assert_passed_through(docs)
-    assert tuple(docs.where("doc_id = 202").select("text", "n_chars").first()) == (text := prose(202, 80) + "\n", len(text))
+    text = prose(202, 80) + "\n"
+    assert tuple(docs.where("doc_id = 202").select("text", "n_chars").first()) == (text, len(text))
     pieces = corpus_pipeline.pack_sequences(spark, docs, folder)
     assert pieces.where("start = 0").count() == docs.count()
 

@@ -23,7 +23,9 @@ FAILING = {
 
 
 def lettered(text):
-    return re.sub(r"(?<=[wW])\w+", lambda word: word[0].translate(str.maketrans("0123456789", "ghijklmnpq" if word[0].islower() else "GHIJKLMNPQ")), text)
+    """The text with letters for the digits in its invented words."""
+    letters = "GHIJKLMNPQ" if text.isupper() else "ghijklmnpq"
+    return re.sub(r"[wW]\w+", lambda word: word[0].translate(str.maketrans("0123456789", letters)), text)
 
 
 def by_hand(text):

@@ -30,7 +30,8 @@ CASES = [
 
 def test_rules_come_first_and_then_the_vocabulary(spark):
     judged = judge_urls(documents(spark, [(n, case[0]) for n, case in enumerate(CASES)]), URL_RULES, url="text")
-    assert list(map(tuple, judged.orderBy("doc_id").select("text", "host", "path", "rule", "verdict").collect())) == CASES
+    found = judged.orderBy("doc_id").select("text", "host", "path", "rule", "verdict").collect()
+    assert list(map(tuple, found)) == CASES
     assert_passed_through(judged)
 
 
