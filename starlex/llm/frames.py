@@ -18,6 +18,7 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 VECTOR_PARTS = "name string, part int, cells binary"
 _PART_CELLS = 1 << 14
+_FAN_IN = 256
 
 
 def named(name: str) -> Column:
@@ -123,7 +124,7 @@ def vector_parts(name: str, vector: np.ndarray) -> pa.RecordBatch:
 
 
 def summed_vectors(parts: DataFrame, dtype) -> dict[str, np.ndarray]:
-    """Add up the tasks' vectors part by part on the executors, and fetch only the sums."""
+    """Add up the tasks' vectors part by part on the executors, as a tree, and fetch only the sums."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
@@ -133,6 +134,9 @@ def summed_vectors(parts: DataFrame, dtype) -> dict[str, np.ndarray]:
         for (name, part), total in totals.items():
             yield pa.record_batch({"name": [name], "part": np.int32([part]), "cells": [total.astype(dtype).tobytes()]})
 
+    senders = parts.rdd.getNumPartitions()
+    while (senders := senders // _FAN_IN) > 1:
+        parts = parts.repartition("name", "part", F.spark_partition_id() % senders).mapInArrow(add_up, VECTOR_PARTS)
     vectors: dict[str, list[np.ndarray]] = {}
     for name, _, cells in sorted(parts.repartition("name", "part").mapInArrow(add_up, VECTOR_PARTS).collect()):
         vectors.setdefault(name, []).append(np.frombuffer(cells, dtype))
