@@ -12,6 +12,10 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
+# Repeats are rounded to the nearest number, and also down, and the plan with the fewest sequences is kept.
+# In a sparse histogram, rounding up spends the short pieces that would fill the gaps beside long ones.
+_ROUNDINGS = (0.5, 0.01, -0.25)
+
 
 def plan_packing(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
     """Patterns and their repeats that use each length exactly ``histogram[length]`` times.
@@ -19,18 +23,24 @@ def plan_packing(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
     The window is the histogram's last index, and index 0 is ignored.
     """
     window, left = len(histogram) - 1, np.array(histogram, np.int64)
-    left[0] = 0
-    plan = [((window,), int(left[window]))] if left[window] else []
-    left[window] = 0
+    full = [((window,), int(left[window]))] if left[window] else []
+    left[[0, window]] = 0
     patterns = filling_patterns(np.flatnonzero(left), window)
     repeats = non_negative_least_squares(patterns, left)
-    for chosen in sorted(np.flatnonzero(np.rint(repeats)), key=lambda chosen: -repeats[chosen]):
+    plans = (_completed(patterns, np.floor(repeats + lift).astype(np.int64), left) for lift in _ROUNDINGS)
+    return full + min(plans, key=lambda plan: sum(count for _, count in plan))
+
+
+def _completed(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> list[tuple[Pattern, int]]:
+    """The patterns, repeated as far as the pieces last, and a greedy packing of the pieces that are left."""
+    plan, left = [], histogram.copy()
+    for chosen in sorted(np.flatnonzero(repeats > 0), key=lambda chosen: -repeats[chosen]):
         pattern = patterns[chosen][patterns[chosen] > 0]
         lengths, uses = np.unique(pattern, return_counts=True)
-        if count := min(round(repeats[chosen]), int((left[lengths] // uses).min())):
+        if count := int(min(repeats[chosen], (left[lengths] // uses).min())):
             left[lengths] -= count * uses
             plan.append((tuple(pattern.tolist()), count))
-    return plan + _best_fit(left, window)
+    return plan + _best_fit(left, len(histogram) - 1)
 
 
 def filling_patterns(lengths: np.ndarray, window: int) -> np.ndarray:
