@@ -95,7 +95,8 @@ class Softmaxes:
         """
         for _, rows, outcome, logits in self._batches(symbols, symbols, bounds):
             odds = np.exp(logits)
-            shares = np.ascontiguousarray((odds / (odds @ self._ones)[:, None]).T)
+            # An unpickled array's type is a copy of float32, for which ``add.at`` is many times slower.
+            shares = (odds / (odds @ self._ones)[:, None]).T.astype(np.float32, order="C")
             for context, features in enumerate(rows):
                 np.add.at(observed[context].reshape(-1), outcome * observed.shape[2] + features, np.float32(1))
                 for totals, column in zip(expected[context], shares, strict=True):
