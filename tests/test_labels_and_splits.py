@@ -70,6 +70,9 @@ def test_staging_keeps_every_training_row_in_even_shards(spark, data_dir):
     sizes = Counter(column(staged, "shard"))
     assert sorted(sizes) == list(range(5))
     assert max(sizes.values()) < 1.1 * min(sizes.values())
+    assert staged.storageLevel.useMemory
+    assert not staged.unpersist(blocking=True).storageLevel.useMemory
+    assert staged.count() == training.count()
 
 
 def test_staged_rows_are_released_even_after_a_failure(learnable):
