@@ -50,7 +50,7 @@ def cut_into_pieces(
     their own pieces. An empty table has none, and columns other than ``key`` and ``text`` are not read.
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-    narrow = docs.select(named(key).alias("key"), named(text).alias("text"))
+    narrow = docs.select(named(key).alias("key"), F.make_valid_utf8(named(text)).alias("text"))
     struct = StructType([narrow.schema["key"], *StructType.fromDDL(_PIECES)])
     schema = to_arrow_schema(struct)
 

@@ -7,12 +7,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from starlex.llm.arrays import bounds_of, pack, spread, unpack
+from starlex.llm.arrays import bounds_of, pack, slices, spread, unpack
 
-_REMEMBERED_CHUNKS = 400_000
-_CHUNKS_PER_CALL = 20_000
+_REMEMBERED_CHUNKS = 1_000_000
+_CHUNKS_PER_RUN = 256
+_BYTES_PER_CALL = 1 << 17
+
+_BLANKS, _STOPS = b" \n", b",.!?;:"
 
 # The second-last byte of each white-space character beyond ASCII, in UTF-8.
 _SPACE_LEADS = (0x80, 0x81, 0x9A, 0xC2)
@@ -21,55 +26,93 @@ _SPACE_LEADS = (0x80, 0x81, 0x9A, 0xC2)
 class TextEncoder:
     """Gives the ids that the tokenizer gives each whole text, without special tokens added.
 
-    A byte-level tokenizer never joins white space to the character before it. Texts can thus be cut there
-    into chunks of about a word, and each different chunk is encoded only once. Any other tokenizer gets
-    whole texts.
+    A byte-level tokenizer never joins white space to the character before it, nor punctuation to a letter.
+    Texts can thus be cut there into chunks of about a word, and each different chunk is encoded only once.
+    Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_chunks = _splits_at_white_space(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._token_bytes = _byte_level_sizes(json.loads(definition))
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and the texts' bounds among them. A null text has none."""
+        """All ids, and the texts' bounds among them. Texts must be valid UTF-8; a null one has no ids."""
         data, offsets = unpack(texts)
-        cuts = np.zeros(len(data) + 1, bool)
+        if self._token_bytes is None:
+            return self._encode_each(data, offsets)
+        cuts = _safe_cuts(data)
         cuts[offsets] = True
-        if self._by_chunks:
-            blanks = np.flatnonzero((data == 0x20) | (data == 0x0A))
-            before, second_before = (data.take(blanks - back, mode="clip") for back in (1, 2))
-            may_be_space = (before <= 0x20) | ((before >= 0x80) & np.isin(second_before, _SPACE_LEADS))
-            cuts[blanks[~may_be_space]] = True
         cuts = np.flatnonzero(cuts)
         coded = pack(data, cuts).dictionary_encode()
+        places = self._remembered(coded.dictionary)
+        ids, bounds = unpack(self._ids.take(places), np.uint32)
         chunk_of = np.asarray(coded.indices)
-        ids, bounds = unpack(pa.array(self._ids_of(coded.dictionary.to_pylist()), pa.binary()), np.uint32)
         sizes = np.diff(bounds)[chunk_of]
         return ids[spread(bounds[chunk_of], sizes)], bounds_of(sizes)[np.searchsorted(cuts, offsets)]
 
-    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_CHUNKS or not self._by_chunks:
-            self._known.clear()
-        missing = [chunk for chunk in chunks if chunk not in self._known]
-        for start in range(0, len(missing), _CHUNKS_PER_CALL):
-            part = missing[start : start + _CHUNKS_PER_CALL]
-            strings = [chunk.decode(errors="replace") for chunk in part]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-            self._known.update(zip(part, pack(flat, bounds_of(list(map(len, ids)))).to_pylist(), strict=True))
-        return [self._known[chunk] for chunk in chunks]
-
-
-def _splits_at_white_space(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    def _forget(self) -> None:
+        self._chunks = self._ids = pa.array([], pa.binary())
+
+    def _remembered(self, chunks: pa.Array) -> np.ndarray:
+        """The place of each of these different chunks in memory, to which the new ones are added."""
+        if len(self._chunks) > _REMEMBERED_CHUNKS:
+            self._forget()
+        matches = np.asarray(pc.index_in(self._chunks, value_set=chunks).fill_null(-1))
+        places = np.full(len(chunks), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._chunks) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_chunks(chunks.take(new))])
+        self._chunks = pa.concat_arrays([self._chunks, chunks.take(new)])
+        return places
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Chunks that can follow each other safely are encoded as one run, and told apart by their tokens' sizes."""
+        data, bounds = unpack(chunks)
+        breaks = ~_safe_cuts(data)[bounds]
+        breaks[::_CHUNKS_PER_RUN] = True
+        ids, _ = self._encode_each(data, bounds[breaks])
+        return pack(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+    def _encode_each(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts, ids, sizes = pack(data, bounds).cast(pa.string()), [np.zeros(0, np.uint32)], []
+        for part in slices(np.diff(bounds), _BYTES_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
+            ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32))
+            sizes += map(len, encodings)
+        return np.concatenate(ids), bounds_of(sizes)
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each position, whether a byte-level tokenizer is sure to begin a token there."""
+    marked = data.tobytes().translate(bytes(code in _BLANKS + _STOPS for code in range(256)))
+    places = np.flatnonzero(np.frombuffer(marked, bool))
+    before, second_before = (data.take(places - back, mode="clip") for back in (1, 2))
+    may_be_space = (before <= 0x20) | ((before >= 0x80) & np.isin(second_before, _SPACE_LEADS))
+    is_letter = (before >= ord("a")) & (before <= ord("z"))
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[places[np.where(data[places] <= 0x20, ~may_be_space, is_letter)]] = True
+    return cuts
+
+
+def _byte_level_sizes(definition: dict) -> np.ndarray | None:
+    """The number of bytes that each id stands for; None unless the tokenizer is a plain byte-level one."""
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     added = definition.get("added_tokens") or []
-    return (
-        splitter.get("type") == "ByteLevel"
+    is_plain = (
+        (splitter.get("type"), model.get("type", "BPE")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and not any(set(token["content"].encode()) & set(_BLANKS + _STOPS) for token in added)
     )
+    if not is_plain:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)

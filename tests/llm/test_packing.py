@@ -16,7 +16,7 @@ from starlex.runtime import small_table
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 BITS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c"]
-BITS += ["it", "'s", "é", "日本", "😀", "12", "?!", "<|endoftext|>"]
+BITS += ["it", "'s", "é", "日本", "😀", "12", "?!", ",", ". ", "<|endoftext|>"]
 
 
 def tokenizer(name=packing.DEFAULT_TOKENIZER):
@@ -27,10 +27,11 @@ def tokenizer(name=packing.DEFAULT_TOKENIZER):
 def test_encoding_by_chunks_equals_encoding_whole_texts(name):
     draw, whole = random.Random(0), tokenizer(name)
     texts = ["".join(draw.choices(BITS, k=draw.randrange(12))) for _ in range(3000)]
-    ids, bounds = TextEncoder(whole.to_str()).encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [
-        encoding.ids for encoding in whole.encode_batch(texts, add_special_tokens=False)
-    ]
+    encoder = TextEncoder(whole.to_str())
+    for batch in (texts[:1000], texts, texts[:5], [""]):
+        ids, bounds = encoder.encode(pa.array(batch))
+        expected = [encoding.ids for encoding in whole.encode_batch(batch, add_special_tokens=False)]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
 @settings(max_examples=200, deadline=None)
