@@ -235,10 +235,11 @@ def _tiles(classes: DataFrame, settings: JoinSettings) -> DataFrame:
     """Gather each family's classes into as many rows as it takes to keep every row small."""
     needed = F.greatest(F.count("*") / settings.tile_classes, F.sum("shared") / settings.tile_shingles)
     families = classes.groupBy("family").agg(F.ceil(needed).alias("tiles"))
-    salted = classes.join(families, "family").withColumn("salt", F.pmod(F.xxhash64("signature"), F.col("tiles")))
+    # Grouping by one derived key forces a new shuffle; by family and salt, the join's would be kept.
+    salted = F.xxhash64("family", F.pmod(F.xxhash64("signature"), F.col("tiles")))
     sets = F.collect_list(F.struct("node", "size", "copies", "shingles")).alias("sets")
-    tiles = salted.groupBy("family", "salt").agg(F.min("node").alias("tile"), F.sum("shared").alias("load"), sets)
-    return tiles.select("tile", "load", "sets")
+    tiles = classes.join(families, "family").groupBy(salted)
+    return tiles.agg(F.min("node").alias("tile"), F.sum("shared").alias("load"), sets).select("tile", "load", "sets")
 
 
 def _prefix_entries(tiles: pa.RecordBatch, settings: JoinSettings) -> dict:
