@@ -1,9 +1,12 @@
 """A toxicity classifier that is taught not to react to the mere mention of a group.
 
-It is a sparse logistic regression on the presence of words and their beginnings, so one insult counts
-as much in a long text as in a short one. For every labelled sentence that names an identity, training
-adds a copy with another identity in its place, and penalises the difference between the two scores
-(Garg et al., "Counterfactual Fairness in Text Classification through Robustness", AIES 2019).
+It is a sparse logistic regression on whether a text has a word, or a word's beginning, once and whether
+it has it twice. So an insult counts as much in a long text as in a short one, its inflections and compounds
+count together, and a stem that clean texts use by chance can be made to count only when it recurs.
+
+For every labelled sentence that names an identity, training adds a copy with another identity in its place,
+and penalises the difference between the two scores (Garg et al., "Counterfactual Fairness in Text
+Classification through Robustness", AIES 2019).
 """
 
 from __future__ import annotations
@@ -18,17 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlex.llm.arrays import (
-    NOT_ALPHANUMERIC,
-    Words,
-    bounds_of,
-    distinct,
-    find,
-    hash_ranges,
-    owners,
-    stable_hash,
-    unpack,
-)
+from starlex.llm.arrays import NOT_ALPHANUMERIC, Words, bounds_of, find, hash_ranges, owners, stable_hash, unpack
 from starlex.llm.frames import bounded_batches, named, over_texts, with_fields
 from starlex.runtime import stored
 
@@ -43,7 +36,8 @@ IDENTITY_TERMS = (
     ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
 )
 
-_PREFIX_BYTES = (5, 7)
+_PREFIX_BYTES = range(3, 9)
+_OCCURRENCES = (1, 2)
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _SWEEPS = 30
 _TOLERANCE = 1e-3
@@ -140,31 +134,51 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's text and spelling, and for each spelling the hashes of itself and its beginnings."""
+def _word_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's text and spelling, and for each spelling the hashes of itself and its beginnings, or 0."""
     words = Words(texts, NOT_ALPHANUMERIC)
     spellings, word_of = words.encoded()
     data, bounds = unpack(pc.utf8_lower(spellings.cast(pa.string(), safe=False)))
     starts, sizes = bounds[:-1], np.diff(bounds)
-    whole = hash_ranges(data, starts, sizes)
-    prefixes = [
-        np.where(sizes > size, ~hash_ranges(data, starts, np.minimum(sizes, size)), whole) for size in _PREFIX_BYTES
-    ]
-    return owners(words.bounds), word_of, np.column_stack([whole, *prefixes])
+    prefixes = [~hash_ranges(data, starts, np.minimum(sizes, size)) * (sizes > size) for size in _PREFIX_BYTES]
+    return owners(words.bounds), word_of, np.column_stack([hash_ranges(data, starts, sizes), *prefixes])
+
+
+def _feature(stems: np.ndarray, least: int) -> np.ndarray:
+    """The hash of the feature that a text has a stem at least so many times."""
+    return stems + np.uint64(least)
 
 
 def _pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of a text and a column of 0 or more, given some columns for each word."""
-    pairs = distinct(((rows[:, None] << 32) + columns)[columns >= 0])
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    """The different pairs of a text and a column of 0 or more, each packed into one number, and their counts."""
+    return np.unique(((rows[:, None] << 32) + columns)[columns >= 0], return_counts=True)
 
 
 def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a text and the place of a feature that it has, in order."""
-    rows, word_of, hashes = _word_features(texts)
-    columns = find(features, hashes)
-    telling = (columns >= 0).any(axis=1)[word_of]
-    return _pairs(rows[telling], columns[word_of[telling]])
+    rows, word_of, stems = _word_stems(texts)
+    found = []
+    for least in _OCCURRENCES:
+        columns = find(features, _feature(stems, least))
+        telling = (columns >= 0).any(axis=1)[word_of]
+        pairs, counts = _pairs(rows[telling], columns[word_of[telling]])
+        found.append(pairs[counts >= least])
+    pairs = np.sort(np.concatenate(found))
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _feature_counts(texts: pa.Array, toxic: np.ndarray) -> Iterator[dict]:
+    """Each feature of these texts, with the number of toxic and of clean ones that have it."""
+    rows, word_of, hashes = _word_stems(texts)
+    stems, numbers = np.unique(hashes, return_inverse=True)
+    pairs, counts = _pairs(rows, np.where(hashes > 0, numbers.reshape(hashes.shape), -1)[word_of])
+    for least in _OCCURRENCES:
+        held = pairs[counts >= least]
+        total = np.bincount(held & 0xFFFFFFFF)
+        marked = np.bincount(held & 0xFFFFFFFF, toxic[held >> 32]).astype(np.int64)
+        seen = np.flatnonzero(total)
+        features = _feature(stems[seen], least).view(np.int64)
+        yield {"feature": features, "toxic": marked[seen], "clean": (total - marked)[seen]}
 
 
 def _telling_features(examples: DataFrame, sampled: list[int], limit: int) -> np.ndarray:
@@ -172,12 +186,7 @@ def _telling_features(examples: DataFrame, sampled: list[int], limit: int) -> np
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
-            rows, word_of, hashes = _word_features(batch["text"])
-            features, numbers = np.unique(hashes, return_inverse=True)
-            rows, columns = _pairs(rows, numbers.reshape(hashes.shape)[word_of])
-            toxic = np.bincount(columns, np.asarray(batch["toxic"])[rows], len(features)).astype(np.int64)
-            clean = np.bincount(columns, minlength=len(features)) - toxic
-            yield pa.record_batch({"feature": features.view(np.int64), "toxic": toxic, "clean": clean})
+            yield from map(pa.record_batch, _feature_counts(batch["text"], np.asarray(batch["toxic"])))
 
     counts = examples.select("text", "toxic").mapInArrow(count, "feature long, toxic long, clean long")
     totals = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
