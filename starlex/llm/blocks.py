@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from starlex.llm.arrays import find, pack, run_starts, unpack
 from starlex.llm.frames import arrow_schema, named, shuffle_partitions
+from starlex.runtime import stored
 
 BLOCK_BYTES = 8 << 20
 _SMALLEST_BLOCK_BYTES = 64 << 10
@@ -42,17 +43,24 @@ class Blocks:
 
     @classmethod
     def deal(cls, docs: DataFrame, key: str, text: str, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        """Deal documents by a hash of their key and text, so that a retried task makes the same blocks."""
-        size = docs.agg(F.sum(F.coalesce(F.octet_length(named(text)), F.lit(0)) + _ROW_BYTES)).first()[0] or 1
-        needed = math.ceil(size / block_bytes)
-        wanted = min(shuffle_partitions(docs.sparkSession), math.ceil(size / min(block_bytes, _SMALLEST_BLOCK_BYTES)))
-        partitions = max(wanted, math.ceil(needed / _MOST_BLOCKS_PER_TASK))
-        count = partitions * math.ceil(needed / partitions)
+        """Deal documents by a hash of their key and text, so that a retried task makes the same blocks.
+
+        Where rows that are equal in both would overfill a block, each row's position is hashed as well.
+        A retry need not find the same positions, so the rows are then stored with their hashes.
+        """
         rows = docs.select(
-            F.pmod(F.xxhash64(named(key), named(text)), F.lit(count)).cast("int").alias("block"),
+            F.xxhash64(named(key), named(text)).alias("block"),
             named(text).alias("text"),
             F.struct(*(named(name) for name in docs.columns if name != text)).alias("rest"),
         )
+        size, repeated = _sizes(rows)
+        if repeated > block_bytes:
+            rows = stored(rows.withColumn("block", F.xxhash64("block", F.monotonically_increasing_id())), "salted")
+        needed = math.ceil(size / block_bytes)
+        wanted = min(shuffle_partitions(docs.sparkSession), math.ceil(size / min(block_bytes, _SMALLEST_BLOCK_BYTES)))
+        partitions = max(wanted, math.ceil(needed / _MOST_BLOCKS_PER_TASK))
+        count = partitions * math.ceil(needed / partitions)
+        rows = rows.withColumn("block", F.pmod("block", F.lit(count)).cast("int"))
         return cls(rows.repartitionById(partitions, "block"), count, partitions, docs.columns, text)
 
     def grouped(self, rows: DataFrame, number: str):
@@ -120,6 +128,14 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
 
+def _sizes(rows: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repeats of one row add. Only hashes and sizes are shuffled."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    equals = rows.groupBy("block").agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    total, repeated = equals.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    return total or 1, repeated or 0
+
+
 def _slots(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (bucket_of(hashes, buckets) << np.uint64(32)) | hashes.astype(np.uint32)
 

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 from starlex.llm import frames
 from starlex.llm.arrays import Words
 from starlex.llm.blocks import Blocks, HashCounts
-from tests.llm.corpus import documents, odd_rows
+from starlex.llm.jaccard import JoinSettings, link_documents
+from starlex.llm.repeats import RepeatSettings, find_repeats
+from tests.llm import test_jaccard, test_repeats
+from tests.llm.corpus import assert_passed_through, bag, documents, odd_rows, prose
 
 
 @pytest.mark.parametrize("fan_in", [2, 256])
@@ -30,6 +33,20 @@ def test_a_word_in_every_document_costs_one_entry_per_block(spark):
     assert blocks.annotated(answers, look_up, "seen long").groupBy("seen").count().collect() == [(6000, 3000)]
 
 
+def test_one_row_that_is_a_third_of_all_is_spread_over_the_blocks(spark):
+    rows = [(number, prose(number, 50)) for number in range(400)] + [(None, prose("hot", 50))] * 200
+    docs, block_bytes = documents(spark, rows), 12_000
+    sizes = Blocks.deal(docs, "doc_id", "text", block_bytes).rows.groupBy("block").count()
+    assert sizes.agg(F.max("count")).first()[0] < 60
+
+    marked = find_repeats(docs, RepeatSettings(block_bytes=block_bytes))
+    assert_passed_through(marked, ("spans",))
+    found = [(key, list(map(tuple, spans))) for key, spans in marked.select("doc_id", "spans").collect()]
+    assert bag(found) == bag(row[:2] for row in test_repeats.by_hand(rows, 200))
+    settings = JoinSettings(block_bytes=block_bytes)
+    assert bag(link_documents(docs, settings).collect()) == bag(test_jaccard.by_hand(rows, settings))
+
+
 def test_settling_leaves_the_session_as_it_was(spark):
     before = spark.conf.get(frames.SHUFFLE_CLEANUP)
     assert frames.settled(documents(spark, odd_rows()), "test").count() == len(odd_rows())
