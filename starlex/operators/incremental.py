@@ -23,40 +23,69 @@ from starlex.operators.frequencies import (
 )
 from starlex.operators.versions import VERSION, VERSION_SCHEMA, effective_events
 from starlex.runtime import held
-from starlex.sources.storage import KeyedTable, Snapshots, key_filter, overlay
+from starlex.sources.storage import MAX_BROADCAST_KEYS, KeyedTable, Snapshots, key_filter
+
+# Half of what a read can broadcast, which leaves room for the batch that crosses the line.
+FOLD_AFTER_EDITS = MAX_BROADCAST_KEYS // 2
 
 
 class ReviewTable:
     """One row per review with text, holding the ``fields`` that ``derive`` adds to its current version.
 
-    The archive's rows are written once. Edits are kept beside them and take their place on reading.
+    Edits are kept beside the archive's rows and take their place on reading. Once there are more than
+    ``fold_after``, the next merge folds them into a new copy of the archive. So they stay few enough for
+    a read to skip the replaced rows within its scan, and the archive is not shuffled.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fields: str, derive: Callable[[DataFrame], DataFrame]):
-        self._derive = derive
-        self._archive = Snapshots(spark, f"{folder}/archive", f"review_id bigint, {fields}")
-        self._edits = KeyedTable(spark, f"{folder}/edits", f"{VERSION_SCHEMA}, removed boolean, {fields}", "review_id")
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        fields: str,
+        derive: Callable[[DataFrame], DataFrame],
+        fold_after: int = FOLD_AFTER_EDITS,
+    ):
+        self._derive, self._fold_after = derive, fold_after
+        # A copy of the archive holds the edits of all merges numbered below its own number.
+        self._archive = Snapshots(spark, f"{folder}/archive", f"review_id bigint, event_id bigint, {fields}")
+        edits = f"{VERSION_SCHEMA}, merged_in bigint, removed boolean, {fields}"
+        self._edits = KeyedTable(spark, f"{folder}/edits", edits, "review_id")
 
     def initialize(self, archive: DataFrame) -> None:
         """Store the archive's reviews, unless an earlier run has done so."""
         if not self._archive.exists():
-            self._archive.write(self._derive(with_text(archive)))
+            self._archive.write(self._derive(with_text(archive)).withColumn("event_id", F.lit(None).cast("bigint")))
 
     def merge(self, events: DataFrame, number: int | None = None) -> None:
         """Insert, replace or, for a version without text, remove each review that ``events`` change.
 
         A stream passes its batch ``number``, so that a replayed batch replaces its first attempt.
         """
+        number = self._edits.next_number() if number is None else number
+        current, unfolded = self._current(before=number)
+        if unfolded > self._fold_after:
+            previous = self._last_fold()
+            self._archive.write(current, number)
+            self._archive.expire(previous)
         held_versions = self._edits.rows_of(events, before=number).select("review_id", *VERSION)
         changes = _marking_removals(effective_events(events, held_versions).drop("replaced"))
-        self._edits.merge(self._derive(changes), number)
+        self._edits.merge(self._derive(changes).withColumn("merged_in", F.lit(number)), number)
 
     def read(self) -> DataFrame:
         """``(review_id, event_id, fields...)``; ``event_id`` is null for a review that was never edited."""
+        return self._current(before=self._edits.next_number())[0]
+
+    def _last_fold(self) -> int:
+        return max(self._archive.committed(), default=0)
+
+    def _current(self, before: int) -> tuple[DataFrame, int]:
+        """The table as the merges below ``before`` left it, and a bound on the edits that the archive lacks."""
         archive = self._archive.read()
-        current = overlay(archive, self._edits.read(), "review_id")
-        fields = [name for name in archive.columns if name != "review_id"]
-        return current.where(~F.col("removed").eqNullSafe(True)).select("review_id", "event_id", *fields)
+        edits, count = self._edits.recent(F.coalesce("merged_in", F.lit(0)) >= self._last_fold(), before)
+        edited = edits.select("review_id")
+        edited = F.broadcast(edited) if count <= MAX_BROADCAST_KEYS else edited
+        unedited = archive.join(edited, "review_id", "left_anti")
+        return unedited.union(edits.where(~F.col("removed")).select(archive.columns)), count
 
 
 class IdfTable:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -99,9 +99,12 @@ class KeyedTable:
         self._copies = Snapshots(spark, f"{folder}/copies", schema)
         self._merges = Snapshots(spark, f"{folder}/merges", schema)
 
+    def next_number(self) -> int:
+        return self._merges.next_number()
+
     def merge(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once. The last ``number`` may be merged again."""
-        number = self._merges.next_number() if number is None else number
+        number = self.next_number() if number is None else number
         if len(self._pending(number)) >= self._max_pending:
             previous = max(self._copies.committed(number), default=-1)
             self._copies.write(self.read(before=number), number - 1)
@@ -117,8 +120,16 @@ class KeyedTable:
         """The rows of ``read`` whose key is in ``keys``. They are picked out before anything is shuffled."""
         return self._read(before, key_filter(keys, self._key))
 
+    def recent(self, is_recent: Column, before: int) -> tuple[DataFrame, int]:
+        """The rows of ``read`` that are recent, and a bound on their number that is counted without a shuffle.
+
+        A row that replaces a recent one must be recent too.
+        """
+        stored = read_folders(self._spark, self._pending(before), self._schema).union(self._copies.read(before))
+        return self._read(before, lambda rows: rows.where(is_recent)), stored.where(is_recent).count()
+
     def _read(self, before: int | None, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        before = self._merges.next_number() if before is None else before
+        before = self.next_number() if before is None else before
         layers = [pick(read_folders(self._spark, [folder], self._schema)) for folder in self._pending(before)]
         copy = pick(self._copies.read(before))
         if not layers:

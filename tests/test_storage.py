@@ -4,14 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlex import runtime
-from starlex.operators.incremental import IdfTable
+from starlex.operators.incremental import IdfTable, ReviewTable
 from starlex.plans import features, features_sql, scoring, scoring_sql
 from starlex.sources.storage import KeyedTable, Snapshots
 from starlex.sources.tables import read_table
 from tests.comparing import assert_matches_sql, rows_of
-from tests.samples import frame
+from tests.samples import at, frame
 
 SCHEMA = "key int, value string"
+EVENTS = "event_id bigint, review_id bigint, written_at timestamp_ntz, review_body string"
 
 
 def test_an_unfinished_write_stays_invisible(spark, tmp_path):
@@ -68,6 +69,45 @@ def test_looking_up_a_few_keys_shuffles_no_more_in_a_larger_table(spark, tmp_pat
     assert costs[0] == costs[1] < 50
 
 
+def review_table(spark, folder, reviews, **options):
+    table = ReviewTable(spark, str(folder), "review_body string", lambda rows: rows, **options)
+    table.initialize(spark.range(reviews).select(F.col("id").alias("review_id"), F.lit("old").alias("review_body")))
+    return table
+
+
+def test_folding_edits_into_the_archive_survives_replays_and_late_events(spark, tmp_path):
+    table = review_table(spark, tmp_path, 3, fold_after=1)
+    batches = [
+        [(10, 0, at(5), "edited"), (11, 1, at(5), None)],
+        [(12, 0, at(1), "too late"), (13, 1, at(1), "too late"), (14, 7, at(1), "new")],
+        [(15, 7, at(2), "newer")],
+        [(16, 1, at(6), "restored"), (17, 0, at(6), None)],
+    ]
+    expected = [
+        [(0, 10, "edited"), (2, None, "old")],
+        [(0, 10, "edited"), (2, None, "old"), (7, 14, "new")],
+        [(0, 10, "edited"), (2, None, "old"), (7, 15, "newer")],
+        [(1, 16, "restored"), (2, None, "old"), (7, 15, "newer")],
+    ]
+    for number, (events, rows) in enumerate(zip(batches, expected, strict=True)):
+        table.merge(frame(spark, [(99, 2, at(9), "abandoned attempt")], EVENTS), number)
+        table.merge(frame(spark, events, EVENTS), number)
+        assert rows_of(table.read()) == rows
+    assert list(Snapshots(spark, f"{tmp_path}/archive", SCHEMA).committed()) == [1, 3]
+
+
+def test_a_read_shuffles_no_archive_row_however_many_edits_came_before(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starlex.operators.incremental.MAX_BROADCAST_KEYS", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = review_table(session, tmp_path, 1_000, fold_after=10)
+    for keys in (range(500), [600]):
+        table.merge(frame(session, [(key, key, at(1), "edited") for key in keys], EVENTS))
+    current = table.read()
+    assert sum(row.review_body == "edited" for row in current.collect()) == 501
+    assert shuffled_rows(current._jdf.queryExecution().executedPlan()) < 5
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
