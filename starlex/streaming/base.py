@@ -26,11 +26,12 @@ STATE_ON_DISK = {
 MIN_CLUSTER_STATE_PARTITIONS = 200
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
+def first_deliveries(events: DataFrame, storms: bool = True) -> DataFrame:
     """Each ``event_id`` of a stream once, however late or often it is delivered again.
 
     Spark sends all copies of an event to the one task that remembers it. So each reading task first
-    drops the copies within its own Arrow batches, and a storm of redeliveries is never shuffled.
+    drops the copies within its own Arrow batches, and a storm of redeliveries is never shuffled. A feed
+    that has no ``storms`` can skip that step, and its events then stay in the JVM.
     """
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,7 +39,7 @@ def first_deliveries(events: DataFrame) -> DataFrame:
             ids = batch["event_id"]
             yield batch.take(pc.index_in(ids.unique(), value_set=ids))
 
-    return events.mapInArrow(thinned, events.schema).dropDuplicates(["event_id"])
+    return (events.mapInArrow(thinned, events.schema) if storms else events).dropDuplicates(["event_id"])
 
 
 class StreamJob(ABC):

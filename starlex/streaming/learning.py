@@ -27,11 +27,13 @@ class OnlineTraining(StreamJob):
     The split is by review, so all versions of a review are on one side. Every batch starts from
     the model that the batch before it saved. A batch that is replayed after a failure therefore
     replaces its first attempt, instead of being learned twice. Only the last few models are kept.
+
+    Where no event is ever redelivered in great numbers, ``storms=False`` keeps the text out of Python.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, num_features: int = NUM_FEATURES):
+    def __init__(self, spark: SparkSession, folder: str, num_features: int = NUM_FEATURES, storms: bool = True):
         super().__init__(spark, folder)
-        self._num_features = num_features
+        self._num_features, self._storms = num_features, storms
         self._models = Versions(spark, f"{folder}/models")
         self._holdouts = Snapshots(spark, f"{folder}/holdouts", _HOLDOUT_SCHEMA)
 
@@ -47,7 +49,7 @@ class OnlineTraining(StreamJob):
         return self.model().predict(holdout).select("event_id", "review_id", "label", "prediction")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = first_deliveries(corpus.rated(stream).select("event_id", "review_id", "label", TEXT))
+        events = first_deliveries(corpus.rated(stream).select("event_id", "review_id", "label", TEXT), self._storms)
         return events.writeStream.foreachBatch(self._learn)
 
     def _learn(self, events: DataFrame, batch: int) -> None:

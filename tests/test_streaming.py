@@ -17,6 +17,7 @@ from starlex.sources.exports import Exports
 from starlex.sources.stored_models import load_model
 from starlex.sources.tables import read_table, stream_table
 from starlex.streaming import queries, queries_sql
+from starlex.streaming.base import first_deliveries
 from starlex.streaming.learning import OnlineTraining
 from starlex.streaming.monitors import DailyRatings, RollingMetrics
 from starlex.streaming.tables import EventScoring, ExportIngestion
@@ -111,6 +112,13 @@ def test_a_storm_of_redeliveries_is_thinned_before_the_shuffle(spark, tmp_path):
     assert_matches_sql(job.result(), str(tmp_path), queries_sql.STREAM_DAILY_LABEL_COUNTS)
 
 
+def test_a_feed_without_storms_loses_its_redeliveries_without_python(spark, odd_dir):
+    feed = read_table(spark, odd_dir, "review_feed")
+    once = first_deliveries(feed, storms=False)
+    assert rows_of(once) == rows_of(first_deliveries(feed)) == rows_of(feed.distinct())
+    assert "Arrow" not in once._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_stream_sizes_its_state_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
