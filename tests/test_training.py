@@ -179,6 +179,14 @@ def test_missing_ratings_are_filled_from_the_text(spark, learnable):
     assert rows[3:] == [(row.review_id, row.label, row.label, False) for row in learnable.collect()]
 
 
+def test_a_small_group_is_stored_in_one_file_however_many_tasks_read_it(spark, learnable, tmp_path, monkeypatch):
+    monkeypatch.setattr("starlex.runtime.shared_folder", lambda _: str(tmp_path))
+    experiments.predict_by_group(learnable.repartition(16), "product_category", replace(SMALL, max_iter=1))
+    files = Counter(file.parent for file in tmp_path.glob("group-counts-*/*/*/*.parquet"))
+    assert len(files) == 2 * learnable.select("product_category").distinct().count()
+    assert set(files.values()) == {1}
+
+
 def test_each_group_gets_a_model_of_its_own(spark, learnable):
     ids = range(5_000, 5_100)
     train_ids = [key for key in ids if brute_force.is_training(key)]
