@@ -107,7 +107,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep of each component the document with the smallest key, with all its columns.
 
-    Equal keys are decided by a hash of the text, and rows equal in key and text are kept once.
+    Equal keys are decided by a hash of the text, and rows equal in key and text are kept once. Such rows
+    are thinned in each task before the shuffle, so that a much repeated one does not load a single task.
     """
 
     def address(identity: Column) -> Column:
@@ -116,7 +117,7 @@ def drop_near_duplicates(
     spare = unused_name(docs, "address")
     kept = _linked(docs, settings, key, text).where("identity = least").select(address(F.col("identity")).alias(spare))
     addressed = docs.withColumn(spare, address(_identity(key, text)))
-    return addressed.join(kept, spare, "semi").dropDuplicates([spare]).drop(spare)
+    return addressed.dropDuplicates([spare]).join(kept.distinct(), spare, "semi").drop(spare)
 
 
 def _identity(key: str, text: str) -> Column:

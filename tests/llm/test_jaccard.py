@@ -4,7 +4,7 @@ import pytest
 
 from starlex.llm.components import connected_components
 from starlex.llm.jaccard import JoinSettings, drop_near_duplicates, link_documents
-from starlex.runtime import small_table
+from starlex.runtime import small_table, stored
 from tests.llm.corpus import assert_passed_through, bag, documents, odd_rows, prose
 
 
@@ -60,6 +60,32 @@ def test_one_document_of_each_group_stays(spark):
     assert_passed_through(kept)
 
 
+def texts_shuffled(plan):
+    """The rows that an executed plan sent through exchanges together with their text."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return texts_shuffled(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return texts_shuffled(plan.plan())
+    below = sum(texts_shuffled(plan.children().apply(child)) for child in range(plan.children().size()))
+    with_text = name == "Exchange" and ":string" in plan.schema().catalogString()
+    return below + (plan.metrics().apply("shuffleRecordsWritten").value() if with_text else 0)
+
+
+def test_a_much_repeated_row_is_thinned_before_its_text_is_shuffled(spark):
+    rows = [(7, prose("repeated", 30))] * 3000 + [(key, prose(key, 30)) for key in range(5)]
+    docs = stored(documents(spark, rows), "repeated-row")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        kept = drop_near_duplicates(docs)
+        assert bag((row.doc_id, row.text) for row in kept.collect()) == bag(set(rows))
+    finally:
+        spark.conf.set(limit, before)
+    assert 0 < texts_shuffled(kept._jdf.queryExecution().executedPlan()) < 20
+
+
 def test_an_empty_table_has_no_links(spark):
     assert link_documents(documents(spark, [])).count() == 0
 
