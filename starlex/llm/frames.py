@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starlex.llm.arrays import SLICE_BYTES, pack, text_slices
+from starlex.llm.arrays import SLICE_BYTES, bounds_of, pack, text_slices
 from starlex.runtime import stored
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-VECTOR_PARTS = "name string, part int, cells binary"
+VECTOR_PARTS = "name string, part int, size int, filled binary, cells binary"
 _PART_CELLS = 1 << 14
 _FAN_IN = 256
 
+MAX_BROADCAST_BYTES = 32 << 20
+_SALTS_PER_PARTITION = 8
+_STRIPE_BITS = 16
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots."""
@@ -89,15 +94,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def settled(rows: DataFrame, purpose: str) -> DataFrame:
+def settled(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to the shared folder, and free the shuffle files that were needed to compute them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return stored(rows, purpose)
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+    with _freeing_shuffles(rows.sparkSession):
+        return stored(rows, purpose, partition_by)
 
 
 def numbered(rows: DataFrame, group: str, order: Sequence[str], into: str, stripes: int) -> DataFrame:
@@ -116,28 +116,108 @@ def numbered(rows: DataFrame, group: str, order: Sequence[str], into: str, strip
     return result.select(*(named(name) for name in rows.columns if name.lower() != into), into)
 
 
-def vector_parts(name: str, vector: np.ndarray) -> pa.RecordBatch:
-    """One task's share of a named vector, as rows for ``summed_vectors``."""
+def ranked(rows: DataFrame, order: Sequence[Column | str], group: str | None = None) -> DataFrame:
+    """Add each row's ``index`` from 0 in its group, by ``order``, and the group's ``size``. Nulls form one group.
+
+    The rows are sorted by range and stored, so a group of any size is spread over the tasks. Only the sizes of
+    its stripes of consecutive rows meet. Finding the ranges reads ``rows`` once more, so pass a stored table.
+    """
+    rows = rows.withColumn("owner", F.struct(F.col(group) if group else F.lit(0)))
+    keys = [group, *order] if group else order
+    serial = F.monotonically_increasing_id()
+    in_order = settled(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("serial", serial), "ranks")
+    striped = in_order.withColumn("stripe", F.shiftright("serial", _STRIPE_BITS))
+    stripes = striped.groupBy("owner", "stripe").agg(F.count("*").alias("rows"), F.max("serial").alias("last"))
+    whole = Window.partitionBy("owner")
+    shift = F.sum("rows").over(whole.orderBy("stripe")) - 1 - F.col("last")
+    shifts = stripes.select("owner", "stripe", shift.alias("shift"), F.sum("rows").over(whole).alias("size"))
+    placed = striped.join(stored(shifts, "stripes"), ["owner", "stripe"])
+    return placed.select(*rows.drop("owner").columns, (F.col("serial") + F.col("shift")).alias("index"), "size")
+
+
+def looked_up(rows: DataFrame, lookup: DataFrame, key: str, lookup_bytes: int) -> DataFrame:
+    """Add the other columns of ``lookup``, which has at most one row per ``key``; a null key matches a null key.
+
+    A lookup of up to ``MAX_BROADCAST_BYTES`` is broadcast. Otherwise each key with more than a small share of a
+    partition is salted in proportion to its rows; only a few keys per partition can be that large. A row's salt
+    comes from its position, so ``rows`` must be a scan, which a retry reads in the same order.
+    """
+    match, salts, salt = (unused_name(rows, name) for name in ("match", "salts", "salt"))
+    columns = [named(name) for name in rows.columns + lookup.drop(key).columns]
+    rows, lookup = (side.withColumn(match, F.struct(named(key))) for side in (rows, lookup))
+    if lookup_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup.drop(key)), match, "left").select(columns)
+    share = max(1.0, rows.count() / shuffle_partitions(rows.sparkSession) / _SALTS_PER_PARTITION)
+    needed = rows.groupBy(match).agg(F.ceil(F.count("*") / share).alias(salts))
+    hot = F.broadcast(stored(needed.where(F.col(salts) > 1), "hot-keys"))
+    rows, lookup = (side.join(hot, match, "left") for side in (rows, lookup.drop(key)))
+    copies = F.coalesce(salts, F.lit(1))
+    rows = rows.withColumn(salt, F.pmod(F.xxhash64(F.monotonically_increasing_id()), copies))
+    lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), copies - 1)))
+    return rows.join(lookup, [match, salt], "left").select(columns)
+
+
+def with_group_sum(rows: DataFrame, group: str, value: str, into: str) -> DataFrame:
+    """Add to each row of a stored table the sum of ``value`` over its group. Nulls form one group."""
+    sums = stored(rows.groupBy(named(group)).agg(F.sum(named(value)).alias(into)), "group-sums")
+    size = sums.agg(F.sum(F.coalesce(F.octet_length(named(group).cast("string")), F.lit(0)) + 32)).first()[0]
+    return looked_up(rows.drop(into), sums, group, size or 0)
+
+
+def vector_parts(name: str, vector: np.ndarray, first: int = 0) -> pa.RecordBatch:
+    """One task's share of a named vector, as rows for ``summed_vectors``. Cells that are 0 cost one bit."""
+    filled = vector.ravel() != 0
     bounds = np.append(np.arange(0, vector.size, _PART_CELLS), vector.size)
-    parts = np.arange(len(bounds) - 1, dtype=np.int32)
-    return pa.record_batch({"name": [name] * len(parts), "part": parts, "cells": pack(vector.ravel(), bounds)})
+    counts = [np.count_nonzero(part) for part in np.split(filled, bounds[1:-1])]
+    return pa.record_batch(
+        {
+            "name": [name] * len(counts),
+            "part": np.arange(first, first + len(counts), dtype=np.int32),
+            "size": np.diff(bounds).astype(np.int32),
+            "filled": pack(np.packbits(filled), (bounds + 7) // 8),
+            "cells": pack(vector.ravel()[filled], bounds_of(counts)),
+        }
+    )
 
 
 def summed_vectors(parts: DataFrame, dtype) -> dict[str, np.ndarray]:
     """Add up the tasks' vectors part by part on the executors, as a tree, and fetch only the sums."""
 
+    def dense(size: int, filled: bytes, cells: bytes) -> np.ndarray:
+        vector = np.zeros(size, dtype)
+        vector[np.unpackbits(np.frombuffer(filled, np.uint8), count=size).view(bool)] = np.frombuffer(cells, dtype)
+        return vector
+
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray]]:
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                name, part, *packed = (value.as_py() for value in row)
+                yield name, part, dense(*packed)
+
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
-        for batch in batches:
-            for name, part, cells in zip(*batch.to_pydict().values(), strict=True):
-                totals[name, part] = totals.get((name, part), 0) + np.frombuffer(cells, dtype).astype(np.float64)
+        for name, part, cells in unpacked(batches):
+            totals[name, part] = totals.get((name, part), 0) + cells.astype(np.float64)
         for (name, part), total in totals.items():
-            yield pa.record_batch({"name": [name], "part": np.int32([part]), "cells": [total.astype(dtype).tobytes()]})
+            yield vector_parts(name, total.astype(dtype), part)
 
     senders = parts.rdd.getNumPartitions()
     while (senders := senders // _FAN_IN) > 1:
         parts = parts.repartition("name", "part", F.spark_partition_id() % senders).mapInArrow(add_up, VECTOR_PARTS)
-    vectors: dict[str, list[np.ndarray]] = {}
-    for name, _, cells in sorted(parts.repartition("name", "part").mapInArrow(add_up, VECTOR_PARTS).collect()):
-        vectors.setdefault(name, []).append(np.frombuffer(cells, dtype))
-    return {name: np.concatenate(cells) for name, cells in vectors.items()}
+    with _freeing_shuffles(parts.sparkSession):
+        sums = parts.repartition("name", "part").mapInArrow(add_up, VECTOR_PARTS).toArrow()
+    sizes = sums.select(["name", "size"]).group_by("name").aggregate([("size", "sum")]).to_pylist()
+    vectors = {row["name"]: np.zeros(row["size_sum"], dtype) for row in sizes}
+    for name, part, cells in unpacked(sums.to_batches()):
+        vectors[name][part * _PART_CELLS : (part + 1) * _PART_CELLS] = cells
+    return vectors
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
