@@ -1,17 +1,21 @@
-"""The operators applied to the tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""The operators applied to the tables ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
-Each query takes a session and the folder of the tables, and reports one row per document, piece or page.
+Each query takes a session and the folder of the tables, and reports one row per document, piece, page or vector.
 Texts and ids are reported by their digests. Models are fitted without the rows marked ``held_out``.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlex.llm import decontamination, jaccard, language_id, language_model, packing, quality, repeats, sharding, urls
-from starlex.llm.frames import without_spans
+from starlex.llm.frames import with_group_sum, without_spans
+from starlex.llm.site_templates import extract_main_text
 from starlex.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from starlex.llm.vector_codes import compress_vectors
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
@@ -120,6 +124,20 @@ def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", terms)
 
 
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, without its furniture and its site's template."""
+    texts = extract_main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks")
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable vector's code of 16 bytes, what the code loses, and that loss summed over the vector's label."""
+    compressed = compress_vectors(table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel().tolist())).encode()).hexdigest()
+    codes = with_group_sum(compressed.codes, "label", "error", "label_error").withColumn("code", F.lower(F.hex("code")))
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -12,7 +12,7 @@ from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlex.llm.frames import named, over_texts, unused_name, with_fields
@@ -59,6 +59,11 @@ class Vocabulary:
     soft_weight: float = 1.0
 
 
+def host_of(url: Column) -> Column:
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
+    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), _ADDRESS, 1), _CAPITALS, _CAPITALS.lower())
+
+
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary = Vocabulary(), url: str = "url"
 ) -> DataFrame:
