@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -18,7 +18,7 @@ from starlex.runtime import stored
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 VECTOR_PARTS = "name string, part int, size int, filled binary, cells binary"
-_PART_CELLS = 1 << 14
+_PART_CELLS = 1 << 15
 _FAN_IN = 256
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -89,6 +89,24 @@ def without_spans(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, bound(text.cast("binary"), remainder)).otherwise(text.cast("binary"))
 
 
+class Shipped:
+    """Arrays that travel compressed, and once, to each executor. Tasks open them; ``release`` frees the copies."""
+
+    def __init__(self, spark: SparkSession, *arrays: np.ndarray):
+        self._layouts = [(array.dtype.str, array.shape, array.nbytes) for array in arrays]
+        packed = [pa.compress(np.ascontiguousarray(array), "zstd", asbytes=True) for array in arrays]
+        self._broadcast = spark.sparkContext.broadcast(packed)
+
+    def opened(self) -> list[np.ndarray]:
+        return [
+            np.frombuffer(pa.decompress(data, size, "zstd"), kind).reshape(shape)
+            for (kind, shape, size), data in zip(self._layouts, self._broadcast.value, strict=True)
+        ]
+
+    def release(self) -> None:
+        self._broadcast.destroy()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -175,31 +193,36 @@ def vector_parts(name: str, vector: np.ndarray, first: int = 0) -> pa.RecordBatc
             "part": np.arange(first, first + len(counts), dtype=np.int32),
             "size": np.diff(bounds).astype(np.int32),
             "filled": pack(np.packbits(filled), (bounds + 7) // 8),
-            "cells": pack(vector.ravel()[filled], bounds_of(counts)),
+            "cells": pack(vector.take(np.flatnonzero(filled)), bounds_of(counts)),
         }
     )
 
 
-def summed_vectors(parts: DataFrame, dtype) -> dict[str, np.ndarray]:
-    """Add up the tasks' vectors part by part on the executors, as a tree, and fetch only the sums."""
+def summed_vectors(parts: DataFrame, dtype, flags: Container[str] = ()) -> dict[str, np.ndarray]:
+    """Add up the tasks' vectors part by part on the executors, as a tree, and fetch only the sums.
+
+    The vectors named in ``flags`` hold 16 bits in each cell, and are united instead.
+    """
 
-    def dense(size: int, filled: bytes, cells: bytes) -> np.ndarray:
-        vector = np.zeros(size, dtype)
-        vector[np.unpackbits(np.frombuffer(filled, np.uint8), count=size).view(bool)] = np.frombuffer(cells, dtype)
-        return vector
+    def cell_type(name: str):
+        return np.uint16 if name in flags else dtype
 
     def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray]]:
         for batch in batches:
             for row in zip(*batch.columns, strict=True):
-                name, part, *packed = (value.as_py() for value in row)
-                yield name, part, dense(*packed)
+                name, part, size, filled, cells = (value.as_py() for value in row)
+                places = np.flatnonzero(np.unpackbits(np.frombuffer(filled, np.uint8)).view(bool))
+                vector = np.zeros(size, cell_type(name))
+                vector[places] = np.frombuffer(cells, vector.dtype)
+                yield name, part, vector
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for name, part, cells in unpacked(batches):
-            totals[name, part] = totals.get((name, part), 0) + cells.astype(np.float64)
+            before = totals.get((name, part), 0)
+            totals[name, part] = before | cells if name in flags else before + cells.astype(np.float64)
         for (name, part), total in totals.items():
-            yield vector_parts(name, total.astype(dtype), part)
+            yield vector_parts(name, total.astype(cell_type(name)), part)
 
     senders = parts.rdd.getNumPartitions()
     while (senders := senders // _FAN_IN) > 1:
@@ -207,7 +230,7 @@ def summed_vectors(parts: DataFrame, dtype) -> dict[str, np.ndarray]:
     with _freeing_shuffles(parts.sparkSession):
         sums = parts.repartition("name", "part").mapInArrow(add_up, VECTOR_PARTS).toArrow()
     sizes = sums.select(["name", "size"]).group_by("name").aggregate([("size", "sum")]).to_pylist()
-    vectors = {row["name"]: np.zeros(row["size_sum"], dtype) for row in sizes}
+    vectors = {row["name"]: np.zeros(row["size_sum"], cell_type(row["name"])) for row in sizes}
     for name, part, cells in unpacked(sums.to_batches()):
         vectors[name][part * _PART_CELLS : (part + 1) * _PART_CELLS] = cells
     return vectors

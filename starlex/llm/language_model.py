@@ -1,15 +1,14 @@
-"""A hashed maximum-entropy language model with a class-factored softmax.
+"""Score texts with a hashed maximum-entropy language model that has a class-factored softmax.
 
-The probability of a token is the product of three factors:
+1. All tokens are counted and ranked, in a table that stays distributed. Words that go with the same kind of
+   document get neighbouring ranks, and ``word_classes`` nests the ranks into classes.
+2. Each document's tokens are looked up once and stored as ranks, divided among the training steps.
+3. A step reads only its own documents. Tasks return sparse gradients for the n-gram and skip features of
+   ``maxent``, which are summed on the executors. Each step has twice the documents of all before it, so the
+   number of updates grows with the corpus while its tokens are read a single time.
 
-    P(class | context) * P(symbol | class, context) * P(token | symbol)
-
-The commonest tokens are symbols of their own, and the others share a symbol with words of the same ending.
-Symbols of similar frequency form a class, so two narrow softmaxes stand in for one over the vocabulary.
-Both add hashed weights of n-gram and skip contexts to the symbols' log frequencies; the last factor comes
-from the corpus counts. With all weights at 0 this is the add-one unigram model, which is also reported.
-
-The vocabulary stays a distributed table. Only the weights, of a fixed size, travel to the tasks.
+Before any update the model is the add-one unigram model, whose score is reported as well. Only the parameters,
+whose size is fixed by the settings, travel to the tasks.
 """
 
 from __future__ import annotations
@@ -21,128 +20,56 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlex.llm.arrays import GOLDEN, Words, bounds_of, hash_ranges, owners, part_sums, text_slices, unpack
+from starlex.llm.arrays import Words, bounds_of, hash_ranges, owners, pack, part_sums, unpack
 from starlex.llm.blocks import Blocks
-from starlex.llm.frames import VECTOR_PARTS, bounded_batches, named, settled, summed_vectors, vector_parts
+from starlex.llm.frames import (
+    VECTOR_PARTS,
+    Shipped,
+    bounded_batches,
+    named,
+    ranked,
+    settled,
+    summed_vectors,
+    vector_parts,
+)
+from starlex.llm.maxent import Gradient, ModelSettings, Softmaxes
+from starlex.llm.word_classes import ClassTree
 
 END = b""
 
-_SCORES = "n_tokens long, n_known long, base_score double, score double"
-_ENDING_BYTES = 3
-_BATCH_TOKENS = 1 << 15
+_ENCODED = "n_tokens long, n_known long, base_score double, ranks binary"
+_RESULTS = ("n_tokens", "n_known", "base_score", "score")
 _COUNTED_BYTES = 8 << 20
-_TOKENS_PER_TASK = 1 << 22
-_NEVER = 1e-30
+_TOPIC_BITS = 5
+_WEIGHT_BITS = 10
+_FIRST_STEP_TOKENS = 1 << 13
+_GROWTH = 3
+_TOKENS_PER_TASK = (1 << 17, 1 << 24)
 
 
 @dataclass(frozen=True)
-class ModelSettings:
-    """``width`` classes of ``width`` symbols each, and ``2 ** hash_bits`` rows of weights per context.
+class Vocabulary:
+    """``table`` is stored, with each training ``token``, its ``count`` and its ``rank``. ``tokens`` sums the counts.
 
-    A context lists the distances back to the tokens that it looks at: ``(1, 2)`` is a trigram, and ``(3,)``
-    skips two tokens. Training makes ``steps`` updates, each from its own share of the documents. ``damping``
-    is the count below which a feature's weight moves only cautiously.
+    All unknown words are one more token, whose rank is ``distinct``.
     """
 
-    width: int = 16
-    hash_bits: int = 15
-    contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    steps: int = 4
-    damping: float = 3.0
-
-
-@dataclass(frozen=True)
-class Symbols:
-    """Maps tokens to symbols: ``common`` tokens to their own, and the rest by a hash of their ending."""
-
-    common: pa.Array
-    count: int
-
-    def of(self, tokens: pa.Array) -> np.ndarray:
-        data, bounds = unpack(tokens)
-        sizes = np.minimum(np.diff(bounds), _ENDING_BYTES)
-        shared = hash_ranges(data, bounds[1:] - sizes, sizes) % np.uint64(self.count - len(self.common))
-        own = np.asarray(pc.index_in(tokens, value_set=self.common).fill_null(-1))
-        return np.where(own >= 0, own, shared.astype(np.int64) + len(self.common))
-
-
-class Softmaxes:
-    """The two softmaxes. ``mass`` is each symbol's add-one count, and unknown tokens share the last symbol."""
-
-    def __init__(self, mass: np.ndarray, settings: ModelSettings):
-        self.settings, self.mass = settings, np.maximum(mass, _NEVER)
-        by_frequency = np.argsort(-self.mass, kind="stable")
-        self._class, self._place = np.divmod(np.argsort(by_frequency), settings.width)
-        grid = self.mass[by_frequency].reshape(settings.width, settings.width)
-        priors = np.vstack([grid, grid.sum(axis=1)])
-        self._priors = np.log(priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
-        self.weights = np.zeros((len(settings.contexts), 1 << settings.hash_bits, settings.width), np.float32)
-
-    def log_probabilities(self, seen: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The natural log probability of each target symbol, after the symbols seen before it in its text."""
-        result = np.zeros(len(targets))
-        for part, _, outcome, logits in self._batches(seen, targets, bounds):
-            result[part] += logits[np.arange(len(outcome)), outcome] - np.log(np.exp(logits) @ self._ones)
-        return result
-
-    def add_gradient(self, symbols: np.ndarray, bounds: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Add each feature's observed and expected counts, whose difference is the likelihood's gradient.
-
-        Both have a row per context and outcome, and a column per hashed feature.
-        """
-        for _, rows, outcome, logits in self._batches(symbols, symbols, bounds):
-            odds = np.exp(logits)
-            # An unpickled array's type is a copy of float32, for which ``add.at`` is many times slower.
-            shares = (odds / (odds @ self._ones)[:, None]).T.astype(np.float32, order="C")
-            for context, features in enumerate(rows):
-                np.add.at(observed[context].reshape(-1), outcome * observed.shape[2] + features, np.float32(1))
-                for totals, column in zip(expected[context], shares, strict=True):
-                    np.add.at(totals, features, column)
-
-    def step(self, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Move along the gradient, scaled by each feature's curvature and shared among the contexts."""
-        scale = ((observed + expected) / 2 + self.settings.damping) * len(self.settings.contexts)
-        self.weights += ((observed - expected) / scale).transpose(0, 2, 1)
+    table: DataFrame
+    tokens: int
+    distinct: int
+    tree: ClassTree
 
     @property
-    def _ones(self) -> np.ndarray:
-        return np.ones(self.settings.width, np.float32)
-
-    def _batches(self, seen: np.ndarray, targets: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """For each batch of tokens and each softmax: the tokens, their feature rows, outcomes and logits."""
-        width, shift = self.settings.width, np.uint64(64 - self.settings.hash_bits)
-        reach = max(map(max, self.settings.contexts))
-        places = np.arange(len(seen)) + reach * (owners(bounds) + 1)
-        history = np.full(len(seen) + reach * len(bounds), width * width, np.uint64)
-        history[places] = seen
-        for start in range(0, len(seen), _BATCH_TOKENS):
-            part = slice(start, start + _BATCH_TOKENS)
-            keys = []
-            for context in self.settings.contexts:
-                key = np.uint64(0)
-                for back in context:
-                    key = key * np.uint64(width * width + 1) + history[places[part] - back]
-                keys.append(key * np.uint64(width + 1))
-            classes = self._class[targets[part]]
-            for given, outcome in ((np.full(len(classes), width), classes), (classes, self._place[targets[part]])):
-                rows = [(((key + given.astype(np.uint64)) * GOLDEN) >> shift).astype(np.int64) for key in keys]
-                logits = self._priors.take(given, axis=0)
-                for table, features in zip(self.weights, rows, strict=True):
-                    logits += table.take(features, axis=0)
-                yield part, rows, outcome, logits
+    def rank_type(self) -> str:
+        return "<u4" if self.distinct < 2**32 else "<u8"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` is a stored table of each training ``token`` and its ``count``; ``tokens`` is their sum."""
-
-    vocabulary: DataFrame
-    tokens: int
-    distinct: int
-    symbols: Symbols
+    vocabulary: Vocabulary
     softmaxes: Softmaxes
 
 
@@ -153,40 +80,7 @@ def fit_language_model(
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end per document.
     """
-    share = F.pmod(F.xxhash64(named(key), named(text)), F.lit(settings.steps))
-    texts = docs.select(named(text).alias("text"), share.alias("share"))
-    counted = texts.select("text").mapInArrow(_count_tokens, "token binary, count long")
-    vocabulary = settled(counted.groupBy("token").agg(F.sum("count").alias("count")), "vocabulary")
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = vocabulary.orderBy(F.desc("count"), "token").limit(settings.width**2 // 2).collect()
-    symbols = Symbols(pa.array([bytes(row.token) for row in common], pa.binary()), settings.width**2)
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mass = np.zeros(symbols.count)
-        for batch in batches:
-            mass += np.bincount(symbols.of(batch["token"]), np.asarray(batch["count"]) + 1, symbols.count)
-        yield vector_parts("mass", mass)
-
-    mass = summed_vectors(vocabulary.mapInArrow(weigh, VECTOR_PARTS), np.float64).get("mass", np.zeros(symbols.count))
-    mass[-1] += 1
-    softmaxes = Softmaxes(mass, settings)
-    shape = softmaxes.weights.transpose(0, 2, 1).shape
-
-    def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, *shape), np.float32)
-        for batch in bounded_batches(batches):
-            spellings, token_of, bounds = _tokens(batch["text"])
-            softmaxes.add_gradient(symbols.of(spellings)[token_of], bounds, *counts)
-        yield vector_parts("counts", counts)
-
-    # Every task returns a whole gradient, so each must have enough tokens to be worth one.
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(tokens / settings.steps / _TOKENS_PER_TASK))
-    for step in range(settings.steps if tokens else 0):
-        batch = texts.where(F.col("share") == step).select("text").coalesce(tasks)
-        for counts in summed_vectors(batch.mapInArrow(gradient, VECTOR_PARTS), np.float32).values():
-            softmaxes.step(*counts.reshape(2, *shape))
-    return LanguageModel(vocabulary, tokens, distinct, symbols, softmaxes)
+    return fit_and_score(docs.select(named(key), named(text)), F.lit(True), settings, key, text)[0]
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -196,35 +90,114 @@ def score_documents(docs: DataFrame, model: LanguageModel, key: str = "doc_id",
     one is scored whole. Equal texts get equal scores, repeated rows stay, and an empty table stays empty.
     Other columns pass through, unless they have the name of a result.
     """
-    blocks = Blocks.deal(docs, key, text)
-    symbols, softmaxes, total = model.symbols, model.softmaxes, model.tokens + model.distinct + 1
+    narrow = docs.select(named(key).alias("key"), named(text).alias("text"), _others(docs, text))
+    scored = _scored(_encoded(narrow, model.vocabulary), model)
+    kept = (name for name in docs.columns if name.lower() not in _RESULTS)
+    return scored.select(*((F.col("text") if name == text else F.col("row")[name]).alias(name) for name in kept), *_RESULTS)
+
+
+def fit_and_score(
+    docs: DataFrame, learn: Column, settings: ModelSettings = ModelSettings(), key: str = "doc_id", text: str = "text"
+) -> tuple[LanguageModel, DataFrame]:
+    """Fit on the documents where ``learn`` holds, and score them all. The scored rows come without their text.
+
+    This equals ``fit_language_model`` followed by ``score_documents``, but looks every token up only once.
+    """
+    vocabulary = count_vocabulary(docs.where(learn), text)
+    steps = 1 + math.ceil(math.log(max(vocabulary.tokens / _FIRST_STEP_TOKENS, 1), _GROWTH))
+    draw = (F.shiftrightunsigned(F.xxhash64(named(text), named(key)), 12) + 0.5) / 2.0**52
+    step = F.when(learn, F.greatest(F.floor(F.log(float(_GROWTH), draw)) + steps, F.lit(0))).otherwise(-1).cast("int")
+    narrow = docs.select(named(key).alias("key"), named(text).alias("text"), step.alias("step"), _others(docs, text))
+    encoded = settled(_encoded(narrow, vocabulary).drop("key", "text"), "token-ranks", ["step"])
+
+    softmaxes = Softmaxes.untrained(vocabulary.tree, settings)
+    for number in range(steps if vocabulary.tokens else 0):
+        tokens = vocabulary.tokens * (_GROWTH - 1) / _GROWTH ** (steps - number)
+        softmaxes = _stepped(softmaxes, encoded.where(F.col("step") == number), tokens, vocabulary.rank_type)
+    model = LanguageModel(vocabulary, softmaxes)
+    kept = (name for name in docs.columns if name != text and name.lower() not in _RESULTS)
+    return model, _scored(encoded, model).select(*(F.col("row")[name].alias(name) for name in kept), *_RESULTS)
+
+
+def count_vocabulary(docs: DataFrame, text: str = "text") -> Vocabulary:
+    """Count every token, and rank them by topic and falling frequency.
+
+    A document's topic is a hash of its commonest word, which tends to tell its language or kind, and a token has
+    the topic of the longest document that holds it. The tree gets the add-one counts to ten significant bits, so
+    it has fewer than a million runs for any corpus.
+    """
+    counted = docs.select(named(text).alias("text")).mapInArrow(_count_tokens, "token binary, count long, home long")
+    topic = (F.max("home") % (1 << _TOPIC_BITS)).alias("topic")
+    totals = counted.groupBy("token").agg(F.sum("count").alias("count"), topic)
+    dropped = f"int(greatest(0, floor(log2(count + 1)) + 1 - {_WEIGHT_BITS}))"
+    totals = settled(totals.withColumn("weight", F.expr(f"shiftleft(shiftright(count + 1, {dropped}), {dropped})")), "counts")
+    grouped = totals.groupBy("topic", "weight").agg(F.count("*").alias("size"), F.sum("count").alias("count"))
+    runs = grouped.toArrow().sort_by([("topic", "ascending"), ("weight", "descending")])
+    weights, sizes, counts = (runs[name].to_numpy() for name in ("weight", "size", "count"))
+    table = ranked(totals, ["topic", F.desc("weight"), "token"]).select("token", "count", F.col("index").alias("rank"))
+    return Vocabulary(table, int(counts.sum()), int(sizes.sum()), ClassTree(np.append(weights, 1), np.append(sizes, 1)))
+
+
+def _others(docs: DataFrame, text: str) -> Column:
+    return F.struct(*(named(name) for name in docs.columns if name != text)).alias("row")
+
+
+def _encoded(narrow: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add each text's token ``ranks``, and the results that follow from counts alone."""
+    blocks = Blocks.deal(narrow, "key", "text")
+    unknown, rank_type, total = vocabulary.distinct, vocabulary.rank_type, vocabulary.tokens + vocabulary.distinct + 1
 
     def wanted(block: pa.Table) -> pa.Table:
         spellings = _tokens(block["text"])[0]
         return pa.table({"block": pa.repeat(block["block"][0], len(spellings)), "token": spellings})
 
-    def score(block: pa.Table, known: pa.Table) -> dict:
+    def encode(block: pa.Table, known: pa.Table) -> dict:
         spellings, token_of, bounds = _tokens(block["text"])
-        counts = np.zeros(len(spellings), np.int64)
-        counts[np.asarray(pc.index_in(known["token"], value_set=spellings))] = np.asarray(known["count"])
-        seen = symbols.of(spellings)
-        targets = np.where(counts > 0, seen, symbols.count - 1)
-        within_symbol = np.log10((counts + 1) / softmaxes.mass[targets])
-        scores = []
-        for part in text_slices(block["text"]):
-            own = bounds[part.start : part.stop + 1]
-            tokens = token_of[own[0] : own[-1]]
-            symbol_scores = softmaxes.log_probabilities(seen[tokens], targets[tokens], own - own[0]) / math.log(10)
-            scores.append(part_sums(symbol_scores + within_symbol[tokens], own - own[0]))
+        counts, ranks = np.zeros(len(spellings), np.int64), np.full(len(spellings), unknown, rank_type)
+        places = np.asarray(pc.index_in(known["token"], value_set=spellings))
+        counts[places], ranks[places] = np.asarray(known["count"]), np.asarray(known["rank"])
         return {
             "n_tokens": np.diff(bounds),
             "n_known": part_sums(np.sign(counts)[token_of], bounds),
             "base_score": part_sums(np.log10((counts + 1) / total)[token_of], bounds),
-            "score": np.concatenate(scores),
+            "ranks": pack(ranks[token_of], bounds),
         }
 
-    known = blocks.ask(wanted, "block int, token binary").join(model.vocabulary.hint("shuffle_hash"), "token")
-    return blocks.annotated(known, score, _SCORES)
+    known = blocks.ask(wanted, "block int, token binary").join(vocabulary.table.hint("merge"), "token")
+    return blocks.annotated(known, encode, _ENCODED)
+
+
+def _stepped(softmaxes: Softmaxes, encoded: DataFrame, tokens: float, rank_type: str) -> Softmaxes:
+    """The model after one update from these documents, which hold about so many ``tokens``."""
+    spark, tree, settings = encoded.sparkSession, softmaxes.tree, softmaxes.settings
+    shipped = Shipped(spark, softmaxes.weights, softmaxes.trust, softmaxes.seen)
+
+    def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Softmaxes(tree, settings, *shipped.opened())
+        gradient = model.empty_gradient()
+        for batch in batches:
+            model.add_gradient(*unpack(batch["ranks"], rank_type), gradient)
+        yield from (vector_parts(name, vector) for name, vector in vars(gradient).items())
+
+    # A task's gradient is at most as large as the model, so a task should have enough tokens to be worth one.
+    most, fewest = (math.ceil(tokens / share) for share in _TOKENS_PER_TASK)
+    batch = encoded.select("ranks").coalesce(max(fewest, min(most, spark.sparkContext.defaultParallelism)))
+    sums = summed_vectors(batch.mapInArrow(gradients, VECTOR_PARTS), np.float32, flags={"seen"})
+    shipped.release()
+    return softmaxes.stepped(Gradient(**sums)) if sums else softmaxes
+
+
+def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
+    tree, settings, rank_type = model.softmaxes.tree, model.softmaxes.settings, model.vocabulary.rank_type
+    shipped = Shipped(encoded.sparkSession, model.softmaxes.weights, model.softmaxes.trust, model.softmaxes.seen)
+
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        softmaxes = Softmaxes(tree, settings, *shipped.opened())
+        for batch in batches:
+            ranks, bounds = unpack(batch, rank_type)
+            yield pa.array(part_sums(softmaxes.log_probabilities(ranks, bounds), bounds) / math.log(10))
+
+    return encoded.withColumn("score", F.arrow_udf(score, "double")("ranks"))
 
 
 def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -236,6 +209,14 @@ def _tokens(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each token's count, and as ``home`` the length and topic of the longest text that holds it."""
     for batch in bounded_batches(batches, _COUNTED_BYTES):
-        spellings, token_of, _ = _tokens(batch["text"])
-        yield pa.record_batch({"token": spellings, "count": np.bincount(token_of)})
+        spellings, token_of, bounds = _tokens(batch["text"])
+        data, offsets = unpack(spellings)
+        topics = (hash_ranges(data, offsets[:-1], np.diff(offsets)) >> np.uint64(64 - _TOPIC_BITS)).astype(np.int64)
+        pairs, uses = np.unique((owners(bounds) << 32) + token_of, return_counts=True)
+        rows, tokens = pairs >> 32, pairs & 0xFFFFFFFF
+        commonest, homes = np.zeros(len(batch), np.int64), np.zeros(len(spellings), np.int64)
+        np.maximum.at(commonest, rows, (uses << _TOPIC_BITS) + topics[tokens])
+        np.maximum.at(homes, tokens, ((np.diff(bounds) << _TOPIC_BITS) + commonest % (1 << _TOPIC_BITS))[rows])
+        yield pa.record_batch({"token": spellings, "count": np.bincount(token_of), "home": homes})

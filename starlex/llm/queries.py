@@ -61,9 +61,8 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model learned from six sevenths of the documents."""
     docs = _texts(spark, data_dir).select("doc_id", _held_out(7, 2), "text")
-    model = language_model.fit_language_model(docs.where("not held_out"))
-    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    scored = language_model.score_documents(docs, model)
+    model, scored = language_model.fit_and_score(docs, ~F.col("held_out"))
+    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

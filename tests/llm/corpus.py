@@ -8,6 +8,16 @@ from starlex.runtime import small_table
 CLASHING = ("spans", "score", "shard", "slot", "block", "rest", "result", "stripe", "n_words", "address", "a.b")
 SCHEMA = "doc_id long, text string, " + ", ".join(f"`{name}` string" for name in CLASHING)
 
+GOLDEN = 0x9E3779B97F4A7C15
+
+
+def mix(value):
+    """The SplitMix64 finaliser on a plain integer."""
+    value %= 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
 
 def prose(seed, words, vocabulary=3000):
     """Invented words in random order; different seeds share no long passage."""

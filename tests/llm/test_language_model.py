@@ -4,9 +4,15 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from starlex.llm.language_model import ModelSettings, fit_language_model, score_documents
-from tests.llm.corpus import assert_passed_through, bag, documents, odd_rows
+from starlex.llm import maxent, queries
+from starlex.llm.language_model import fit_and_score, fit_language_model, score_documents
+from starlex.llm.maxent import ModelSettings
+from starlex.llm.word_classes import WIDTH, ClassTree
+from tests.llm.corpus import GOLDEN, assert_passed_through, bag, documents, mix, odd_rows
 
 
 def counting(seed, shuffled=False):
@@ -24,6 +30,43 @@ def tokens(text):
     return [*(text or "").encode().lower().split(), b""]
 
 
+def by_hand(texts, model):
+    """Each text's log10 probability, one token, class and feature at a time."""
+    table, learned = sorted(model.vocabulary.table.collect(), key=lambda row: row.rank), model.softmaxes
+    ranks, mass = {row.token: row.rank for row in table}, [row["count"] + 1 for row in table] + [1]
+
+    def path(rank):
+        start, end = 0, len(mass)
+        while end - start > 1:
+            cuts = learned.tree.cuts(np.array([start]), np.array([end]))[0].tolist()
+            chosen = next(place for place in range(WIDTH) if cuts[place] <= rank < cuts[place + 1])
+            yield cuts, chosen
+            start, end = cuts[chosen : chosen + 2]
+
+    def keys(before):
+        tops = [next(path(rank))[1] for rank in before]
+        kinds = [(before, backs) for backs in learned.settings.contexts]
+        for kind, (symbols, backs) in enumerate(kinds + [(tops, backs) for backs in learned.settings.class_contexts]):
+            key = kind << 56
+            for back in backs:
+                key = mix(key + (symbols[-back] if back <= len(symbols) else -1))
+            yield kind, key
+
+    for text in texts:
+        own, score = [ranks.get(token, len(table)) for token in tokens(text)], 0
+        for place, rank in enumerate(own):
+            for cuts, chosen in path(rank):
+                odds = [sum(mass[start:end]) for start, end in zip(cuts, cuts[1:], strict=False)]
+                for kind, key in keys(own[max(place - 3, 0) : place]):
+                    slot = (key ^ mix(cuts[0] * GOLDEN + cuts[-1])) * GOLDEN % 2**64 >> 64 - learned.settings.seen_bits
+                    seen = [subclass for subclass in range(WIDTH) if learned.seen[slot] >> subclass & 1]
+                    for subclass in seen:
+                        weight = learned.weights[slot % len(learned.weights), subclass]
+                        odds[subclass] *= math.exp(weight + learned.trust[kind, len(seen)])
+                score += math.log10(odds[chosen] / sum(odds))
+        yield score
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_language_model(documents(spark, TRAINING))
@@ -31,7 +74,7 @@ def model(spark):
 
 def test_counts_and_base_scores_match_a_count_by_hand(spark, model):
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
-    assert (model.tokens, model.distinct) == (counts.total(), len(counts))
+    assert (model.vocabulary.tokens, model.vocabulary.distinct) == (counts.total(), len(counts))
     scored = score_documents(documents(spark, odd_rows() + [(1, "w1 unseen W2")]), model)
     rows = scored.collect()
     assert bag((row.doc_id, row.text) for row in rows) == bag(odd_rows() + [(1, "w1 unseen W2")])
@@ -51,15 +94,67 @@ def test_context_helps_on_unseen_text_and_not_on_shuffled_text(spark, model):
     assert ordered.score > 0.6 * ordered.base_score and shuffled.score < shuffled.base_score
 
 
-def test_the_next_symbol_probabilities_sum_to_one(model):
-    count = model.symbols.count
-    texts = np.column_stack([np.tile([5, 9, 2], (count, 1)), np.arange(count)]).ravel()
-    last = model.softmaxes.log_probabilities(texts, texts, np.arange(count + 1) * 4)[3::4]
-    assert np.exp(last).sum() == pytest.approx(1, abs=1e-5)
+def test_scores_match_a_slow_restatement_of_the_model(spark, model):
+    texts = [counting(-2), counting(-3, shuffled=True), "w1 unseen W2", "", odd_rows()[4][1]]
+    scored = score_documents(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx(list(by_hand(texts, model)), rel=1e-5)
+
+
+@pytest.mark.parametrize("context", ["w5 w6 w7", "w9 unseen w2", ""])
+def test_the_next_token_probabilities_sum_to_one(model, context):
+    ranks, unknown = dict(model.vocabulary.table.select("token", "rank").collect()), model.vocabulary.distinct
+    before = [ranks.get(token, unknown) for token in tokens(context)[:-1]]
+    texts = np.array([[*before, rank] for rank in range(unknown + 1)], np.uint32)
+    found = model.softmaxes.log_probabilities(texts.ravel(), np.arange(len(texts) + 1) * texts.shape[1])
+    assert np.exp(found.reshape(texts.shape)[:, -1]).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_windows_and_batches_change_no_score(model, monkeypatch):
+    ranks, bounds = np.arange(500, dtype=np.uint32) % 70, np.array([0, 1, 37, 38, 400, 500])
+    whole = model.softmaxes.log_probabilities(ranks, bounds)
+    monkeypatch.setattr(maxent, "_WINDOW_TOKENS", 37)
+    monkeypatch.setattr(maxent, "_BATCH_TOKENS", 5)
+    assert np.array_equal(model.softmaxes.log_probabilities(ranks, bounds), whole)
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 10**9), st.integers(1, 300)), min_size=1, max_size=8))
+def test_the_classes_give_every_token_its_own_path_and_its_share(runs):
+    weights, sizes = map(np.array, zip(*runs, strict=True))
+    paths = ClassTree(weights, sizes).paths(np.arange(sizes.sum()))
+    shares = np.exp(np.add.reduceat(paths.priors[paths.classes, paths.chosen], paths.bounds[:-1], dtype=float))
+    assert shares == pytest.approx(np.repeat(weights, sizes) / (weights @ sizes), rel=1e-4)
+    assert len({tuple(path) for path in np.split(paths.chosen, paths.bounds[1:-1])}) == sizes.sum()
+
+
+def test_fitting_and_scoring_at_once_gives_the_same_scores_in_any_layout(spark, model):
+    docs = documents(spark, TRAINING + [(-1, counting(-1))]).repartition(5)
+    _, scored = fit_and_score(docs, ~F.col("doc_id").eqNullSafe(-1))
+    assert bag(scored.collect()) == bag(score_documents(docs, model).drop("text").collect())
+
+
+def test_held_out_documents_are_likelier_than_under_a_discounted_bigram(spark, data_dir):
+    texts = queries.table(spark, data_dir, "documents").select("doc_id", "text")
+    rows = queries.score_with_language_model(spark, data_dir).join(texts, "doc_id").collect()
+    pairs = {False: Counter(), True: Counter()}
+    for row in rows:
+        pairs[row.held_out].update(zip([None, *tokens(row.text)], tokens(row.text), strict=False))
+    words, contexts, variety = Counter(), Counter(), Counter()
+    for (before, token), count in pairs[False].items():
+        words[token] += count
+        contexts[before] += count
+        variety[before] += 1
+    total, bigram_score = words.total() + len(words) + 1, 0
+    for (before, token), count in pairs[True].items():
+        chance = (words[token] + 1) / total
+        if contexts[before]:
+            chance = (max(pairs[False][before, token] - 0.75, 0) + 0.75 * variety[before] * chance) / contexts[before]
+        bigram_score += count * math.log10(chance)
+    assert sum(row.score for row in rows if row.held_out) > bigram_score
 
 
 def test_without_training_steps_the_model_is_the_unigram_base(spark, model):
-    untrained = fit_language_model(documents(spark, TRAINING), ModelSettings(width=4, steps=1, damping=math.inf))
+    untrained = fit_language_model(documents(spark, TRAINING), ModelSettings(damping=math.inf))
     for row in score_documents(documents(spark, odd_rows()), untrained).collect():
         assert row.score == pytest.approx(row.base_score, rel=1e-5)
 
