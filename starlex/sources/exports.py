@@ -1,8 +1,8 @@
 """Tab-delimited review exports: a header line, then one review per line, plain or compressed.
 
-Columns are found by the names in each file's own header. Reading never fails on a bad line: empty and
-missing fields are null, extra fields are dropped, and a value that does not fit its type is null while
-the rest of its row stays. Lines of only spaces and tabs are skipped, and so are repeats of the header.
+The header is a file's first line, whatever it says; any later line is a row, even one that repeats it. Reading
+never fails on a bad line: empty and missing fields are null, extra fields are dropped, and a value that does not
+fit its type is null while the rest of its row stays. Lines of only spaces and tabs are skipped.
 A review never spans lines, so an unclosed quote costs one line at most and plain files can be split.
 
 A field that opens with a double quote runs to its closing quote or the line's end, and inside it only
@@ -15,15 +15,16 @@ import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from starlex.operators.shaping import salted_join
 from starlex.runtime import small_table
-from starlex.sources import filesystem
+from starlex.sources.inference import ALL_TYPES, infer_types, typed
+from starlex.sources.lines import Headers, TextFiles, with_header_marks
 from starlex.sources.tables import MAX_BATCH_BYTES, MAX_FILE_AGE, REVIEW_SCHEMA
 
 # Input per shard. Compressed text grows about fourfold, to the size of an ordinary scan task.
@@ -33,15 +34,8 @@ COMPRESSION_RATIO = 4
 # The endings of the compressed files that one task must read from start to end.
 _UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst)\z"
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_NUMBER = r"\A *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|-?Inf(inity)?) *\z"
-_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-
-# What those three can begin with. Any other value is text, which spares the review bodies the patterns.
-_FIRST_CHARACTERS = "0123456789+-. NI"
-
-# The kinds of value, as bits. Among the numbers, a higher bit is a wider type.
-_INT, _BIGINT, _DOUBLE, _DAY, _TEXT = 1, 2, 4, 8, 16
+# Where layouts differ, the addresses of up to this many files, some 50 MB, are sent to every executor.
+MAX_BROADCAST_FILES = 250_000
 
 # Possessive repeats keep the matcher from recursing, however long a field is.
 _IN_QUOTES = r'(?:[^"\\]++|\\"|\\)*+'
@@ -54,7 +48,9 @@ class Exports:
     """The files at or below ``source``: a file, folder or pattern on any file system that Spark reads.
 
     ``schema`` names the columns to read and their types; None reads all that the headers name, as text.
-    A file whose header lacks one of them has nulls there, unless it is ``required``: then it is refused.
+    Columns are found by the names in each file's own header. A file whose header lacks one has nulls there,
+    unless it is ``required``: then the file is refused. With ``by_header`` off, the schema instead declares the
+    fields in their order, and headers are skipped unread, which saves the job that collects them.
     With ``quoted`` off, quotes and backslashes are ordinary characters.
     """
 
@@ -62,44 +58,51 @@ class Exports:
     schema: str | None = REVIEW_SCHEMA
     quoted: bool = True
     required: tuple[str, ...] = ("review_body", "star_rating")
+    by_header: bool = True
+    listing: TextFiles | None = None
+
+    def __post_init__(self):
+        if not (self.by_header or self.schema):
+            raise ValueError("Reading fields by position takes a schema.")
 
     def read(self, spark: SparkSession, files: Sequence[str] | None = None) -> DataFrame:
         """The parsed rows and their ``file_name``: of all files, or of some that ``files`` listed."""
-        layouts = self._layouts(spark, self.files(spark) if files is None else files)
-        columns = self._columns(list(layouts))
-        if not layouts:
-            return small_table(spark, [], "file_name string").select(*(_null(field) for field in columns), "file_name")
-        parts = []
-        for header, own in layouts.items():
-            addresses = self.source if files is None and len(layouts) == 1 else list(map(_literal_address, own))
-            parts.append(self._parsed(spark.read.text(addresses, recursiveFileLookup=True), header, columns))
-        return reduce(DataFrame.union, parts)
+        if files is not None and not files:
+            return small_table(spark, [], "file_name string").select(*map(_null, self._columns([])), "file_name")
+        listing = TextFiles(spark, list(map(_literal_address, files))) if files else self.pinned(spark).listing
+        lines, layouts = listing.lines(), self._layouts(listing)
+        return self._parsed(_with_layout(lines, listing.headers) if len(layouts) > 1 else lines, layouts)
 
     def stream(self, spark: SparkSession, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """``read`` as a stream that takes up each file once. Files must appear whole.
 
-        All must have the header of those that are there at the start, or without any, the schema's.
-        A file with another header stops the stream rather than being misread.
+        Read by header, all must have the header of those that are there at the start, or without any, the
+        schema's. A file with another header stops the stream rather than being misread.
         """
-        headers = list(self._layouts(spark, self.files(spark)))
-        if len(headers) > 1:
-            raise ValueError(f"A stream needs one layout, but the files in {self.source} have {len(headers)} headers.")
-        columns = self._columns(headers)
-        header = headers[0] if headers else "\t".join(columns.names)
         reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=MAX_FILE_AGE)
-        lines = reader.text(self.source, recursiveFileLookup=True)
-        names = (F.concat(F.lit("\t"), "value", F.lit("\t")).contains(f"\t{name}\t") for name in self.required)
-        is_foreign = reduce(Column.__and__, names, (F.col("value") != header) & bool(self.required))
-        complaint = F.concat(F.col("_metadata.file_path"), F.lit(" has another header than the stream began with."))
-        return self._parsed(lines.where(F.assert_true(~is_foreign, complaint).isNull()), header, columns)
+        lines, declared = with_header_marks(reader.text(self.source, recursiveFileLookup=True)), self._columns([]).names
+        if not self.by_header:
+            return self._parsed(lines, [declared])
+        listing = self.pinned(spark).listing
+        layouts = self._layouts(listing) or [declared]
+        if len(layouts) > 1:
+            raise ValueError(f"A stream needs one layout, but the files in {self.source} have {len(layouts)} headers.")
+        is_usual = F.col("value") == next(iter(listing.headers.examples), "\t".join(declared))
+        complaint = F.raise_error(F.concat("file_path", F.lit(" has another header than the stream began with.")))
+        checked = F.when(~F.col("is_header"), False).when(is_usual, True).otherwise(complaint)
+        return self._parsed(lines.withColumn("is_header", checked), layouts)
+
+    def pinned(self, spark: SparkSession) -> Exports:
+        """The files that are there now. However often they are read, they are listed once and their headers read once."""
+        return self if self.listing else replace(self, listing=TextFiles(spark, self.source))
 
     def with_text_ids(self) -> Exports:
         """The same files, with ``review_id`` as it is written and not as a number."""
-        return replace(self, schema=self.schema and re.sub(r"(\breview_id`? +)\w+", r"\1string", self.schema))
+        return replace(self, schema=self.schema and re.sub(r"(\breview_id`? +)\w+(\(.*?\))?", r"\1string", self.schema))
 
     def has_column(self, spark: SparkSession, name: str) -> bool:
-        """Whether the header of every file names this column."""
-        return all(name in self._names(header) for header in self._layouts(spark, self.files(spark)))
+        """Whether every file has this column."""
+        return all(name in names for names in self._layouts(self.pinned(spark).listing))
 
     def files(self, spark: SparkSession) -> list[str]:
         """The URI of each file."""
@@ -119,75 +122,71 @@ class Exports:
             return None
         return max(cores, math.ceil(total / BYTES_PER_SHARD))
 
-    def column_types(self, spark: SparkSession) -> DataFrame:
+    def fields(self, spark: SparkSession) -> DataFrame:
+        """``read`` without the added file name. A column of the files' own that has that name stays."""
+        rows = self.read(spark)
+        numbers = [f"field_{position}" for position in range(len(rows.columns))]
+        return rows.toDF(*numbers).select(numbers[:-1]).toDF(*rows.columns[:-1])
+
+    def column_types(self, spark: SparkSession, types: Sequence[str] = ALL_TYPES) -> DataFrame:
         """``(position, column_name, data_type, non_null)`` of each header column, from one pass over all rows.
 
-        The type is the first of int, bigint, double, date and string that every value fits.
+        The type is the first of ``types`` that every value in every file fits, and otherwise string.
         """
-        text = replace(self, schema=None).read(spark).drop("file_name")
-        names = text.columns
-        fields = [f"field_{position}" for position in range(len(names))]
-        seen = text.toDF(*fields).agg(
-            *(F.bit_or(_kind(F.col(field))).alias(f"{field}_kinds") for field in fields),
-            *(F.count(field).alias(f"{field}_count") for field in fields),
-        )
-        columns = [
-            F.struct(
-                F.lit(position).alias("position"),
-                F.lit(name).alias("column_name"),
-                _narrowest_type(F.col(f"{field}_kinds")).alias("data_type"),
-                F.col(f"{field}_count").alias("non_null"),
-            )
-            for position, (name, field) in enumerate(zip(names, fields, strict=True), start=1)
-        ]
-        return seen.select(F.inline(F.array(*columns)))
-
-    def inferred(self, spark: SparkSession) -> Exports:
-        """The same files, to be read with the names of their header and the types of their values."""
-        columns = sorted(self.column_types(spark).collect())
+        return infer_types(replace(self, schema=None, by_header=True).fields(spark), types)
+
+    def inferred(self, spark: SparkSession, types: Sequence[str] = ALL_TYPES) -> Exports:
+        """The files that are there now, to be read with the names of their header and the types of their values."""
+        pinned = self.pinned(spark)
+        columns = sorted(pinned.column_types(spark, types).collect())
         schema = ", ".join(f"`{column.column_name.replace('`', '``')}` {column.data_type}" for column in columns)
-        return replace(self, schema=schema)
-
-    def _layouts(self, spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
-        """The files under each header line. A file without any line has no layout."""
-        layouts: dict[str, list[str]] = {}
-        for file, header in zip(files, filesystem.first_lines(spark, files), strict=True):
-            if header is not None:
-                layouts.setdefault(header, []).append(file)
-        wanted = StructType.fromDDL(self.schema).names if self.schema else ()
-        for header, (file, *_) in layouts.items():
-            if missing := [name for name in self.required if name in wanted and name not in self._names(header)]:
+        return replace(pinned, schema=schema, by_header=True)
+
+    def _layouts(self, listing: TextFiles) -> list[list[str]]:
+        """The field names under each different header; when reading by position, just the schema's."""
+        declared = self._columns([]).names
+        if not self.by_header:
+            return [declared]
+        layouts = []
+        for header, file in listing.headers.examples.items():
+            layouts.append([name.strip(' "' if self.quoted else " ") for name in header.split("\t")])
+            if missing := [name for name in self.required if name in declared and name not in layouts[-1]]:
                 raise ValueError(f"The header of {file} lacks the column {' and the column '.join(missing)}.")
         return layouts
 
-    def _names(self, header: str) -> list[str]:
-        return [name.strip(' "' if self.quoted else " ") for name in header.split("\t")]
-
-    def _columns(self, headers: list[str]) -> StructType:
+    def _columns(self, layouts: list[list[str]]) -> StructType:
         if self.schema:
             return StructType.fromDDL(self.schema)
-        names = dict.fromkeys(name for header in headers for name in self._names(header) if name)
-        return StructType([StructField(name, StringType()) for name in names])
+        different = dict.fromkeys(name for names in layouts for name in names if name)
+        return StructType([StructField(name, StringType()) for name in different])
 
-    def _parsed(self, lines: DataFrame, header: str, columns: StructType) -> DataFrame:
-        line, names = F.col("value"), self._names(header)
-        fields = F.split(line, "\t", len(names) + 1)
+    def _parsed(self, lines: DataFrame, layouts: list[list[str]]) -> DataFrame:
+        """The rows of some lines, which have the number of their ``layout`` if there are several."""
+        line = F.col("value")
+        fields = F.split(line, "\t", max(map(len, layouts), default=0) + 1)
         if self.quoted:
             fields = F.when(line.contains('"'), F.regexp_extract_all(line, F.lit(_FIELD), 1)).otherwise(fields)
         # Spark reports the name as in a URI, where a plus sign stands for itself.
-        file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+        file_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
         # No filter is pushed below a generator, so each line is split once.
-        split = lines.where((line != header) & line.rlike(r"[^ \t]")).select(
-            F.explode_outer(F.array(fields)).alias("fields"), file_name.alias("file_name")
-        )
+        split = lines.where(~F.col("is_header") & line.rlike(r"[^ \t]"))
+        split = split.withColumn("fields", F.explode_outer(F.array(fields)))
 
         def value(column: StructField) -> Column:
-            if column.name not in names:
-                return _null(column)
-            field = F.get("fields", names.index(column.name))
-            return _typed(_unquoted(field) if self.quoted else field, column.dataType).alias(column.name)
+            places = [names.index(column.name) if column.name in names else -1 for names in layouts] or [-1]
+            field = F.get("fields", places[0] if len(set(places)) == 1 else F.get(F.lit(places), "layout"))
+            return typed(_unquoted(field) if self.quoted else field, column.dataType).alias(column.name)
 
-        return split.select(*map(value, columns), "file_name")
+        return split.select(*map(value, self._columns(layouts)), file_name.alias("file_name"))
+
+
+def _with_layout(lines: DataFrame, headers: Headers) -> DataFrame:
+    """Give each line the number of its file's header, so that one scan reads all layouts."""
+    number = F.array_position(F.lit(list(headers.examples)), F.col("header")) - 1
+    layouts = headers.files.select("file_path", number.cast("int").alias("layout"))
+    if headers.n_files <= MAX_BROADCAST_FILES:
+        return lines.join(F.broadcast(layouts), "file_path")
+    return salted_join(lines, layouts, ["file_path"], "value")
 
 
 def _null(column: StructField) -> Column:
@@ -199,36 +198,6 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.rlike(_QUOTED), inside).otherwise(field)
 
 
-def _typed(field: Column, kind: DataType) -> Column:
-    """The field as a value of its type; null if it is empty or does not fit."""
-    if isinstance(kind, IntegralType | DateType):
-        return F.when(field.rlike(_DATE if isinstance(kind, DateType) else _INTEGER), field.try_cast(kind))
-    return F.when(field != "", field.try_cast(kind))
-
-
 def _literal_address(uri: str) -> str:
     """The address of the file at ``uri``, with the characters that would make it a pattern escaped."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
-
-
-def _kind(value: Column) -> Column:
-    integer = value.try_cast("bigint")
-    size = F.when(integer.between(-(2**31), 2**31 - 1), _INT).when(integer.isNotNull(), _BIGINT).otherwise(_DOUBLE)
-    return (
-        F.when(value.isNull(), 0)
-        .when(~F.contains(F.lit(_FIRST_CHARACTERS), F.substring(value, 1, 1)), _TEXT)
-        .when(value.rlike(_INTEGER), size)
-        .when(value.rlike(_NUMBER), _DOUBLE)
-        .when(value.rlike(_DATE), F.when(value.try_cast("date").isNotNull(), _DAY).otherwise(_TEXT))
-        .otherwise(_TEXT)
-    )
-
-
-def _narrowest_type(kinds: Column) -> Column:
-    return (
-        F.when(kinds == _INT, "int")
-        .when(kinds.between(_BIGINT, _DOUBLE - 1), "bigint")
-        .when(kinds.between(_DOUBLE, _DAY - 1), "double")
-        .when(kinds == _DAY, "date")
-        .otherwise("string")
-    )

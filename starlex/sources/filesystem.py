@@ -3,15 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_OPEN_FILES = 16
-
 
 def locate(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``address``, and the address as a path on it."""
@@ -33,28 +28,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def first_lines(spark: SparkSession, uris: Sequence[str]) -> list[str | None]:
-    """The first line of each text file, plain or compressed; None if it is empty. No more of it is read."""
-    jvm, settings = spark.sparkContext._jvm, spark._jsparkSession.sessionState().newHadoopConf()
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
-    path_of = jvm.org.apache.hadoop.fs.Path
-    decoder, buffered = jvm.java.io.InputStreamReader, jvm.java.io.BufferedReader
-
-    def first_line(uri: str) -> str | None:
-        path = path_of(unquote(uri))
-        stream = path.getFileSystem(settings).open(path)
-        try:
-            if (codec := codecs.getCodec(path)) is not None:
-                stream = codec.createInputStream(stream)
-            line = buffered(decoder(stream, "UTF-8")).readLine()
-        finally:
-            stream.close()
-        return line and line.removeprefix("\ufeff")
-
-    with ThreadPoolExecutor(_OPEN_FILES) as pool:
-        return list(pool.map(first_line, uris))
-
-
 def remove(spark: SparkSession, address: str) -> None:
     """Delete a file or folder that this run has written."""
     system, path = locate(spark, address)

@@ -1,13 +1,17 @@
 """Reading tab-delimited exports. The broken lines are made up for the tests."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, datetime, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starlex.plans import jobs
+from starlex.plans import jobs, loading
 from starlex.sources import exports as exports_module
+from starlex.sources import lines as lines_module
 from starlex.sources.exports import Exports
+from starlex.sources.inference import BASIC_TYPES
 from starlex.streaming.tables import ExportIngestion
 from tests.comparing import plan_of, rows_of
 from tests.samples import export_line, write_export
@@ -61,6 +65,85 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
         exports.read(spark)
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    """A session that cuts plain files every few lines."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    return session
+
+
+@pytest.mark.parametrize("by_header", [True, False])
+def test_only_the_first_line_is_the_header_wherever_a_file_is_split(tiny_splits, tmp_path, by_header):
+    expected = []
+    for name, count in {"a.tsv": 40, "b.tsv.gz": 40, "c.tsv": 1, "d.tsv": 0, "e.tsv": 0}.items():
+        lines = [line for number in range(count) for line in (SHORT_HEADER, f"{number}\t5\tgood")]
+        write_export(tmp_path / "inbox" / name, lines, SHORT_HEADER)
+        expected += [(None, "star_rating", "review_body", name)] * count + [(n, "5", "good", name) for n in range(count)]
+    exports, before = Exports(str(tmp_path / "inbox"), SHORT_SCHEMA, by_header=by_header), tiny_splits.conf.getAll
+    found = exports.read(tiny_splits)
+    assert Counter(rows_of(found)) == Counter(expected)
+    assert found.where("review_body = 'good'").count() == 81
+    assert found.sparkSession is tiny_splits and tiny_splits.conf.getAll == before
+    assert "Exchange" not in plan_of(found)
+
+    writer = exports.stream(tiny_splits).writeStream.trigger(availableNow=True)
+    writer.start(str(tmp_path / "table"), "parquet", checkpointLocation=str(tmp_path / "state")).awaitTermination()
+    assert Counter(rows_of(tiny_splits.newSession().read.parquet(str(tmp_path / "table")))) == Counter(expected)
+
+
+def test_a_declared_schema_reads_a_file_whatever_its_header_says(spark, tmp_path):
+    headers = [SHORT_HEADER.upper(), "review_body\tstar_rating\treview_id", "", "7\t1\tlooks like a row"]
+    for number, header in enumerate(headers):
+        write_export(tmp_path / f"{number}.tsv", [f"{number}\t5\tgood"], header)
+    found = Exports(str(tmp_path), SHORT_SCHEMA, by_header=False).read(spark)
+    assert rows_of(found) == [(number, "5", "good", f"{number}.tsv") for number in range(len(headers))]
+    with pytest.raises(ValueError, match="takes a schema"):
+        Exports(str(tmp_path), None, by_header=False)
+
+
+def bytes_read(spark, here_only):
+    """The bytes read from local files so far: by the thread that submits the jobs, or by all, tasks included."""
+    system = spark._jvm.org.apache.hadoop.fs.FileSystem
+    own = [statistics for statistics in system.getAllStatistics() if statistics.getScheme() == "file"]
+    return sum((statistics.getThreadStatistics() if here_only else statistics).getBytesRead() for statistics in own)
+
+
+def test_of_thousands_of_files_only_the_different_headers_are_collected(spark, tmp_path, monkeypatch):
+    for number in range(2_000):
+        header, line = (SHORT_HEADER, f"{number}\t5\tgood") if number % 2 else ("review_body\tstar_rating", "bad\t1")
+        write_export(tmp_path / f"{number}.tsv", [line], header)
+    frame_type, collected = type(spark.range(0)), []
+    collect, before = frame_type.collect, bytes_read(spark, here_only=True)
+    with monkeypatch.context() as patched:
+        patched.setattr(frame_type, "collect", lambda rows: collected.append(collect(rows)) or collected[-1])
+        patched.delattr(frame_type, "inputFiles")
+        exports = Exports(str(tmp_path), SHORT_SCHEMA).pinned(spark)
+        assert exports.has_column(spark, "review_body") and not exports.has_column(spark, "review_id")
+        found = exports.read(spark)
+    assert list(map(len, collected)) == [2] and bytes_read(spark, here_only=True) == before
+    assert rows_of(found.groupBy("star_rating", "review_body").count()) == [("1", "bad", 1_000), ("5", "good", 1_000)]
+    assert found.rdd.getNumPartitions() < 100
+
+
+def test_the_header_of_a_large_file_is_found_without_reading_the_file(spark, tmp_path):
+    exports = Exports(write_export(tmp_path / "a.tsv", ["1\t5\t" + "long " * 200] * 100_000, SHORT_HEADER))
+    session, before = spark.newSession(), bytes_read(spark, here_only=False)
+    session.conf.set("spark.sql.files.openCostInBytes", "128m")
+    assert exports.has_column(session, "review_id")
+    assert 0 < bytes_read(spark, here_only=False) - before < (tmp_path / "a.tsv").stat().st_size / 4
+
+
+def test_large_files_and_a_list_too_long_to_broadcast_are_read_alike(tiny_splits, tmp_path, monkeypatch):
+    monkeypatch.setattr(lines_module, "SMALL_FILE_BYTES", 200)
+    monkeypatch.setattr(exports_module, "MAX_BROADCAST_FILES", 1)
+    write_export(tmp_path / "large.tsv", [f"{number}\t5\tgood" for number in range(100)], SHORT_HEADER)
+    write_export(tmp_path / "small.tsv.gz", ["bad\t1"], "review_body\tstar_rating")
+    found = Exports(str(tmp_path), SHORT_SCHEMA).fields(tiny_splits)
+    assert rows_of(found) == [(None, "1", "bad"), *((number, "5", "good") for number in range(100))]
+
+
 def test_a_stream_keeps_text_ids_and_stops_at_another_header(spark, tmp_path):
     exports = Exports(str(tmp_path / "inbox")).with_text_ids()
     write_export(tmp_path / "inbox" / "a.tsv", ["good\t5\tR1"], "review_body\tstar_rating\treview_id")
@@ -99,6 +182,30 @@ def test_types_come_from_all_values_in_all_files(spark, tmp_path):
     assert exports.inferred(spark).read(spark).dtypes[:-1] == [row[1:3] for row in expected]
 
 
+def test_a_typed_table_loses_no_digit_and_no_microsecond(spark, tmp_path):
+    # Each column's two fields, its type, and its values. The first time does not exist in the session's zone.
+    moment = datetime(2024, 9, 29, 2, 30, 0, 1, timezone.utc)
+    midnight = datetime(2024, 1, 2, tzinfo=timezone.utc)
+    columns = {
+        "huge": (["-1", "9" * 38], "decimal(38,0)", [Decimal(-1), Decimal("9" * 38)]),
+        "beyond": (["1", "1" + "0" * 38], "double", [1.0, 1e38]),
+        "time": (["2024-09-29 02:30:00.000001", "2024-09-29T04:30:00.000001+02:00"], "timestamp", [moment] * 2),
+        "day or time": (["2024-01-02", "2024-01-02 00:00:00"], "timestamp", [midnight] * 2),
+        "too fine": (["2024-01-02 00:00:00.1234567", ""], "string", ["2024-01-02 00:00:00.1234567", None]),
+        "no.time": (["2024-01-02 25:00:00", ""], "string", ["2024-01-02 25:00:00", None]),
+        "flag": (["TRUE", "false"], "boolean", [True, False]),
+        "file_name": (["true", " true"], "string", ["true", " true"]),
+    }
+    for row, name in enumerate(["a.tsv", "b.tsv.gz"]):
+        line = "\t".join(fields[row] for fields, _, _ in columns.values())
+        write_export(tmp_path / "inbox" / name, [line], "\t".join(columns))
+    exports = Exports(str(tmp_path / "inbox"), schema=None)
+    table = loading.load_typed_table(spark, exports, str(tmp_path / "table"))
+    assert table.dtypes == [(name, kind) for name, (_, kind, _) in columns.items()]
+    assert table.toArrow().sort_by("huge").to_pydict() == {name: values for name, (_, _, values) in columns.items()}
+    assert [row[2] for row in rows_of(exports.column_types(spark, BASIC_TYPES))] == ["double"] * 2 + ["string"] * 6
+
+
 def test_only_a_large_gzip_file_calls_for_a_shuffle(spark, tmp_path, monkeypatch):
     exports, lines = Exports(str(tmp_path)), [export_line(number, 5, str(number**7)) for number in range(4_000)]
     write_export(tmp_path / "large.tsv", lines)
