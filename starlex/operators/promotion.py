@@ -1,9 +1,10 @@
-"""Testing a new rating model against the live ones, and recording which model serves each name."""
+"""Testing a new rating model against the live ones, recording which model serves each name, and rescoring."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -12,60 +13,131 @@ from pyspark.sql import functions as F
 from starlex.functions.text import TEXT
 from starlex.operators import scoring, training
 from starlex.runtime import small_table, stored
-from starlex.sources.storage import Snapshots
-from starlex.sources.stored_models import StoredModel, load_model
+from starlex.sources.storage import Snapshots, read_folders
+from starlex.sources.stored_models import load_model, load_models
 
-_RECORD = "model_name string, live_accuracy double, new_accuracy double, promoted boolean, served_from string"
+STORED, NEW = "stored", "new"
+
+_SERVING = "model_name string, served_by string, served_from string"
+_RECORD = f"{_SERVING}, live_accuracy double, new_accuracy double, promoted boolean"
 _SERVED = (("model_name", "string"), ("promoted", "boolean"), ("served_prediction", "int"))
 _COMPARISON = "model_name string, review_id bigint, label int, live_prediction int, new_prediction int"
+_SCORES = "review_id bigint, label int, served_by string, prediction int, probability double"
+
+
+class Serving(NamedTuple):
+    """The model behind a name: the ``stored`` one in the tables at ``served_from``, or the ``new`` one saved there."""
+
+    model_name: str
+    served_by: str
+    served_from: str
+
+    @property
+    def model(self) -> tuple[str, str | None]:
+        """What tells the model from others. One new model can serve several names."""
+        return self.served_from, self.model_name if self.served_by == STORED else None
+
+    def score(self, reviews: DataFrame) -> DataFrame:
+        """Add the model's ``prediction`` and that class's ``probability``."""
+        if self.served_by == STORED:
+            scored = scoring.score(reviews, load_model(reviews.sparkSession, self.served_from, self.model_name))
+            return scored.select(*reviews.columns, "prediction", "probability")
+        scored = training.predict(PipelineModel.load(self.served_from), reviews)
+        return scored.select(*reviews.columns, "prediction", F.col("confidence").alias("probability"))
 
 
 class ModelRegistry:
-    """Which model serves each name: the stored one in the tables of ``live_folder``, or a promoted one."""
+    """Which model serves each name: the rating model of that name in ``live_folder``, until a new one beats it."""
 
     def __init__(self, spark: SparkSession, folder: str, live_folder: str):
         self._spark, self._live_folder = spark, live_folder
         self._record = Snapshots(spark, folder, _RECORD)
 
-    def challenge(self, live: Sequence[StoredModel], new_folder: str, test: DataFrame) -> DataFrame:
-        """Promote the text model saved in ``new_folder`` for each live model that it beats on ``test``.
+    def serving(self) -> list[Serving]:
+        """The model that serves each name now."""
+        names = [model.name for model in load_models(self._spark, self._live_folder) if not model.is_binomial]
+        recorded = {row.model_name: Serving(*row) for row in self.record().select(*Serving._fields).collect()}
+        return sorted(({name: Serving(name, STORED, self._live_folder) for name in names} | recorded).values())
 
-        A tie keeps the live model. Returns both predictions for every live model and test review.
+    def challenge(self, new_folder: str, test: DataFrame) -> DataFrame:
+        """Promote the text model saved in ``new_folder`` for each name whose serving model it beats on ``test``.
+
+        After a tie or a loss the serving model stays, also if it was itself promoted earlier. Returns both
+        predictions for every name and test review.
         """
-        rows = training.predict(PipelineModel.load(new_folder), test.select("review_id", "label", TEXT))
-        rows = rows.select("review_id", "label", TEXT, F.col("prediction").alias("new_prediction"))
-        for number, model in enumerate(live):
-            rows = scoring.score(rows, model).select(*rows.columns, F.col("prediction").alias(f"live_{number}"))
-        answers = [
-            F.struct(F.lit(model.name).alias("model_name"), F.col(f"live_{number}").alias("live_prediction"))
-            for number, model in enumerate(live)
-        ]
+        holders, challenger = self.serving(), Serving("", NEW, new_folder)
+        rows, answers = test.select("review_id", "label", TEXT), {}
+        for entry in (challenger, *holders):
+            if entry.model not in answers:
+                answers[entry.model] = f"prediction_{len(answers)}"
+                rows = entry.score(rows).select(*rows.columns, F.col("prediction").alias(answers[entry.model]))
         compared = small_table(self._spark, [], _COMPARISON)
-        if live:
-            compared = stored(rows.select("*", F.inline(F.array(*answers))).select(compared.columns), "challenge")
+        if holders:
+            live = F.create_map(*(part for entry in holders for part in (F.lit(entry.model_name), answers[entry.model])))
+            rows = rows.select("*", F.explode(live).alias("model_name", "live_prediction"))
+            rows = rows.withColumn("new_prediction", F.col(answers[challenger.model]))
+            compared = stored(rows.select(compared.columns), "challenge")
 
         live_right, new_right = (F.count_if(F.col("label") == F.col(f"{side}_prediction")) for side in ("live", "new"))
         tallies = compared.groupBy("model_name").agg(F.count("*"), live_right, new_right)
         counts = {name: own for name, *own in tallies.collect()}
         decisions = []
-        for model in live:
-            total, old, new = counts.get(model.name, (0, 0, 0))
+        for holder in holders:
+            total, old, new = counts.get(holder.model_name, (0, 0, 0))
             accuracies = (old / total, new / total) if total else (None, None)
-            decisions.append((model.name, *accuracies, new > old, new_folder if new > old else self._live_folder))
+            winner = challenger._replace(model_name=holder.model_name) if new > old else holder
+            decisions.append((*winner, *accuracies, new > old))
         self._record.write(small_table(self._spark, decisions, _RECORD))
         return compared
 
     def record(self) -> DataFrame:
-        """Per name: both test accuracies, whether the new model was promoted, and where the serving one lies."""
+        """Per name: the serving model, both test accuracies of the last challenge, and whether that ``promoted``."""
         return self._record.read()
 
     def serve(self, reviews: DataFrame) -> DataFrame:
         """One row per review and name, with the ``served_prediction`` of the model recorded for that name."""
         parts = [reviews.limit(0).select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in _SERVED))]
-        for entry in self.record().collect():
-            if entry.promoted:
-                scored = training.predict(PipelineModel.load(entry.served_from), reviews)
-            else:
-                scored = scoring.score(reviews, load_model(self._spark, entry.served_from, entry.model_name))
-            parts.append(scored.select(*reviews.columns, F.lit(entry.model_name), F.lit(entry.promoted), "prediction"))
+        scored = {}
+        for *fields, promoted in self.record().select(*Serving._fields, "promoted").collect():
+            entry = Serving(*fields)
+            if entry.model not in scored:
+                scored[entry.model] = entry.score(reviews)
+            served = F.lit(entry.model_name), F.lit(promoted), "prediction"
+            parts.append(scored[entry.model].select(*reviews.columns, *served))
         return reduce(DataFrame.union, parts)
+
+
+class ServedScores:
+    """A stored table of every review's score under each name, which notes the model behind each name's rows.
+
+    Each model's scores lie in a folder of their own, and a small index says which folder a name reads. An update
+    writes new folders and then replaces the index at once. So the rows of other names are not even read, and an
+    update that is repeated or interrupted changes nothing for readers.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._scores = spark, Snapshots(spark, f"{folder}/rows", _SCORES)
+        self._index = Snapshots(spark, f"{folder}/index", f"{_SERVING}, folder string")
+
+    def update(self, serving: Sequence[Serving], reviews: DataFrame) -> list[str]:
+        """Score ``reviews`` for the names whose rows do not come from their serving model, and return those names."""
+        index = {row.model_name: (Serving(*row[:-1]), row.folder) for row in self._index.read().collect()}
+        changed = [entry for entry in serving if entry not in (noted for noted, _ in index.values())]
+        written = {}
+        for entry in changed:
+            if entry.model not in written:
+                self._scores.write(entry.score(reviews).withColumn("served_by", F.lit(entry.served_by)))
+                written[entry.model] = self._scores.latest()
+            index[entry.model_name] = entry, written[entry.model]
+        if changed:
+            rows = [(*entry, folder) for entry, folder in index.values()]
+            self._index.write(small_table(self._spark, rows, self._index.schema))
+        return [entry.model_name for entry in changed]
+
+    def read(self) -> DataFrame:
+        """``(model_name, review_id, label, served_by, prediction, probability)`` as of the last finished update."""
+        parts = [
+            read_folders(self._spark, [row.folder], _SCORES).select(F.lit(row.model_name), "*")
+            for row in self._index.read().collect()
+        ]
+        return reduce(DataFrame.union, parts, small_table(self._spark, [], f"model_name string, {_SCORES}"))

@@ -9,16 +9,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlex.functions.labels import is_star
 from starlex.functions.text import TEXT
 from starlex.operators import corpus, experiments, metrics, scoring, training, tuning
-from starlex.operators.promotion import ModelRegistry
+from starlex.operators.promotion import ModelRegistry, ServedScores
 from starlex.operators.sampling import train_and_test
 from starlex.operators.training import ELASTIC_NET, RIDGE, SENTIMENT, UNPENALIZED, Settings, fit_text_model, predict
 from starlex.operators.versions import VERSION, latest_events
 from starlex.plans.corpus import archive, rated_archive
 from starlex.runtime import small_table, stored, work_folder
-from starlex.sources.storage import overlay
-from starlex.sources.stored_models import load_model, load_models, save_model
+from starlex.sources.storage import Versions, overlay
+from starlex.sources.stored_models import load_model, save_model
 from starlex.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -169,21 +170,47 @@ def publish_fitted_model(
 def retrain_and_promote_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Retrain on every review's current version, and replace the live rating models that the new one beats.
 
-    The new ``folder`` gets the model and the record of who serves each name. The result has, for each live
-    model and test review, the old and the new prediction and the one that is served from now on.
+    ``folder`` keeps the models and the record of who serves each name, so a later run challenges the winners of
+    this one. The result has, for each live model and test review, the old and the new prediction and the one that
+    is served from now on.
     """
     folder = folder or work_folder(spark, "promotion")
-    fields = ("review_id", corpus.RATING, TEXT)
-    edits = latest_events(read_table(spark, data_dir, "review_feed").select(*fields, *VERSION)).select(*fields)
-    current = corpus.rated(overlay(read_table(spark, data_dir, "product_reviews").select(*fields), edits, "review_id"))
-    rows, holdout = train_and_test(stored(current.select("review_id", "label", TEXT), "current-reviews"))
-    fit_text_model(rows, RIDGE).save(f"{folder}/model")
     registry = ModelRegistry(spark, f"{folder}/serving", data_dir)
-    live = [model for model in load_models(spark, data_dir) if not model.is_binomial]
-    compared = registry.challenge(live, f"{folder}/model", holdout)
+    compared, holdout = _retrain(_current_reviews(spark, data_dir), registry, folder)
     return compared.join(registry.serve(holdout.select("review_id", TEXT)).drop(TEXT), ["model_name", "review_id"])
 
 
+def rescore_after_promotion(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every current review's score under each live rating model's name, before and then after a retraining.
+
+    The table in ``folder`` first gets the scores of the models that serve now. After the promotion, only the
+    names that changed hands are scored again; ``served_by`` tells their rows from those that stayed.
+    """
+    folder = folder or work_folder(spark, "promotion")
+    registry, scores = ModelRegistry(spark, f"{folder}/serving", data_dir), ServedScores(spark, f"{folder}/scores")
+    reviews = _current_reviews(spark, data_dir)
+    scores.update(registry.serving(), reviews)
+    _retrain(reviews, registry, folder)
+    log.info("Rescored %s", scores.update(registry.serving(), reviews))
+    return scores.read()
+
+
+def _current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled archive with the feed's edits laid over it, as a stored table."""
+    fields = ("review_id", corpus.RATING, TEXT)
+    edits = latest_events(read_table(spark, data_dir, "review_feed").select(*fields, *VERSION)).select(*fields)
+    current = overlay(read_table(spark, data_dir, "product_reviews").select(*fields), edits, "review_id")
+    return stored(corpus.labelled(current).select("review_id", "label", TEXT), "current-reviews")
+
+
+def _retrain(reviews: DataFrame, registry: ModelRegistry, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Fit and save a challenger, and let it challenge. Returns the comparison and the holdout that decided it."""
+    rows, holdout = train_and_test(reviews.where(is_star(F.col("label"))))
+    with Versions(reviews.sparkSession, f"{folder}/models").commit() as challenger:
+        fit_text_model(rows, RIDGE).save(challenger)
+    return registry.challenge(challenger, holdout), holdout
+
+
 def _fit(spark: SparkSession, data_dir: str, settings: Settings) -> PipelineModel:
     rows, _ = train_and_test(rated_archive(spark, data_dir))
     return fit_text_model(rows, settings)
