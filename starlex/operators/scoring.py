@@ -132,15 +132,38 @@ def evaluate_models(rated: DataFrame, models: Sequence[StoredModel], by: Sequenc
     return quality.join(losses, groups)
 
 
+def margins_by_model(rated: DataFrame, models: Sequence[StoredModel], keep: Sequence[str]) -> DataFrame:
+    """For each review and model: ``model_name``, ``prediction``, all ``margins`` and the ``label_margin``.
+
+    The text is tokenized once for all models. Of the review, only the columns ``keep`` stay.
+    """
+    if not models:
+        raise ValueError("There are no models to score with.")
+    rows, answers = with_counts_at(rated, [model.num_features for model in models]), []
+    for number, model in enumerate(models):
+        rows = _with_margins(rows, model, counts_at(model.num_features), f"margins_{number}")
+        margins = F.col(f"margins_{number}")
+        fields = {
+            "model_name": F.lit(model.name),
+            "prediction": _winner(margins, model),
+            "margins": margins,
+            "label_margin": _margin_of(margins, model, F.col("label")),
+        }
+        answers.append(F.struct(*(column.alias(name) for name, column in fields.items())))
+    return rows.select(*keep, F.inline(F.array(*answers)))
+
+
 def explain(reviews: DataFrame, model: StoredModel, count: int = 3, key: str = KEY) -> DataFrame:
     """The ``count`` buckets that pushed each review most toward its predicted class, with their terms.
 
     Buckets are ranked within the row, without a shuffle. A bucket's term is the first in the alphabet of
-    the review's terms that fall into it. Only a model too large to broadcast is joined instead.
+    the review's terms that fall into it. Only a model too large to broadcast is joined instead. Either way
+    each row is explained on its own, also if it shares its ``key`` with another.
     """
-    scored = _score_terms(with_terms(reviews), model)
     if not is_broadcastable(model):
-        return _explain_by_join(scored, model, count, key)
+        keyed = reviews.select(key, text_key().alias(TEXT_KEY))
+        return keyed.join(_explain_texts(reviews.select(TEXT).distinct(), model, count), TEXT_KEY).drop(TEXT_KEY)
+    scored = _score_terms(with_terms(reviews), model)
     pushes = F.lit(None)
     for label, weights in zip(model.classes, _dense_weights(model), strict=True):
         product = ElementwiseProduct(scalingVec=DenseVector(weights), inputCol=COUNTS, outputCol=f"pushes_{label}")
@@ -160,22 +183,23 @@ def explain(reviews: DataFrame, model: StoredModel, count: int = 3, key: str = K
     return first.select(key, "rank", "prediction", "bucket", "term", contribution.alias("contribution"))
 
 
-def _explain_by_join(scored: DataFrame, model: StoredModel, count: int, key: str) -> DataFrame:
-    """Only the occurrences that have a positive weight for the predicted class are shuffled by review."""
+def _explain_texts(texts: DataFrame, model: StoredModel, count: int) -> DataFrame:
+    """Explain different texts by a join. Only occurrences that help the predicted class are shuffled by text."""
+    scored = _score_terms(with_terms(texts), model).withColumn(TEXT_KEY, text_key())
     occurrences = with_term_bucket(
-        scored.select(key, "prediction", F.explode_outer(TERMS).alias("term")).where(F.col("term").isNotNull()),
+        scored.select(TEXT_KEY, "prediction", F.explode_outer(TERMS).alias("term")).where(F.col("term").isNotNull()),
         model.num_features,
     )
     helpful = model.weights.where(F.col("idf") * F.col("weight") > 0).withColumnRenamed("label", "prediction")
     contributions = (
-        salted_join(occurrences, helpful, ["prediction", "bucket"], key)
-        .repartition(key)
-        .groupBy(key, "bucket", "prediction", "idf", "weight")
+        salted_join(occurrences, helpful, ["prediction", "bucket"], TEXT_KEY)
+        .repartition(TEXT_KEY)
+        .groupBy(TEXT_KEY, "bucket", "prediction", "idf", "weight")
         .agg(F.min("term").alias("term"), F.count("*").alias("tf"))
         .withColumn("contribution", F.col("tf") * F.col("idf") * F.col("weight"))
     )
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("contribution"), "bucket"))
-    ranked = contributions.select(key, rank.alias("rank"), "prediction", "bucket", "term", "contribution")
+    rank = F.row_number().over(Window.partitionBy(TEXT_KEY).orderBy(F.desc("contribution"), "bucket"))
+    ranked = contributions.select(TEXT_KEY, rank.alias("rank"), "prediction", "bucket", "term", "contribution")
     return ranked.where(F.col("rank") <= count)
 
 

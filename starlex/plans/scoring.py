@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starlex.functions.text import TEXT
 from starlex.operators import scoring, thresholds
+from starlex.operators.calibration import Calibration
 from starlex.operators.corpus import as_sentiment
 from starlex.operators.incremental import ReviewTable
 from starlex.operators.sampling import with_split
@@ -41,6 +42,16 @@ def stored_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.evaluate_models(with_split(rated_archive(spark, data_dir)), load_models(spark, data_dir), ["split"])
 
 
+def calibrate_confidence_job(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each rating model's confidence in its holdout predictions, before and after calibration on the training split.
+
+    ``folder`` gets every model's temperature, for later scoring, and its test log loss before and after.
+    """
+    models = [model for model in load_models(spark, data_dir) if not model.is_binomial]
+    calibration = Calibration(spark, folder or work_folder(spark, "calibration"))
+    return calibration.fit(with_split(rated_archive(spark, data_dir)), models)
+
+
 def approx_model_accuracy(spark: SparkSession, data_dir: str, model: str = RATING_MODEL) -> DataFrame:
     """A model's accuracy, estimated by scoring a random tenth of the rated reviews."""
     return scoring.estimate_accuracy(rated_archive(spark, data_dir), load_model(spark, data_dir, model))

@@ -69,6 +69,15 @@ def test_terms_that_share_a_bucket_are_explained_alike_in_the_row_and_by_join(sp
     assert in_row == rows_of(queries.explain_predictions(spark, data_dir, "stars_narrow").drop("contribution"))
 
 
+def test_rows_that_share_or_lack_an_id_are_explained_apart(spark, odd_dir, monkeypatch):
+    rows = [(key, text) for key in (7, 7, None) for text in ("awful broken", "great good")]
+    reviews, model = frame(spark, rows, "review_id bigint, review_body string"), load_model(spark, odd_dir, "stars_wide")
+    in_row = rows_of(scoring.explain(reviews, model))
+    assert Counter(row[0] for row in in_row if row[1] == 1) == {7: 4, None: 2}
+    monkeypatch.setattr(scoring, "MAX_BROADCAST_WEIGHTS", 100)
+    assert rows_of(scoring.explain(reviews, model)) == list(map(pytest.approx, in_row))
+
+
 def test_the_area_under_the_curve_counts_ties_as_half(spark):
     rows = [(1, 2.0, 0.9), (1, 0.0, 0.5), (0, 0.0, 0.5), (0, 0.0, 0.5), (0, -2.0, 0.1)]
     scored = frame(spark, rows, "label int, margin double, p_positive double")
