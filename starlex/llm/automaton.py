@@ -1,86 +1,142 @@
-"""A generalised suffix automaton: the smallest machine that reads every substring of a set of sequences."""
+"""A generalised suffix automaton: the smallest machine that reads every substring of a set of sequences.
+
+It is built with dictionaries and then frozen into a few flat arrays of 32-bit numbers, about 50 bytes for each
+symbol of the sequences. Those can be stored, broadcast and read in place.
+"""
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, chain
+from typing import NamedTuple
+
+import numpy as np
 
 
-class SuffixAutomaton:
-    """Finds the windows of the items in a stream of symbols, at a constant cost per symbol.
+class SuffixAutomaton(NamedTuple):
+    """Finds the windows of some items in a stream of symbols, in time that does not depend on their number.
 
-    A window is ``width`` consecutive symbols of an item, or the whole of a shorter item. Items with equal
-    windows share a set, and ``item_sets`` holds the sets by the numbers that ``scan`` reports.
+    A window is ``width`` consecutive symbols of an item, or the whole of a shorter item. A state has a suffix
+    ``link``, the length of its ``longest`` string, a range of moves sorted by symbol, and a chain of the windows
+    that end its strings. Items with equal windows share a set.
     """
 
-    def __init__(self, items: Sequence[Sequence[int]], width: int):
-        self._moves: list[dict[int, int]] = [{}]
-        self._link, self._longest = [-1], [0]
-        for item in items:
-            state = 0
-            for symbol in item:
-                state = self._extend(state, symbol)
-        self.shortest_window = min((min(len(item), width) for item in items if item), default=width)
-        self._mark_windows(items, width)
+    link: np.ndarray
+    longest: np.ndarray
+    move_bounds: np.ndarray
+    move_symbols: np.ndarray
+    move_targets: np.ndarray
+    first_window: np.ndarray
+    next_window: np.ndarray
+    window_sizes: np.ndarray
+    window_sets: np.ndarray
+    set_bounds: np.ndarray
+    set_items: np.ndarray
+
+    @classmethod
+    def of(cls, items: Sequence[Sequence[int]], width: int) -> SuffixAutomaton:
+        builder = _Builder(items)
+        moves = [sorted(own.items()) for own in builder.moves]
+        symbols, targets = ([move[side] for own in moves for move in own] for side in (0, 1))
+        columns = builder.link, builder.longest, _bounds(moves), symbols, targets, *builder.windows(items, width)
+        return cls(*(np.array(column, np.int32) for column in columns))
 
-    def scan(self, symbols: Iterable[int]) -> Iterator[tuple[int, int, int, int]]:
+    @classmethod
+    def from_flat(cls, flat: np.ndarray) -> SuffixAutomaton:
+        """The automaton that ``flat`` wrote, without copying it."""
+        count = len(cls._fields)
+        return cls(*np.split(flat[count:], np.cumsum(flat[: count - 1])))
+
+    def flat(self) -> np.ndarray:
+        """The sizes of all arrays, and then the arrays."""
+        return np.concatenate([np.array(list(map(len, self)), np.int32), *self])
+
+    def items(self, item_set: int) -> np.ndarray:
+        """The numbers of the items in a set that ``scan`` reported."""
+        return self.set_items[self.set_bounds[item_set] : self.set_bounds[item_set + 1]]
+
+    def scan(self, stream: Iterable[int]) -> Iterator[tuple[int, int, int, int]]:
         """For each window that occurs: where it ends, its size, its item set, and the longest match ending there."""
-        moves, link, longest, windows = self._moves, self._link, self._longest, self._windows
+        link, longest, bounds, symbols, targets, first_window, next_window, sizes, sets, *_ = map(memoryview, self)
         state = matched = 0
-        for end, symbol in enumerate(symbols, 1):
-            while state and symbol not in moves[state]:
+        for end, symbol in enumerate(stream, 1):
+            while True:
+                move = bisect_left(symbols, symbol, bounds[state], last := bounds[state + 1])
+                if move < last and symbols[move] == symbol:
+                    state, matched = targets[move], matched + 1
+                    break
+                if not state:
+                    break
                 state = link[state]
                 matched = longest[state]
-            state = moves[state].get(symbol, 0)
-            matched = matched + 1 if state else 0
-            for size, item_set in windows[state]:
-                if size <= matched:
-                    yield end, size, item_set, matched
+            window = first_window[state]
+            while window >= 0:
+                if sizes[window] <= matched:
+                    yield end, sizes[window], sets[window], matched
+                window = next_window[window]
+
+
+class _Builder:
+    def __init__(self, items: Sequence[Sequence[int]]):
+        self.moves: list[dict[int, int]] = [{}]
+        self.link, self.longest = [-1], [0]
+        for item in items:
+            state = 0
+            for symbol in item:
+                state = self._extend(state, symbol)
+
+    def windows(self, items: Sequence[Sequence[int]], width: int) -> tuple[list[int], ...]:
+        """Chain to each state the windows that end its strings: its own, and then those of its suffixes."""
+        holders: dict[int, dict[int, set[int]]] = {}
+        for number, item in enumerate(items):
+            size, state = min(len(item), width), 0
+            for read, symbol in enumerate(item, 1):
+                state = self.moves[state][symbol]
+                if read >= size:
+                    while self.longest[self.link[state]] >= size:
+                        state = self.link[state]
+                    holders.setdefault(state, {}).setdefault(size, set()).add(number)
+        first, following, sizes, sets, numbers = [-1] * len(self.moves), [], [], [], {}
+        for state in sorted(range(1, len(self.moves)), key=self.longest.__getitem__):
+            first[state] = first[self.link[state]]
+            for size, held in holders.get(state, {}).items():
+                following.append(first[state])
+                first[state] = len(sizes)
+                sizes.append(size)
+                sets.append(numbers.setdefault(frozenset(held), len(numbers)))
+        return first, following, sizes, sets, _bounds(numbers), list(chain.from_iterable(numbers))
 
     def _extend(self, last: int, symbol: int) -> int:
         """The state of the longest string of ``last`` followed by ``symbol``, made if there is none."""
-        if symbol in self._moves[last]:
+        if symbol in self.moves[last]:
             return self._exact_target(last, symbol)
-        state = self._new_state(self._longest[last] + 1, {}, 0)
-        while last >= 0 and symbol not in self._moves[last]:
-            self._moves[last][symbol] = state
-            last = self._link[last]
+        state = self._new_state(self.longest[last] + 1, {}, 0)
+        while last >= 0 and symbol not in self.moves[last]:
+            self.moves[last][symbol] = state
+            last = self.link[last]
         if last >= 0:
-            self._link[state] = self._exact_target(last, symbol)
+            self.link[state] = self._exact_target(last, symbol)
         return state
 
     def _exact_target(self, source: int, symbol: int) -> int:
         """The target of a move, split off from its state if that also holds longer strings."""
-        target = self._moves[source][symbol]
-        if self._longest[target] == self._longest[source] + 1:
+        target = self.moves[source][symbol]
+        if self.longest[target] == self.longest[source] + 1:
             return target
-        clone = self._new_state(self._longest[source] + 1, dict(self._moves[target]), self._link[target])
-        self._link[target] = clone
-        while source >= 0 and self._moves[source].get(symbol) == target:
-            self._moves[source][symbol] = clone
-            source = self._link[source]
+        clone = self._new_state(self.longest[source] + 1, dict(self.moves[target]), self.link[target])
+        self.link[target] = clone
+        while source >= 0 and self.moves[source].get(symbol) == target:
+            self.moves[source][symbol] = clone
+            source = self.link[source]
         return clone
 
     def _new_state(self, longest: int, moves: dict[int, int], link: int) -> int:
-        self._moves.append(moves)
-        self._link.append(link)
-        self._longest.append(longest)
-        return len(self._moves) - 1
-
-    def _mark_windows(self, items: Sequence[Sequence[int]], width: int) -> None:
-        """Give each state the windows that end its strings: its own, and those of its suffixes."""
-        holders: dict[tuple[int, int], set[int]] = {}
-        for number, item in enumerate(items):
-            size, state = min(len(item), width), 0
-            for read, symbol in enumerate(item, 1):
-                state = self._moves[state][symbol]
-                if read >= size:
-                    while self._longest[self._link[state]] >= size:
-                        state = self._link[state]
-                    holders.setdefault((state, size), set()).add(number)
-        numbers: dict[frozenset[int], int] = {}
-        self._windows: list[tuple[tuple[int, int], ...]] = [()] * len(self._moves)
-        for (state, size), held in holders.items():
-            self._windows[state] += ((size, numbers.setdefault(frozenset(held), len(numbers))),)
-        for state in sorted(range(1, len(self._moves)), key=self._longest.__getitem__):
-            self._windows[state] += self._windows[self._link[state]]
-        self.item_sets = list(numbers)
+        self.moves.append(moves)
+        self.link.append(link)
+        self.longest.append(longest)
+        return len(self.moves) - 1
+
+
+def _bounds(parts: Iterable) -> list[int]:
+    return list(accumulate(map(len, parts), initial=0))

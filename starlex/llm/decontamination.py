@@ -1,28 +1,32 @@
 """Find and remove the passages of benchmark items in training documents.
 
-The items' words are compiled into a suffix automaton that travels to every task. Documents stream
-through it, so they are read once and never shuffled. A benchmark that is too large for one automaton is
-divided among several, and the documents pass through them in turn.
+The items' words are compiled into suffix automata, which are broadcast once. Documents stream through them, so
+they are read once and neither shuffled nor written. A benchmark too large for one broadcast takes several passes,
+and all that is kept between those are the findings of the texts that had any.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlex.llm.arrays import NOT_ALPHANUMERIC, Words, bounds_of, merged_spans, nested, owners, part_sums, spread
-from starlex.llm.automaton import SuffixAutomaton
-from starlex.llm.frames import named, over_texts, unused_name, with_fields, without_spans
+from starlex.llm.arrays import NOT_ALPHANUMERIC, Words, bounds_of, merged_spans, nested, owners, part_sums, text_slices
+from starlex.llm.benchmark_index import BenchmarkIndex, compile_items
+from starlex.llm.frames import arrow_schema, looked_up, named, unused_name, with_fields, without_spans
 from starlex.runtime import stored
 
 _SPANS = "array<struct<start: long, end: long, words: long>>"
-_FINDINGS = f"n_words long, n_hit long, longest_match long, item_ids array<string>, spans {_SPANS}"
+_MATCHES = f"longest_match long, item_ids array<string>, spans {_SPANS}"
+_FINDINGS = f"n_words long, n_hit long, {_MATCHES}"
 
 
 @dataclass(frozen=True)
@@ -31,13 +35,15 @@ class Limits:
 
     A match is ``window`` consecutive words of an item, or all of a shorter one. A document is contaminated
     when matches cover ``percent`` percent of its words; in any other, a span of more than ``span_words``
-    words is cut out. One automaton holds about ``automaton_bytes`` of item text.
+    words is cut out. The other two bound memory and never change the result: one automaton holds about
+    ``automaton_bytes`` of item text, and one pass ``pass_bytes``, of which a task needs up to twelve times as much.
     """
 
     window: int = 13
     percent: int = 5
     span_words: int = 50
     automaton_bytes: int = 1 << 20
+    pass_bytes: int = 32 << 20
 
 
 def find_contamination(
@@ -59,21 +65,38 @@ def find_contamination(
     Repeated documents stay, an empty table stays empty, and an empty benchmark finds nothing. Other columns
     pass through, unless they have the name of a result.
     """
-    items = benchmark.select(named(item_key).cast("string").alias("key"), named(item_text).alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    passes = math.ceil(size / limits.automaton_bytes)
-    spare = unused_name(docs, "findings")
-    found = docs.withColumn(spare, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("key", "text"), F.lit(passes)) == number).toArrow()
-        found = stored(found, "decontamination") if number else found
-        found = found.withColumn(spare, _findings(named(text), F.col(spare), share, limits.window))
+    items = benchmark.select(named(item_key).cast("string").alias("key"), named(item_text).alias("text")).distinct()
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "key", "text")))).first()[0] or 1
+    passes = math.ceil(size / limits.pass_bytes)
+    automata = math.ceil(size / passes / limits.automaton_bytes)
+    items = items.withColumn("number", F.pmod(F.xxhash64("key", "text"), F.lit(passes * automata)).cast("int"))
+
+    def compiled(number: int) -> Broadcast:
+        share = items.where(F.col("number").between(number * automata, (number + 1) * automata - 1))
+        return docs.sparkSession.sparkContext.broadcast(compile_items(share, automata, limits.window))
+
+    digest, spare = unused_name(docs, "digest"), unused_name(docs, "earlier")
+    keyed, earlier, kept = docs.withColumn(digest, F.sha2(named(text), 256)), F.lit(None).cast(f"struct<{_MATCHES}>"), []
+    for index in map(compiled, range(1, passes)):
+        found = keyed.select(digest, _findings(named(text), earlier, index, limits.window).alias("found"))
+        kept.append(stored(found.where("found.n_hit > 0"), "findings"))
+        index.destroy()
+    if kept:
+        merged = stored(reduce(DataFrame.union, kept).groupBy(digest).agg(_merged().alias(spare)), "findings")
+        merged_bytes = merged.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        keyed, earlier = looked_up(keyed, merged, digest, merged_bytes or 0), F.col(spare)
+    found = with_fields(keyed, _findings(named(text), earlier, compiled(0), limits.window)).drop(digest, spare)
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= limits.percent * F.col("n_words"))
-    return with_fields(found, F.col(spare)).drop(spare).withColumn("contaminated", contaminated)
+    return found.withColumn("contaminated", contaminated)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), text: str = "text") -> DataFrame:
-    """Drop the contaminated documents, and cut the overlong spans out of the others. All columns stay."""
+    """Drop the contaminated documents, and cut the overlong spans out of the others.
+
+    A null or empty text stays as it is, and a long one is read whole. Coverage exactly at the limit drops a
+    document, while a span exactly at the limit stays. Repeated rows share their fate, an empty table stays empty,
+    and an empty benchmark changes nothing. All columns stay, whatever their names.
+    """
     narrow = docs.select(F.struct(*map(named, docs.columns)).alias("row"), named(text).alias("text"))
     clean = find_contamination(narrow, benchmark, limits).where(~F.col("contaminated"))
     overlong = F.filter("spans", lambda span: span["words"] > limits.span_words)
@@ -81,59 +104,46 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits
     return clean.select(*((cut if name == text else F.col("row")[name]).alias(name) for name in docs.columns))
 
 
-def _findings(text: Column, earlier: Column, items: pa.Table, window: int) -> Column:
-    """What one automaton finds in a text, merged with the findings of the automata before it."""
-    item_words = Words(items["text"], NOT_ALPHANUMERIC)
-    vocabulary, symbols = item_words.encoded()
-    automaton = SuffixAutomaton([part.tolist() for part in np.split(symbols, item_words.bounds[1:-1])], window)
-    keys = items["key"].to_pylist()
-    key_sets = [{keys[item] for item in held} - {None} for held in automaton.item_sets]
-
-    def scan(texts: pa.Array, spans: pa.Array, item_ids: pa.Array, longest: pa.Array) -> dict:
-        words = Words(texts, NOT_ALPHANUMERIC)
-        known = np.asarray(pc.index_in(words.strings(), value_set=vocabulary).fill_null(-1))
-        ends, sizes, item_sets, matched = _matches(automaton, known, words.bounds)
-        rows = np.searchsorted(words.bounds, ends - 1, "right") - 1
-        longest = np.array(longest.fill_null(0))
-        np.maximum.at(longest, rows, matched)
-        named_items = [set(ids or ()) for ids in item_ids.to_pylist()]
-        for row, item_set in set(zip(rows.tolist(), item_sets.tolist(), strict=True)):
-            named_items[row] |= key_sets[item_set]
-
-        old, old_rows = spans.flatten(), owners(bounds_of(np.asarray(pc.list_value_length(spans).fill_null(0))))
-        old_firsts = np.searchsorted(words.starts, np.asarray(old.field("start")) + words.offsets[old_rows])
-        firsts, ends = merged_spans(
-            np.append(ends - sizes, old_firsts),
-            np.append(ends, old_firsts + np.asarray(old.field("words"))),
-            np.append(rows, old_rows),
-        )
-        bounds = np.searchsorted(firsts, words.bounds)
-        base = words.offsets[owners(bounds)]
-        spans = nested(bounds, start=words.starts[firsts] - base, end=words.ends[ends - 1] - base, words=ends - firsts)
-        return {
-            "n_words": np.diff(words.bounds),
-            "n_hit": part_sums(ends - firsts, bounds),
-            "longest_match": longest,
-            "item_ids": [sorted(ids) for ids in named_items],
-            "spans": spans,
-        }
+def _merged() -> Column:
+    """An aggregate of one text's findings in several passes. Those of its copies are equal, and count once."""
+    united = (F.flatten(F.collect_set(f"found.{name}")).alias(name) for name in ("item_ids", "spans"))
+    return F.struct(F.max("found.longest_match").alias("longest_match"), *united)
+
+
+def _findings(text: Column, earlier: Column, compiled: Broadcast, window: int) -> Column:
+    """What one pass finds in a text, merged with the findings of the other passes."""
+    schema = arrow_schema(_FINDINGS)
+
+    def scan(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        index = BenchmarkIndex(compiled.value, window)
+        for columns in batches:
+            for part in text_slices(columns[0]):
+                yield pa.record_batch(_scanned(index, *(column[part] for column in columns)), schema).to_struct_array()
 
     # Marked so that a later filter on the findings does not make Spark scan each text a second time.
-    scanner = over_texts(scan, _FINDINGS).asNondeterministic()
+    scanner = F.arrow_udf(scan, _FINDINGS).asNondeterministic()
     return scanner(text, earlier["spans"], earlier["item_ids"], earlier["longest_match"])
 
 
-def _matches(automaton: SuffixAutomaton, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The four rows of ``automaton.scan`` over all texts, with ends counted in words.
-
-    A word that no item has (-1) resets the automaton, so shorter runs than a window need not be read.
-    """
-    stream = np.insert(symbols, bounds, -1)
-    resets = np.flatnonzero(stream < 0)
-    sizes = np.diff(resets)
-    long_enough = sizes > automaton.shortest_window
-    read = spread(resets[:-1][long_enough], sizes[long_enough])
-    matches = np.fromiter(automaton.scan(stream[read].tolist()), (np.int64, 4)).T
-    last = read[matches[0] - 1]
-    matches[0] = last + 1 - np.searchsorted(bounds + np.arange(len(bounds)), last)
-    return matches
+def _scanned(index: BenchmarkIndex, texts: pa.Array, spans: pa.Array, item_ids: pa.Array, longest: pa.Array) -> dict:
+    words, longest = Words(texts, NOT_ALPHANUMERIC), np.array(longest.fill_null(0))
+    named_items = [set(ids or ()) for ids in item_ids.to_pylist()]
+    old, rows = spans.flatten(), owners(bounds_of(np.asarray(pc.list_value_length(spans).fill_null(0))))
+    firsts = np.searchsorted(words.starts, np.asarray(old.field("start")) + words.offsets[rows])
+    hit = [np.stack([firsts, firsts + np.asarray(old.field("words")), rows])]
+    for (rows, ends, sizes, matched), keys in index.matches(words):
+        hit.append(np.stack([ends - sizes, ends, rows]))
+        np.maximum.at(longest, rows, matched)
+        for row, key in keys:
+            named_items[row].add(key)
+
+    firsts, ends = merged_spans(*np.hstack(hit))
+    bounds = np.searchsorted(firsts, words.bounds)
+    base = words.offsets[owners(bounds)]
+    return {
+        "n_words": np.diff(words.bounds),
+        "n_hit": part_sums(ends - firsts, bounds),
+        "longest_match": longest,
+        "item_ids": [sorted(ids - {None}) for ids in named_items],
+        "spans": nested(bounds, start=words.starts[firsts] - base, end=words.ends[ends - 1] - base, words=ends - firsts),
+    }

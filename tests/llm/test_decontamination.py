@@ -4,10 +4,12 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from starlex.llm import decontamination
 from starlex.llm.automaton import SuffixAutomaton
 from starlex.llm.decontamination import Limits, decontaminate, find_contamination
-from starlex.runtime import small_table
+from starlex.runtime import small_table, stored
 from tests.llm.corpus import assert_passed_through, bag, documents, odd_rows, prose
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=12)
@@ -36,8 +38,8 @@ def by_hand(text, items, width):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(SEQUENCES, max_size=5), SEQUENCES, st.integers(1, 5))
 def test_the_automaton_reports_exactly_the_windows_that_occur(items, stream, width):
-    automaton = SuffixAutomaton(items, width)
-    found = {(end, size, item) for end, size, held, _ in automaton.scan(stream) for item in automaton.item_sets[held]}
+    automaton = SuffixAutomaton.from_flat(SuffixAutomaton.of(items, width).flat())
+    found = {(end, size, item) for end, size, held, _ in automaton.scan(stream) for item in automaton.items(held)}
     assert found == {
         (end, size, number)
         for number, item in enumerate(items)
@@ -47,8 +49,8 @@ def test_the_automaton_reports_exactly_the_windows_that_occur(items, stream, wid
     }
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 20, 150])
-def test_findings_match_a_search_by_hand(spark, automaton_bytes):
+@pytest.mark.parametrize("automaton_bytes, pass_bytes", [(1 << 20, 1 << 20), (150, 1 << 20), (50, 100)])
+def test_findings_match_a_search_by_hand(spark, automaton_bytes, pass_bytes):
     draw = random.Random(1)
 
     def text(most):
@@ -57,13 +59,39 @@ def test_findings_match_a_search_by_hand(spark, automaton_bytes):
     items = [(number, text(14)) for number in range(8, 20)]
     items += [(3, None), (4, "!"), (None, "one"), (5, "c é"), (5, "c é")]
     rows = odd_rows() + [(number, text(120)) for number in range(80)]
-    limits = Limits(window=5, automaton_bytes=automaton_bytes)
+    limits = Limits(window=5, automaton_bytes=automaton_bytes, pass_bytes=pass_bytes)
     found = find_contamination(documents(spark, rows), benchmark(spark, items), limits)
     expected = [(doc_id, *by_hand(text, items, 5)) for doc_id, text in rows]
     assert bag(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()) == bag(expected)
     assert_passed_through(found, ("n_words", "spans"))
 
 
+@pytest.mark.parametrize("window", [4, 13])
+def test_a_window_is_found_wherever_it_lies_in_its_item(spark, window):
+    items = [(size, prose(size, size)) for size in range(1, 30)]
+    excerpts = [" ".join(text.split()[start : start + window]) for size, text in items for start in range(size)]
+    rows = [(number, f"x {excerpt}" if number % 2 else excerpt) for number, excerpt in enumerate(excerpts)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items), Limits(window, automaton_bytes=900))
+    expected = [(doc_id, *by_hand(text, items, window)) for doc_id, text in rows]
+    assert bag(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()) == bag(expected)
+
+
+def test_a_benchmark_of_fifty_megabytes_writes_no_copy_of_the_text(spark, monkeypatch):
+    words = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda place: F.hex(F.xxhash64(F.xxhash64("id", place) % 9000)))
+    items = spark.range(15_000).select(F.col("id").alias("item_id"), F.array_join(words, " ").alias("text"))
+    assert items.agg(F.sum(F.octet_length("text"))).first()[0] > 50_000_000
+    quoted = items.where("item_id % 1000 = 7").collect()
+    rows = [(number, f"{text[:400]} {prose(number, 50)} {quoted[0].text[-900:]}") for number, text in quoted]
+    rows += odd_rows()[:-1]
+
+    written = []
+    monkeypatch.setattr(decontamination, "stored", lambda *both: written.append(stored(*both)) or written[-1])
+    found = find_contamination(documents(spark, rows), items)
+    expected = [(doc_id, *by_hand(text, quoted, 13)) for doc_id, text in rows]
+    assert bag(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()) == bag(expected)
+    assert written and all("text" not in table.schema.simpleString() and table.count() <= 15 for table in written)
+
+
 def test_covered_documents_go_and_overlong_spans_are_cut(spark):
     short, long = prose("short", 13), prose("long item", 51)
     before, after = "é " + prose("before", 2000), prose("after", 9)
