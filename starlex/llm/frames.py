@@ -118,6 +118,12 @@ def settled(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) ->
         return stored(rows, purpose, partition_by)
 
 
+def fetched(rows: DataFrame) -> pa.Table:
+    """Fetch a result of bounded size, and free the shuffle files that were needed to compute it."""
+    with _freeing_shuffles(rows.sparkSession):
+        return rows.toArrow()
+
+
 def numbered(rows: DataFrame, group: str, order: Sequence[str], into: str, stripes: int) -> DataFrame:
     """Number the rows of each group from 0 without gaps, and without sending a group to one task.
 
@@ -227,8 +233,7 @@ def summed_vectors(parts: DataFrame, dtype, flags: Container[str] = ()) -> dict[
     senders = parts.rdd.getNumPartitions()
     while (senders := senders // _FAN_IN) > 1:
         parts = parts.repartition("name", "part", F.spark_partition_id() % senders).mapInArrow(add_up, VECTOR_PARTS)
-    with _freeing_shuffles(parts.sparkSession):
-        sums = parts.repartition("name", "part").mapInArrow(add_up, VECTOR_PARTS).toArrow()
+    sums = fetched(parts.repartition("name", "part").mapInArrow(add_up, VECTOR_PARTS))
     sizes = sums.select(["name", "size"]).group_by("name").aggregate([("size", "sum")]).to_pylist()
     vectors = {row["name"]: np.zeros(row["size_sum"], cell_type(row["name"])) for row in sizes}
     for name, part, cells in unpacked(sums.to_batches()):

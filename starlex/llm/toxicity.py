@@ -7,6 +7,10 @@ count together, and a stem that clean texts use by chance can be made to count o
 For every labelled sentence that names an identity, training adds a copy with another identity in its place,
 and penalises the difference between the two scores (Garg et al., "Counterfactual Fairness in Text
 Classification through Robustness", AIES 2019).
+
+Every feature competes for a weight, and the L1 penalty alone chooses. The fit alternates between a Spark pass,
+which takes the loss's slope along all features, and an exact solve over those that have ever been worth moving.
+It ends when the pass finds no further one, which is the optimum over all of them.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlex.llm.arrays import NOT_ALPHANUMERIC, Words, bounds_of, find, hash_ranges, owners, stable_hash, unpack
-from starlex.llm.frames import bounded_batches, named, over_texts, with_fields
+from starlex.llm.frames import bounded_batches, fetched, named, over_texts, with_fields
 from starlex.runtime import stored
 
 # Groups of words that can stand in for each other in a sentence without changing whether it is toxic.
@@ -39,20 +43,26 @@ IDENTITY_TERMS = (
 _PREFIX_BYTES = range(3, 9)
 _OCCURRENCES = (1, 2)
 _SENTENCE = re.compile(r"[^.!?\n]+")
-_SWEEPS = 30
-_TOLERANCE = 1e-3
+_SLOPES = "feature long, slope double, clean double"
+_MOST_SWEEPS = 1_000
+
+# A weight is at its optimum once the penalised loss is this flat along it.
+TOLERANCE = 0.02
+
+# The first pass hands the solver this many features, and each later pass twice as many as the one before.
+_FIRST_INTAKE = 4_096
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """The fit uses up to ``examples`` labelled documents of each class, weighted back to the class's true share.
 
-    Of all their features, the ``features`` most tied to toxicity get a weight. ``sparsity`` and ``ridge`` are
-    the L1 and L2 penalties, and ``fairness`` is that on a squared score change between swapped sentences.
+    ``sparsity`` and ``ridge`` are the L1 and L2 penalties, and ``fairness`` is that on a squared score change
+    between swapped sentences. A feature's L1 penalty grows with the root of the clean texts that have it, as the
+    noise in its evidence does. Otherwise ordinary words would gather small weights, and long texts high scores.
     """
 
     examples: int = 10_000
-    features: int = 2_000
     sparsity: float = 0.5
     ridge: float = 0.02
     fairness: float = 1.0
@@ -67,9 +77,12 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
+    def margins(self, texts: pa.Array) -> np.ndarray:
         rows, columns = _present(texts, self.features)
-        return _logistic(self.intercept + np.bincount(rows, self.weights[columns], len(texts)))
+        return self.intercept + np.bincount(rows, self.weights[columns], len(texts))
+
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
+        return _logistic(self.margins(texts))
 
 
 def fit_toxicity(
@@ -95,22 +108,15 @@ def fit_toxicity(
     chosen = F.broadcast(clean.limit(settings.examples).union(toxic.limit(settings.examples)))
     one_each = texts.join(chosen, "key").groupBy("key", "toxic").agg(F.min("text").alias("text"))
     examples = stored(one_each.select("key", "text", "toxic"), "toxicity-examples")
-    sampled = [min(sizes.get(mark, 0), settings.examples) for mark in (0, 1)]
-    features = _telling_features(examples, sampled, settings.features)
-    swap = _IdentitySwap(settings.identity_terms)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
-            rows, columns = _present(batch["text"], features)
-            yield _rows(np.asarray(batch["toxic"]), rows, columns + 1)
-            originals, swapped = (pa.array(side, pa.string()) for side in swap.pairs(batch["text"].to_pylist()))
-            yield _differences(originals, swapped, features)
-
-    encoded = examples.select("text", "toxic").mapInArrow(encode, "kind int, columns array<int>")
-    patterns = encoded.where("kind >= 0 or size(columns) > 0").groupBy("kind", "columns").count().toArrow()
-    class_weights = np.array([sizes.get(mark, 0) / max(sampled[mark], 1) for mark in (0, 1)])
-    weights, intercept = _solve(patterns, len(features), class_weights, settings)
-    return ToxicityModel(features[weights != 0], weights[weights != 0], intercept)
+    class_weights = np.array([max(sizes.get(mark, 0) / settings.examples, 1) for mark in (0, 1)])
+    odds = (sizes.get(1, 0) + 0.5) / (sizes.get(0, 0) + 0.5)
+    model, intake = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log(odds))), _FIRST_INTAKE
+    while len(more := _worth_moving(examples, model, class_weights, settings, intake)):
+        features = np.union1d(model.features, more)
+        weights = np.append(model.weights, 0)[find(model.features, features)]
+        start = ToxicityModel(features, weights, model.intercept)
+        model, intake = _solve(_patterns(examples, features, settings), start, class_weights, settings), 2 * intake
+    return ToxicityModel(model.features[model.weights > 0], model.weights[model.weights > 0], model.intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text: str = "text") -> DataFrame:
@@ -125,7 +131,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text: str = "text") -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
+    """The documents that score below ``threshold``; one that scores exactly that goes.
+
+    A null or empty text is judged like one without any telling word, and a long one is read whole. Repeated rows
+    share their fate, and an empty table stays empty. All columns stay, whatever their names.
+    """
     scorer = over_texts(lambda texts: {"score": model.probabilities(texts)}, "score double")
     return docs.where(scorer(named(text))["score"] < threshold)
 
@@ -167,32 +177,56 @@ def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndar
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _feature_counts(texts: pa.Array, toxic: np.ndarray) -> Iterator[dict]:
-    """Each feature of these texts, with the number of toxic and of clean ones that have it."""
+def _feature_sums(texts: pa.Array, slopes: np.ndarray, clean: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Every feature of these texts, with the sums of ``slopes`` and of ``clean`` over the texts that have it."""
     rows, word_of, hashes = _word_stems(texts)
     stems, numbers = np.unique(hashes, return_inverse=True)
-    pairs, counts = _pairs(rows, np.where(hashes > 0, numbers.reshape(hashes.shape), -1)[word_of])
+    # A word's further occurrences in a text make no other feature.
+    uses, counts = _pairs(rows, word_of[:, None])
+    uses = np.repeat(uses, np.minimum(counts, max(_OCCURRENCES)))
+    pairs, counts = _pairs(uses >> 32, np.where(hashes > 0, numbers.reshape(hashes.shape), -1)[uses & 0xFFFFFFFF])
     for least in _OCCURRENCES:
         held = pairs[counts >= least]
-        total = np.bincount(held & 0xFFFFFFFF)
-        marked = np.bincount(held & 0xFFFFFFFF, toxic[held >> 32]).astype(np.int64)
-        seen = np.flatnonzero(total)
-        features = _feature(stems[seen], least).view(np.int64)
-        yield {"feature": features, "toxic": marked[seen], "clean": (total - marked)[seen]}
+        seen = np.flatnonzero(np.bincount(held & 0xFFFFFFFF))
+        sums = (np.bincount(held & 0xFFFFFFFF, values[held >> 32])[seen].astype(float) for values in (slopes, clean))
+        yield pa.record_batch([_feature(stems[seen], least).view(np.int64), *sums], ["feature", "slope", "clean"])
 
 
-def _telling_features(examples: DataFrame, sampled: list[int], limit: int) -> np.ndarray:
-    """The features that at least two toxic examples have, ranked by how far they exceed their rate in clean ones."""
+def _worth_moving(
+    examples: DataFrame, model: ToxicityModel, class_weights: np.ndarray, settings: ToxicitySettings, limit: int
+) -> np.ndarray:
+    """The features that the model lacks though a weight on them would lower the penalised loss, the best first."""
+    swap = _IdentitySwap(settings.identity_terms)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
-            yield from map(pa.record_batch, _feature_counts(batch["text"], np.asarray(batch["toxic"])))
+            toxic, chance = np.asarray(batch["toxic"]), model.probabilities(batch["text"])
+            cost, (originals, swapped) = class_weights[toxic], swap.pairs(batch["text"])
+            pull = 2 * settings.fairness * (model.margins(originals) - model.margins(swapped))
+            texts = pa.concat_arrays([batch["text"].cast(pa.string()), originals, swapped])
+            slope = np.concatenate([cost * (chance - toxic), pull, -pull])
+            for sums in _feature_sums(texts, slope, np.append(cost * (1 - toxic), np.zeros(2 * len(pull)))):
+                yield sums.filter(find(model.features, np.asarray(sums["feature"]).view(np.uint64)) < 0)
+
+    per_task = examples.select("text", "toxic").mapInArrow(slopes, _SLOPES)
+    totals, scale = per_task.groupBy("feature").sum("slope", "clean"), F.sqrt(1 + F.col("sum(clean)"))
+    descent = -F.col("sum(slope)") - settings.sparsity * scale
+    best = totals.where(descent > TOLERANCE).orderBy(F.round(descent / scale, 6).desc(), "feature").limit(limit)
+    return fetched(best.select("feature"))["feature"].to_numpy().view(np.uint64)
+
+
+def _patterns(examples: DataFrame, features: np.ndarray, settings: ToxicitySettings) -> pa.Table:
+    """The examples and their swapped sentences as sparse rows over ``features``, with equal rows counted."""
+    swap = _IdentitySwap(settings.identity_terms)
 
-    counts = examples.select("text", "toxic").mapInArrow(count, "feature long, toxic long, clean long")
-    totals = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    lift = (F.col("toxic") / max(sampled[1], 1)) / ((F.col("clean") + 0.5) / (sampled[0] + 1))
-    best = totals.where((F.col("toxic") >= 2) & (lift > 2)).orderBy(F.desc(F.col("toxic") * F.log(lift)), "feature")
-    return np.sort(np.array([row.feature for row in best.limit(limit).collect()], np.int64).view(np.uint64))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            rows, columns = _present(batch["text"], features)
+            yield _rows(np.asarray(batch["toxic"]), rows, columns + 1)
+            yield _differences(*swap.pairs(batch["text"]), features)
+
+    encoded = examples.select("text", "toxic").mapInArrow(encode, "kind int, columns array<int>")
+    return fetched(encoded.where("kind >= 0 or size(columns) > 0").groupBy("kind", "columns").count())
 
 
 class _IdentitySwap:
@@ -200,13 +234,14 @@ class _IdentitySwap:
 
     def __init__(self, groups: Sequence[Sequence[str]]):
         self._others = {term: [t for t in group if t != term] for group in groups if len(group) > 1 for term in group}
-        self._terms = re.compile(r"\b(?:{})\b".format("|".join(map(re.escape, self._others)) or "(?!)"))
+        self._terms = re.compile(r"\b(?:{})\b".format("|".join(map(re.escape, self._others)) or r"\B"))
 
-    def pairs(self, texts: list[str | None]) -> tuple[list[str], list[str]]:
+    def pairs(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The sentences that name an identity, and the same sentences with other identities."""
-        naming = [text for text in (text.lower() for text in texts if text) if self._terms.search(text)]
+        lowered = pc.ascii_lower(texts)
+        naming = lowered.filter(pc.match_substring_regex(lowered, self._terms.pattern)).to_pylist()
         sentences = [part for text in naming for part in _SENTENCE.findall(text) if self._terms.search(part)]
-        return sentences, [self._swapped(sentence) for sentence in sentences]
+        return pa.array(sentences, pa.string()), pa.array(map(self._swapped, sentences), pa.string())
 
     def _swapped(self, sentence: str) -> str:
         draw = stable_hash(sentence.encode())
@@ -230,38 +265,47 @@ def _differences(originals: pa.Array, swapped: pa.Array, features: np.ndarray) -
 
 
 def _solve(
-    patterns: pa.Table, width: int, class_weights: np.ndarray, settings: ToxicitySettings
-) -> tuple[np.ndarray, float]:
-    """Minimise the penalised loss by Newton steps on one weight at a time. No weight falls below 0."""
+    patterns: pa.Table, start: ToxicityModel, class_weights: np.ndarray, settings: ToxicitySettings
+) -> ToxicityModel:
+    """Minimise the penalised loss by Newton steps on one weight at a time, the steepest first. None falls below 0."""
     # A fixed order of rows makes the sums, and so the model, independent of how they arrived.
-    keys = list(zip(*patterns.to_pydict().values(), strict=True))
-    patterns = patterns.take(sorted(range(len(keys)), key=keys.__getitem__))
+    kind, lists = np.asarray(patterns["kind"]), patterns["columns"].to_numpy()
+    patterns = patterns.take(sorted(range(len(kind)), key=lambda row: (kind[row], lists[row].tobytes())))
     kind, entries = np.asarray(patterns["kind"]), np.asarray(pc.list_flatten(patterns["columns"]))
-    is_pair = kind < 0
+    is_pair, order = kind < 0, np.argsort(np.abs(entries), kind="stable")
     cost = np.asarray(patterns["count"]) * np.where(is_pair, 2 * settings.fairness, class_weights[kind])
-    order = np.argsort(np.abs(entries), kind="stable")
     rows, signs = np.asarray(pc.list_parent_indices(patterns["columns"]))[order], np.sign(entries)[order]
-    bounds = np.searchsorted(np.abs(entries)[order], np.arange(1, width + 2)).tolist()
-    examples, margins, weights, intercept = np.flatnonzero(~is_pair), np.zeros(len(kind)), np.zeros(width), 0.0
+    columns, examples = np.abs(entries)[order] - 1, np.flatnonzero(~is_pair)
+    weights, intercept = start.weights.copy(), start.intercept
+    bounds = np.searchsorted(columns, np.arange(len(weights) + 1)).tolist()
+    margins = np.bincount(rows, signs * weights[columns], len(kind)) + intercept * ~is_pair
+    penalties = settings.sparsity * np.sqrt(1 + np.bincount(columns, (cost * (kind == 0))[rows], len(weights)))
 
-    def newton_step(rows: np.ndarray, signs: np.ndarray, pull: float) -> float:
+    def derivatives(rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         chance = _logistic(margins[rows])
-        slope = np.where(is_pair[rows], margins[rows], chance - kind[rows]) * signs @ cost[rows] + pull
-        curvature = np.where(is_pair[rows], 1, chance * (1 - chance)) @ cost[rows] + settings.ridge
-        return float(np.clip(-slope / curvature, -1, 1))
+        slopes = np.where(is_pair[rows], margins[rows], chance - kind[rows])
+        return slopes * cost[rows], np.where(is_pair[rows], 1, chance * (1 - chance)) * cost[rows]
 
-    for _ in range(_SWEEPS):
-        before = weights.copy()
+    def newton_step(rows: np.ndarray, signs: np.ndarray, pull: float) -> float:
+        slopes, curvatures = derivatives(rows)
+        return min(max(-(slopes @ signs + pull) / (curvatures.sum() + settings.ridge), -1), 1)
+
+    for _ in range(_MOST_SWEEPS):
         for _ in range(3):
             change = newton_step(examples, np.ones(len(examples)), settings.ridge * intercept)
             intercept += change
             margins[examples] += change
-        for feature in range(width):
+        pulls = penalties + settings.ridge * weights
+        slopes = np.bincount(columns, derivatives(slice(None))[0][rows] * signs, len(weights)) + pulls
+        steepness = np.where(weights > 0, np.abs(slopes), -slopes)
+        unsettled = np.flatnonzero(steepness > TOLERANCE)
+        if not len(unsettled):
+            break
+        # Few features may enter in one sweep, or the many that echo the best ones would all have to leave again.
+        steepest = unsettled[np.argsort(-steepness[unsettled], kind="stable")]
+        for feature in steepest[: 2 * np.count_nonzero(weights) + 8].tolist():
             own = slice(bounds[feature], bounds[feature + 1])
-            pull = settings.sparsity + settings.ridge * weights[feature]
-            change = max(newton_step(rows[own], signs[own], pull), -weights[feature])
+            change = max(newton_step(rows[own], signs[own], pulls[feature]), -weights[feature])
             weights[feature] += change
             margins[rows[own]] += change * signs[own]
-        if np.abs(weights - before).max(initial=0) < _TOLERANCE:
-            break
-    return weights, intercept
+    return ToxicityModel(start.features, weights, float(intercept))
