@@ -6,6 +6,7 @@ Ragged data is one flat array and its ``bounds``: part ``i`` is ``values[bounds[
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ SLICE_BYTES = 2 << 20
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
+_GAP = re.compile(b"[%s]" % WHITE_SPACE)
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -99,6 +101,16 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices(np.asarray(pc.binary_length(texts).fill_null(0)) + 1, limit)
 
 
+def word_pieces(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.Array]]:
+    """Slices of rows and their texts, of about ``limit`` bytes. A longer text comes in pieces, cut at white space."""
+    for part in text_slices(texts, limit):
+        data, start = unpack(texts[part])[0], 0
+        while gap := _GAP.search(data.data, start + limit):
+            yield part, pack(data[start : gap.start()], bounds_of([gap.start() - start]))
+            start = gap.start()
+        yield part, pack(data[start:], bounds_of([len(data) - start])) if start else texts[part]
+
+
 def unpack(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds held in a column of text or bytes. A null holds nothing."""
     column = column.cast(pa.large_binary()).fill_null(b"")

@@ -5,7 +5,8 @@ log ratio of an n-gram's frequency among the bit's +1 and -1 languages. A text g
 codeword its bits contradict least, with each bit's loss weighted by how reliable that bit is for the
 language (Escalera et al., "On the Decoding Process in Ternary Error-Correcting Output Codes", 2010).
 
-Fitting reads all labelled texts twice and samples nothing. Only n-gram counts leave the executors.
+Fitting reads all labelled texts twice and samples nothing. Only sparse n-gram counts leave the executors.
+Evidence is added up over pieces of a text and of its words, so memory does not grow with the longest of either.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starlex.llm.arrays import GOLDEN, LOW_BYTES, Words, octets, owners, part_sums, unpack
+from starlex.llm.arrays import GOLDEN, LOW_BYTES, SLICE_BYTES, Words, octets, part_sums, unpack, word_pieces
 from starlex.llm.frames import (
     VECTOR_PARTS,
     bounded_batches,
@@ -31,7 +32,6 @@ from starlex.llm.frames import (
 )
 
 UNDETERMINED = "und"
-MOST_LANGUAGES = 256
 
 _PREDICTION = "lang_pred string, score double, runner_up string, ambiguous boolean"
 _GRAM_SIZES = (2, 3, 4, 5)
@@ -40,6 +40,9 @@ _SMOOTHING = 0.1
 _LARGEST_EXHAUSTIVE_CODE = 5
 _CODE_TRIALS = 200
 _MOST_CERTAINTY = 6.0
+_PIECE_BYTES = SLICE_BYTES
+_STRETCH_BYTES = 1 << 15
+_LANGUAGES_IN_MEMORY = 64
 
 
 @dataclass(frozen=True)
@@ -53,11 +56,16 @@ class LanguageIdentifier:
 
     def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's margin for each bit, which grows with the evidence, and whether the text has a letter."""
-        words = Words(texts)
-        spellings, word_of = words.encoded()
-        buckets, bounds, has_letter = _grams(spellings)
-        per_word = np.column_stack([part_sums(self.weights[buckets], bounds), np.diff(bounds), has_letter])
-        totals = part_sums(per_word.astype(np.float32)[word_of], words.bounds).astype(np.float64)
+        totals = np.zeros((len(texts), self.weights.shape[1] + 2))
+        for rows, piece in word_pieces(texts, _PIECE_BYTES):
+            words = Words(piece)
+            spellings, word_of = words.encoded()
+            per_word = np.zeros((len(spellings), totals.shape[1]), np.float32)
+            letters, per_word[:, -1] = _letters(spellings)
+            for part, buckets, bounds in _grams(letters):
+                per_word[part, :-2] += part_sums(self.weights.take(buckets, axis=0), bounds)
+                per_word[part, -2] += np.diff(bounds)
+            totals[rows] += part_sums(per_word.take(word_of, axis=0), words.bounds)
         grams = np.maximum(totals[:, -2:-1], 1)
         return totals[:, :-2] / grams * np.minimum(np.sqrt(grams) / 2, _MOST_CERTAINTY), totals[:, -1] > 0
 
@@ -76,21 +84,22 @@ def codebook(languages: int) -> np.ndarray:
         splits = np.arange(1, 1 << max(languages - 1, 0))
         return 1 - 2 * (splits >> np.arange(languages)[:, None] & 1)
     random = np.random.default_rng(0)
-    halves = np.tile(np.resize([1, -1], languages)[:, None], math.ceil(5 * math.log2(languages)))
+    halves = np.tile(np.resize([1.0, -1.0], languages)[:, None], math.ceil(5 * math.log2(languages)))
     trials = (random.permuted(halves, axis=0) for _ in range(_CODE_TRIALS))
     return min(trials, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
 def fit_identifier(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageIdentifier:
-    """Learn from every row with a text and a language. All languages count as equally likely beforehand."""
+    """Learn from every row with a text and a language. All languages count as equally likely beforehand.
+
+    There may be any number of them; each takes 1 MB of counts where the job is submitted.
+    """
     examples = docs.select(named(text).alias("text"), named(lang).cast("string").alias("lang")).dropna()
-    if examples.select("lang").distinct().count() > MOST_LANGUAGES:
-        raise ValueError(f"{lang} has more than {MOST_LANGUAGES} values.")
     counts = summed_vectors(examples.mapInArrow(_count_grams, VECTOR_PARTS), np.float32)
     languages = [name for name in sorted(counts) if counts[name].any()]
     code = codebook(len(languages))
-    weights = _bit_classifiers(np.reshape([counts[name] for name in languages], (-1, 1 << _BUCKET_BITS)), code)
-    model = LanguageIdentifier(languages, code, weights, np.ones(code.shape))
+    by_language = np.fromiter(map(counts.pop, languages), (np.float32, 1 << _BUCKET_BITS), len(languages))
+    model = LanguageIdentifier(languages, code, _bit_classifiers(by_language, code), np.ones(code.shape))
 
     def count_right_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         right = np.zeros((len(languages), code.shape[1] + 1))
@@ -135,29 +144,45 @@ def identify(docs: DataFrame, model: LanguageIdentifier, least_lead: float = 0.5
     return with_fields(docs, over_texts(predict, _PREDICTION)(named(text)))
 
 
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-gram buckets of each word's letters between blanks, their bounds, and whether it has a letter."""
+def _letters(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Each word's letters in lower case between blanks, or nothing if it has none, and whether it has any."""
     lowered = pc.utf8_lower(words.cast(pa.string(), safe=False))
     has_letter = np.asarray(pc.match_substring_regex(lowered, r"\p{L}"))
     letters = pc.utf8_trim(pc.replace_substring_regex(lowered, r"[^\p{L}\p{M}]+", " "), " ")
-    data, bounds = unpack(pc.if_else(has_letter, pc.binary_join_element_wise(" ", letters, " ", ""), ""))
-    loads, left = octets(data)[:-1].copy(), bounds[1:][owners(bounds)] - np.arange(len(data))
-    fits = left[:, None] >= np.array(_GRAM_SIZES)
-    buckets = ((loads[:, None] & LOW_BYTES[list(_GRAM_SIZES)]) * GOLDEN)[fits] >> np.uint64(64 - _BUCKET_BITS)
-    gram_bounds = np.append(0, np.cumsum(sum(np.maximum(np.diff(bounds) - size + 1, 0) for size in _GRAM_SIZES)))
-    return buckets.astype(np.int64), gram_bounds, has_letter
+    return pc.if_else(has_letter, pc.binary_join_element_wise(" ", letters, " ", ""), ""), has_letter
+
+
+def _grams(letters: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For each stretch of bytes: the words that reach into it, and the buckets and bounds of their n-grams there."""
+    data, bounds = unpack(letters)
+    loads, sizes = octets(data), np.array(_GRAM_SIZES)
+    for start in range(0, len(data), _STRETCH_BYTES):
+        stop = min(start + _STRETCH_BYTES, len(data))
+        part = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, stop))
+        own = bounds[part.start : part.stop + 1]
+        inside = own.clip(start, stop)
+        fits = (np.repeat(own[1:], np.diff(inside)) - np.arange(start, stop))[:, None] >= sizes
+        buckets = ((loads[start:stop, None].copy() & LOW_BYTES[sizes]) * GOLDEN)[fits] >> np.uint64(64 - _BUCKET_BITS)
+        counts = sum((np.minimum(own[1:] - size + 1, stop) - inside[:-1]).clip(0) for size in sizes)
+        yield part, buckets.view(np.int64), np.append(0, np.cumsum(counts))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """N-gram counts by language. A task that meets many languages sends those that it used longest ago early."""
     counts: dict[str, np.ndarray] = {}
     for batch in bounded_batches(batches):
         for language in batch["lang"].unique().to_pylist():
-            spellings, word_of = Words(batch["text"].filter(pc.equal(batch["lang"], language))).encoded()
-            buckets, bounds, _ = _grams(spellings)
-            seen = np.bincount(buckets, np.bincount(word_of)[owners(bounds)], 1 << _BUCKET_BITS)
-            counts[language] = counts.get(language, np.float32(0)) + seen.astype(np.float32)
-    for language, vector in counts.items():
-        yield vector_parts(language, vector)
+            seen = counts.pop(language) if language in counts else np.zeros(1 << _BUCKET_BITS)
+            for _, piece in word_pieces(batch["text"].filter(pc.equal(batch["lang"], language)), _PIECE_BYTES):
+                spellings, word_of = Words(piece).encoded()
+                uses = np.bincount(word_of).astype(float)
+                for part, buckets, bounds in _grams(_letters(spellings)[0]):
+                    np.add.at(seen, buckets, np.repeat(uses[part], np.diff(bounds)))
+            counts[language] = seen
+            if len(counts) > _LANGUAGES_IN_MEMORY:
+                yield vector_parts(oldest := next(iter(counts)), counts.pop(oldest).astype(np.float32))
+    for language, seen in counts.items():
+        yield vector_parts(language, seen.astype(np.float32))
 
 
 def _bit_classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
@@ -165,7 +190,7 @@ def _bit_classifiers(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
     if not code.size:
         return np.zeros((counts.shape[1], 0), np.float32)
     totals = counts.sum(axis=1, keepdims=True)
-    shares, floor = counts / totals, _SMOOTHING / np.median(totals)
+    shares, floor = np.divide(counts, totals, out=counts), _SMOOTHING / np.median(totals)
     plus, minus = (side.T @ shares / side.sum(axis=0)[:, None] for side in (np.float32(code > 0), np.float32(code < 0)))
     ratios = np.log((plus + floor) / (minus + floor)).T
     means = shares @ ratios

@@ -1,11 +1,17 @@
+import math
 import random
+from collections import Counter
+from functools import cache
+from statistics import fmean, median
 
 import numpy as np
 import pytest
+import regex
 
+from starlex.llm import language_id
 from starlex.llm.language_id import LanguageIdentifier, codebook, fit_identifier, identify
 from starlex.runtime import small_table
-from tests.llm.corpus import assert_passed_through, documents, odd_rows
+from tests.llm.corpus import GOLDEN, assert_passed_through, documents, odd_rows
 
 
 def speak(language, seed, words):
@@ -21,7 +27,70 @@ def fitted(spark, languages):
     return fit_identifier(small_table(spark, rows + awkward, "text string, lang string"))
 
 
-@pytest.mark.parametrize("count", [2, 4, 9])
+def grams(text):
+    """The buckets of a text's n-grams, one word and one n-gram at a time."""
+    for word in (text or "").encode().split():
+        if letters := regex.sub(r"[^\p{L}\p{M}]+", " ", word.decode().lower()).strip():
+            data = f" {letters} ".encode()
+            for size in range(2, 6):
+                for start in range(len(data) - size + 1):
+                    yield int.from_bytes(data[start : start + size], "little") * GOLDEN % 2**64 >> 46
+
+
+def by_hand(examples, texts):
+    """Fit a classifier per bit and decode every text: its language and that language's score."""
+    languages = sorted({language for _, language in examples})
+    code = dict(zip(languages, codebook(len(languages)).tolist(), strict=True))
+    counts = {name: Counter(gram for text, own in examples if own == name for gram in grams(text)) for name in languages}
+    totals = {name: counts[name].total() for name in languages}
+    bits, floor = range(len(code[languages[0]])), 0.1 / median(totals.values())
+
+    @cache
+    def ratio(gram, bit):
+        plus, minus = (fmean(counts[n][gram] / totals[n] for n in code if code[n][bit] == side) for side in (1, -1))
+        return math.log((plus + floor) / (minus + floor))
+
+    @cache
+    def nearest_mean(bit, side):
+        means = (fmean(ratio(gram, bit) for gram in counts[n].elements()) for n in code if code[n][bit] == side)
+        return side * min(side * mean for mean in means)
+
+    def margin(text, bit):
+        own, plus, minus = list(grams(text)), nearest_mean(bit, 1), nearest_mean(bit, -1)
+        scaled = (fmean(ratio(gram, bit) for gram in own) - (plus + minus) / 2) / max((plus - minus) / 2, 0.1)
+        return scaled * min(math.sqrt(len(own)) / 2, 6)
+
+    @cache
+    def reliability(name, bit):
+        return fmean([0, 1, *(margin(text, bit) * code[name][bit] > 0 for text, own in examples if own == name)])
+
+    for text in texts:
+        beliefs = {}
+        for name in languages:
+            losses = [math.log1p(math.exp(-margin(text, bit) * code[name][bit])) for bit in bits]
+            beliefs[name] = math.exp(-len(bits) * np.average(losses, weights=[reliability(name, bit) for bit in bits]))
+        yield max(beliefs, key=beliefs.get), pytest.approx(max(beliefs.values()) / sum(beliefs.values()), abs=1e-3)
+
+
+@pytest.mark.parametrize("piece_bytes, stretch_bytes", [(1 << 20, 1 << 15), (40, 7)])
+def test_predictions_match_a_fit_by_hand_however_texts_are_cut(spark, monkeypatch, piece_bytes, stretch_bytes):
+    monkeypatch.setattr(language_id, "_PIECE_BYTES", piece_bytes)
+    monkeypatch.setattr(language_id, "_STRETCH_BYTES", stretch_bytes)
+    examples = [(speak(name, seed, 1 + seed), name) for name in ("east", "north", "west") for seed in range(12)]
+    texts = [f"{speak('east', seed, 2)}, {speak('west', seed, seed % 4)}!" for seed in range(20, 40)]
+    texts += [speak("north", 50, 60).replace(" ", ""), *(text for _, text in odd_rows()[3:7])]
+    model = fit_identifier(small_table(spark, examples, "text string, lang string"))
+    found = identify(documents(spark, enumerate(texts)), model).orderBy("doc_id").select("lang_pred", "score")
+    assert list(map(tuple, found.collect())) == list(by_hand(examples, texts))
+
+
+def test_in_a_tie_the_first_language_in_the_alphabet_wins(spark):
+    model = fit_identifier(small_table(spark, [("same words", "b"), ("same words", "a")], "text string, lang string"))
+    found = identify(documents(spark, [(1, "same")]), model)
+    assert found.select("lang_pred", "score", "runner_up", "ambiguous").first() == ("a", 0.5, "b", True)
+
+
+@pytest.mark.parametrize("count", [2, 4, 9, 300])
 def test_unseen_texts_are_identified(spark, count):
     languages = [f"lang{number}" for number in range(count)]
     rows = [(number, speak(languages[number % count], -number - 1, 12).upper()) for number in range(200)]
