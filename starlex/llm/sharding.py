@@ -1,12 +1,12 @@
 """Place documents on shards by descending a weighted tree of regions, racks and shards.
 
-At each level every child draws an exponential time from a hash of the key and its own name, at a rate
-equal to its weight, and the earliest wins. A child's draw does not depend on its siblings, so changing a
-weight moves rows only into or out of the subtrees whose weights change. This is the straw bucket of
-Weil et al., "CRUSH: Controlled, Scalable, Decentralized Placement of Replicated Data" (SC 2006).
+At each level every child has an exponential draw, at a rate equal to its weight, and the key descends into the
+child with the earliest, as in the straw buckets of Weil et al., "CRUSH: Controlled, Scalable, Decentralized
+Placement of Replicated Data" (SC 2006). A shard draws from a hash of the key and its own place in the tree.
+A rack or region takes the earliest draw below it, which is exponential at the rate of its whole weight.
 
-A tree may plan for shards that are not in service yet. A key that lands on one draws again from the
-root, so putting a planned shard into service moves rows into that shard and nowhere else.
+So a subtree's draw changes only if a weight inside it does. Reweighting, adding or retiring a shard moves rows
+into or out of that shard, and never between two subtrees whose weights stayed.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _LEVELS = ("region", "rack", "number")
 
 @dataclass(frozen=True)
 class Shard:
-    """A leaf of the tree. A rack weighs as much as its shards, and a region as much as its racks."""
+    """A leaf of the tree. A rack weighs as much as its shards in service, and a region as much as its racks."""
 
     number: int
     region: str
@@ -50,18 +50,12 @@ def planned_tree(in_service: int, regions: int = 4, racks: int = 4, per_rack: in
 def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
     """The number of the shard that holds each key. Only the key's text form and the tree decide."""
     shards = list(tree)
-    serving = [shard.number for shard in shards if shard.in_service]
+    serving = [shard for shard in shards if shard.in_service]
     if not serving or min(shard.weight for shard in shards) <= 0 or len({s.number for s in shards}) < len(shards):
         raise ValueError("A tree needs distinct shard numbers, positive weights and a shard in service.")
 
     def place(hashes: pa.Array) -> pa.Array:
-        keys = np.array(hashes).view(np.uint64)
-        numbers, waiting = np.zeros(len(keys), np.int32), np.arange(len(keys))
-        while len(waiting):
-            numbers[waiting] = _descend(shards, keys[waiting])
-            waiting = waiting[~np.isin(numbers[waiting], serving)]
-            keys[waiting] = mix(keys[waiting] + GOLDEN)
-        return pa.array(numbers)
+        return pa.array(_draw(serving, np.asarray(hashes).view(np.uint64))[1])
 
     return F.arrow_udf(place, "int")(F.xxhash64(key.cast("string")))
 
@@ -84,19 +78,16 @@ def write_shards(docs: DataFrame, tree: Sequence[Shard], folder: str, key: str =
     assign_shards(docs, tree, key).hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
 
 
-def _descend(shards: list[Shard], keys: np.ndarray, path: tuple = ()) -> np.ndarray:
-    """The shard that each key reaches from the node at ``path``, under which ``shards`` lie."""
+def _draw(shards: list[Shard], keys: np.ndarray, path: tuple = ()) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, the draw of the node at ``path``, under which ``shards`` lie, and the shard that it leads to."""
     if len(path) == len(_LEVELS):
-        return np.full(len(keys), shards[0].number)
+        uniform = ((mix(keys ^ np.uint64(stable_hash(repr(path).encode()))) >> np.uint64(12)) + 0.5) / 2.0**52
+        return -np.log(uniform) / shards[0].weight, np.full(len(keys), shards[0].number, np.int32)
     children: dict[object, list[Shard]] = {}
     for shard in shards:
         children.setdefault(getattr(shard, _LEVELS[len(path)]), []).append(shard)
-    seeds = np.array([stable_hash(repr((*path, name)).encode()) for name in children], np.uint64)
-    weights = np.array([sum(shard.weight for shard in below) for below in children.values()])
-    uniform = ((mix(keys[:, None] ^ seeds) >> np.uint64(12)) + 0.5) / 2.0**52
-    winners = (-np.log(uniform) / weights).argmin(axis=1)
-    numbers = np.zeros(len(keys), np.int32)
-    for child, (name, below) in enumerate(children.items()):
-        if len(won := np.flatnonzero(winners == child)):
-            numbers[won] = _descend(below, keys[won], (*path, name))
-    return numbers
+    earliest, reached = np.full(len(keys), np.inf), np.zeros(len(keys), np.int32)
+    for name in sorted(children):
+        draws, numbers = _draw(children[name], keys, (*path, name))
+        earliest, reached = np.minimum(draws, earliest), np.where(draws < earliest, numbers, reached)
+    return earliest, reached

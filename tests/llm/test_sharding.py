@@ -1,17 +1,34 @@
+import math
 from collections import Counter
 from dataclasses import replace
+from operator import attrgetter
 
 import pytest
 from pyspark.sql import functions as F
 
+from starlex.llm.arrays import stable_hash
 from starlex.llm.sharding import Shard, assign_shards, planned_tree, shard_of, write_shards
-from tests.llm.corpus import assert_passed_through, bag, documents, odd_rows
+from tests.llm.corpus import assert_passed_through, bag, documents, mix, odd_rows
 
 
 def placements(spark, *trees):
     return spark.range(30_000).select(*(shard_of(F.col("id"), tree) for tree in trees)).collect()
 
 
+def by_hand(key_hash, tree):
+    """Go to the region with the earliest draw, there to the rack with the earliest, and there to the shard."""
+
+    def draw(shard):
+        seed = stable_hash(repr((shard.region, shard.rack, shard.number)).encode())
+        return -math.log(((mix(key_hash ^ seed) >> 12) + 0.5) / 2**52) / shard.weight
+
+    below = [shard for shard in tree if shard.in_service]
+    for level in map(attrgetter, ("region", "rack", "number")):
+        children = [[shard for shard in below if level(shard) == name] for name in set(map(level, below))]
+        below = min(children, key=lambda child: min(map(draw, child)))
+    return below[0].number
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     counts = (1, 2, 15, 16, 17, 40, 41)
     rows = placements(spark, *map(planned_tree, counts))
@@ -33,6 +50,22 @@ def test_shares_follow_weights_and_movement_stays_on_the_changed_path(spark):
         assert (before.region, before.rack) != (after.region, after.rack) or after.number == 0
 
 
+@pytest.mark.parametrize("change", [{"weight": 3.0}, {"weight": 0.5}, {"in_service": False}])
+def test_in_a_tree_with_vacancies_rows_move_only_into_or_out_of_the_changed_shard(spark, change):
+    first, *others = planned_tree(40)
+    rows = placements(spark, [first, *others], [replace(first, **change), *others])
+    moved, weight = [row for row in rows if row[0] != row[1]], change.get("weight", 0)
+    assert {row[weight > 1] for row in moved} == {0}
+    assert len(moved) / len(rows) == pytest.approx(abs(weight / (39 + weight) - 1 / 40), abs=0.004)
+
+
+def test_placement_matches_a_descent_by_hand(spark):
+    tree = [replace(shard, weight=1 + shard.number % 3) for shard in planned_tree(40)]
+    docs = documents(spark, odd_rows() + [(number, None) for number in range(300)])
+    found = docs.select(F.xxhash64(F.col("doc_id").cast("string")), shard_of(F.col("doc_id"), tree[::-1])).collect()
+    assert all(shard == by_hand(key_hash, tree) for key_hash, shard in found)
+
+
 def test_slots_are_gapless_and_do_not_depend_on_the_layout(spark):
     docs = documents(spark, odd_rows() + [(number, "x") for number in range(200)] + [(5, "hot")] * 100)
     placed = assign_shards(docs, planned_tree(5), ties=["text"], stripes=7)
