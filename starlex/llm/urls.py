@@ -1,39 +1,37 @@
 """Judge web pages by their address: explicit rules first, then a weighted vocabulary.
 
-One Aho-Corasick automaton finds all terms in a single pass over the address. One strict term rejects
-it, and so do several different soft terms whose weights add up.
+Rules are matched in the JVM, by one lookup for each depth of domain that they name, so a blocklist of millions
+costs a row no more than a handful of rules. One Aho-Corasick automaton then finds all terms in a single pass over
+a whole batch of addresses. One strict term rejects an address, and so do several different soft terms whose
+weights add up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+import csv
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import astuple, dataclass
+from importlib.resources import files
 from urllib.parse import unquote
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlex.llm.frames import named, over_texts, unused_name, with_fields
-
-# Terms that mark adult, gambling, drug-selling or malicious sites on their own.
-STRICT_TERMS = (
-    "camgirl", "camgirls", "casino", "casinos", "cialis", "hentai", "keygen", "porn", "porno", "pornography",
-    "sportsbook", "viagra", "warez", "xxx",
-)
-
-# Terms that are harmless alone, with the weight that each adds beside another.
-SOFT_TERMS = {
-    "ads": 0.5, "adult": 1.0, "bet": 1.0, "bets": 1.0, "betting": 1.0, "bonus": 0.5, "cams": 0.75, "cheap": 0.5,
-    "click": 0.5, "crack": 0.75, "dating": 0.5, "escort": 1.0, "farm": 0.25, "free": 0.25, "hot": 0.25,
-    "jackpot": 1.0, "loans": 0.5, "nude": 1.0, "payday": 0.75, "pharmacy": 0.5, "pills": 0.75, "poker": 0.75,
-    "replica": 0.75, "sex": 1.0, "slots": 0.75, "spam": 1.0, "torrent": 0.75, "track": 0.5, "win": 0.25, "x": 0.25,
-}
+from starlex.llm import frames
+from starlex.llm.arrays import distinct
+from starlex.llm.frames import named, over_texts, with_fields
+from starlex.runtime import small_table, stored
 
 _ADDRESS = r"(?s)://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_JUDGEMENT = "rule string, strict_terms array<string>, soft_terms array<string>, soft_weight double, verdict string"
+_RULES = "verdict string, host string, path string"
+_TERMS = "strict_terms array<string>, soft_terms array<string>, soft_weight double"
+_RESULTS = ("host", "path", "rule", "strict_terms", "soft_terms", "soft_weight", "verdict")
+_RULE_BYTES = 96
 
 
 @dataclass(frozen=True)
@@ -53,66 +51,120 @@ class Rule:
 class Vocabulary:
     """Lower-case terms. ``soft_count`` different soft ones with a total weight of ``soft_weight`` reject."""
 
-    strict: Sequence[str] = STRICT_TERMS
-    soft: Mapping[str, float] = field(default_factory=lambda: dict(SOFT_TERMS))
+    strict: Sequence[str]
+    soft: Mapping[str, float]
     soft_count: int = 2
     soft_weight: float = 1.0
 
+    @classmethod
+    def standard(cls) -> Vocabulary:
+        """The table that comes with the package: terms of adult, gambling, drug-selling, piracy and fraud sites."""
+        rows = csv.DictReader(files(__package__).joinpath("url_terms.tsv").read_text().splitlines(), delimiter="\t")
+        return cls._of((row["term"], row["strict"] == "true", float(row["weight"])) for row in rows)
+
+    @classmethod
+    def from_table(cls, terms: DataFrame) -> Vocabulary:
+        """The vocabulary in a table of ``term``, ``strict`` and ``weight``, which must be small enough to broadcast.
+
+        Case and surrounding blanks do not matter, and rows without a term are skipped. A term that is listed
+        twice is strict if either row says so, and has the higher weight; a missing weight is 0.
+        """
+        term = F.lower(F.trim(F.regexp_replace("term", r"\s", " "))).alias("term")
+        merged = terms.groupBy(term).agg(F.bool_or("strict"), F.max(F.col("weight").cast("double"))).where("term != ''")
+        if (merged.agg(F.sum(F.octet_length("term") + 8)).first()[0] or 0) > frames.MAX_BROADCAST_BYTES:
+            raise ValueError("These terms are too many to send to every task; give whole hosts as rules instead.")
+        return cls._of(merged.collect())
+
+    @classmethod
+    def _of(cls, rows: Iterable[tuple[str, bool | None, float | None]]) -> Vocabulary:
+        rows = sorted(rows)
+        soft = {term: weight or 0.0 for term, strict, weight in rows if not strict}
+        return cls([term for term, strict, _ in rows if strict], soft)
+
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
     return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), _ADDRESS, 1), _CAPITALS, _CAPITALS.lower())
 
 
+def path_of(url: Column) -> Column:
+    """What follows the host up to ``?`` or ``#``; else empty."""
+    return F.regexp_extract(F.coalesce(url, F.lit("")), _ADDRESS, 2)
+
+
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary = Vocabulary(), url: str = "url"
+    pages: DataFrame, rules: Sequence[Rule] | DataFrame = (), vocabulary: Vocabulary | None = None, url: str = "url"
 ) -> DataFrame:
     """Add ``host``, ``path``, the fitting ``rule``, the terms found, their ``soft_weight`` and a ``verdict``.
 
-    The longest fitting rule decides; of equally long ones the longer host, and then blocking. Without a rule
-    the vocabulary decides. It reads the whole address, percent-decoded, and counts a term only where no
-    letter touches it, so ``essex`` is not ``sex``.
+    ``rules`` may be a table of ``verdict``, ``host`` and ``path``, of which incomplete rows are ignored. The
+    longest fitting rule decides; of equally long ones the longer host, and then blocking. Without a rule the
+    vocabulary decides, by default the standard one. It reads the whole address, percent-decoded, and counts a
+    term only where no letter touches it, so ``essex`` is not ``sex``. A weight exactly at the limit rejects.
 
     A null or empty address, or one without ``://``, has an empty host and path, and so no rule. A null one is
     allowed, and a long one is read whole. Rows are judged one by one: repeated ones stay, and an empty table
     stays empty. Other columns pass through, unless they have the name of a result.
     """
-    by_host: dict[str, list[Rule]] = {}
-    for rule in rules:
-        by_host.setdefault(rule.host, []).append(rule)
-    deepest = max((host.count(".") + 1 for host in by_host), default=0)
+    vocabulary = vocabulary or Vocabulary.standard()
+    rules = rules if isinstance(rules, DataFrame) else small_table(pages.sparkSession, map(astuple, rules), _RULES)
+    parsed = pages.select(
+        F.struct(*map(named, pages.columns)).alias("row"),
+        host_of(named(url)).alias("host"),
+        path_of(named(url)).alias("path"),
+    )
+    judged = with_fields(_with_rule(parsed, rules), _terms(F.col("row")[url], vocabulary))
+    several = (F.size("soft_terms") >= vocabulary.soft_count) & (F.col("soft_weight") >= vocabulary.soft_weight)
+    by_terms = F.when((F.size("strict_terms") > 0) | several, "block").otherwise("allow")
+    judged = judged.withColumns({"rule": F.col("best.name"), "verdict": F.coalesce("best.verdict", by_terms)})
+    others = (name for name in pages.columns if name.lower() not in _RESULTS)
+    return judged.select(*(F.col("row")[name].alias(name) for name in others), *_RESULTS)
+
+
+def _with_rule(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``best`` fitting rule. Rules too many to broadcast are stored, so that a skewed join can be split."""
+    rules = rules.where("verdict in ('allow', 'block') and host != '' and path is not null")
+    name, depth = F.concat("host", "path"), F.size(F.split("host", r"\."))
+    depths, size = rules.agg(F.collect_set(depth), F.sum(2 * F.octet_length(name) + _RULE_BYTES)).first()
+    by_precedence = F.struct(F.length(name), F.length("host"), "verdict", "path", name.alias("name"))
+    by_domain = rules.groupBy(F.col("host").alias("domain")).agg(F.collect_set(by_precedence).alias("rules"))
+    by_domain = F.broadcast(by_domain) if (size or 0) <= frames.MAX_BROADCAST_BYTES else stored(by_domain, "url-rules")
+
+    fitting = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule["path"])))
+    pages = pages.withColumn("best", F.lit(None))
+    for labels in depths or [1]:
+        joined = pages.withColumn("domain", F.substring_index("host", ".", -labels)).join(by_domain, "domain", "left")
+        pages = joined.withColumn("best", F.greatest("best", fitting)).drop("domain", "rules")
+    return pages
+
+
+def _terms(address: Column, vocabulary: Vocabulary) -> Column:
+    """The different strict and soft terms of an address in alphabetical order, and the weight of the soft ones."""
+    terms = sorted({*vocabulary.strict, *vocabulary.soft})
+    names, sizes = pa.array(terms, pa.string()), np.array(list(map(len, terms)), np.int64)
+    is_strict, weights = np.isin(terms, list(vocabulary.strict)), np.array([vocabulary.soft.get(t, 0.0) for t in terms])
     automaton = ahocorasick.Automaton()
-    for term in (*vocabulary.strict, *vocabulary.soft):
-        automaton.add_word(term, term)
+    for number, term in enumerate(terms):
+        automaton.add_word(term, number)
     automaton.make_automaton()
-    strict = frozenset(vocabulary.strict)
-
-    def judge_one(address: str | None, host: str, path: str) -> tuple:
-        labels = host.rsplit(".", deepest)
-        domains = (".".join(labels[first:]) for first in range(len(labels)))
-        fitting = [rule for domain in domains for rule in by_host.get(domain, ()) if path.startswith(rule.path)]
-        rule = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
-        terms = set(_whole_terms(automaton, unquote(address or "").lower()))
-        hard, soft = sorted(terms & strict), sorted(terms - strict)
-        weight = float(sum(vocabulary.soft[term] for term in soft))
-        rejected = hard or (len(soft) >= vocabulary.soft_count and weight >= vocabulary.soft_weight)
-        verdict = rule.verdict if rule else "block" if rejected else "allow"
-        return rule and rule.host + rule.path, hard, soft, weight, verdict
-
-    def judge(*columns: pa.Array) -> dict:
-        judged = zip(*map(judge_one, *(column.to_pylist() for column in columns)), strict=True)
-        return dict(zip(("rule", "strict_terms", "soft_terms", "soft_weight", "verdict"), judged, strict=True))
-
-    spare = unused_name(pages, "address")
-    host, path = (F.regexp_extract(F.coalesce(spare, F.lit("")), _ADDRESS, group) for group in (1, 2))
-    parsed = pages.withColumn(spare, named(url))
-    parsed = parsed.withColumns({"host": F.translate(host, _CAPITALS, _CAPITALS.lower()), "path": path})
-    return with_fields(parsed, over_texts(judge, _JUDGEMENT)(spare, "host", "path")).drop(spare)
-
-
-def _whole_terms(automaton: ahocorasick.Automaton, address: str) -> Iterator[str]:
-    """The matches that have no letter directly before or after them."""
-    for last, term in automaton.iter(address) if len(automaton) else ():
-        before = last - len(term)
-        if not (before >= 0 and address[before].isalpha()) and not address[last + 1 : last + 2].isalpha():
-            yield term
+
+    def search(addresses: pa.Array) -> dict:
+        # The batch becomes one text with a line for each address, so line feeds inside an address become blanks.
+        lines = pc.replace_substring_regex(addresses.fill_null(""), r"\n|%0[Aa]", " ")
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), "\n")[0].as_py()
+        text = unquote(f"\n{joined}\n").lower()
+        characters = np.frombuffer(text.encode("utf-32-le"), "<U1")
+        last, term = np.fromiter(automaton.iter(text) if terms else (), (np.int64, 2)).T
+        whole = ~np.char.isalpha(characters[last - sizes[term]]) & ~np.char.isalpha(characters[last + 1])
+        found = distinct((np.searchsorted(np.flatnonzero(characters == "\n"), last[whole]) - 1 << 32) + term[whole])
+        row, term = found >> 32, found & 0xFFFFFFFF
+
+        def listed(chosen: np.ndarray) -> pa.Array:
+            bounds = np.searchsorted(row[chosen], np.arange(len(lines) + 1)).astype(np.int32)
+            return pa.ListArray.from_arrays(bounds, names.take(term[chosen]))
+
+        soft = ~is_strict[term]
+        weight = np.bincount(row[soft], weights[term[soft]], len(lines))
+        return {"strict_terms": listed(~soft), "soft_terms": listed(soft), "soft_weight": weight}
+
+    return over_texts(search, _TERMS)(F.make_valid_utf8(address))

@@ -1,5 +1,14 @@
+import random
+import re
+from dataclasses import astuple
+from urllib.parse import unquote
+
+import pytest
+
+from starlex.llm import frames
 from starlex.llm.queries import URL_RULES
 from starlex.llm.urls import Rule, Vocabulary, judge_urls
+from starlex.runtime import small_table
 from tests.llm.corpus import assert_passed_through, documents
 
 # Made-up addresses, with the host, path, rule and verdict that each should get.
@@ -16,8 +25,8 @@ CASES = [
     ("http://example.org/%43asino2", "example.org", "/%43asino2", None, "block"),
     ("http://essex.example.org/adultery", "essex.example.org", "/adultery", None, "allow"),
     ("http://adult.example.org/adult/adult", "adult.example.org", "/adult/adult", None, "allow"),
-    ("http://cheap-pills.example.org/", "cheap-pills.example.org", "/", None, "block"),
-    ("http://ads.example.org/click", "ads.example.org", "/click", None, "block"),
+    ("http://payday-loans.example.org/", "payday-loans.example.org", "/", None, "block"),
+    ("http://odds.example.org/bonus", "odds.example.org", "/bonus", None, "block"),
     ("http://free.example.org/hot", "free.example.org", "/hot", None, "allow"),
     ("a://É.example/b\nc://d", "É.example", "/b\nc://d", None, "allow"),
     ("http://example.org/" + "a/" * 100_000 + "xxx", "example.org", "/" + "a/" * 100_000 + "xxx", None, "block"),
@@ -28,6 +37,48 @@ CASES = [
 ]
 
 
+def by_hand(url, rules, vocabulary):
+    """The results for one address, from trying every rule, and every term at every place."""
+    host, path = re.search(r"(?s)(?:://|\Z)([^/?#]*)([^?#]*)", url or "").groups()
+    host, text = host.encode().lower().decode(), f" {unquote(url or '').lower()} "
+    fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    rule = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), default=None)
+
+    def stands_alone(term):
+        places = (place for place in range(len(text)) if text.startswith(term, place))
+        return any(not text[place - 1].isalpha() and not text[place + len(term)].isalpha() for place in places)
+
+    strict, soft = (sorted(filter(stands_alone, terms)) for terms in (vocabulary.strict, vocabulary.soft))
+    weight = sum(vocabulary.soft[term] for term in soft)
+    verdict = rule.verdict if rule else "block" if strict or (len(soft) >= 2 and weight >= 1) else "allow"
+    return host, path, rule and rule.host + rule.path, strict, soft, weight, verdict
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, -1])
+def test_generated_addresses_match_a_naive_search(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    draw, words = random.Random(0), ["sex", "SEXY", "bet", "bets", "free", "hot", "xxx", "porn", "es", "%62et", "odds"]
+    bits = [*words, *"-./_?#%7éİ\n\0😀", "%0A", "%C3", "%A9", "://", "en/", "de/"]
+
+    def address():
+        host = ".".join([*draw.choices([*words, "example"], k=draw.randrange(3)), draw.choice(["net", "ORG", "com"])])
+        return draw.choice(["http://"] * 5 + [""]) + host + "/" + "".join(draw.choices(bits, k=draw.randrange(9)))
+
+    urls = [address() for _ in range(1500)] + [None, ""]
+    rules = [*URL_RULES, Rule("allow", "bet.net"), Rule("block", "net", "/en/de/"), Rule("allow", "es.bet.com", "")]
+    incomplete = [("block", None, "/"), ("block", "com", None), (None, "com", "/")]
+    table = small_table(spark, [*map(astuple, rules * 2), *incomplete], "verdict string, host string, path string")
+    found = judge_urls(documents(spark, enumerate(urls)), table, url="text").orderBy("doc_id").collect()
+    vocabulary = Vocabulary.standard()
+    assert [row[-7:] for row in found] == [by_hand(url, rules, vocabulary) for url in urls]
+
+
+def test_a_vocabulary_is_read_from_an_untidy_table(spark):
+    rows = [(" Vorp ", True, None), ("vorp", False, 1.0), ("glim", None, 0.5), ("GLIM", False, 0.75), (None, True, 1.0)]
+    terms = small_table(spark, [*rows, ("", True, 1.0), ("zub", False, None)], "term string, strict boolean, weight double")
+    assert Vocabulary.from_table(terms) == Vocabulary(["vorp"], {"glim": 0.75, "zub": 0.0})
+
+
 def test_rules_come_first_and_then_the_vocabulary(spark):
     judged = judge_urls(documents(spark, [(n, case[0]) for n, case in enumerate(CASES)]), URL_RULES, url="text")
     found = judged.orderBy("doc_id").select("text", "host", "path", "rule", "verdict").collect()
