@@ -13,18 +13,22 @@ Set Similarity Join" (VLDB 2017):
 
 Pairs of documents are never emitted: a comparison yields each class's number of links and one edge.
 Shingles are compared by 64-bit hashes.
+
+Components need far fewer comparisons than link counts do, so they are found in rounds. At first a crowded tile
+meets only a few partners. The classes whose comparisons were put off are then tiled again by the components found
+so far, and tiles of one component are never paired. The last round puts nothing off, so no link is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,15 +49,20 @@ from starlex.llm.arrays import (
 )
 from starlex.llm.blocks import BLOCK_BYTES, Blocks, HashCounts
 from starlex.llm.components import connected_components
-from starlex.llm.frames import arrow_schema, named, settled, unused_name
+from starlex.llm.frames import arrow_schema, looked_up, named, settled, unused_name
+from starlex.runtime import small_table, stored
 
 _PROFILES = "size long, signature binary, family long, shingles binary"
-_ENTRIES = "shingle long, size long, position long, tile long, load long"
+_ENTRIES = "shingle long, size long, position long, tile long, load long, component long"
 _TILE_PAIRS = "light long, heavy long"
 _LINKS = "node long, root long, links long"
 
 _STEP = 1 << 19
 
+# How many partners each tile is sure to meet in each round; None is all of them.
+_PARTNERS = (4, 32, None)
+_ENTRIES_PER_PARTNER = 32
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -81,25 +90,32 @@ class JoinSettings:
         return -(-self.percent * size // 100)
 
 
-def link_documents(
+def group_documents(
     docs: DataFrame, settings: JoinSettings = JoinSettings(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row per document: ``key``, ``n_shingles``, ``n_links`` and ``component_id``.
+    """One row per document: ``key``, ``n_shingles`` and ``component_id``.
 
-    ``n_links`` counts the other rows that it links with, and ``component_id`` is the smallest key that
-    links lead to, its own included. Words are split at ASCII white space, with A to Z in lower case.
+    ``component_id`` is the smallest key that links lead to, its own included. Words are split at ASCII white
+    space, with A to Z in lower case.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has none and links with
     nothing; a long one is used whole. A similarity exactly at the threshold links. Every row is a document
     of its own, so repeated rows link with each other. A null key sorts last. An empty table gives an empty
     result, and columns other than ``key`` and ``text`` are not read.
     """
-    return _linked(docs, settings, key, text).select(
-        F.col("identity.key").alias(key),
-        F.col("size").alias("n_shingles"),
-        F.col("links").alias("n_links"),
-        F.col("least.key").alias("component_id"),
-    )
+    linked = _linked(docs, settings, key, text, _PARTNERS)
+    return linked.select("identity.key", "size", "least.key").toDF(key, "n_shingles", "component_id")
+
+
+def link_documents(
+    docs: DataFrame, settings: JoinSettings = JoinSettings(), key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``group_documents`` with ``n_links``, the number of other rows that a document links with.
+
+    Counting takes every comparison, so its work grows with the square of the different texts in one group.
+    """
+    linked = _linked(docs, settings, key, text, [None])
+    return linked.select("identity.key", "size", "links", "least.key").toDF(key, "n_shingles", "n_links", "component_id")
 
 
 def drop_near_duplicates(
@@ -109,13 +125,16 @@ def drop_near_duplicates(
 
     Equal keys are decided by a hash of the text, and rows equal in key and text are kept once. Such rows
     are thinned in each task before the shuffle, so that a much repeated one does not load a single task.
+    Null, empty and blank texts link with nothing, so they stay. A long text is used whole, a similarity exactly at
+    the threshold links, and an empty table stays empty. The other columns may have any names.
     """
 
     def address(identity: Column) -> Column:
         return F.struct(F.xxhash64(identity["key"]).alias("key"), identity["text"].alias("text"))
 
     spare = unused_name(docs, "address")
-    kept = _linked(docs, settings, key, text).where("identity = least").select(address(F.col("identity")).alias(spare))
+    firsts = _linked(docs, settings, key, text, _PARTNERS).where("identity = least")
+    kept = firsts.select(address(F.col("identity")).alias(spare))
     addressed = docs.withColumn(spare, address(_identity(key, text)))
     return addressed.dropDuplicates([spare]).join(kept.distinct(), spare, "semi").drop(spare)
 
@@ -125,8 +144,8 @@ def _identity(key: str, text: str) -> Column:
     return F.struct(named(key).isNull().alias("missing"), named(key).alias("key"), F.xxhash64(named(text)).alias("text"))
 
 
-def _linked(docs: DataFrame, settings: JoinSettings, key: str, text: str) -> DataFrame:
-    """Each document's identity, size and links, and the least identity in its component."""
+def _linked(docs: DataFrame, settings: JoinSettings, key: str, text: str, rounds: Sequence[int | None]) -> DataFrame:
+    """Each document's identity and size, the least identity in its component, and the links that were looked at."""
     narrow = docs.select(_identity(key, text).alias("identity"), named(text).alias("text"))
     blocks = Blocks.deal(narrow, "identity", "text", settings.block_bytes)
     profiles = settled(_profiles(blocks, settings), "shingle-sets")
@@ -138,13 +157,13 @@ def _linked(docs: DataFrame, settings: JoinSettings, key: str, text: str) -> Dat
     )
     shared = (F.length("shingles") / 8).cast("long")
     classes = settled(classes.withColumns({"node": F.monotonically_increasing_id(), "shared": shared}), "set-classes")
-    links = settled(_class_links(classes, blocks, settings), "class-links")
+    links, roots = _compared_in_rounds(classes, blocks, settings, rounds)
 
     within = 100 * F.col("shared") >= settings.percent * (2 * F.col("size") - F.col("shared"))
     own_links = F.when(within, F.col("copies") - 1).otherwise(0)
     connected = (
         classes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(links), "node", "left")
+        .join(roots, "node", "left")
         .select(
             "signature",
             "least",
@@ -204,43 +223,94 @@ def _profiles(blocks: Blocks, settings: JoinSettings) -> DataFrame:
     return blocks.answered(counts, profile, struct).select("rest.identity", "size", "signature", "family", "shingles")
 
 
-def _class_links(classes: DataFrame, blocks: Blocks, settings: JoinSettings) -> DataFrame:
-    """For each comparison of tiles and each class with a link there: its links, and a class that it reaches."""
-    entry_schema, pair_schema, link_schema = map(arrow_schema, (_ENTRIES, _TILE_PAIRS, _LINKS))
+def _compared_in_rounds(
+    classes: DataFrame, blocks: Blocks, settings: JoinSettings, rounds: Sequence[int | None]
+) -> tuple[DataFrame, DataFrame]:
+    """The links found in all rounds, and ``(node, root)`` for each class that is not the first of its component."""
+    waiting = classes.withColumn("component", F.lit(None).cast("long"))
+    links = small_table(classes.sparkSession, [], _LINKS)
+    roots = links.drop("links")
+    for partners in rounds:
+        tiles = settled(_tiles(waiting, settings), "tiles")
+        pairs = _tile_pairs(tiles, blocks, settings, partners)
+        pairs = settled(_scheduled(pairs, partners), "tile-pairs") if partners else pairs.withColumn("due", F.lit(True))
+        found = settled(_class_links(pairs.where("due"), tiles, settings), "class-links")
+        links, roots = links.union(found), connected_components(roots.union(found.drop("links")))
+        put_off = pairs.where("not due").select(F.explode(F.array("light", "heavy")).alias("tile"))
+        if put_off.isEmpty():
+            break
+        nodes = tiles.join(put_off.distinct(), "tile", "semi").select(F.explode("sets.node").alias("node"))
+        waiting = _by_component(classes.join(nodes.join(roots, "node", "left"), "node"), settings)
+    return links, roots
+
+
+def _by_component(classes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Make each component that is worth tiles of its own a family. The other classes keep their families."""
+    rooted = settled(classes.withColumn("root", F.coalesce("root", "node")), "waiting-classes")
+    large = stored(rooted.groupBy("root").agg(_tiles_needed(settings)).where("tiles >= 0.25"), "large-components")
+    marked = looked_up(rooted, large.select("root", F.col("root").alias("component")), "root", 32 * large.count())
+    return settled(marked.withColumn("family", F.coalesce("component", "family")), "waiting-classes")
+
+
+def _tile_pairs(tiles: DataFrame, blocks: Blocks, settings: JoinSettings, partners: int | None) -> DataFrame:
+    """The different rows of ``_candidate_tiles`` over the whole index."""
+    entry_schema, pair_schema = arrow_schema(_ENTRIES), arrow_schema(_TILE_PAIRS)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch(_prefix_entries(batch, settings), entry_schema)
 
     def probe(entries: pa.Table) -> pa.Table:
-        pairs = [pa.table(found, schema=pair_schema) for found in _candidate_tiles(entries, settings)]
+        pairs = [pa.table(found, schema=pair_schema) for found in _candidate_tiles(entries, settings, partners)]
         return pa.concat_tables([pair_schema.empty_table(), *pairs])
 
+    entries = tiles.mapInArrow(index, _ENTRIES).withColumn("bucket", F.pmod("shingle", F.lit(blocks.count)).cast("int"))
+    return blocks.grouped(entries, "bucket").applyInArrow(probe, _TILE_PAIRS).distinct()
+
+
+def _scheduled(pairs: DataFrame, partners: int) -> DataFrame:
+    """Mark as ``due`` the pairs that are among the first ``partners`` of either of their tiles, in a hash order."""
+    ends = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("light", "heavy"))))
+    turn = F.row_number().over(Window.partitionBy("tile").orderBy(F.xxhash64("light", "heavy")))
+    marked = ends.withColumn("due", (turn <= partners) & (F.col("light") != F.col("heavy")))
+    return marked.groupBy("light", "heavy").agg(F.max("due").alias("due"))
+
+
+def _class_links(pairs: DataFrame, tiles: DataFrame, settings: JoinSettings) -> DataFrame:
+    """For each comparison of tiles and each class with a link there: its links, and a class that it reaches."""
+    schema = arrow_schema(_LINKS)
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(_Tile.each(batch["left"]), _Tile.each(batch["right"]), strict=True)
-            found = [_compare(left, right if len(right.nodes) else left, settings) for left, right in pairs]
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), schema=link_schema)
+            sides = zip(_Tile.each(batch["left"]), _Tile.each(batch["right"]), strict=True)
+            found = [_compare(left, right if len(right.nodes) else left, settings) for left, right in sides]
+            yield pa.record_batch(list(np.concatenate(found, axis=1)), schema=schema)
 
-    tiles = settled(_tiles(classes, settings), "tiles")
-    entries = tiles.mapInArrow(index, _ENTRIES).withColumn("bucket", F.pmod("shingle", F.lit(blocks.count)).cast("int"))
-    pairs = blocks.grouped(entries, "bucket").applyInArrow(probe, _TILE_PAIRS).distinct()
     across = pairs.join(tiles.select(F.col("tile").alias("light"), F.col("sets").alias("left")), "light").join(
         tiles.select(F.col("tile").alias("heavy"), F.col("sets").alias("right")), "heavy"
     )
-    within = tiles.where(F.size("sets") > 1).select("sets", F.slice("sets", 1, 0))
+    within = tiles.where((F.size("sets") > 1) & ~F.col("united")).select("sets", F.slice("sets", 1, 0))
     return across.select("left", "right").union(within).mapInArrow(verify, _LINKS)
 
 
+def _tiles_needed(settings: JoinSettings) -> Column:
+    return F.greatest(F.count("*") / settings.tile_classes, F.sum("shared") / settings.tile_shingles).alias("tiles")
+
+
 def _tiles(classes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Gather each family's classes into as many rows as it takes to keep every row small."""
-    needed = F.greatest(F.count("*") / settings.tile_classes, F.sum("shared") / settings.tile_shingles)
-    families = classes.groupBy("family").agg(F.ceil(needed).alias("tiles"))
-    # Grouping by one derived key forces a new shuffle; by family and salt, the join's would be kept.
-    salted = F.xxhash64("family", F.pmod(F.xxhash64("signature"), F.col("tiles")))
-    sets = F.collect_list(F.struct("node", "size", "copies", "shingles")).alias("sets")
-    tiles = classes.join(families, "family").groupBy(salted)
-    return tiles.agg(F.min("node").alias("tile"), F.sum("shared").alias("load"), sets).select("tile", "load", "sets")
+    """Gather each family's classes into as many rows as it takes to keep every row small.
+
+    A tile is ``united`` if its classes are known to be of one ``component``. Any other counts as one of its own.
+    """
+    crowded = stored(classes.groupBy("family").agg(_tiles_needed(settings)).where("tiles > 1"), "crowded-families")
+    sized = looked_up(classes, crowded, "family", 32 * crowded.count())
+    tiles = sized.groupBy("family", "component", F.pmod(F.xxhash64("signature"), F.ceil("tiles"))).agg(
+        F.min("node").alias("tile"),
+        F.sum("shared").alias("load"),
+        F.collect_list(F.struct("node", "size", "copies", "shingles")).alias("sets"),
+    )
+    united, component = F.col("component").isNotNull(), F.coalesce("component", -1 - F.col("tile"))
+    return tiles.select("tile", "load", united.alias("united"), component.alias("component"), "sets")
 
 
 def _prefix_entries(tiles: pa.RecordBatch, settings: JoinSettings) -> dict:
@@ -254,26 +324,49 @@ def _prefix_entries(tiles: pa.RecordBatch, settings: JoinSettings) -> dict:
     shingle, size, position = shingles[spread(bounds[:-1], prefix)], sizes[owner], spread(sizes - shared, prefix)
     order = np.lexsort((position, size, shingle, row))
     kept = order[run_starts(row[order], shingle[order], size[order])]
-    tile, load = (np.asarray(tiles[name])[row[kept]] for name in ("tile", "load"))
-    return {"shingle": shingle[kept], "size": size[kept], "position": position[kept], "tile": tile, "load": load}
+    of_tiles = {name: np.asarray(tiles[name])[row[kept]] for name in ("tile", "load", "component")}
+    return {"shingle": shingle[kept], "size": size[kept], "position": position[kept], **of_tiles}
 
 
-def _candidate_tiles(entries: pa.Table, settings: JoinSettings) -> Iterator[list[np.ndarray]]:
-    """The pairs of tiles that may hold a link, by the index lists of one bucket; the lighter tile is first."""
-    entries = entries.sort_by([(name, "ascending") for name in ("shingle", "size", "position")])
-    shingle, size, position, tile, load = (
-        np.asarray(entries[name]) for name in ("shingle", "size", "position", "tile", "load")
+def _candidate_tiles(entries: pa.Table, settings: JoinSettings, partners: int | None) -> Iterator[list[np.ndarray]]:
+    """The pairs of tiles in different components that may hold a link, by the index lists of one bucket.
+
+    Entries of a list's commonest component never probe each other. With a limit on ``partners``, a list that has
+    many other entries is searched in parts, and each of its tiles is paired with itself as a note to come back.
+    """
+    entries = entries.sort_by([("shingle", "ascending"), ("component", "ascending")])
+    shingle, component, tile = (np.asarray(entries[name]) for name in ("shingle", "component", "tile"))
+    lists, runs = np.cumsum(run_starts(shingle)) - 1, np.cumsum(run_starts(shingle, component)) - 1
+    standing = (np.bincount(runs)[runs] << 32) + runs
+    is_minor = standing < np.maximum.reduceat(standing, np.flatnonzero(run_starts(shingle)))[lists]
+    minors = np.bincount(lists, is_minor).astype(np.int64)[lists]
+    if partners:
+        parts = 1 + minors // (partners * _ENTRIES_PER_PARTNER)
+        yield [distinct(tile[parts > 1])] * 2
+        _, lists = np.unique((lists << 32) + mix(tile.view(np.uint64)).view(np.int64) % parts, return_inverse=True)
+    entries = entries.append_column("list", pa.array(lists))
+    minor, major = entries.filter(is_minor), entries.filter(~is_minor & (minors > 0))
+    yield from _probed(pa.concat_tables([minor, major]), minor, settings)
+    yield from _probed(minor, major, settings)
+
+
+def _probed(probes: pa.Table, index: pa.Table, settings: JoinSettings) -> Iterator[list[np.ndarray]]:
+    """The pairs of tiles, the lighter first, in which a probe meets an indexed set that is no larger than its own."""
+    index = index.sort_by([(name, "ascending") for name in ("list", "size", "position")])
+    entries, indexed, asking = pa.concat_tables([index, probes]), slice(len(index)), slice(len(index), None)
+    lists, size, position, tile, load, component = (
+        np.asarray(entries[name]) for name in ("list", "size", "position", "tile", "load", "component")
     )
     tiles, rank = np.unique(tile, return_inverse=True)
-    in_list, opens_block = np.cumsum(run_starts(shingle)) << 32, run_starts(shingle, size)
+    in_list, opens_block = lists << 32, run_starts(lists[indexed], size[indexed])
     block_starts = np.flatnonzero(opens_block)
-    block_keys, entry_keys = (in_list + size)[block_starts], ((np.cumsum(opens_block) - 1) << 32) + position
+    block_keys, entry_keys = (in_list + size)[block_starts], ((np.cumsum(opens_block) - 1) << 32) + position[indexed]
 
     largest = np.minimum(size, (size - position) * (100 + settings.percent) // settings.percent - size)
-    first_block = np.searchsorted(block_keys, in_list + settings.smallest_partner(size))
-    reached = np.maximum(0, np.searchsorted(block_keys, in_list + largest, "right") - first_block)
+    first_block = np.searchsorted(block_keys, (in_list + settings.smallest_partner(size))[asking])
+    reached = np.maximum(0, np.searchsorted(block_keys, (in_list + largest)[asking], "right") - first_block)
     for part in slices(reached, _STEP):
-        probe = owners(bounds_of(reached[part])) + part.start
+        probe = owners(bounds_of(reached[part])) + part.start + len(index)
         block = spread(first_block[part], reached[part])
         start = block_starts[block]
         last_position = size[start] - settings.overlap(size[probe], size[start])
@@ -282,7 +375,7 @@ def _candidate_tiles(entries: pa.Table, settings: JoinSettings) -> Iterator[list
             one, other = np.repeat(probe[step], before_skip[step]), spread(start[step], before_skip[step])
             swap = (load[one] > load[other]) | ((load[one] == load[other]) & (tile[one] > tile[other]))
             light, heavy = rank[np.where(swap, other, one)], rank[np.where(swap, one, other)]
-            pairs = distinct((light * len(tiles) + heavy)[light != heavy])
+            pairs = distinct((light * len(tiles) + heavy)[component[one] != component[other]])
             yield [tiles[pairs // len(tiles)], tiles[pairs % len(tiles)]]
 
 

@@ -2,8 +2,9 @@ import random
 
 import pytest
 
+from starlex.llm import jaccard
 from starlex.llm.components import connected_components
-from starlex.llm.jaccard import JoinSettings, drop_near_duplicates, link_documents
+from starlex.llm.jaccard import JoinSettings, drop_near_duplicates, group_documents, link_documents
 from starlex.runtime import small_table, stored
 from tests.llm.corpus import assert_passed_through, bag, documents, odd_rows, prose
 
@@ -52,6 +53,25 @@ def test_links_and_components_match_all_pairs(spark, options):
     assert bag(link_documents(documents(spark, rows), options).collect()) == bag(by_hand(rows, options))
 
 
+@pytest.mark.parametrize("options", [JoinSettings(4, 85, tile_classes=3), JoinSettings(1, 75, tile_classes=12)])
+def test_components_found_in_rounds_match_all_pairs(spark, monkeypatch, options):
+    monkeypatch.setattr(jaccard, "_PARTNERS", (1, 2, None))
+    monkeypatch.setattr(jaccard, "_ENTRIES_PER_PARTNER", 3)
+    rows = list(enumerate(drifting_copies(4, 250, 70, 3000) + drifting_copies(5, 150, 9, 12))) + odd_rows()
+    expected = [(key, size, least) for key, size, _, least in by_hand(rows, options)]
+    assert bag(group_documents(documents(spark, rows), options).collect()) == bag(expected)
+
+
+def test_comparisons_grow_with_the_variants_of_a_text_and_not_with_their_square(spark, monkeypatch):
+    draw, words, compared, compare = random.Random(0), prose("original", 300).split(), [], jaccard._class_links
+    monkeypatch.setattr(jaccard, "_class_links", lambda *given: compared.append(given[0].count()) or compare(*given))
+    gaps = [draw.sample(range(300), 3) for _ in range(3200)]
+    rows = [(key, " ".join(word for at, word in enumerate(words) if at not in own)) for key, own in enumerate(gaps)]
+    grouped = group_documents(documents(spark, rows), JoinSettings(tile_classes=16))
+    assert grouped.groupBy("component_id").count().collect() == [(0, 3200)]
+    assert sum(compared) < 6 * 3200 / 16
+
+
 def test_one_document_of_each_group_stays(spark):
     # 1 and 2 share exactly 8 of 10 words; 3 shares only 7 of 11 with either.
     rows = [(2, "a b c d e f g h i"), (1, "a b c d e f g h j"), (3, "a b c d e f g k l"), *odd_rows()]
