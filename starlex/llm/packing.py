@@ -25,7 +25,6 @@ from starlex.llm.token_ids import TextEncoder
 from starlex.runtime import small_table, stored
 
 WINDOW = 1024
-LARGEST_WINDOW = 4096
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PIECES = "start long, length long, doc_tokens long, ids binary"
@@ -81,8 +80,6 @@ def place_pieces(
     order of the columns ``order``; ties take neighbouring places. An empty table stays empty. Other columns
     pass through, unless they have the name of a result.
     """
-    if not 0 < window <= LARGEST_WINDOW:
-        raise ValueError(f"The number of patterns grows with the window's square, so it is at most {LARGEST_WINDOW}.")
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = np.zeros(window + 1, np.int64)
     fitting = F.when(F.col("length").between(1, window), F.col("length"))
@@ -100,13 +97,45 @@ def place_pieces(
     return ranked.join(places, fits).select(ranked["*"], sequence.alias("sequence_id"), places["offset"]).drop(rank)
 
 
-def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded ``ids`` as bytes, ``n_tokens``, and the ``offsets`` where pieces start."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
-    gathered = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts)
+def assemble_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0, key: str = "doc_id") -> DataFrame:
+    """One row per sequence: its padded ``ids`` as bytes, ``n_tokens``, and the ``offsets`` where pieces start.
+
+    ``doc_ids`` and ``starts`` say for each piece which document it comes from, and from where in it.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", named(key).alias("key"), "start", "ids"))).alias("parts")
+    return _sequences(placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts), window, pad_id)
+
+
+def build_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0, key: str = "doc_id") -> DataFrame:
+    """Place the pieces of ``cut_into_pieces`` and assemble them, moving as few ids as possible.
+
+    A full piece is a sequence already, and is numbered where it lies. The others are placed by their lengths
+    alone, and only then fetch their ids. Sequences are numbered from 0 without gaps; an empty table has none.
+    """
+    marks = {"piece": F.monotonically_increasing_id(), "is_full": (F.col("length") == window).cast("int")}
+    pieces = stored(pieces.withColumnRenamed(key, "key").withColumns(marks), "pieces", ["is_full"])
+    serial = F.monotonically_increasing_id()
+    full = pieces.where("is_full = 1").withColumn("serial", serial).withColumn("task", F.shiftright("serial", 33))
+    tasks = sorted(full.groupBy("task").count().collect())
+    firsts = bounds_of([count for _, count in tasks]).tolist()
+    shifts = [(task, first - (task << 33)) for (task, _), first in zip(tasks, firsts, strict=False)]
+    whole = full.join(F.broadcast(small_table(pieces.sparkSession, shifts, "task long, shift long")), "task").select(
+        (F.col("serial") + F.col("shift")).alias("sequence_id"),
+        F.col("length").alias("n_tokens"),
+        F.array(F.struct(F.lit(0).cast("long").alias("offset"), "key", "start", "ids")).alias("parts"),
+    )
+
+    rests = pieces.where("is_full = 0")
+    placed = place_pieces(rests.select("key", "start", "length", "piece"), window, ("key", "start", "piece"))
+    placed = placed.withColumn("sequence_id", F.col("sequence_id") + firsts[-1]).join(rests.select("piece", "ids"), "piece")
+    return _sequences(whole, window, pad_id).union(assemble_sequences(placed, window, pad_id, "key"))
+
+
+def _sequences(gathered: DataFrame, window: int, pad_id: int) -> DataFrame:
     ids = F.aggregate(F.col("parts.ids"), F.lit(b""), lambda joined, part: F.concat(joined, part))
     padded = F.rpad(ids, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
-    return gathered.select("sequence_id", padded.alias("ids"), "n_tokens", F.col("parts.offset").alias("offsets"))
+    columns = "sequence_id", padded, "n_tokens", "parts.offset", "parts.key", "parts.start"
+    return gathered.select(*columns).toDF("sequence_id", "ids", "n_tokens", "offsets", "doc_ids", "starts")
 
 
 def _places(histogram: np.ndarray) -> Iterator[tuple[int, ...]]:

@@ -4,10 +4,15 @@ Every combination of up to three lengths that fills the window exactly is a patt
 squares finds how often to repeat each so that together they match the histogram (Krell et al., "Efficient
 Sequence Packing without Cross-contamination", 2021). The repeats are rounded, and what is left is packed
 greedily. The work depends on the window, and not on the number of pieces.
+
+The number of patterns grows with the window's square. So for a long window they are made of lengths rounded up
+to a coarser unit, and the pieces then take their places at their true lengths.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
 import numpy as np
 
 Pattern = tuple[int, ...]
@@ -15,6 +20,7 @@ Pattern = tuple[int, ...]
 # Repeats are rounded to the nearest number, and also down, and the plan with the fewest sequences is kept.
 # In a sparse histogram, rounding up spends the short pieces that would fill the gaps beside long ones.
 _ROUNDINGS = (0.5, 0.01, -0.25)
+_MOST_UNITS = 2048
 
 
 def plan_packing(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
@@ -25,24 +31,39 @@ def plan_packing(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
     window, left = len(histogram) - 1, np.array(histogram, np.int64)
     full = [((window,), int(left[window]))] if left[window] else []
     left[[0, window]] = 0
-    patterns = filling_patterns(np.flatnonzero(left), window)
-    repeats = non_negative_least_squares(patterns, left)
-    plans = (_completed(patterns, np.floor(repeats + lift).astype(np.int64), left) for lift in _ROUNDINGS)
+    unit = -(-window // _MOST_UNITS)
+    in_units = np.bincount(-(-np.arange(window + 1) // unit), left)[: window // unit + 1]
+    patterns = filling_patterns(np.flatnonzero(in_units), window // unit)
+    repeats = non_negative_least_squares(patterns, in_units)
+    plans = (_completed(patterns, np.floor(repeats + lift).astype(np.int64), left, unit) for lift in _ROUNDINGS)
     return full + min(plans, key=lambda plan: sum(count for _, count in plan))
 
 
-def _completed(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> list[tuple[Pattern, int]]:
+def _completed(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray, unit: int) -> list[tuple[Pattern, int]]:
     """The patterns, repeated as far as the pieces last, and a greedy packing of the pieces that are left."""
     plan, left = [], histogram.copy()
     for chosen in sorted(np.flatnonzero(repeats > 0), key=lambda chosen: -repeats[chosen]):
-        pattern = patterns[chosen][patterns[chosen] > 0]
-        lengths, uses = np.unique(pattern, return_counts=True)
-        if count := int(min(repeats[chosen], (left[lengths] // uses).min())):
+        wanted = int(repeats[chosen])
+        while wanted and (pattern := _true_lengths(patterns[chosen], left, unit)):
+            lengths, uses = np.unique(pattern, return_counts=True)
+            count = min(wanted, int((left[lengths] // uses).min()))
             left[lengths] -= count * uses
-            plan.append((tuple(pattern.tolist()), count))
+            wanted -= count
+            plan.append((pattern, count))
     return plan + _best_fit(left, len(histogram) - 1)
 
 
+def _true_lengths(in_units: np.ndarray, left: np.ndarray, unit: int) -> Pattern:
+    """The longest remaining pieces that round up to a pattern; empty if one is lacking."""
+    pattern: Pattern = ()
+    for longest in (in_units[in_units > 0] * unit).tolist():
+        available = [length for length in range(longest, longest - unit, -1) if left[length] > pattern.count(length)]
+        if not available:
+            return ()
+        pattern += (available[0],)
+    return pattern
+
+
 def filling_patterns(lengths: np.ndarray, window: int) -> np.ndarray:
     """Each way to fill the window with two or three of these lengths, in descending order and padded with 0."""
     usable = np.zeros(window + 1, bool)
@@ -135,16 +156,16 @@ class _GramInverse:
 
 def _best_fit(histogram: np.ndarray, window: int) -> list[tuple[Pattern, int]]:
     """Put the longest pieces first, each into the fullest sequence with room. Equal sequences move together."""
-    by_room: list[list[tuple[Pattern, int]]] = [[] for _ in range(window + 1)]
+    by_room: list[tuple[int, Pattern, int]] = []
     for length in np.flatnonzero(histogram)[::-1].tolist():
         left = int(histogram[length])
         while left:
-            room = next((room for room in range(length, window) if by_room[room]), window)
-            pattern, count = by_room[room].pop() if by_room[room] else ((), left)
+            place = bisect_left(by_room, (length,))
+            room, pattern, count = by_room.pop(place) if place < len(by_room) else (window, (), left)
             each = min(room // length, left)
             filled = min(count, left // each)
-            by_room[room - each * length].append((pattern + (length,) * each, filled))
+            insort(by_room, (room - each * length, pattern + (length,) * each, filled))
             if pattern and count > filled:
-                by_room[room].append((pattern, count - filled))
+                insort(by_room, (room, pattern, count - filled))
             left -= filled * each
-    return [group for groups in by_room for group in groups]
+    return [(pattern, count) for _, pattern, count in by_room]

@@ -45,6 +45,16 @@ def test_a_plan_uses_every_piece_once(histogram):
     assert [used[length] for length in range(1, len(histogram))] == histogram[1:]
 
 
+@pytest.mark.parametrize("window", [5_001, 65_536])
+def test_a_long_window_is_planned_in_coarser_units(monkeypatch, window):
+    monkeypatch.setattr("starlex.llm.packing_plan._MOST_UNITS", 256)
+    lengths = np.random.default_rng(0).exponential(window / 3, 20_000).astype(int) % window + 1
+    plan = plan_packing(np.bincount(lengths, minlength=window + 1))
+    assert Counter(length for pattern, repeats in plan for length in pattern * repeats) == Counter(lengths.tolist())
+    assert max(sum(pattern) for pattern, _ in plan) <= window
+    assert lengths.sum() > 0.99 * window * sum(repeats for _, repeats in plan)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_the_repeats_are_a_least_squares_optimum(seed):
     histogram = np.random.default_rng(seed).integers(0, 1000, 129)
