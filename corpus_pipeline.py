@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlex.llm import decontamination, jaccard, queries, repeats, toxicity
+from starlex.llm import decontamination, jaccard, packing, queries, repeats, toxicity
 from starlex.llm.frames import settled
 
 
@@ -36,8 +36,12 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place each document's tokens in sequences of 1,024; a null or empty text is just its end token."""
-    return queries.packed_digests(docs)
+    """The token ids of all documents, as padded sequences of 1,024 that name the documents in them.
+
+    A null or empty text is just its end token, a long one spans many sequences, and repeated rows are each packed.
+    An empty table gives no sequences, and columns other than ``doc_id`` and ``text`` are not read.
+    """
+    return packing.build_sequences(packing.cut_into_pieces(docs))
 
 
 STAGES = [
