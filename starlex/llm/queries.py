@@ -82,12 +82,7 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
-    return packed_digests(_texts(spark, data_dir))
-
-
-def packed_digests(docs: DataFrame) -> DataFrame:
-    """The placed pieces of some documents, with a checksum in place of their ids."""
-    pieces = packing.cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = packing.cut_into_pieces(_texts(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids"))
     return packing.place_pieces(pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens"))
 
 
@@ -112,8 +107,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Toxic
 
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked at 85% similarity of their four-word shingles."""
-    linked = jaccard.link_documents(_texts(spark, data_dir), jaccard.JoinSettings(words=4, percent=85))
-    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+    return jaccard.group_documents(_texts(spark, data_dir), jaccard.JoinSettings(words=4, percent=85))
 
 
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:

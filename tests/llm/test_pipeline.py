@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +6,8 @@ import corpus_pipeline
 from starlex.llm import queries
 from starlex.llm.frames import settled
 from starlex.runtime import small_table
-from tests.llm.corpus import assert_passed_through, documents, odd_rows, prose
+from tests.llm.corpus import assert_passed_through, bag, documents, odd_rows, prose
+from tests.llm.test_packing import tokenizer
 
 PASSAGE, ITEM = prose("passage", 60), prose("item", 30)
 
@@ -30,6 +32,21 @@ def write_tables(spark, folder, rows):
     return str(folder)
 
 
+def decoded(sequences):
+    """The ``(doc_id, text)`` of the documents in some sequences."""
+    pieces, whole, so_far = [], tokenizer(), []
+    for row in sequences:
+        ids = np.frombuffer(row.ids, "<u4")
+        assert len(ids) == 1024 and not ids[row.n_tokens :].any()
+        pieces += zip(row.doc_ids, row.starts, np.split(ids[: row.n_tokens], row.offsets[1:]), strict=True)
+    for doc_id, start, ids in sorted(pieces, key=lambda piece: (str(piece[0]), piece[1])):
+        assert start == len(so_far)
+        so_far += ids.tolist()
+        if so_far[-1] == 0:
+            yield doc_id, whole.decode(so_far[:-1])
+            so_far = []
+
+
 def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     folder = write_tables(spark, tmp_path, CLEAN + TOXIC + PLANTED + odd_rows())
     docs, gone = queries.table(spark, folder, "documents"), {}
@@ -47,8 +64,9 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert_passed_through(docs)
     text = prose(202, 80) + "\n"
     assert tuple(docs.where("doc_id = 202").select("text", "n_chars").first()) == (text, len(text))
-    pieces = corpus_pipeline.pack_sequences(spark, docs, folder)
-    assert pieces.where("start = 0").count() == docs.count()
+    sequences = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
+    assert sorted(row.sequence_id for row in sequences) == list(range(len(sequences)))
+    assert bag(decoded(sequences)) == bag((row.doc_id, row.text or "") for row in docs.collect())
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

@@ -1,7 +1,9 @@
 """The queries on the sample tables, against the operators' brute-force versions."""
 
 import hashlib
+import html
 import os
+import re
 import zlib
 from collections import defaultdict
 
@@ -10,8 +12,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from starlex.llm import queries
-from starlex.llm.jaccard import JoinSettings
-from tests.llm import test_decontamination, test_jaccard, test_packing, test_quality, test_repeats
+from starlex.llm.jaccard import JoinSettings, link_documents
+from starlex.llm.urls import Vocabulary
+from starlex.llm.vector_codes import CodeSettings
+from tests.llm import (
+    test_decontamination,
+    test_jaccard,
+    test_packing,
+    test_quality,
+    test_repeats,
+    test_urls,
+    test_vector_codes,
+)
 from tests.llm.corpus import bag
 
 
@@ -75,13 +87,35 @@ def test_apply_quality_rules(spark, folder, texts):
 
 
 def test_link_similar_documents(spark, folder, texts):
-    linked = queries.link_similar_documents(spark, folder).select("doc_id", "n_shingles", "n_links", "component_id")
-    assert bag(linked.collect()) == bag(test_jaccard.by_hand(texts, JoinSettings(4, 85)))
+    expected = list(test_jaccard.by_hand(texts, JoinSettings(4, 85)))
+    assert bag(queries.link_similar_documents(spark, folder).collect()) == bag((*row[:2], row[3]) for row in expected)
+    assert bag(link_documents(queries.table(spark, folder, "documents"), JoinSettings(4, 85)).collect()) == bag(expected)
 
 
 def test_judge_page_urls(spark, folder):
-    addresses = dict(read(folder, "pages", "page_id", "url"))
+    expected, vocabulary = [], Vocabulary.standard()
+    for key, url in read(folder, "pages", "page_id", "url"):
+        host, path, rule, strict, soft, _, verdict = test_urls.by_hand(url, queries.URL_RULES, vocabulary)
+        expected.append((key, host, path, rule, verdict, ",".join(strict + soft)))
     rows = queries.judge_page_urls(spark, folder).collect()
-    assert sorted(row.page_id for row in rows) == sorted(addresses)
-    assert all(f"://{row.host}{row.path}" in addresses[row.page_id] for row in rows)
+    assert bag(rows) == bag(expected)
     assert {row.verdict for row in rows if row.rule in ("net/", "example.com/de/")} == {"block"}
+
+
+def test_extract_page_texts(spark, data_dir):
+    expected = []
+    for key, url, source in read(data_dir, "pages", "page_id", "url", "html"):
+        blocks = re.split("</?(?:p|h1)>", re.sub("<br?>", " ", re.search("(?s)<article>(.*)</article>", source)[1]))
+        text = "\n\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        expected.append((key, url, text, len(text)))
+    assert bag(queries.extract_page_texts(spark, data_dir).drop("n_template_blocks").collect()) == bag(expected)
+
+
+def test_compress_embeddings(spark, folder):
+    codes, codebooks = test_vector_codes.by_hand(read(folder, "embeddings", "vec_id", "embedding"), CodeSettings())
+    labels, totals = dict(read(folder, "embeddings", "vec_id", "label")), defaultdict(int)
+    for key, _, error in codes:
+        totals[labels[key]] += error
+    digest = hashlib.sha256(",".join(map(str, np.ravel(codebooks))).encode()).hexdigest()
+    expected = [(key, code.hex(), error, totals[labels[key]], digest) for key, code, error in codes]
+    assert bag(queries.compress_embeddings(spark, folder).collect()) == bag(expected)
