@@ -3,6 +3,10 @@
 It is softmax regression on the presence of each hash bucket, scaled to unit length, because an idf
 would shift under the weights as reviews arrive. It is trained with AdaGrad (Duchi, Hazan and
 Singer, 2011), whose step for a bucket shrinks as evidence on that bucket accumulates.
+
+A batch is dealt into shards, each of which makes its own small updates from the same starting point. Their
+changes are then averaged, each weight by the evidence that a shard had on it. So a batch is one Spark job
+of any width, and only sums of the model's size are collected.
 """
 
 from __future__ import annotations
@@ -23,9 +27,8 @@ from starlex.operators.features import COUNTS, NUM_FEATURES, TERMS, with_terms
 from starlex.operators.training import FEATURES
 from starlex.runtime import held
 
-# An update sees at most this many rows. Smaller batches take smaller steps, so that they too make several.
-MAX_ROWS_PER_STEP = 100_000
-MIN_STEPS = 6
+ROWS_PER_UPDATE = 64
+ROWS_PER_SHARD = 100_000
 
 LEARNING_RATE = 1.0
 
@@ -33,6 +36,7 @@ LEARNING_RATE = 1.0
 DAMPING = 0.1
 
 _SCHEMA = "label int, weights array<double>, squared_gradients array<double>"
+_CHANGES = "cell long, evidence double, weighted_change double"
 
 
 def with_presence(reviews: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
@@ -62,45 +66,45 @@ class OnlineModel:
         columns = {"label": STARS, "weights": list(self.weights), "squared_gradients": list(self.squared_gradients)}
         spark.createDataFrame(pa.table(columns), _SCHEMA).coalesce(1).write.parquet(path)
 
-    def learn(self, batch: DataFrame, key: str, steps: int | None = None) -> OnlineModel:
-        """The model after one pass over ``batch``, dealt by ``key`` into as many updates as its rows call for."""
-        steps = steps or max(MIN_STEPS, math.ceil(batch.count() / MAX_ROWS_PER_STEP))
-        dealt = batch.select("label", FEATURES, F.pmod(F.xxhash64(key), F.lit(steps)).alias("step"))
-        model = self
-        # Sorted, the cache's statistics let each update skip the rows of the others.
-        with held(dealt.sortWithinPartitions("step")) as rows:
-            for step in range(steps):
-                gradient = model._gradient(rows.where(F.col("step") == step))
-                squares = model.squared_gradients + gradient**2
-                model = OnlineModel(model.weights - LEARNING_RATE * gradient / np.sqrt(squares + DAMPING), squares)
-        return model
+    def learn(self, batch: DataFrame, key: str, rows_per_update: int = ROWS_PER_UPDATE) -> OnlineModel:
+        """The model after one pass over ``batch``, in an order drawn from ``key``, with one update per so many rows."""
+        start = batch.sparkSession.sparkContext.broadcast((self.weights.T, self.squared_gradients.T))
+        order, shards = F.xxhash64(key), max(1, math.ceil(batch.count() / ROWS_PER_SHARD))
+        dealt = batch.select(
+            F.pmod(order, F.lit(shards)).cast("int").alias("shard"),
+            order.alias("order"),
+            (F.array_position(F.lit(list(STARS)), F.col("label")) - 1).alias("truth"),
+            F.array_append(buckets(FEATURES), self.weights.shape[1] - 1).alias("buckets"),
+            F.array_append(values(FEATURES), 1.0).alias("values"),
+        )
+
+        def learn_shard(rows: pa.Table) -> pa.Table:
+            weights, squares = (np.array(matrix, order="C") for matrix in start.value)
+            for update in rows.sort_by("order").combine_chunks().to_batches(rows_per_update):
+                bounds = update["buckets"].offsets.to_numpy()
+                used, places = np.unique(update["buckets"].flatten(), return_inverse=True)
+                inputs = update["values"].flatten().to_numpy()[:, None]
+                margins = np.add.reduceat(weights[used][places] * inputs, bounds[:-1] - bounds[0])
+                errors = np.exp(margins - np.logaddexp.reduce(margins, axis=1, keepdims=True))
+                errors[np.arange(len(update)), update["truth"].to_numpy()] -= 1
+                gradient = np.zeros_like(weights[used])
+                np.add.at(gradient, places, np.repeat(errors, np.diff(bounds), axis=0) * inputs)
+                squares[used] += gradient**2
+                weights[used] -= LEARNING_RATE * gradient / np.sqrt(squares[used] + DAMPING)
+            change, evidence = (weights - start.value[0]).T.ravel(), (squares - start.value[1]).T.ravel()
+            cells = np.flatnonzero(evidence)
+            return pa.table({"cell": cells, "evidence": evidence[cells], "weighted_change": (evidence * change)[cells]})
+
+        changes = dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(learn_shard, _CHANGES)
+        sums = changes.groupBy("cell").sum("evidence", "weighted_change").toArrow()
+        start.destroy()
+        cells, evidence, weighted_change = (column.to_numpy() for column in sums.columns)
+        learned = OnlineModel(self.weights.copy(), self.squared_gradients.copy())
+        learned.weights.flat[cells] += weighted_change / evidence
+        learned.squared_gradients.flat[cells] += evidence
+        return learned
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest number of stars as ``prediction``."""
-        position = F.col("prediction").cast("int")
-        return self._transform(rows).select(*rows.columns, F.lit(list(STARS))[position].alias("prediction"))
-
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        return classifiers.from_weights(self.weights[:, :-1], self.weights[:, -1], FEATURES).transform(rows)
-
-    def _gradient(self, rows: DataFrame) -> np.ndarray:
-        """The gradient of the summed log loss. Spark adds it up by bucket; only those sums are collected."""
-        errors = {
-            f"error_{star}": values("probability")[i] - (F.col("label") == star).cast("double")
-            for i, star in enumerate(STARS)
-        }
-        inputs = F.arrays_zip(
-            F.array_append(buckets(FEATURES), self.weights.shape[1] - 1).alias("bucket"),
-            F.array_append(values(FEATURES), 1.0).alias("value"),
-        )
-        sums = (
-            self._transform(rows)
-            .withColumns(errors)
-            .select(*errors, F.inline(inputs))
-            .groupBy("bucket")
-            .agg(*(F.sum(F.col(error) * F.col("value")).alias(error) for error in errors))
-            .toArrow()
-        )
-        gradient = np.zeros_like(self.weights)
-        gradient[:, sums["bucket"].to_numpy()] = [sums[error].to_numpy() for error in errors]
-        return gradient
+        scored = classifiers.from_weights(self.weights[:, :-1], self.weights[:, -1], FEATURES).transform(rows)
+        return scored.select(*rows.columns, F.lit(list(STARS))[F.col("prediction").cast("int")].alias("prediction"))

@@ -10,7 +10,7 @@ from starlex.functions.splits import TEST, TRAIN
 from starlex.functions.text import TEXT
 from starlex.operators import corpus
 from starlex.operators.features import NUM_FEATURES
-from starlex.operators.online import OnlineModel, with_presence
+from starlex.operators.online import ROWS_PER_UPDATE, OnlineModel, with_presence
 from starlex.operators.sampling import with_split
 from starlex.runtime import held
 from starlex.sources.storage import Snapshots, Versions, read_folders
@@ -31,9 +31,16 @@ class OnlineTraining(StreamJob):
     Where no event is ever redelivered in great numbers, ``storms=False`` keeps the text out of Python.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, num_features: int = NUM_FEATURES, storms: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        num_features: int = NUM_FEATURES,
+        storms: bool = True,
+        rows_per_update: int = ROWS_PER_UPDATE,
+    ):
         super().__init__(spark, folder)
-        self._num_features, self._storms = num_features, storms
+        self._num_features, self._storms, self._rows_per_update = num_features, storms, rows_per_update
         self._models = Versions(spark, f"{folder}/models")
         self._holdouts = Snapshots(spark, f"{folder}/holdouts", _HOLDOUT_SCHEMA)
 
@@ -58,5 +65,6 @@ class OnlineTraining(StreamJob):
         prepared = with_presence(with_split(events), self._num_features).withColumn(TEXT, F.when(is_test, F.col(TEXT)))
         with held(prepared) as rows, self._models.commit(batch) as folder:
             self._holdouts.write(rows.where(is_test), batch)
-            self.model(before=batch).learn(rows.where(F.col("split") == TRAIN), "event_id").save(self.spark, folder)
+            training = rows.where(F.col("split") == TRAIN)
+            self.model(before=batch).learn(training, "event_id", self._rows_per_update).save(self.spark, folder)
         self._models.expire(batch + 1 - KEPT_MODELS)

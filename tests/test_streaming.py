@@ -78,14 +78,6 @@ def test_a_model_with_a_million_buckets_scores_a_stream_across_a_restart(spark,
     assert rows_of(result.drop("probability")) == rows_of(batch.select("event_id", "review_id", "label", "prediction"))
 
 
-def test_online_updates_follow_the_rows(spark, learnable, monkeypatch):
-    steps = []
-    monkeypatch.setattr("starlex.operators.online.MAX_ROWS_PER_STEP", 100)
-    monkeypatch.setattr(OnlineModel, "_gradient", lambda model, rows: steps.append(rows.count()) or 0 * model.weights)
-    OnlineModel.untrained(8).learn(with_presence(learnable, 8), "review_id")
-    assert sum(steps) == learnable.count() and max(steps) < 150
-
-
 def test_a_batch_that_dies_between_its_two_tables_is_redone(spark, odd_dir, tmp_path, monkeypatch):
     publish = filesystem.publish
 
@@ -141,16 +133,26 @@ def test_each_export_is_ingested_once(spark, tmp_path):
     assert rows_of(job.catch_up(exports.stream(spark))) == expected
 
 
-def test_an_online_step_equals_adagrad_in_numpy(spark, learnable):
-    width, rows = 64, learnable.where(F.col("review_id") > 1_100)
+@pytest.mark.parametrize(("rows_per_update", "shards"), [(10_000, 1), (7, 1), (7, 3)])
+def test_online_updates_have_one_size_and_equal_adagrad_in_numpy(spark, learnable, monkeypatch, rows_per_update, shards):
+    width, batch = 64, learnable.where(F.col("review_id") > 1_100)
     start = OnlineModel(np.sin(np.arange(5 * (width + 1))).reshape(5, -1), np.ones((5, width + 1)))
-    found = start.learn(with_presence(rows, width), "review_id", steps=1)
+    monkeypatch.setattr("starlex.operators.online.ROWS_PER_SHARD", batch.count() // shards + 1)
+    found = start.learn(with_presence(batch, width), "review_id", rows_per_update)
 
-    present = brute_force.counts([row.review_body for row in rows.collect()], width) > 0
+    rows = batch.withColumn("order", F.xxhash64("review_id")).orderBy("order").collect()
+    present = brute_force.counts([row.review_body for row in rows], width) > 0
     inputs = np.c_[present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1)), np.ones(len(present))]
-    truth = np.eye(5)[[row.label - 1 for row in rows.collect()]]
-    gradient = (brute_force.softmax(inputs @ start.weights.T) - truth).T @ inputs
-    assert np.allclose(found.weights, start.weights - LEARNING_RATE * gradient / np.sqrt(1 + gradient**2 + DAMPING))
+    truth, changes, evidence = np.eye(5)[[row.label - 1 for row in rows]], 0, 0
+    for shard in range(shards):
+        own, weights, squares = np.flatnonzero([row.order % shards == shard for row in rows]), start.weights, 0
+        for update in np.split(own, range(rows_per_update, len(own), rows_per_update)):
+            gradient = (brute_force.softmax(inputs[update] @ weights.T) - truth[update]).T @ inputs[update]
+            squares = squares + gradient**2
+            weights = weights - LEARNING_RATE * gradient / np.sqrt(1 + squares + DAMPING)
+        changes, evidence = changes + squares * (weights - start.weights), evidence + squares
+    assert np.allclose(found.weights, start.weights + changes / np.maximum(evidence, 1e-300))
+    assert np.allclose(found.squared_gradients, 1 + evidence)
 
 
 def test_online_training_learns_no_batch_twice(spark, tmp_path):
