@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starlex").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"starlex {options.command}").getOrCreate()
-    exports = Exports(options.source, quoted=not options.literal_quotes)
+    exports = Exports(options.source, quoted=not options.literal_quotes, by_header=not options.by_position).pinned(spark)
     options.run(spark, (exports.inferred(spark) if options.infer_schema else exports).with_text_ids(), options)
 
 
@@ -42,8 +42,7 @@ def _train(spark: SparkSession, exports: Exports, options: argparse.Namespace) -
         reg_param=options.reg_param,
         l1_share=options.l1_share,
     )
-    key = None if options.random_split else _split_key(spark, exports, options.key, None)
-    _hand_over(spark, job(spark, exports, settings, key), options.output)
+    _hand_over(spark, job(spark, exports, settings, _split_key(spark, exports, options)), options.output)
 
 
 def _search(spark: SparkSession, exports: Exports, options: argparse.Namespace) -> None:
@@ -53,7 +52,7 @@ def _search(spark: SparkSession, exports: Exports, options: argparse.Namespace)
         options.partitions,
         options.max_iter,
         grid=tuning.Grid(tuple(options.widths), tuple(options.penalties), options.folds),
-        key=_split_key(spark, exports, options.key, TEXT),
+        key=_split_key(spark, exports, options),
         parallelism=options.parallelism,
         record=options.record,
     )
@@ -75,6 +74,10 @@ def _ingest(spark: SparkSession, exports: Exports, options: argparse.Namespace)
     _print({"loaded": ingestion.summary().groupBy("status").sum("n_rows").toDF("status", "n_rows")})
 
 
+def _convert(spark: SparkSession, exports: Exports, options: argparse.Namespace) -> None:
+    loading.load_typed_table(spark, exports, options.output).printSchema()
+
+
 def _featurize(spark: SparkSession, exports: Exports, options: argparse.Namespace) -> None:
     store = loading.FeatureStore(spark, options.folder)
     store.rebuild(exports, options.num_features)
@@ -86,11 +89,15 @@ def _watch(spark: SparkSession, exports: Exports, options: argparse.Namespace) -
     job.start(exports.stream(spark), options.every).awaitTermination()
 
 
-def _split_key(spark: SparkSession, exports: Exports, chosen: str | None, fallback: str | None) -> str | None:
-    """The chosen column; else the id if every file has one; else ``fallback``."""
-    if chosen and not exports.has_column(spark, chosen):
-        raise ValueError(f"Not every file has the column {chosen}.")
-    return chosen or (KEY if exports.has_column(spark, KEY) else fallback)
+def _split_key(spark: SparkSession, exports: Exports, options: argparse.Namespace) -> str | None:
+    """The chosen column; else the id if every file has one; else None, for a random split."""
+    if options.random_split:
+        return None
+    if exports.has_column(spark, options.key or KEY):
+        return options.key or KEY
+    if options.key:
+        raise ValueError(f"Not every file has the column {options.key}.")
+    return None
 
 
 def _hand_over(spark: SparkSession, outcome: jobs.Outcome, output: str | None) -> None:
@@ -118,10 +125,12 @@ def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("source", help="tab-delimited review exports: a file, folder or pattern")
     reading.add_argument("--literal-quotes", action="store_true", help="treat quotes as ordinary characters")
+    reading.add_argument("--by-position", action="store_true", help="take the ten usual fields in order, unnamed")
     reading.add_argument("--infer-schema", action="store_true", help="read all columns, with types from their values")
 
     learning = argparse.ArgumentParser(add_help=False)
     learning.add_argument("--key", help=f"what decides the split, by default {KEY}; {TEXT} keeps copies together")
+    learning.add_argument("--random-split", action="store_true", help="split at random, as for files without ids")
     learning.add_argument("--output", help="new folder for the model and the reports; by default a work folder")
 
     parser = argparse.ArgumentParser(prog="starlex", description="Learn star ratings and sentiment from review text.")
@@ -134,7 +143,6 @@ def _parser() -> argparse.ArgumentParser:
 
     train = command("train", _train, "fit one model and report its training and holdout quality", learning)
     train.add_argument("--sentiment", action="store_true", help="learn positive or negative instead of stars")
-    train.add_argument("--random-split", action="store_true", help="split at random, as for files without ids")
     train.add_argument("--num-features", type=_positive, default=NUM_FEATURES, help="number of hash buckets")
     train.add_argument("--max-iter", type=_positive, default=UNPENALIZED.max_iter, help="iteration limit")
     train.add_argument("--reg-param", type=float, default=0.0, help="strength of the penalty")
@@ -159,6 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "load new files into a labelled table and a quarantine")
     ingest.add_argument("folder", help="where the two tables are kept")
 
+    convert = command("convert", _convert, "write files of any columns as a table, with types from their values")
+    convert.add_argument("output", help="new folder for the table")
+
     featurize = command("featurize", _featurize, "store labelled TF-IDF vectors and their idf")
     featurize.add_argument("folder", help="where the two tables are kept")
     featurize.add_argument("--num-features", type=_positive, default=NUM_FEATURES, help="number of hash buckets")

@@ -30,15 +30,29 @@ def with_random_split(rows: DataFrame, seed: int = SEED, train_percent: int = TR
     return rows.withColumn("split", split_of(F.rand(seed) * 100, train_percent))
 
 
-def train_and_test(rows: DataFrame, key: str = KEY, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """The two sides of the keyed 80/20 split."""
-    sides = with_split(rows, key, seed)
+def with_random_folds(
+    rows: DataFrame, folds: int = FOLDS, seed: int = SEED, train_percent: int = TRAIN_PERCENT
+) -> DataFrame:
+    """Add the ``split`` of ``with_random_split``, and for training rows one of ``folds`` equally likely folds.
+
+    Copies of a text fall apart like any other rows. Store the result if it is read more than once.
+    """
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least two folds, not {folds}")
+    slot = F.col("split")
+    fold = F.when(slot < train_percent, F.floor(slot / train_percent * folds).cast("int"))
+    return rows.withColumn("split", F.rand(seed) * 100).withColumns({"split": split_of(slot, train_percent), "fold": fold})
+
+
+def train_and_test(rows: DataFrame, key: str | None = KEY, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the keyed 80/20 split. With ``key`` None, the rows bring their own ``split``."""
+    sides = with_split(rows, key, seed) if key else rows
     return sides.where(F.col("split") == TRAIN), sides.where(F.col("split") == TEST)
 
 
-def with_fold(rows: DataFrame, folds: int = FOLDS, key: str = KEY, seed: int = SEED) -> DataFrame:
-    """Add the cross-validation ``fold`` of each row's key."""
-    return rows.withColumn("fold", fold_of(F.col(key), folds, seed))
+def with_fold(rows: DataFrame, folds: int = FOLDS, key: str | None = KEY, seed: int = SEED) -> DataFrame:
+    """Add the cross-validation ``fold`` of each row's key. With ``key`` None, the rows bring their own."""
+    return rows.withColumn("fold", fold_of(F.col(key), folds, seed)) if key else rows
 
 
 def sharded(rows: DataFrame, shards: int | None = None) -> DataFrame:

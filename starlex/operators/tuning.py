@@ -98,7 +98,7 @@ def tune(
     training: DataFrame,
     grid: Grid = Grid(),
     *,
-    key: str = KEY,
+    key: str | None = KEY,
     shards: int | None = None,
     parallelism: int | None = None,
     record: str | None = None,
@@ -120,13 +120,13 @@ def cross_validate(
     training: DataFrame,
     grid: Grid = Grid(),
     *,
-    key: str = KEY,
+    key: str | None = KEY,
     shards: int | None = None,
     parallelism: int | None = None,
     record: str | None = None,
     max_fits: int | None = None,
 ) -> list[Trial]:
-    """Score every candidate of ``grid`` on every fold of ``training``.
+    """Score every candidate of ``grid`` on every fold of ``training``: by ``key``, or if None, by its ``fold``.
 
     ``shards`` is the number of partitions that hold the rows and that every fit runs on, and
     ``parallelism`` the number of fits at a time; by default both follow the data and the cluster. Each
@@ -162,30 +162,33 @@ def candidate_table(spark: SparkSession, grid: Grid, trials: Sequence[Trial]) ->
     )
 
 
-def out_of_fold_predictions(training: DataFrame, settings: Settings, folds: int = FOLDS, key: str = KEY) -> DataFrame:
+def out_of_fold_predictions(
+    training: DataFrame, settings: Settings, folds: int = FOLDS, key: str | None = KEY, shards: int | None = None
+) -> DataFrame:
     """``(key, fold, label, prediction)``, each row predicted by the model fitted on the other folds.
 
-    The prediction is null if those folds are empty.
+    The prediction is null if those folds are empty. With ``key`` None, the rows bring their own ``fold``
+    and keep all their columns.
     """
-    spark = training.sparkSession
-    counted = with_counts(sharded(with_fold(training, folds, key)), settings.num_features, settings.stop_words)
-    with held(counted.select(key, "fold", "label", COUNTS)) as counts:
+    spark, kept = training.sparkSession, (key, "fold", "label") if key else training.columns
+    counted = with_counts(sharded(with_fold(training, folds, key), shards), settings.num_features, settings.stop_words)
+    with held(counted.select(*kept, COUNTS)) as counts:
         sizes = dict(counts.groupBy("fold").count().collect())
         n_rows = sum(sizes.values())
 
         def predict_fold(fold: int) -> DataFrame:
             own, n_fit = counts.where(F.col("fold") == fold), n_rows - sizes.get(fold, 0)
             if not n_fit:
-                return own.select(key, "fold", "label", F.lit(None).cast("int").alias("prediction"))
-            model = fit_counts(counts.where(F.col("fold") != fold), settings, n_fit)
-            return predict(model, own).select(key, "fold", "label", "prediction")
+                return own.select(*kept, F.lit(None).cast("int").alias("prediction"))
+            model = fit_counts(counts.where(F.col("fold") != fold), settings, n_fit, tasks=shards)
+            return predict(model, own).select(*kept, "prediction")
 
         parts = concurrently(spark, predict_fold, range(folds), concurrent_fits(spark, n_rows, settings))
         return stored(reduce(DataFrame.unionByName, parts), "out-of-fold")
 
 
 @contextmanager
-def _folded(training: DataFrame, grid: Grid, key: str, shards: int | None) -> Iterator[_Folds]:
+def _folded(training: DataFrame, grid: Grid, key: str | None, shards: int | None) -> Iterator[_Folds]:
     counted = with_counts_at(sharded(with_fold(training, grid.folds, key), shards), grid.widths, grid.base.stop_words)
     vectors = [counts_at(width) for width in sorted(set(grid.widths))]
     with held(counted.select("fold", "label", F.xxhash64("label", TEXT).alias("digest"), *vectors)) as rows:

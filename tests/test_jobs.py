@@ -9,7 +9,8 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from starlex import cli
-from starlex.operators import statistics, training, tuning
+from starlex.operators import corpus, statistics, training, tuning
+from starlex.operators.sampling import with_random_folds
 from starlex.operators.training import SENTIMENT, UNPENALIZED
 from starlex.plans import jobs, loading
 from starlex.sources import filesystem
@@ -108,6 +109,22 @@ def test_files_without_ids_are_split_at_random_and_scored_row_by_row(spark, tmp_
     assert rows_of(scored.select("review_id", "label", "prediction")) == [(None, None, 1), (None, None, 5)]
 
 
+def test_a_search_without_ids_draws_split_and_folds_once_and_row_by_row(spark, tmp_path):
+    lines = [f"{text}\t{label}" for _, label, text in USABLE] + ["great\t5"] * 300
+    exports = Exports(write_export(tmp_path / "a.tsv", lines, "review_body\tstar_rating"))
+    outcome = jobs.search_grid(spark, exports, 2, 4, grid=tuning.Grid((4, WIDTH), (0.01,)), key=None)
+    rows, best = outcome.reports["predictions"].collect(), outcome.reports["candidates"].where("is_best").first()
+    assert Counter(f"{row.review_body}\t{row.label}" for row in rows) == Counter(lines)
+    copies = Counter((row.split, row.fold) for row in rows if row.review_body == "great")
+    assert copies == pytest.approx({("test", None): 60} | {("train", fold): 80 for fold in range(3)}, abs=30)
+    accuracy = fmean(fmean(row.label == row.prediction for row in rows if row.fold == fold) for fold in range(3))
+    assert list({row[-3:] for row in rows}) == [pytest.approx((WIDTH, 0.01, accuracy))]
+    assert best.mean_accuracy == pytest.approx(accuracy)
+    assert best.test_accuracy == pytest.approx(fmean(row.label == row.prediction for row in rows if row.fold is None))
+    again = with_random_folds(corpus.rated(exports.read(spark)).select("label", "review_body"))
+    assert Counter(rows_of(again)) == Counter(row[:4] for row in rows)
+
+
 def test_label_statistics_leave_a_view(spark, exports):
     report = jobs.label_statistics(spark, exports, view="my_reviews")
     assert rows_of(report) == [pytest.approx((label, LABELS[label], MEAN_LABEL)) for label in range(1, 6)]
@@ -178,6 +195,8 @@ def test_search_then_score_from_the_command_line(spark, exports, tmp_path, capsy
         (["train", "--num-features", "64", "--max-iter", "2", "--random-split"], "intercept|n_weights"),
         (["stats", "--literal-quotes"], "mean_label"),
         (["stats", "--label", "10"], "|   10|  1|"),
+        (["stats", "--by-position"], "mean_label"),
+        (["convert", "{folder}/typed"], "review_date: date"),
         (["ingest", "{folder}"], "New files: 2"),
         (["featurize", "{folder}", "--num-features", "8"], "tfidf_sum"),
     ],
