@@ -15,7 +15,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from starlex.llm.arrays import GOLDEN, NOT_ALPHANUMERIC, Words, bounds_of, distinct, merged_spans, owners, spread, unpack
+from starlex.llm.arrays import (
+    GOLDEN,
+    NOT_ALPHANUMERIC,
+    Words,
+    bounds_of,
+    distinct,
+    merged_spans,
+    owners,
+    spread,
+    unpack,
+)
 from starlex.llm.automaton import SuffixAutomaton
 from starlex.llm.frames import arrow_schema
 
@@ -43,7 +53,7 @@ def compile_items(items: DataFrame, automata: int, window: int) -> list[bytes]:
 
 
 class BenchmarkIndex:
-    """The compiled automata inside a task. Only their seeds are unpacked at once, and an automaton when it is needed."""
+    """The compiled automata inside a task. Seeds are unpacked at once, and an automaton when it is needed."""
 
     def __init__(self, compiled: list[bytes], window: int):
         self._compiled, self._window, self._opened = compiled, window, {}
@@ -91,7 +101,8 @@ class BenchmarkIndex:
     def _open(self, number: int) -> tuple[SuffixAutomaton, pa.Array, list[str | None]]:
         if number not in self._opened:
             flat, words, keys = _read(self._compiled[number], 0, 1, 2).columns
-            self._opened[number] = SuffixAutomaton.from_flat(unpack(flat, np.int32)[0]), words[0].values, keys[0].as_py()
+            automaton = SuffixAutomaton.from_flat(unpack(flat, np.int32)[0])
+            self._opened[number] = automaton, words[0].values, keys[0].as_py()
         return self._opened[number]
 
 

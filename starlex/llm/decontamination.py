@@ -76,7 +76,8 @@ def find_contamination(
         return docs.sparkSession.sparkContext.broadcast(compile_items(share, automata, limits.window))
 
     digest, spare = unused_name(docs, "digest"), unused_name(docs, "earlier")
-    keyed, earlier, kept = docs.withColumn(digest, F.sha2(named(text), 256)), F.lit(None).cast(f"struct<{_MATCHES}>"), []
+    keyed = docs.withColumn(digest, F.sha2(named(text), 256))
+    earlier, kept = F.lit(None).cast(f"struct<{_MATCHES}>"), []
     for index in map(compiled, range(1, passes)):
         found = keyed.select(digest, _findings(named(text), earlier, index, limits.window).alias("found"))
         kept.append(stored(found.where("found.n_hit > 0"), "findings"))
@@ -140,10 +141,11 @@ def _scanned(index: BenchmarkIndex, texts: pa.Array, spans: pa.Array, item_ids:
     firsts, ends = merged_spans(*np.hstack(hit))
     bounds = np.searchsorted(firsts, words.bounds)
     base = words.offsets[owners(bounds)]
+    merged = nested(bounds, start=words.starts[firsts] - base, end=words.ends[ends - 1] - base, words=ends - firsts)
     return {
         "n_words": np.diff(words.bounds),
         "n_hit": part_sums(ends - firsts, bounds),
         "longest_match": longest,
         "item_ids": [sorted(ids - {None}) for ids in named_items],
-        "spans": nested(bounds, start=words.starts[firsts] - base, end=words.ends[ends - 1] - base, words=ends - firsts),
+        "spans": merged,
     }

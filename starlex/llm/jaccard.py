@@ -114,8 +114,8 @@ def link_documents(
 
     Counting takes every comparison, so its work grows with the square of the different texts in one group.
     """
-    linked = _linked(docs, settings, key, text, [None])
-    return linked.select("identity.key", "size", "links", "least.key").toDF(key, "n_shingles", "n_links", "component_id")
+    linked = _linked(docs, settings, key, text, [None]).select("identity.key", "size", "links", "least.key")
+    return linked.toDF(key, "n_shingles", "n_links", "component_id")
 
 
 def drop_near_duplicates(
@@ -141,7 +141,8 @@ def drop_near_duplicates(
 
 def _identity(key: str, text: str) -> Column:
     """Tells rows apart, and orders them by key."""
-    return F.struct(named(key).isNull().alias("missing"), named(key).alias("key"), F.xxhash64(named(text)).alias("text"))
+    text_hash = F.xxhash64(named(text))
+    return F.struct(named(key).isNull().alias("missing"), named(key).alias("key"), text_hash.alias("text"))
 
 
 def _linked(docs: DataFrame, settings: JoinSettings, key: str, text: str, rounds: Sequence[int | None]) -> DataFrame:

@@ -99,7 +99,9 @@ def build_manifest(
     return Manifest(entries, summit.agg(F.max("digest")).first()[0])
 
 
-def audit(docs: DataFrame, manifest: Manifest, fields: Sequence[str] = DOCUMENT_FIELDS, key: str = "doc_id") -> DataFrame:
+def audit(
+    docs: DataFrame, manifest: Manifest, fields: Sequence[str] = DOCUMENT_FIELDS, key: str = "doc_id"
+) -> DataFrame:
     """Where a table departs from a manifest: each ``key`` and ``leaf`` with its rows ``proven`` and ``found``.
 
     Only the root is trusted, so an entry counts if its proof leads there. An added row is found but not proven,
@@ -109,11 +111,12 @@ def audit(docs: DataFrame, manifest: Manifest, fields: Sequence[str] = DOCUMENT_
     proven = entries.select(named(key).alias("key"), "leaf", F.lit(True).alias("listed"))
     found = docs.select(named(key), leaf_digest([named(name) for name in fields]), F.lit(False))
     counts = F.count_if("listed").alias("proven"), F.count_if(~F.col("listed")).alias("found")
-    return proven.union(found).groupBy("key", "leaf").agg(*counts).where("proven != found").withColumnRenamed("key", key)
+    compared = proven.union(found).groupBy("key", "leaf").agg(*counts)
+    return compared.where("proven != found").withColumnRenamed("key", key)
 
 
 def _climb(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
-    """The stored levels of some trees from the leaves up, and each tree's top. ``size`` is a tree's width at a level."""
+    """The stored levels of some trees from the leaves up, and their tops. ``size`` is a tree's width at a level."""
     levels = [settled(_with_siblings(nodes, arity), "tree-level")]
     widest = levels[0].agg(F.max("size")).first()[0] or 0
     while (widest := -(-widest // arity)) > 1:

@@ -127,8 +127,9 @@ def build_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0, ke
 
     rests = pieces.where("is_full = 0")
     placed = place_pieces(rests.select("key", "start", "length", "piece"), window, ("key", "start", "piece"))
-    placed = placed.withColumn("sequence_id", F.col("sequence_id") + firsts[-1]).join(rests.select("piece", "ids"), "piece")
-    return _sequences(whole, window, pad_id).union(assemble_sequences(placed, window, pad_id, "key"))
+    placed = placed.withColumn("sequence_id", F.col("sequence_id") + firsts[-1])
+    mixed = assemble_sequences(placed.join(rests.select("piece", "ids"), "piece"), window, pad_id, "key")
+    return _sequences(whole, window, pad_id).union(mixed)
 
 
 def _sequences(gathered: DataFrame, window: int, pad_id: int) -> DataFrame:

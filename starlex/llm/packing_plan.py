@@ -39,7 +39,9 @@ def plan_packing(histogram: np.ndarray) -> list[tuple[Pattern, int]]:
     return full + min(plans, key=lambda plan: sum(count for _, count in plan))
 
 
-def _completed(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray, unit: int) -> list[tuple[Pattern, int]]:
+def _completed(
+    patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray, unit: int
+) -> list[tuple[Pattern, int]]:
     """The patterns, repeated as far as the pieces last, and a greedy packing of the pieces that are left."""
     plan, left = [], histogram.copy()
     for chosen in sorted(np.flatnonzero(repeats > 0), key=lambda chosen: -repeats[chosen]):

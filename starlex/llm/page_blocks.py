@@ -20,7 +20,9 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 # What marks an element as furniture: its tag, or a word in its class, id or ARIA role.
-FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies dialog footer masthead menu menubar modal nav "
@@ -133,7 +135,7 @@ class Page:
 
 
 def _decoded(text: str) -> str:
-    """Text without character references. Overlong numbers are shortened first, since ``int`` refuses thousands of digits."""
+    """Text without character references. Numbers beyond Unicode are shortened, or ``int`` might refuse them."""
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlex.llm.arrays import GOLDEN, mix, stable_hash
+from starlex.llm.arrays import mix, stable_hash
 from starlex.llm.frames import named, numbered
 
 _LEVELS = ("region", "rack", "number")

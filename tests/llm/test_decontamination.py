@@ -77,7 +77,7 @@ def test_a_window_is_found_wherever_it_lies_in_its_item(spark, window):
 
 
 def test_a_benchmark_of_fifty_megabytes_writes_no_copy_of_the_text(spark, monkeypatch):
-    words = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda place: F.hex(F.xxhash64(F.xxhash64("id", place) % 9000)))
+    words = F.expr("transform(sequence(1, 200), place -> hex(xxhash64(xxhash64(id, place) % 9000)))")
     items = spark.range(15_000).select(F.col("id").alias("item_id"), F.array_join(words, " ").alias("text"))
     assert items.agg(F.sum(F.octet_length("text"))).first()[0] > 50_000_000
     quoted = items.where("item_id % 1000 = 7").collect()

@@ -41,7 +41,7 @@ def by_hand(examples, texts):
     """Fit a classifier per bit and decode every text: its language and that language's score."""
     languages = sorted({language for _, language in examples})
     code = dict(zip(languages, codebook(len(languages)).tolist(), strict=True))
-    counts = {name: Counter(gram for text, own in examples if own == name for gram in grams(text)) for name in languages}
+    counts = {name: Counter(gram for text, own in examples if own == name for gram in grams(text)) for name in code}
     totals = {name: counts[name].total() for name in languages}
     bits, floor = range(len(code[languages[0]])), 0.1 / median(totals.values())
 

@@ -88,8 +88,10 @@ def test_a_lone_row_is_the_root_and_an_empty_table_has_none(spark):
 
 
 def test_columns_named_like_the_working_ones_can_be_hashed_and_kept(spark):
-    docs = small_table(spark, [(1, "t", "d", "l"), (2, "t", "e", "l")], "index long, tree string, digest string, leaf string")
+    schema = "index long, tree string, digest string, leaf string"
+    docs = small_table(spark, [(1, "t", "d", "l"), (2, "t", "e", "l")], schema)
     manifest = build_manifest(docs, docs.columns, key="index", group="tree", keep=["digest", "leaf"])
     leaves = [leaf_by_hand(row) for row in docs.collect()]
     assert manifest.root == sha256("".join(leaves))
-    assert bag(manifest.entries.select("index", "digest", "leaf").collect()) == [(1, "d", leaves[0]), (2, "e", leaves[1])]
+    found = manifest.entries.select("index", "digest", "leaf").collect()
+    assert bag(found) == [(1, "d", leaves[0]), (2, "e", leaves[1])]

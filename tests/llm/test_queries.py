@@ -33,7 +33,8 @@ def folder():
 
 
 def read(folder, name, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    table = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
+    return list(zip(*table.to_pydict().values(), strict=True))
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,8 @@ def test_find_benchmark_passages(spark, folder, texts):
     items, expected = read(folder, "benchmark", "item_id", "text"), []
     for key, text in texts:
         words, hit, named, contaminated = test_decontamination.by_hand(text, items, 13)
-        expected.append((key, words, hit, len(named), hashlib.sha256(",".join(named).encode()).hexdigest(), contaminated))
+        digest = hashlib.sha256(",".join(named).encode()).hexdigest()
+        expected.append((key, words, hit, len(named), digest, contaminated))
     assert bag(queries.find_benchmark_passages(spark, folder).drop("longest_match").collect()) == bag(expected)
 
 
@@ -89,7 +91,8 @@ def test_apply_quality_rules(spark, folder, texts):
 def test_link_similar_documents(spark, folder, texts):
     expected = list(test_jaccard.by_hand(texts, JoinSettings(4, 85)))
     assert bag(queries.link_similar_documents(spark, folder).collect()) == bag((*row[:2], row[3]) for row in expected)
-    assert bag(link_documents(queries.table(spark, folder, "documents"), JoinSettings(4, 85)).collect()) == bag(expected)
+    counted = link_documents(queries.table(spark, folder, "documents"), JoinSettings(4, 85))
+    assert bag(counted.collect()) == bag(expected)
 
 
 def test_judge_page_urls(spark, folder):

@@ -75,7 +75,8 @@ def test_generated_addresses_match_a_naive_search(spark, monkeypatch, broadcast_
 
 def test_a_vocabulary_is_read_from_an_untidy_table(spark):
     rows = [(" Vorp ", True, None), ("vorp", False, 1.0), ("glim", None, 0.5), ("GLIM", False, 0.75), (None, True, 1.0)]
-    terms = small_table(spark, [*rows, ("", True, 1.0), ("zub", False, None)], "term string, strict boolean, weight double")
+    rows += [("", True, 1.0), ("zub", False, None)]
+    terms = small_table(spark, rows, "term string, strict boolean, weight double")
     assert Vocabulary.from_table(terms) == Vocabulary(["vorp"], {"glim": 0.75, "zub": 0.0})
 
 

@@ -19,7 +19,8 @@ def vectors(spark, rows):
 
 
 def nearest_by_hand(part, entries):
-    return min((sum((a - b) ** 2 for a, b in zip(part, entry, strict=True)), index) for index, entry in enumerate(entries))
+    distances = [sum((a - b) ** 2 for a, b in zip(part, entry, strict=True)) for entry in entries]
+    return min(distances), distances.index(min(distances))
 
 
 def by_hand(rows, options):
@@ -41,7 +42,8 @@ def by_hand(rows, options):
         codebooks.append(entries)
         assigned.append([nearest_by_hand(part, entries) for part in parts])
     per_vector = (list(zip(*found, strict=True)) for found in zip(*assigned, strict=True))
-    return [(key, bytes(code), sum(errors)) for (key, _), (errors, code) in zip(grids, per_vector, strict=True)], codebooks
+    codes = [(key, bytes(code), sum(errors)) for (key, _), (errors, code) in zip(grids, per_vector, strict=True)]
+    return codes, codebooks
 
 
 @settings(max_examples=300, deadline=None)
