@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starlex.llm.arrays import SLICE_BYTES, bounds_of, pack, text_slices
+from starlex.llm.arrays import SLICE_BYTES, text_slices
 from starlex.runtime import stored
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 VECTOR_PARTS = "name string, part int, size int, filled binary, cells binary"
 _PART_CELLS = 1 << 15
+_PARTS_PER_BATCH = 32
 _FAN_IN = 256
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -93,15 +94,15 @@ class Shipped:
     """Arrays that travel compressed, and once, to each executor. Tasks open them; ``release`` frees the copies."""
 
     def __init__(self, spark: SparkSession, *arrays: np.ndarray):
-        self._layouts = [(array.dtype.str, array.shape, array.nbytes) for array in arrays]
+        self._layouts = [(array.shape, array.dtype.str) for array in arrays]
         packed = [pa.compress(np.ascontiguousarray(array), "zstd", asbytes=True) for array in arrays]
         self._broadcast = spark.sparkContext.broadcast(packed)
 
     def opened(self) -> list[np.ndarray]:
-        return [
-            np.frombuffer(pa.decompress(data, size, "zstd"), kind).reshape(shape)
-            for (kind, shape, size), data in zip(self._layouts, self._broadcast.value, strict=True)
-        ]
+        arrays = [np.empty(*layout) for layout in self._layouts]
+        for array, data in zip(arrays, self._broadcast.value, strict=True):
+            pa.input_stream(pa.py_buffer(data), "zstd").readinto(array.reshape(-1).view(np.uint8))
+        return arrays
 
     def release(self) -> None:
         self._broadcast.destroy()
@@ -190,20 +191,25 @@ def with_group_sum(rows: DataFrame, group: str, value: str, into: str) -> DataFr
 
 def vector_parts(name: str, vector: np.ndarray, first: int = 0) -> pa.RecordBatch:
     """One task's share of a named vector, as rows for ``summed_vectors``. Cells that are 0 cost one bit."""
-    filled = vector.ravel() != 0
-    bounds = np.append(np.arange(0, vector.size, _PART_CELLS), vector.size)
-    counts = [np.count_nonzero(part) for part in np.split(filled, bounds[1:-1])]
+    parts = np.split(vector.ravel(), range(_PART_CELLS, vector.size, _PART_CELLS))
     return pa.record_batch(
         {
-            "name": [name] * len(counts),
-            "part": np.arange(first, first + len(counts), dtype=np.int32),
-            "size": np.diff(bounds).astype(np.int32),
-            "filled": pack(np.packbits(filled), (bounds + 7) // 8),
-            "cells": pack(vector.take(np.flatnonzero(filled)), bounds_of(counts)),
+            "name": [name] * len(parts),
+            "part": np.arange(first, first + len(parts), dtype=np.int32),
+            "size": np.array(list(map(len, parts)), np.int32),
+            "filled": [np.packbits(part != 0).tobytes() for part in parts],
+            "cells": [part.compress(part != 0).tobytes() for part in parts],
         }
     )
 
 
+def vector_batches(name: str, vector: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``vector_parts`` of a large vector, a few parts at a time, so that no second copy of it is ever whole."""
+    cells = _PARTS_PER_BATCH * _PART_CELLS
+    for start in range(0, vector.size, cells):
+        yield vector_parts(name, vector.ravel()[start : start + cells], start // _PART_CELLS)
+
+
 def summed_vectors(parts: DataFrame, dtype, flags: Container[str] = ()) -> dict[str, np.ndarray]:
     """Add up the tasks' vectors part by part on the executors, as a tree, and fetch only the sums.
 

@@ -33,7 +33,7 @@ from starlex.llm.frames import (
     ranked,
     settled,
     summed_vectors,
-    vector_parts,
+    vector_batches,
 )
 from starlex.llm.maxent import Gradient, ModelSettings, Softmaxes
 from starlex.llm.word_classes import ClassTree
@@ -177,7 +177,8 @@ def _stepped(softmaxes: Softmaxes, encoded: DataFrame, tokens: float, rank_type:
         gradient = model.empty_gradient()
         for batch in batches:
             model.add_gradient(*unpack(batch["ranks"], rank_type), gradient)
-        yield from (vector_parts(name, vector) for name, vector in vars(gradient).items())
+        for name, vector in vars(gradient).items():
+            yield from vector_batches(name, vector)
 
     # A task's gradient is at most as large as the model, so a task should have enough tokens to be worth one.
     most, fewest = (math.ceil(tokens / share) for share in _TOKENS_PER_TASK)

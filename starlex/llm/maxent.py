@@ -18,7 +18,10 @@ import numpy as np
 from starlex.llm.arrays import GOLDEN, bounds_of, mix, owners, spread
 from starlex.llm.word_classes import WIDTH, ClassTree
 
-_WINDOW_TOKENS = 1 << 20
+# Weights are whole multiples of this many nats, in 16 bits, which keeps more of them in the CPU's cache.
+UNIT = 2.0**-10
+
+_WINDOW_TOKENS = 1 << 18
 _BATCH_TOKENS = 1 << 10
 _TEXT_START = np.iinfo(np.uint64).max
 
@@ -84,8 +87,8 @@ class Softmaxes:
     @classmethod
     def untrained(cls, tree: ClassTree, settings: ModelSettings) -> Softmaxes:
         """The unigram model."""
-        weights = np.zeros((1 << settings.weight_bits, WIDTH), np.float32)
-        trust = np.zeros((settings.kinds, WIDTH + 1), np.float32)
+        weights = np.zeros((1 << settings.weight_bits, WIDTH), np.int16)
+        trust = np.zeros((settings.kinds, WIDTH + 1), np.int16)
         return cls(tree, settings, weights, trust, np.zeros(1 << settings.seen_bits, np.uint16))
 
     def log_probabilities(self, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -118,16 +121,19 @@ class Softmaxes:
             for tallies, outcomes in zip(gradient.trust, choices.variety * 4 + hits[0] * 2 + hits[1], strict=True):
                 tallies += np.bincount(outcomes, minlength=tallies.size).reshape(tallies.shape)
             new = np.flatnonzero(hits[0] == 0)
-            np.bitwise_or.at(gradient.seen, choices.slots.take(new), (1 << chosen).take(new, mode="wrap"))
+            _set_bits(gradient.seen, choices.slots.take(new), np.tile(1 << chosen, len(cells)).take(new))
 
     def stepped(self, gradient: Gradient) -> Softmaxes:
         """The model after one step along the gradient, with each parameter's step scaled by its curvature."""
-        rate, damping = self.settings.rate, self.settings.damping
-        observed, expected = gradient.weights.reshape(2, *self.weights.shape)
-        weights = self.weights + rate * (observed - expected) / ((observed + expected) / 2 + damping)
+        limit = np.iinfo(np.int16).max // (2 * self.settings.kinds)
+
+        def moved(values: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+            step = self.settings.rate * (observed - expected) / ((observed + expected) / 2 + self.settings.damping)
+            return np.rint(values + step / UNIT).clip(-limit, limit).astype(np.int16)
+
+        weights = moved(self.weights, *gradient.weights.reshape(2, *self.weights.shape))
         tallies = gradient.trust.reshape(*self.trust.shape, 2, 2)
-        under, over = tallies[..., 1, 0], tallies[..., 0, 1]
-        trust = self.trust + rate * (under - over) / ((under + over) / 2 + damping)
+        trust = moved(self.trust, tallies[..., 1, 0], tallies[..., 0, 1])
         return Softmaxes(self.tree, self.settings, weights, trust, self.seen | gradient.seen)
 
     def _rows(self, slots: np.ndarray) -> np.ndarray:
@@ -171,10 +177,19 @@ class Softmaxes:
 
     def _odds(self, logits: np.ndarray, slots: np.ndarray, masks: np.ndarray, variety: np.ndarray) -> np.ndarray:
         """Add each kind of context's features to the log shares, and leave the log scale."""
-        trust = np.repeat(self.trust[..., None], WIDTH, axis=2)
+        trust, total = np.repeat(self.trust[..., None], WIDTH, axis=2), np.zeros(logits.shape, np.int16)
         for kind, rows in enumerate(self._rows(slots)):
             pushes = self.weights.take(rows, axis=0)
             pushes += trust[kind].take(variety[kind], axis=0)
             pushes *= np.unpackbits(masks[kind].view(np.uint8), bitorder="little").reshape(-1, WIDTH)
-            logits += pushes
+            total += pushes
+        logits += total * np.float32(UNIT)
         return np.exp(logits, out=logits)
+
+
+def _set_bits(table: np.ndarray, slots: np.ndarray, bits: np.ndarray) -> None:
+    """``np.bitwise_or.at``, but faster. Of several writes to one slot only one lasts, so the others are repeated."""
+    while len(slots):
+        table[slots] |= bits
+        lost = np.flatnonzero(table.take(slots) & bits == 0)
+        slots, bits = slots[lost], bits[lost]

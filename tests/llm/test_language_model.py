@@ -62,7 +62,7 @@ def by_hand(texts, model):
                     seen = [subclass for subclass in range(WIDTH) if learned.seen[slot] >> subclass & 1]
                     for subclass in seen:
                         weight = learned.weights[slot % len(learned.weights), subclass]
-                        odds[subclass] *= math.exp(weight + learned.trust[kind, len(seen)])
+                        odds[subclass] *= math.exp((weight + learned.trust[kind, len(seen)]) * maxent.UNIT)
                 score += math.log10(odds[chosen] / sum(odds))
         yield score
 
