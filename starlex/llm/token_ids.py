@@ -16,6 +16,7 @@ from starlex.llm.arrays import bounds_of, pack, slices, spread, unpack
 _REMEMBERED_CHUNKS = 1_000_000
 _CHUNKS_PER_RUN = 256
 _BYTES_PER_CALL = 1 << 17
+_OVERLAP_TOKENS = 128
 
 _BLANKS, _STOPS = b" \n", b",.!?;:"
 
@@ -80,11 +81,37 @@ class TextEncoder:
     def _encode_each(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         texts, ids, sizes = pack(data, bounds).cast(pa.string()), [np.zeros(0, np.uint32)], []
         for part in slices(np.diff(bounds), _BYTES_PER_CALL):
+            own = data[bounds[part.start] : bounds[part.stop]]
+            if len(own) > _BYTES_PER_CALL and (stitched := self._encode_in_windows(own)) is not None:
+                ids.append(stitched)
+                sizes.append(len(stitched))
+                continue
             encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
             ids.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32))
             sizes += map(len, encodings)
         return np.concatenate(ids), bounds_of(sizes)
 
+    def _encode_in_windows(self, data: np.ndarray) -> np.ndarray | None:
+        """The ids of a long run, for which the tokenizer would need a hundred times its size in memory.
+
+        A sequence of tokens is the byte-pair encoding of its text if every two neighbours are that of theirs. So a
+        window can take over from the one before wherever they agree on the tokens in between. None if they do not.
+        """
+        kept, start, agreed = [], 0, np.zeros(0, np.uint32)
+        while self._token_bytes is not None:
+            window = data[start : start + _BYTES_PER_CALL].tobytes().decode(errors="ignore")
+            ids = np.array(self._tokenizer.encode_batch_fast([window], add_special_tokens=False)[0].ids, np.uint32)
+            if not np.array_equal(ids[: len(agreed)], agreed):
+                break
+            if start + _BYTES_PER_CALL >= len(data):
+                return np.concatenate([*kept, ids])
+            places = start + bounds_of(self._token_bytes[ids[: -2 * _OVERLAP_TOKENS]])
+            if not (cut := np.flatnonzero(data[places] & 0xC0 != 0x80)[-1]):
+                break
+            kept.append(ids[:cut])
+            start, agreed = places[cut], ids[cut : cut + _OVERLAP_TOKENS]
+        return None
+
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each position, whether a byte-level tokenizer is sure to begin a token there."""

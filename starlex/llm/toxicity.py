@@ -42,6 +42,7 @@ IDENTITY_TERMS = (
 
 _PREFIX_BYTES = range(3, 9)
 _OCCURRENCES = (1, 2)
+_SPELLINGS_PER_SHARE = 1 << 17
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _SLOPES = "feature long, slope double, clean double"
 _MOST_SWEEPS = 1_000
@@ -144,14 +145,21 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _word_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's text and spelling, and for each spelling the hashes of itself and its beginnings, or 0."""
+def _word_stems(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each word's text and spelling, and for each spelling the hashes of itself and its beginnings, or 0.
+
+    Many spellings come in several shares. Those go by a word's shortest stem, so no stem is in two of them.
+    """
     words = Words(texts, NOT_ALPHANUMERIC)
-    spellings, word_of = words.encoded()
+    (spellings, word_of), rows = words.encoded(), owners(words.bounds)
     data, bounds = unpack(pc.utf8_lower(spellings.cast(pa.string(), safe=False)))
-    starts, sizes = bounds[:-1], np.diff(bounds)
-    prefixes = [~hash_ranges(data, starts, np.minimum(sizes, size)) * (sizes > size) for size in _PREFIX_BYTES]
-    return owners(words.bounds), word_of, np.column_stack([hash_ranges(data, starts, sizes), *prefixes])
+    shares = 1 + len(spellings) // _SPELLINGS_PER_SHARE
+    share_of = hash_ranges(data, bounds[:-1], np.minimum(np.diff(bounds), _PREFIX_BYTES[0])) % np.uint64(shares)
+    for own in (share_of == share for share in range(shares)):
+        starts, sizes, used = bounds[:-1][own], np.diff(bounds)[own], own[word_of]
+        prefixes = [~hash_ranges(data, starts, np.minimum(sizes, size)) * (sizes > size) for size in _PREFIX_BYTES]
+        stems = np.column_stack([hash_ranges(data, starts, sizes), *prefixes])
+        yield rows[used], (np.cumsum(own) - 1)[word_of[used]], stems
 
 
 def _feature(stems: np.ndarray, least: int) -> np.ndarray:
@@ -166,30 +174,30 @@ def _pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a text and the place of a feature that it has, in order."""
-    rows, word_of, stems = _word_stems(texts)
     found = []
-    for least in _OCCURRENCES:
-        columns = find(features, _feature(stems, least))
-        telling = (columns >= 0).any(axis=1)[word_of]
-        pairs, counts = _pairs(rows[telling], columns[word_of[telling]])
-        found.append(pairs[counts >= least])
+    for rows, word_of, stems in _word_stems(texts):
+        for least in _OCCURRENCES:
+            columns = find(features, _feature(stems, least))
+            telling = (columns >= 0).any(axis=1)[word_of]
+            pairs, counts = _pairs(rows[telling], columns[word_of[telling]])
+            found.append(pairs[counts >= least])
     pairs = np.sort(np.concatenate(found))
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _feature_sums(texts: pa.Array, slopes: np.ndarray, clean: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Every feature of these texts, with the sums of ``slopes`` and of ``clean`` over the texts that have it."""
-    rows, word_of, hashes = _word_stems(texts)
-    stems, numbers = np.unique(hashes, return_inverse=True)
-    # A word's further occurrences in a text make no other feature.
-    uses, counts = _pairs(rows, word_of[:, None])
-    uses = np.repeat(uses, np.minimum(counts, max(_OCCURRENCES)))
-    pairs, counts = _pairs(uses >> 32, np.where(hashes > 0, numbers.reshape(hashes.shape), -1)[uses & 0xFFFFFFFF])
-    for least in _OCCURRENCES:
-        held = pairs[counts >= least]
-        seen = np.flatnonzero(np.bincount(held & 0xFFFFFFFF))
-        sums = (np.bincount(held & 0xFFFFFFFF, values[held >> 32])[seen].astype(float) for values in (slopes, clean))
-        yield pa.record_batch([_feature(stems[seen], least).view(np.int64), *sums], ["feature", "slope", "clean"])
+    for rows, word_of, hashes in _word_stems(texts):
+        stems, numbers = np.unique(hashes, return_inverse=True)
+        # A word's further occurrences in a text make no other feature.
+        uses, counts = _pairs(rows, word_of[:, None])
+        uses = np.repeat(uses, np.minimum(counts, max(_OCCURRENCES)))
+        pairs, counts = _pairs(uses >> 32, np.where(hashes > 0, numbers.reshape(hashes.shape), -1)[uses & 0xFFFFFFFF])
+        for least in _OCCURRENCES:
+            holder, stem = np.divmod(pairs[counts >= least], 1 << 32)
+            seen = np.flatnonzero(np.bincount(stem))
+            sums = (np.bincount(stem, values[holder])[seen].astype(float) for values in (slopes, clean))
+            yield pa.record_batch([_feature(stems[seen], least).view(np.int64), *sums], ["feature", "slope", "clean"])
 
 
 def _worth_moving(

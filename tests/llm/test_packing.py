@@ -34,6 +34,13 @@ def test_encoding_by_chunks_equals_encoding_whole_texts(name):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+@pytest.mark.parametrize("bits", [["a"], ["-"], ["ab", "a"], list("etaoin"), list("é日本😀12"), ["it", "'s", "?!"]])
+def test_encoding_a_long_run_in_windows_equals_encoding_it_whole(bits):
+    text, whole = "".join(random.Random(0).choices(bits, k=300_001)), tokenizer()
+    ids, _ = TextEncoder(whole.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 3) | st.integers(0, 500), min_size=2, max_size=40))
 def test_a_plan_uses_every_piece_once(histogram):
