@@ -1,8 +1,9 @@
 """Operators that turn raw documents into training data for language models.
 
 ``sharding``, ``language_id``, ``decontamination``, ``language_model``, ``repeats``, ``packing``,
-``quality``, ``toxicity``, ``jaccard`` and ``urls`` each hold one operator, and ``queries`` applies
-them to stored tables. Nothing else in starlex imports this package.
+``quality``, ``toxicity``, ``jaccard``, ``urls``, ``site_templates``, ``vector_codes`` and ``manifest``
+each hold one operator, and ``queries`` applies them to stored tables. Nothing else in starlex imports
+this package.
 """
 
 import sys

@@ -153,8 +153,8 @@ def _zone(tag: str, attributes: str, around: int) -> int:
             words.update(*(parts for parts in names if parts and parts[0] not in DESCRIBING_WORDS))
     if tag == "main":
         return max(around, _MAIN)
+    if tag == "article":
+        return _ARTICLE if around >= _BODY and not words & FURNITURE_WORDS else _ENCLOSED_ARTICLE
     if tag in FURNITURE_TAGS or words & FURNITURE_WORDS or ("header" in words and around == _BODY):
         return _FURNITURE
-    if tag == "article":
-        return _ARTICLE if around >= _BODY else _ENCLOSED_ARTICLE
     return around

@@ -25,6 +25,8 @@ PAGES = {
     '<div class="has-sidebar shadow"><h2 id="comments">a</h2>b<span class="ad"><span>no</span>no</span>c': ["a", "bc"],
     "no<article><header><h1>a</h1></header>b<section id=comments><article>no</article></section></article>": ["a", "b"],
     "<form><nav>no</nav><main><p>the text</p><article>more</article></main></form>no": ["the text", "more"],
+    "<article class=comments-open>yes</article>": ["yes"],
+    "<article>yes</article><article class=comment>no</article>": ["yes"],
     "<nav>never closed<article>yes</article>": ["yes"],
     '<p>a<svg/>b<svg width="1"/>c</i></div>d<a href="never closed': ["abc", "d"],
     "&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;": ["�A"],
