@@ -29,8 +29,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starlex").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"starlex {options.command}").getOrCreate()
-    exports = Exports(options.source, quoted=not options.literal_quotes, by_header=not options.by_position).pinned(spark)
-    options.run(spark, (exports.inferred(spark) if options.infer_schema else exports).with_text_ids(), options)
+    exports = Exports(options.source, quoted=not options.literal_quotes, by_header=not options.by_position)
+    exports = exports.inferred(spark) if options.infer_schema else exports.pinned(spark)
+    options.run(spark, exports.with_text_ids(), options)
 
 
 def _train(spark: SparkSession, exports: Exports, options: argparse.Namespace) -> None:

@@ -80,7 +80,7 @@ class Calibration:
 
 
 def fit_temperatures(margins: DataFrame, names: Sequence[str], classes: int) -> dict[str, float]:
-    """Each model's temperature with the lowest mean log loss, from its ``margins``, top ``margin`` and ``label_margin``.
+    """Each model's temperature of lowest mean log loss, from ``margins``, top ``margin`` and ``label_margin``.
 
     A row whose label is no class of the model has no finite loss at any temperature, and is left out.
     """

@@ -25,7 +25,6 @@ from starlex.functions.vectors import buckets, values
 from starlex.operators import classifiers
 from starlex.operators.features import COUNTS, NUM_FEATURES, TERMS, with_terms
 from starlex.operators.training import FEATURES
-from starlex.runtime import held
 
 ROWS_PER_UPDATE = 64
 ROWS_PER_SHARD = 100_000

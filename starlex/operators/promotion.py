@@ -73,7 +73,8 @@ class ModelRegistry:
                 rows = entry.score(rows).select(*rows.columns, F.col("prediction").alias(answers[entry.model]))
         compared = small_table(self._spark, [], _COMPARISON)
         if holders:
-            live = F.create_map(*(part for entry in holders for part in (F.lit(entry.model_name), answers[entry.model])))
+            names = F.lit([entry.model_name for entry in holders])
+            live = F.map_from_arrays(names, F.array(*(answers[entry.model] for entry in holders)))
             rows = rows.select("*", F.explode(live).alias("model_name", "live_prediction"))
             rows = rows.withColumn("new_prediction", F.col(answers[challenger.model]))
             compared = stored(rows.select(compared.columns), "challenge")

@@ -39,9 +39,9 @@ def with_random_folds(
     """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
-    slot = F.col("split")
+    drawn, slot = rows.withColumn("split", F.rand(seed) * 100), F.col("split")
     fold = F.when(slot < train_percent, F.floor(slot / train_percent * folds).cast("int"))
-    return rows.withColumn("split", F.rand(seed) * 100).withColumns({"split": split_of(slot, train_percent), "fold": fold})
+    return drawn.withColumns({"split": split_of(slot, train_percent), "fold": fold})
 
 
 def train_and_test(rows: DataFrame, key: str | None = KEY, seed: int = SEED) -> tuple[DataFrame, DataFrame]:

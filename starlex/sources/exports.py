@@ -93,7 +93,7 @@ class Exports:
         return self._parsed(lines.withColumn("is_header", checked), layouts)
 
     def pinned(self, spark: SparkSession) -> Exports:
-        """The files that are there now. However often they are read, they are listed once and their headers read once."""
+        """The files that are there now. Their listing and headers are fetched once, however often they are read."""
         return self if self.listing else replace(self, listing=TextFiles(spark, self.source))
 
     def with_text_ids(self) -> Exports:

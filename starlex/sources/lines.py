@@ -28,7 +28,7 @@ _OPEN_COST = "spark.sql.files.openCostInBytes"
 
 @dataclass(frozen=True)
 class Headers:
-    """``examples`` names a file for each different header. ``files`` is stored, with each ``file_path``'s ``header``."""
+    """``examples`` names a file for each different header. ``files`` is a stored ``(file_path, header)``."""
 
     examples: dict[str, str]
     files: DataFrame

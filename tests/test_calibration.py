@@ -25,7 +25,8 @@ def test_the_saved_temperature_has_the_lowest_training_loss(spark, request, tmp_
     found = {row[:2]: row[2:] for row in calibrate_confidence_job(spark, folder, str(tmp_path)).collect()}
     for name, temperature, *measured in calibration.report().collect():
         rows = calibration.score(rated_archive(spark, folder), load_model(spark, folder, name)).collect()
-        train, test = ([row for row in rows if brute_force.is_training(row.review_id) == side] for side in (True, False))
+        train = [row for row in rows if brute_force.is_training(row.review_id)]
+        test = [row for row in rows if not brute_force.is_training(row.review_id)]
         tried = [*np.geomspace(0.01, 100, 30), *np.clip(temperature * np.linspace(0.99, 1.01, 20), 0.01, 100)]
         assert log_loss(train, temperature) <= min(log_loss(train, other) for other in tried) + 1e-6
         assert measured == pytest.approx([len(test), log_loss(test, 1), log_loss(test, temperature)])

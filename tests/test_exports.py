@@ -80,7 +80,8 @@ def test_only_the_first_line_is_the_header_wherever_a_file_is_split(tiny_splits,
     for name, count in {"a.tsv": 40, "b.tsv.gz": 40, "c.tsv": 1, "d.tsv": 0, "e.tsv": 0}.items():
         lines = [line for number in range(count) for line in (SHORT_HEADER, f"{number}\t5\tgood")]
         write_export(tmp_path / "inbox" / name, lines, SHORT_HEADER)
-        expected += [(None, "star_rating", "review_body", name)] * count + [(n, "5", "good", name) for n in range(count)]
+        expected += [(None, "star_rating", "review_body", name)] * count
+        expected += [(number, "5", "good", name) for number in range(count)]
     exports, before = Exports(str(tmp_path / "inbox"), SHORT_SCHEMA, by_header=by_header), tiny_splits.conf.getAll
     found = exports.read(tiny_splits)
     assert Counter(rows_of(found)) == Counter(expected)

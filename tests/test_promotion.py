@@ -1,7 +1,6 @@
 """Challenging the serving models, and keeping stored scores in step with them."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,9 +40,10 @@ def test_a_promoted_model_keeps_serving_after_a_challenger_loses(spark, odd_dir,
 def test_only_changed_names_are_rescored_and_an_update_can_die(
     spark, odd_dir, learnable, challengers, tmp_path, monkeypatch
 ):
-    scores, (first, *others) = ServedScores(spark, str(tmp_path)), ModelRegistry(spark, str(tmp_path), odd_dir).serving()
+    scores = ServedScores(spark, str(tmp_path))
+    first, *others = ModelRegistry(spark, str(tmp_path), odd_dir).serving()
     assert others and len(scores.update([first, *others], learnable)) == 1 + len(others)
-    before, files = rows_of(scores.read()), {file: file.stat().st_mtime_ns for file in Path(tmp_path).rglob("*.parquet")}
+    before, files = rows_of(scores.read()), {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
     serving, publish = [first._replace(served_by=NEW, served_from=challengers[0]), *others], filesystem.publish
 
     def fail_on_index(session, address):

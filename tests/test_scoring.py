@@ -71,7 +71,8 @@ def test_terms_that_share_a_bucket_are_explained_alike_in_the_row_and_by_join(sp
 
 def test_rows_that_share_or_lack_an_id_are_explained_apart(spark, odd_dir, monkeypatch):
     rows = [(key, text) for key in (7, 7, None) for text in ("awful broken", "great good")]
-    reviews, model = frame(spark, rows, "review_id bigint, review_body string"), load_model(spark, odd_dir, "stars_wide")
+    reviews = frame(spark, rows, "review_id bigint, review_body string")
+    model = load_model(spark, odd_dir, "stars_wide")
     in_row = rows_of(scoring.explain(reviews, model))
     assert Counter(row[0] for row in in_row if row[1] == 1) == {7: 4, None: 2}
     monkeypatch.setattr(scoring, "MAX_BROADCAST_WEIGHTS", 100)

@@ -134,7 +134,7 @@ def test_each_export_is_ingested_once(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("rows_per_update", "shards"), [(10_000, 1), (7, 1), (7, 3)])
-def test_online_updates_have_one_size_and_equal_adagrad_in_numpy(spark, learnable, monkeypatch, rows_per_update, shards):
+def test_online_updates_have_one_size_and_equal_adagrad(spark, learnable, monkeypatch, rows_per_update, shards):
     width, batch = 64, learnable.where(F.col("review_id") > 1_100)
     start = OnlineModel(np.sin(np.arange(5 * (width + 1))).reshape(5, -1), np.ones((5, width + 1)))
     monkeypatch.setattr("starlex.operators.online.ROWS_PER_SHARD", batch.count() // shards + 1)
