@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlex.llm import queries
+from starlex.llm.manifest import build_manifest
 from tests.llm.corpus import bag
 
 # Spark gives a stage up after four failed attempts in a row.
@@ -38,6 +39,10 @@ def losing_shuffles(spark, every):
         thread.join()
 
 
+def manifest_entries(spark, data_dir):
+    return build_manifest(queries.table(spark, data_dir, "documents")).entries
+
+
 def computed(query, spark):
     result = query(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     rounded = {name: F.round(name, 2) for name, kind in result.dtypes if kind == "double"}
@@ -52,6 +57,9 @@ def computed(query, spark):
         (queries.pack_documents, 2),
         (queries.link_similar_documents, 5),
         (queries.score_with_language_model, 4),
+        (queries.extract_page_texts, 2),
+        (queries.compress_embeddings, 2),
+        (manifest_entries, 3),
     ],
 )
 def test_losing_shuffle_output_changes_no_row(spark, query, every):
