@@ -3,9 +3,9 @@
 1. All tokens are counted and ranked, in a table that stays distributed. Words that go with the same kind of
    document get neighbouring ranks, and ``word_classes`` nests the ranks into classes.
 2. Each document's tokens are looked up once and stored as ranks, divided among the training steps.
-3. A step reads only its own documents. Tasks return sparse gradients for the n-gram and skip features of
+3. A step works only on its own documents. Tasks return sparse gradients for the n-gram and skip features of
    ``maxent``, which are summed on the executors. Each step has twice the documents of all before it, so the
-   number of updates grows with the corpus while its tokens are read a single time.
+   number of updates grows with the corpus while each token is learned from once.
 
 Before any update the model is the add-one unigram model, whose score is reported as well. Only the parameters,
 whose size is fixed by the settings, travel to the tasks.
@@ -93,7 +93,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, key: str = "doc_id",
     narrow = docs.select(named(key).alias("key"), named(text).alias("text"), _others(docs, text))
     scored = _scored(_encoded(narrow, model.vocabulary), model)
     kept = (name for name in docs.columns if name.lower() not in _RESULTS)
-    return scored.select(*((F.col("text") if name == text else F.col("row")[name]).alias(name) for name in kept), *_RESULTS)
+    restored = ((F.col("text") if name == text else F.col("row")[name]).alias(name) for name in kept)
+    return scored.select(*restored, *_RESULTS)
 
 
 def fit_and_score(
@@ -108,12 +109,16 @@ def fit_and_score(
     draw = (F.shiftrightunsigned(F.xxhash64(named(text), named(key)), 12) + 0.5) / 2.0**52
     step = F.when(learn, F.greatest(F.floor(F.log(float(_GROWTH), draw)) + steps, F.lit(0))).otherwise(-1).cast("int")
     narrow = docs.select(named(key).alias("key"), named(text).alias("text"), step.alias("step"), _others(docs, text))
-    encoded = settled(_encoded(narrow, vocabulary).drop("key", "text"), "token-ranks", ["step"])
+    # The early steps share a folder. Together they hold a ninth of the tokens, and apart they would make tiny files.
+    shared = max(steps - 3, 0)
+    encoded = _encoded(narrow, vocabulary).drop("key", "text").withColumn("folder", F.greatest("step", F.lit(shared)))
+    encoded = settled(encoded, "token-ranks", ["folder"])
 
     softmaxes = Softmaxes.untrained(vocabulary.tree, settings)
     for number in range(steps if vocabulary.tokens else 0):
         tokens = vocabulary.tokens * (_GROWTH - 1) / _GROWTH ** (steps - number)
-        softmaxes = _stepped(softmaxes, encoded.where(F.col("step") == number), tokens, vocabulary.rank_type)
+        batch = encoded.where((F.col("folder") == max(number, shared)) & (F.col("step") == number))
+        softmaxes = _stepped(softmaxes, batch, tokens, vocabulary.rank_type)
     model = LanguageModel(vocabulary, softmaxes)
     kept = (name for name in docs.columns if name != text and name.lower() not in _RESULTS)
     return model, _scored(encoded, model).select(*(F.col("row")[name].alias(name) for name in kept), *_RESULTS)
@@ -130,7 +135,8 @@ def count_vocabulary(docs: DataFrame, text: str = "text") -> Vocabulary:
     topic = (F.max("home") % (1 << _TOPIC_BITS)).alias("topic")
     totals = counted.groupBy("token").agg(F.sum("count").alias("count"), topic)
     dropped = f"int(greatest(0, floor(log2(count + 1)) + 1 - {_WEIGHT_BITS}))"
-    totals = settled(totals.withColumn("weight", F.expr(f"shiftleft(shiftright(count + 1, {dropped}), {dropped})")), "counts")
+    weight = F.expr(f"shiftleft(shiftright(count + 1, {dropped}), {dropped})")
+    totals = settled(totals.withColumn("weight", weight), "counts")
     grouped = totals.groupBy("topic", "weight").agg(F.count("*").alias("size"), F.sum("count").alias("count"))
     runs = grouped.toArrow().sort_by([("topic", "ascending"), ("weight", "descending")])
     weights, sizes, counts = (runs[name].to_numpy() for name in ("weight", "size", "count"))

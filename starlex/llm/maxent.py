@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from starlex.llm.arrays import GOLDEN, bounds_of, mix, owners, spread
 from starlex.llm.word_classes import WIDTH, ClassTree
@@ -22,7 +23,8 @@ from starlex.llm.word_classes import WIDTH, ClassTree
 UNIT = 2.0**-10
 
 _WINDOW_TOKENS = 1 << 18
-_BATCH_TOKENS = 1 << 10
+_BATCH_TOKENS = 1 << 11
+_SCRAMBLE = np.uint32(GOLDEN >> np.uint64(32))
 _TEXT_START = np.iinfo(np.uint64).max
 
 
@@ -42,6 +44,10 @@ class ModelSettings:
     rate: float = 0.4
     damping: float = 8.0
 
+    def __post_init__(self):
+        if not 0 < self.weight_bits <= self.seen_bits <= 32:
+            raise ValueError("A feature's hash has 32 bits, and there are no more rows of weights than of bits.")
+
     @property
     def kinds(self) -> int:
         return len(self.contexts) + len(self.class_contexts)
@@ -62,13 +68,12 @@ class Gradient:
 
 @dataclass(frozen=True)
 class _Choices:
-    """The choices that lead to a batch of tokens. ``slots``, ``masks`` and ``variety`` have a row per kind of context."""
+    """The choices that lead to a batch of tokens. The last three fields have a row for each kind of context."""
 
     tokens: slice
-    bounds: np.ndarray
+    owner: np.ndarray
     chosen: np.ndarray
     odds: np.ndarray
-    draws: np.ndarray
     slots: np.ndarray
     masks: np.ndarray
     variety: np.ndarray
@@ -95,9 +100,8 @@ class Softmaxes:
         """The natural log probability of each token, after the tokens before it in its text."""
         result = np.zeros(len(ranks))
         for choices in self._batches(ranks, bounds):
-            picked = choices.odds[np.arange(len(choices.chosen)), choices.chosen]
-            shares = np.log(picked / np.einsum("ij->i", choices.odds), dtype=np.float64)
-            result[choices.tokens] = np.add.reduceat(shares, choices.bounds[:-1])
+            picked = choices.odds.take(np.arange(0, choices.odds.size, WIDTH) + choices.chosen)
+            result[choices.tokens] = np.bincount(choices.owner, np.log(picked / np.einsum("ij->i", choices.odds)))
         return result
 
     def empty_gradient(self) -> Gradient:
@@ -112,16 +116,21 @@ class Softmaxes:
         """
         running_sum = np.tri(WIDTH, dtype=np.float32)
         for choices in self._batches(ranks, bounds):
+            tokens = np.arange(choices.tokens.start, choices.tokens.stop)
+            places = tokens - bounds[np.searchsorted(bounds, tokens, "right") - 1]
+            noise = mix(places.view(np.uint64)).astype(np.uint32).take(choices.owner)
+            noise += choices.slots.sum(axis=0).astype(np.uint32)
             reached = running_sum @ choices.odds.T
-            guessed = (reached[:-1] < choices.draws * reached[-1]).sum(axis=0, dtype=np.uint16)
-            chosen, cells = choices.chosen.astype(np.uint16), self._rows(choices.slots) * WIDTH
-            hits = [choices.masks >> picked & 1 for picked in (chosen, guessed)]
-            for counts, picked, hit in zip(gradient.weights, (chosen, guessed), hits, strict=True):
-                np.add.at(counts, (cells + picked).ravel(), hit.ravel().astype(np.float32))
-            for tallies, outcomes in zip(gradient.trust, choices.variety * 4 + hits[0] * 2 + hits[1], strict=True):
+            drawn = (noise * _SCRAMBLE).astype(np.float32) / 2**32 * reached[-1]
+            guessed = (reached[:-1] < drawn).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            flags, cells = np.uint16(1) << choices.chosen, self._rows(choices.slots) * WIDTH
+            known, expected = choices.masks & flags != 0, choices.masks & np.uint16(1) << guessed != 0
+            for counts, picked, hit in zip(gradient.weights, (choices.chosen, guessed), (known, expected), strict=True):
+                np.add.at(counts, (cells + picked.astype(np.int64)).ravel(), hit.ravel().astype(np.float32))
+            for tallies, outcomes in zip(gradient.trust, (choices.variety * 2 + known) * 2 + expected, strict=True):
                 tallies += np.bincount(outcomes, minlength=tallies.size).reshape(tallies.shape)
-            new = np.flatnonzero(hits[0] == 0)
-            _set_bits(gradient.seen, choices.slots.take(new), np.tile(1 << chosen, len(cells)).take(new))
+            new = np.flatnonzero(~known)
+            _set_bits(gradient.seen, choices.slots.take(new), np.tile(flags, len(cells)).take(new))
 
     def stepped(self, gradient: Gradient) -> Softmaxes:
         """The model after one step along the gradient, with each parameter's step scaled by its curvature."""
@@ -144,36 +153,38 @@ class Softmaxes:
         reach = max(map(max, self.settings.contexts + self.settings.class_contexts))
         for start in range(0, len(ranks), _WINDOW_TOKENS):
             first, stop = max(start - reach, 0), min(start + _WINDOW_TOKENS, len(ranks))
-            different, token_of = np.unique(ranks[first:stop], return_inverse=True)
-            paths = self.tree.paths(different.astype(np.int64))
+            coded = pa.array(ranks[first:stop]).dictionary_encode()
+            different, order = np.unique(coded.dictionary, return_inverse=True)
+            paths, token_of = self.tree.paths(different.astype(np.int64)), order[coded.indices]
             firsts, depths = paths.bounds[token_of], np.diff(paths.bounds)[token_of]
-            keys = self._context_keys(ranks[first:stop], paths.chosen[firsts], bounds - first, reach)
+            chosen, names = paths.chosen.astype(np.uint8), paths.names.astype(np.uint32)
+            keys = self._context_keys(ranks[first:stop], chosen[firsts], bounds.clip(first, stop) - first, reach)
             for low in range(start, stop, _BATCH_TOKENS):
                 tokens = slice(low, min(low + _BATCH_TOKENS, stop))
                 part = slice(tokens.start - first, tokens.stop - first)
-                steps = spread(firsts[part], depths[part])
-                classes = paths.classes[steps]
-                hashes = (np.repeat(keys[:, part], depths[part], axis=1) ^ paths.names[classes]) * GOLDEN
-                slots = (hashes[:-1] >> np.uint64(64 - self.settings.seen_bits)).view(np.int64)
-                draws = ((hashes[-1] >> np.uint64(41)).astype(np.float32) + 0.5) / (1 << 23)
+                owner = owners(own := bounds_of(depths[part]))
+                steps = (firsts[part] - own[:-1]).take(owner) + np.arange(len(owner))
+                classes = paths.classes.take(steps)
+                hashes = (keys[:, part].take(owner, axis=1) ^ names.take(classes)) * _SCRAMBLE
+                slots = (hashes >> 32 - self.settings.seen_bits).astype(np.int64)
                 masks = self.seen.take(slots)
                 variety = np.bitwise_count(masks)
                 odds = self._odds(paths.priors.take(classes, axis=0), slots, masks, variety)
-                yield _Choices(tokens, bounds_of(depths[part]), paths.chosen[steps], odds, draws, slots, masks, variety)
+                yield _Choices(tokens, owner, chosen.take(steps), odds, slots, masks, variety)
 
     def _context_keys(self, ranks: np.ndarray, top_classes: np.ndarray, bounds: np.ndarray, reach: int) -> np.ndarray:
-        """A hash of each kind of context before each token, and last one of them all and the token's place."""
-        owner, keys = owners(bounds.clip(0, len(ranks))), []
-        places = np.arange(len(ranks)) + reach * (owner + 1)
+        """A 32-bit hash of each kind of context before each token."""
+        places, keys = np.arange(len(ranks)) + reach * owners(bounds), []
         for symbols, contexts in ((ranks, self.settings.contexts), (top_classes, self.settings.class_contexts)):
             history = np.full(len(ranks) + reach * len(bounds), _TEXT_START, np.uint64)
-            history[places] = symbols
+            history[reach:][places] = symbols
             for context in contexts:
                 key = np.uint64(len(keys) << 56)
                 for back in context:
-                    key = mix(key + history[reach - back : -back])
-                keys.append(key[places - reach])
-        return np.stack([*keys, mix(sum(keys) + (np.arange(len(ranks)) - bounds[owner]).astype(np.uint64))])
+                    key = key + history[reach - back : -back]
+                    key *= GOLDEN
+                keys.append((key >> np.uint64(32)).astype(np.uint32).take(places))
+        return np.stack(keys)
 
     def _odds(self, logits: np.ndarray, slots: np.ndarray, masks: np.ndarray, variety: np.ndarray) -> np.ndarray:
         """Add each kind of context's features to the log shares, and leave the log scale."""

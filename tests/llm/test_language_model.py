@@ -49,8 +49,8 @@ def by_hand(texts, model):
         for kind, (symbols, backs) in enumerate(kinds + [(tops, backs) for backs in learned.settings.class_contexts]):
             key = kind << 56
             for back in backs:
-                key = mix(key + (symbols[-back] if back <= len(symbols) else -1))
-            yield kind, key
+                key = (key + (symbols[-back] if back <= len(symbols) else -1)) * GOLDEN % 2**64
+            yield kind, key >> 32
 
     for text in texts:
         own, score = [ranks.get(token, len(table)) for token in tokens(text)], 0
@@ -58,7 +58,8 @@ def by_hand(texts, model):
             for cuts, chosen in path(rank):
                 odds = [sum(mass[start:end]) for start, end in zip(cuts, cuts[1:], strict=False)]
                 for kind, key in keys(own[max(place - 3, 0) : place]):
-                    slot = (key ^ mix(cuts[0] * GOLDEN + cuts[-1])) * GOLDEN % 2**64 >> 64 - learned.settings.seen_bits
+                    feature = (key ^ mix(cuts[0] * GOLDEN + cuts[-1])) * (GOLDEN >> 32) % 2**32
+                    slot = feature >> 32 - learned.settings.seen_bits
                     seen = [subclass for subclass in range(WIDTH) if learned.seen[slot] >> subclass & 1]
                     for subclass in seen:
                         weight = learned.weights[slot % len(learned.weights), subclass]
