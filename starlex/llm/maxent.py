@@ -4,6 +4,7 @@ Every choice on the way to a token is a softmax over the subclasses of one class
 with such a choice, and exists only once training has seen it: one bit in ``seen`` says so. It then adds to the
 subclass's log share its own hashed weight, and a ``trust`` that all features of its kind of context share. Trust
 depends on how many different choices the context was seen with, so a context with one continuation counts most.
+It also depends on whether all features of the token before had been seen, as they are inside a known passage.
 
 Features that were never seen add nothing. That keeps hash collisions from drowning the model in noise.
 """
@@ -68,15 +69,17 @@ class Gradient:
 
 @dataclass(frozen=True)
 class _Choices:
-    """The choices that lead to a batch of tokens. The last three fields have a row for each kind of context."""
+    """The choices that lead to a batch of tokens. The last four fields have a row for each kind of context."""
 
     tokens: slice
+    places: np.ndarray
     owner: np.ndarray
     chosen: np.ndarray
     odds: np.ndarray
     slots: np.ndarray
     masks: np.ndarray
-    variety: np.ndarray
+    known: np.ndarray
+    cases: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -93,7 +96,7 @@ class Softmaxes:
     def untrained(cls, tree: ClassTree, settings: ModelSettings) -> Softmaxes:
         """The unigram model."""
         weights = np.zeros((1 << settings.weight_bits, WIDTH), np.int16)
-        trust = np.zeros((settings.kinds, WIDTH + 1), np.int16)
+        trust = np.zeros((settings.kinds, 2 * (WIDTH + 1)), np.int16)
         return cls(tree, settings, weights, trust, np.zeros(1 << settings.seen_bits, np.uint16))
 
     def log_probabilities(self, ranks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -116,18 +119,16 @@ class Softmaxes:
         """
         running_sum = np.tri(WIDTH, dtype=np.float32)
         for choices in self._batches(ranks, bounds):
-            tokens = np.arange(choices.tokens.start, choices.tokens.stop)
-            places = tokens - bounds[np.searchsorted(bounds, tokens, "right") - 1]
-            noise = mix(places.view(np.uint64)).astype(np.uint32).take(choices.owner)
+            noise = mix(choices.places.view(np.uint64)).astype(np.uint32).take(choices.owner)
             noise += choices.slots.sum(axis=0).astype(np.uint32)
             reached = running_sum @ choices.odds.T
             drawn = (noise * _SCRAMBLE).astype(np.float32) / 2**32 * reached[-1]
             guessed = (reached[:-1] < drawn).view(np.uint8).sum(axis=0, dtype=np.uint8)
             flags, cells = np.uint16(1) << choices.chosen, self._rows(choices.slots) * WIDTH
-            known, expected = choices.masks & flags != 0, choices.masks & np.uint16(1) << guessed != 0
+            known, expected = choices.known, choices.masks & np.uint16(1) << guessed != 0
             for counts, picked, hit in zip(gradient.weights, (choices.chosen, guessed), (known, expected), strict=True):
                 np.add.at(counts, (cells + picked.astype(np.int64)).ravel(), hit.ravel().astype(np.float32))
-            for tallies, outcomes in zip(gradient.trust, (choices.variety * 2 + known) * 2 + expected, strict=True):
+            for tallies, outcomes in zip(gradient.trust, (choices.cases * 2 + known) * 2 + expected, strict=True):
                 tallies += np.bincount(outcomes, minlength=tallies.size).reshape(tallies.shape)
             new = np.flatnonzero(~known)
             _set_bits(gradient.seen, choices.slots.take(new), np.tile(flags, len(cells)).take(new))
@@ -150,7 +151,7 @@ class Softmaxes:
 
     def _batches(self, ranks: np.ndarray, bounds: np.ndarray) -> Iterator[_Choices]:
         """Texts are worked on in windows of a fixed size, however long each is."""
-        reach = max(map(max, self.settings.contexts + self.settings.class_contexts))
+        reach, familiar = max(map(max, self.settings.contexts + self.settings.class_contexts)), [False]
         for start in range(0, len(ranks), _WINDOW_TOKENS):
             first, stop = max(start - reach, 0), min(start + _WINDOW_TOKENS, len(ranks))
             coded = pa.array(ranks[first:stop]).dictionary_encode()
@@ -158,7 +159,9 @@ class Softmaxes:
             paths, token_of = self.tree.paths(different.astype(np.int64)), order[coded.indices]
             firsts, depths = paths.bounds[token_of], np.diff(paths.bounds)[token_of]
             chosen, names = paths.chosen.astype(np.uint8), paths.names.astype(np.uint32)
-            keys = self._context_keys(ranks[first:stop], chosen[firsts], bounds.clip(first, stop) - first, reach)
+            inside = bounds.clip(first, stop) - first
+            keys = self._context_keys(ranks[first:stop], chosen[firsts], inside, reach)
+            places = np.arange(first, stop) - np.repeat(bounds[:-1], np.diff(inside))
             for low in range(start, stop, _BATCH_TOKENS):
                 tokens = slice(low, min(low + _BATCH_TOKENS, stop))
                 part = slice(tokens.start - first, tokens.stop - first)
@@ -167,10 +170,13 @@ class Softmaxes:
                 classes = paths.classes.take(steps)
                 hashes = (keys[:, part].take(owner, axis=1) ^ names.take(classes)) * _SCRAMBLE
                 slots = (hashes >> 32 - self.settings.seen_bits).astype(np.int64)
-                masks = self.seen.take(slots)
-                variety = np.bitwise_count(masks)
-                odds = self._odds(paths.priors.take(classes, axis=0), slots, masks, variety)
-                yield _Choices(tokens, owner, chosen.take(steps), odds, slots, masks, variety)
+                masks, picked = self.seen.take(slots), chosen.take(steps)
+                known = masks & np.uint16(1) << picked != 0
+                familiar = np.append(familiar[-1], np.bincount(owner, ~known.all(axis=0)) == 0)
+                follows = (familiar[:-1] & (places[part] > 0)).view(np.uint8).take(owner)
+                cases = np.bitwise_count(masks) + follows * (WIDTH + 1)
+                odds = self._odds(paths.priors.take(classes, axis=0), slots, masks, cases)
+                yield _Choices(tokens, places[part], owner, picked, odds, slots, masks, known, cases)
 
     def _context_keys(self, ranks: np.ndarray, top_classes: np.ndarray, bounds: np.ndarray, reach: int) -> np.ndarray:
         """A 32-bit hash of each kind of context before each token."""
@@ -186,12 +192,12 @@ class Softmaxes:
                 keys.append((key >> np.uint64(32)).astype(np.uint32).take(places))
         return np.stack(keys)
 
-    def _odds(self, logits: np.ndarray, slots: np.ndarray, masks: np.ndarray, variety: np.ndarray) -> np.ndarray:
+    def _odds(self, logits: np.ndarray, slots: np.ndarray, masks: np.ndarray, cases: np.ndarray) -> np.ndarray:
         """Add each kind of context's features to the log shares, and leave the log scale."""
         trust, total = np.repeat(self.trust[..., None], WIDTH, axis=2), np.zeros(logits.shape, np.int16)
         for kind, rows in enumerate(self._rows(slots)):
             pushes = self.weights.take(rows, axis=0)
-            pushes += trust[kind].take(variety[kind], axis=0)
+            pushes += trust[kind].take(cases[kind], axis=0)
             pushes *= np.unpackbits(masks[kind].view(np.uint8), bitorder="little").reshape(-1, WIDTH)
             total += pushes
         logits += total * np.float32(UNIT)

@@ -53,17 +53,19 @@ def by_hand(texts, model):
             yield kind, key >> 32
 
     for text in texts:
-        own, score = [ranks.get(token, len(table)) for token in tokens(text)], 0
+        own, score, familiar = [ranks.get(token, len(table)) for token in tokens(text)], 0, False
         for place, rank in enumerate(own):
+            trust, familiar = learned.trust[:, familiar * (WIDTH + 1) :], True
             for cuts, chosen in path(rank):
                 odds = [sum(mass[start:end]) for start, end in zip(cuts, cuts[1:], strict=False)]
                 for kind, key in keys(own[max(place - 3, 0) : place]):
                     feature = (key ^ mix(cuts[0] * GOLDEN + cuts[-1])) * (GOLDEN >> 32) % 2**32
                     slot = feature >> 32 - learned.settings.seen_bits
                     seen = [subclass for subclass in range(WIDTH) if learned.seen[slot] >> subclass & 1]
+                    familiar &= chosen in seen
                     for subclass in seen:
                         weight = learned.weights[slot % len(learned.weights), subclass]
-                        odds[subclass] *= math.exp((weight + learned.trust[kind, len(seen)]) * maxent.UNIT)
+                        odds[subclass] *= math.exp((weight + trust[kind, len(seen)]) * maxent.UNIT)
                 score += math.log10(odds[chosen] / sum(odds))
         yield score
 
