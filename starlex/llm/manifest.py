@@ -24,6 +24,9 @@ DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _RESULTS = ("position", "leaf", "subroot", "proof")
 _PROOF = "array<struct<before: string, after: string>>"
 
+# On the way down, the proofs are stored after this many joins, so that no plan grows with the depth of the tree.
+_LEVELS_PER_PLAN = 5
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -153,9 +156,11 @@ def _parents(level: DataFrame, arity: int) -> DataFrame:
 def _descend(levels: list[DataFrame], tops: DataFrame, *inherited: str) -> DataFrame:
     """The lowest level, where each node's ``proof`` is its own step and then its parent's proof."""
     nodes = tops
-    for level in reversed(levels):
+    for height, level in reversed(list(enumerate(levels))):
         parents = nodes.select("tree", F.col("index").alias("parent"), "proof", *inherited)
         longer = F.concat(F.array(F.struct("before", "after")), "proof")
         nodes = level.join(parents, ["tree", "parent"])
         nodes = nodes.withColumn("proof", F.when(F.col("size") > 1, longer).otherwise(F.col("proof")))
+        if height and height % _LEVELS_PER_PLAN == 0:
+            nodes = settled(nodes.select("tree", "index", "proof", *inherited), "proofs")
     return nodes
