@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from starlex.llm.arrays import GOLDEN, bounds_of, mix, owners, spread
+from starlex.llm.arrays import GOLDEN, bounds_of, mix, owners
 from starlex.llm.word_classes import WIDTH, ClassTree
 
 # Weights are whole multiples of this many nats, in 16 bits, which keeps more of them in the CPU's cache.
