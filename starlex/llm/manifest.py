@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ _PROOF = "array<struct<before: string, after: string>>"
 # On the way down, the proofs are stored after this many joins, so that no plan grows with the depth of the tree.
 _LEVELS_PER_PLAN = 5
 
+# Levels shrink quickly, and the upper ones get no more tasks than will have this many nodes each.
+_NODES_PER_TASK = 8_192
+
+
+class _Level(NamedTuple):
+    nodes: DataFrame
+    tasks: int
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -118,13 +127,15 @@ def audit(
     return compared.where("proven != found").withColumnRenamed("key", key)
 
 
-def _climb(nodes: DataFrame, arity: int) -> tuple[list[DataFrame], DataFrame]:
+def _climb(nodes: DataFrame, arity: int) -> tuple[list[_Level], DataFrame]:
     """The stored levels of some trees from the leaves up, and their tops. ``size`` is a tree's width at a level."""
-    levels = [settled(_with_siblings(nodes, arity), "tree-level")]
-    widest = levels[0].agg(F.max("size")).first()[0] or 0
-    while (widest := -(-widest // arity)) > 1:
-        levels.append(settled(_with_siblings(_parents(levels[-1], arity), arity), "tree-level"))
-    return levels, _parents(levels[-1], arity)
+    count, trees, widest = nodes.agg(F.count("*"), F.count_if(F.col("index") == 0), F.max("size")).first()
+    levels = []
+    while not levels or arity ** len(levels) < (widest or 0):
+        tasks = 1 + (count // arity ** len(levels) + trees) // _NODES_PER_TASK
+        levels.append(_Level(settled(_with_siblings(nodes, arity).coalesce(tasks), "tree-level"), tasks))
+        nodes = _parents(levels[-1].nodes, arity)
+    return levels, nodes
 
 
 def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
@@ -153,13 +164,13 @@ def _parents(level: DataFrame, arity: int) -> DataFrame:
     return firsts.select("tree", F.col("parent").alias("index"), size.alias("size"), digest.alias("digest"))
 
 
-def _descend(levels: list[DataFrame], tops: DataFrame, *inherited: str) -> DataFrame:
+def _descend(levels: list[_Level], tops: DataFrame, *inherited: str) -> DataFrame:
     """The lowest level, where each node's ``proof`` is its own step and then its parent's proof."""
     nodes = tops
     for height, level in reversed(list(enumerate(levels))):
         parents = nodes.select("tree", F.col("index").alias("parent"), "proof", *inherited)
         longer = F.concat(F.array(F.struct("before", "after")), "proof")
-        nodes = level.join(parents, ["tree", "parent"])
+        nodes = level.nodes.join(parents, ["tree", "parent"]).coalesce(level.tasks)
         nodes = nodes.withColumn("proof", F.when(F.col("size") > 1, longer).otherwise(F.col("proof")))
         if height and height % _LEVELS_PER_PLAN == 0:
             nodes = settled(nodes.select("tree", "index", "proof", *inherited), "proofs")
