@@ -2,7 +2,8 @@
 
 The scores are those of MLlib's ``CrossValidator`` over the same folds, which would tokenize the
 text and fit an idf anew for every candidate and fold. Here the text is read once, all penalties
-share the idf of their width and fold, and a search can be stopped and resumed.
+share the idf of their width and fold, buckets that no review uses cost the solver nothing, and a
+search can be stopped and resumed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from starlex.functions.splits import FOLDS
 from starlex.functions.text import TEXT
+from starlex.operators.compaction import compacted
 from starlex.operators.features import COUNTS, counts_at, with_counts, with_counts_at
 from starlex.operators.metrics import confusion_matrix
 from starlex.operators.sampling import KEY, sharded, with_fold
@@ -172,7 +174,7 @@ def out_of_fold_predictions(
     """
     spark, kept = training.sparkSession, (key, "fold", "label") if key else training.columns
     counted = with_counts(sharded(with_fold(training, folds, key), shards), settings.num_features, settings.stop_words)
-    with held(counted.select(*kept, COUNTS)) as counts:
+    with held(counted.select(*kept, COUNTS)) as wide, compacted(wide, {COUNTS: settings.num_features}) as counts:
         sizes = dict(counts.groupBy("fold").count().collect())
         n_rows = sum(sizes.values())
 
@@ -195,6 +197,10 @@ def _folded(training: DataFrame, grid: Grid, key: str | None, shards: int | None
         yield _Folds(rows, grid, shards)
 
 
+def _counts(rows: DataFrame, width: int) -> DataFrame:
+    return rows.select("fold", "label", F.col(counts_at(width)).alias(COUNTS))
+
+
 class _Folds:
     """The cached count vectors of a training set at every width of a grid."""
 
@@ -208,7 +214,7 @@ class _Folds:
         self._fingerprint = hashlib.sha256(described.encode()).hexdigest()
 
     def counts(self, width: int) -> DataFrame:
-        return self._rows.select("fold", "label", F.col(counts_at(width)).alias(COUNTS))
+        return _counts(self._rows, width)
 
     def run_trials(self, parallelism: int | None, record: str | None, max_fits: int | None = None) -> list[Trial]:
         candidates = self._grid.candidates
@@ -222,36 +228,38 @@ class _Folds:
         workers = parallelism or concurrent_fits(self._spark, self.n_rows, widest)
 
         shared = sorted({(candidates[candidate].num_features, fold) for candidate, fold in missing})
-        idfs = dict(zip(shared, concurrently(self._spark, lambda on: self._idf(*on), shared, workers), strict=True))
+        with compacted(self._rows, {counts_at(width): width for width, _ in shared}) as rows:
+            fitted = concurrently(self._spark, lambda on: self._idf(rows, *on), shared, workers)
+            idfs = dict(zip(shared, fitted, strict=True))
 
-        def run(todo: tuple[int, int]) -> Trial:
-            candidate, fold = todo
-            trial = self._trial(candidate, fold, idfs[candidates[candidate].num_features, fold])
-            log.info("Finished %s", trial)
-            if folder:
-                filesystem.publish(self._spark, f"{folder}/{candidate}-{fold}.json", json.dumps(trial._asdict()))
-            return trial
+            def run(todo: tuple[int, int]) -> Trial:
+                candidate, fold = todo
+                trial = self._trial(rows, candidate, fold, idfs[candidates[candidate].num_features, fold])
+                log.info("Finished %s", trial)
+                if folder:
+                    filesystem.publish(self._spark, f"{folder}/{candidate}-{fold}.json", json.dumps(trial._asdict()))
+                return trial
 
-        return sorted(finished + concurrently(self._spark, run, missing, workers))
+            return sorted(finished + concurrently(self._spark, run, missing, workers))
 
     def _recorded(self, folder: str) -> list[Trial]:
         if not filesystem.names_in(self._spark, folder):
             return []
         return [Trial(*row) for row in self._spark.read.json(folder, TRIAL_SCHEMA, mode="FAILFAST").collect()]
 
-    def _idf(self, width: int, fold: int) -> IDFModel | None:
+    def _idf(self, rows: DataFrame, width: int, fold: int) -> IDFModel | None:
         """The idf of the other folds, or None if there is nothing to fit or nothing to score."""
         n_validation = self._sizes.get(fold, 0)
         if n_validation in (0, self.n_rows):
             return None
-        return fit_idf(self.counts(width).where(F.col("fold") != fold), self.n_rows - n_validation)
+        return fit_idf(_counts(rows, width).where(F.col("fold") != fold), self.n_rows - n_validation)
 
-    def _trial(self, candidate: int, fold: int, idf: IDFModel | None) -> Trial:
+    def _trial(self, rows: DataFrame, candidate: int, fold: int, idf: IDFModel | None) -> Trial:
         settings = self._grid.candidates[candidate]
         n_validation = self._sizes.get(fold, 0)
         n_fit, share_right = self.n_rows - n_validation, None
         if idf is not None:
-            counts = self.counts(settings.num_features)
+            counts = _counts(rows, settings.num_features)
             model = fit_counts(counts.where(F.col("fold") != fold), settings, n_fit, idf, self._shards)
             validation = counts.where(F.col("fold") == fold).coalesce(solver_tasks(self._spark, n_validation))
             _, share_right = accuracy(model, validation)
