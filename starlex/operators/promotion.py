@@ -1,19 +1,19 @@
-"""Testing a new rating model against the live ones, recording which model serves each name, and rescoring."""
+"""Promoting and withdrawing rating models, recording which one serves each name, and keeping its scores."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starlex.functions.text import TEXT
 from starlex.operators import scoring, training
 from starlex.runtime import small_table, stored
-from starlex.sources.storage import Snapshots, read_folders
+from starlex.sources.storage import Snapshots, key_filter, read_folders
 from starlex.sources.stored_models import load_model, load_models
 
 STORED, NEW = "stored", "new"
@@ -23,6 +23,7 @@ _RECORD = f"{_SERVING}, live_accuracy double, new_accuracy double, promoted bool
 _SERVED = (("model_name", "string"), ("promoted", "boolean"), ("served_prediction", "int"))
 _COMPARISON = "model_name string, review_id bigint, label int, live_prediction int, new_prediction int"
 _SCORES = "review_id bigint, label int, served_by string, prediction int, probability double"
+_STORED_SCORES = f"{_SCORES}, text_digest bigint"
 
 
 class Serving(NamedTuple):
@@ -91,6 +92,31 @@ class ModelRegistry:
         self._record.write(small_table(self._spark, decisions, _RECORD))
         return compared
 
+    def withdraw(self, model_folder: str, names: Collection[str] | None = None) -> list[str]:
+        """Give the names that a promoted model serves, or those among ``names``, back to the models it took them from.
+
+        Returns the names that changed hands; their record has no accuracies until the next challenge. Repeating
+        the call changes nothing, while withdrawing the restored model as well goes back one step further.
+        """
+        record, lines, restored = {row.model_name: row for row in self.record().collect()}, self.succession(), []
+        for name, line in lines.items():
+            if line[-1] == (name, NEW, model_folder) and (names is None or name in names):
+                record[name] = (*line[-2], None, None, False)
+                restored.append(name)
+        if restored:
+            self._record.write(small_table(self._spark, record.values(), _RECORD))
+        return sorted(restored)
+
+    def succession(self) -> dict[str, list[Serving]]:
+        """For each challenged name, its first model and those promoted since, in order and less the withdrawn ones."""
+        lines = {}
+        for row in _history(self._record):
+            entry = Serving(*row[: len(Serving._fields)])
+            line = lines.setdefault(entry.model_name, [Serving(entry.model_name, STORED, self._live_folder)])
+            if entry != line[-1]:
+                line[:] = [*line, entry] if row.promoted else [*line[:-2], entry]
+        return lines
+
     def record(self) -> DataFrame:
         """Per name: the serving model, both test accuracies of the last challenge, and whether that ``promoted``."""
         return self._record.read()
@@ -114,27 +140,36 @@ class ServedScores:
     Each model's scores lie in a folder of their own, and a small index says which folder a name reads. An update
     writes new folders and then replaces the index at once. So the rows of other names are not even read, and an
     update that is repeated or interrupted changes nothing for readers.
+
+    A model never scores the same version of a review twice in a row. Its last scores are matched by id and a digest
+    of the text, which shuffles no text, and it is given only the new and edited reviews. Ids must be unique.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._scores = spark, Snapshots(spark, f"{folder}/rows", _SCORES)
+        self._spark, self._scores = spark, Snapshots(spark, f"{folder}/rows", _STORED_SCORES)
         self._index = Snapshots(spark, f"{folder}/index", f"{_SERVING}, folder string")
 
     def update(self, serving: Sequence[Serving], reviews: DataFrame) -> list[str]:
         """Score ``reviews`` for the names whose rows do not come from their serving model, and return those names."""
-        index = {row.model_name: (Serving(*row[:-1]), row.folder) for row in self._index.read().collect()}
-        changed = [entry for entry in serving if entry not in (noted for noted, _ in index.values())]
-        written = {}
-        for entry in changed:
-            if entry.model not in written:
-                self._scores.write(entry.score(reviews).withColumn("served_by", F.lit(entry.served_by)))
-                written[entry.model] = self._scores.latest()
-            index[entry.model_name] = entry, written[entry.model]
+        noted = {Serving(*row[:-1]) for row in self._index.read().collect()}
+        changed = [entry for entry in serving if entry not in noted]
         if changed:
-            rows = [(*entry, folder) for entry, folder in index.values()]
-            self._index.write(small_table(self._spark, rows, self._index.schema))
+            self.refresh(changed, reviews)
         return [entry.model_name for entry in changed]
 
+    def refresh(self, serving: Sequence[Serving], reviews: DataFrame) -> None:
+        """Make the rows of these names the scores of exactly ``reviews``, whether or not their models changed."""
+        index = {row.model_name: row for row in self._index.read().collect()}
+        last = {Serving(*row[:-1]).model: row.folder for row in _history(self._index)}
+        versions, written = reviews.select("review_id", "label", TEXT, F.xxhash64(TEXT).alias("text_digest")), {}
+        for entry in serving:
+            if entry.model not in written:
+                rows = _caught_up(entry, versions, last[entry.model]) if entry.model in last else entry.score(versions)
+                self._scores.write(rows.withColumn("served_by", F.lit(entry.served_by)))
+                written[entry.model] = self._scores.latest()
+            index[entry.model_name] = (*entry, written[entry.model])
+        self._index.write(small_table(self._spark, index.values(), self._index.schema))
+
     def read(self) -> DataFrame:
         """``(model_name, review_id, label, served_by, prediction, probability)`` as of the last finished update."""
         parts = [
@@ -142,3 +177,21 @@ class ServedScores:
             for row in self._index.read().collect()
         ]
         return reduce(DataFrame.union, parts, small_table(self._spark, [], f"model_name string, {_SCORES}"))
+
+
+def _caught_up(entry: Serving, versions: DataFrame, folder: str) -> DataFrame:
+    """The model's scores of ``versions``: from ``folder`` where it has seen the text, and computed where not."""
+    same_text, answer = ["review_id", "text_digest"], ["prediction", "probability"]
+    earlier = read_folders(versions.sparkSession, [folder], _STORED_SCORES).select(*same_text, *answer)
+    matched = stored(versions.drop(TEXT).join(earlier, same_text, "left"), "matched-scores")
+    is_known = F.col("prediction").isNotNull()
+    unseen = key_filter(matched.where(~is_known), "review_id")(versions)
+    return matched.where(is_known).union(entry.score(unseen).select(matched.columns))
+
+
+def _history(table: Snapshots) -> list[Row]:
+    """The rows of every version of a table that has one per model name, oldest first."""
+    folders = list(table.committed().values())
+    if not folders:
+        return []
+    return read_folders(table.spark, folders, table.schema).orderBy("_metadata.file_path").collect()

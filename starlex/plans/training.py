@@ -195,6 +195,24 @@ def rescore_after_promotion(spark: SparkSession, data_dir: str, folder: str | No
     return scores.read()
 
 
+def rollback_promotion(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Rehearse taking a promotion back: every current review's score once the former models serve again.
+
+    The live models score the archive. The feed's reviews then arrive, and a model retrained on them is promoted
+    where it wins, rescores, and is withdrawn. The former models get their names and their stored scores back, and
+    score only the reviews that were written or edited meanwhile.
+    """
+    folder = folder or work_folder(spark, "promotion")
+    registry, scores = ModelRegistry(spark, f"{folder}/serving", data_dir), ServedScores(spark, f"{folder}/scores")
+    scores.update(registry.serving(), corpus.labelled(read_table(spark, data_dir, "product_reviews")))
+    reviews = _current_reviews(spark, data_dir)
+    _retrain(reviews, registry, folder)
+    scores.update(registry.serving(), reviews)
+    log.info("Restored %s", registry.withdraw(Versions(spark, f"{folder}/models").latest()))
+    scores.refresh(registry.serving(), reviews)
+    return scores.read()
+
+
 def _current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled archive with the feed's edits laid over it, as a stored table."""
     fields = ("review_id", corpus.RATING, TEXT)

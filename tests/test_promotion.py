@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlex.operators import scoring
-from starlex.operators.promotion import NEW, STORED, ModelRegistry, ServedScores
+from starlex.operators.promotion import NEW, STORED, ModelRegistry, ServedScores, Serving
 from starlex.operators.training import RIDGE, fit_text_model
 from starlex.plans import training
+from starlex.plans.training_sql import ROLLBACK_PROMOTION
 from starlex.sources import filesystem
 from starlex.sources.stored_models import load_model
 from starlex.streaming.queries_sql import STREAM_UPSERT_REVIEWS
@@ -78,3 +79,44 @@ def test_rescoring_covers_every_current_review_with_its_serving_model(spark, dat
         assert {row.served_by for row in test} == {NEW if entry.new_accuracy > entry.live_accuracy else STORED}
         right = sum(row.label == row.prediction for row in test)
         assert right / len(test) == max(entry.new_accuracy, entry.live_accuracy)
+
+
+def test_withdrawals_go_back_one_promotion_at_a_time(spark, odd_dir, learnable, challengers, tmp_path):
+    (good, bad), registry = challengers, ModelRegistry(spark, str(tmp_path), odd_dir)
+    original = registry.serving()
+    first, *others = names = [entry.model_name for entry in original]
+    assert registry.withdraw(good) == []
+    registry.challenge(good, learnable)
+    registry.challenge(bad, learnable.withColumn("label", 6 - F.col("label")))
+    assert registry.withdraw(good) == []
+    assert (registry.withdraw(bad, [first]), registry.withdraw(bad), registry.withdraw(bad)) == ([first], others, [])
+    assert registry.succession() == {old.model_name: [old, Serving(old.model_name, NEW, good)] for old in original}
+    assert ModelRegistry(spark, str(tmp_path), odd_dir).withdraw(good) == names
+    assert registry.withdraw(odd_dir) == [] and registry.serving() == original
+
+
+def test_a_restored_model_scores_only_what_changed_meanwhile(spark, odd_dir, challengers, tmp_path, monkeypatch):
+    schema, unchanged = "review_id bigint, label int, review_body string", [(1, 5, "great"), (2, None, "")]
+    before = spark.createDataFrame([*unchanged, (3, 1, "awful"), (4, 2, "poor"), (5, 3, "deleted later")], schema)
+    after = spark.createDataFrame([*unchanged, (3, 2, "awful"), (4, 2, "great after all"), (6, 4, "great")], schema)
+    scores, old = ServedScores(spark, str(tmp_path)), ModelRegistry(spark, str(tmp_path), odd_dir).serving()[0]
+    scores.update([old], before)
+    scores.update([old._replace(served_by=NEW, served_from=challengers[0])], after)
+    score, scored = Serving.score, []
+
+    def watched(entry, reviews):
+        scored.extend(row.review_id for row in reviews.collect())
+        return score(entry, reviews)
+
+    monkeypatch.setattr(Serving, "score", watched)
+    assert scores.update([old], after) == [old.model_name]
+    scores.refresh([old], after)
+    assert sorted(scored) == [4, 6]
+    found = scores.read().drop("model_name", "served_by")
+    assert_same(found, score(old, after).select(found.columns))
+
+
+def test_a_rollback_leaves_the_scores_of_the_former_models(spark, data_dir, tmp_path):
+    table = training.rollback_promotion(spark, data_dir, str(tmp_path))
+    assert not spark.read.parquet(f"{tmp_path}/serving/0*").where("promoted").isEmpty()
+    assert_matches_sql(table, data_dir, ROLLBACK_PROMOTION)
