@@ -11,7 +11,9 @@ import pytest
 
 import corpus_pipeline
 from starlex.llm import queries
+from starlex.llm.language_id import identify
 from starlex.runtime import stored
+from tests.llm.test_language_id import fitted, speak
 
 TEXT_BYTES = 20_000_000
 MOST_WORKER_BYTES = 1 << 30
@@ -63,3 +65,13 @@ def test_a_very_long_text_is_worked_on_whole_in_bounded_memory(spark, folder, qu
     list(worker_peaks())
     assert stored(query(spark, folder), "long").selectExpr(whole).first()[0]
     assert max(worker_peaks(), default=0) < MOST_WORKER_BYTES
+
+
+def test_fifty_megabytes_without_spaces_are_identified_among_300_languages(spark, tmp_path):
+    model = fitted(spark, [f"lang{number}" for number in range(300)])
+    passage = speak("lang299", -1, 2000).replace(" ", "")
+    pq.write_table(pa.table({"text": [passage * (50_000_000 // len(passage.encode()) + 1)]}), tmp_path / "one.parquet")
+    list(worker_peaks())
+    found = identify(spark.read.parquet(str(tmp_path)), model)
+    assert found.select("lang_pred").collect() == [("lang299",)]
+    assert 0 < max(worker_peaks()) < MOST_WORKER_BYTES
