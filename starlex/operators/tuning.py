@@ -3,7 +3,7 @@
 The scores are those of MLlib's ``CrossValidator`` over the same folds, which would tokenize the
 text and fit an idf anew for every candidate and fold. Here the text is read once, all penalties
 share the idf of their width and fold, buckets that no review uses cost the solver nothing, and a
-search can be stopped and resumed.
+search can be stopped and resumed. On all but small tables, those penalties also share their passes.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import partial, reduce
+from itertools import groupby
 from statistics import fmean
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from starlex.functions.splits import FOLDS
 from starlex.functions.text import TEXT
+from starlex.operators import softmax
 from starlex.operators.compaction import compacted
 from starlex.operators.features import COUNTS, counts_at, with_counts, with_counts_at
 from starlex.operators.metrics import confusion_matrix
@@ -37,6 +39,7 @@ from starlex.operators.training import (
     concurrent_fits,
     fit_counts,
     fit_idf,
+    optimizer_memory,
     predict,
     solver_tasks,
 )
@@ -49,6 +52,9 @@ log = logging.getLogger(__name__)
 WIDTHS = (100, 10_000, 100_000)
 PENALTIES = (0.1, 0.01, 0.001, 1e-10, 1e-5)
 
+# From this many rows on, the penalties of a width and fold are fitted together; below, MLlib fits each alone.
+MIN_ROWS_TO_SHARE_PASSES = 10_000
+
 TRIAL_SCHEMA = (
     "candidate int, fold int, num_features int, reg_param double, n_fit bigint, n_validation bigint, accuracy double"
 )
@@ -82,6 +88,10 @@ class Trial(NamedTuple):
     accuracy: float | None
 
 
+# Makes and records the trial of a candidate and fold from its accuracy.
+_Finish = Callable[[int, int, float | None], Trial]
+
+
 @dataclass(frozen=True)
 class Tuned:
     """The outcome of a search: its trials, the winning settings, and their model fitted on all ``n_rows``.
@@ -224,6 +234,24 @@ class _Folds:
         missing = [(c, fold) for c in candidates for fold in range(self._grid.folds) if (c, fold) not in done]
         # The widest fits take longest; starting with them keeps the end of the search parallel.
         missing = sorted(missing, key=lambda todo: -candidates[todo[0]].num_features)[:max_fits]
+
+        def finish(candidate: int, fold: int, share_right: float | None) -> Trial:
+            settings, n_validation = candidates[candidate], self._sizes.get(fold, 0)
+            sizes = self.n_rows - n_validation, n_validation
+            trial = Trial(candidate, fold, settings.num_features, settings.reg_param, *sizes, share_right)
+            log.info("Finished %s", trial)
+            if folder:
+                filesystem.publish(self._spark, f"{folder}/{candidate}-{fold}.json", json.dumps(trial._asdict()))
+            return trial
+
+        if self.n_rows < MIN_ROWS_TO_SHARE_PASSES or not self._grid.base.is_smooth_softmax:
+            return sorted(finished + self._fit_singly(missing, parallelism, finish))
+        for width, alike in groupby(missing, lambda todo: candidates[todo[0]].num_features):
+            finished += self._fit_together(width, list(alike), parallelism, finish)
+        return sorted(finished)
+
+    def _fit_singly(self, missing: list[tuple[int, int]], parallelism: int | None, finish: _Finish) -> list[Trial]:
+        candidates = self._grid.candidates
         widest = replace(self._grid.base, num_features=max(self._grid.widths))
         workers = parallelism or concurrent_fits(self._spark, self.n_rows, widest)
 
@@ -234,13 +262,39 @@ class _Folds:
 
             def run(todo: tuple[int, int]) -> Trial:
                 candidate, fold = todo
-                trial = self._trial(rows, candidate, fold, idfs[candidates[candidate].num_features, fold])
-                log.info("Finished %s", trial)
-                if folder:
-                    filesystem.publish(self._spark, f"{folder}/{candidate}-{fold}.json", json.dumps(trial._asdict()))
-                return trial
-
-            return sorted(finished + concurrently(self._spark, run, missing, workers))
+                settings = candidates[candidate]
+                return finish(candidate, fold, self._accuracy(rows, settings, fold, idfs[settings.num_features, fold]))
+
+            return concurrently(self._spark, run, missing, workers)
+
+    def _fit_together(
+        self, width: int, missing: list[tuple[int, int]], parallelism: int | None, finish: _Finish
+    ) -> list[Trial]:
+        """The trials of one width. A team is as many of a fold's candidates as may be fitted at a time."""
+        base = replace(self._grid.base, num_features=width)
+        state = base.num_coefficients * softmax.BYTES_PER_COEFFICIENT
+        at_once = parallelism or max(1, optimizer_memory(self._spark) // state)
+        teams = []
+        for fold in range(self._grid.folds):
+            own = [candidate for candidate, held_out in missing if held_out == fold]
+            teams += [(fold, own[first : first + at_once]) for first in range(0, len(own), at_once)]
+        largest = max(len(members) for _, members in teams)
+        tasks = self._shards or solver_tasks(self._spark, self.n_rows, base.num_coefficients * largest)
+        with softmax.tiled(self.counts(width).coalesce(tasks), base.num_classes) as packed:
+            run = partial(self._fit_team, packed, base, finish)
+            return sum(concurrently(self._spark, lambda team: run(*team), teams, at_once // largest), [])
+
+    def _fit_team(
+        self, packed: DataFrame, base: Settings, finish: _Finish, fold: int, members: list[int]
+    ) -> list[Trial]:
+        n_validation = self._sizes.get(fold, 0)
+        if n_validation in (0, self.n_rows):
+            return [finish(candidate, fold, None) for candidate in members]
+        penalties = [self._grid.candidates[candidate].reg_param for candidate in members]
+        others = packed.where(F.col("fold") != fold)
+        fits = softmax.fit(others, base.num_features, base.num_classes, penalties, base.max_iter, base.tolerance)
+        right = softmax.right_predictions(packed.where(F.col("fold") == fold), fits)
+        return [finish(candidate, fold, n / n_validation) for candidate, n in zip(members, right, strict=True)]
 
     def _recorded(self, folder: str) -> list[Trial]:
         if not filesystem.names_in(self._spark, folder):
@@ -254,13 +308,9 @@ class _Folds:
             return None
         return fit_idf(_counts(rows, width).where(F.col("fold") != fold), self.n_rows - n_validation)
 
-    def _trial(self, rows: DataFrame, candidate: int, fold: int, idf: IDFModel | None) -> Trial:
-        settings = self._grid.candidates[candidate]
-        n_validation = self._sizes.get(fold, 0)
-        n_fit, share_right = self.n_rows - n_validation, None
-        if idf is not None:
-            counts = _counts(rows, settings.num_features)
-            model = fit_counts(counts.where(F.col("fold") != fold), settings, n_fit, idf, self._shards)
-            validation = counts.where(F.col("fold") == fold).coalesce(solver_tasks(self._spark, n_validation))
-            _, share_right = accuracy(model, validation)
-        return Trial(candidate, fold, settings.num_features, settings.reg_param, n_fit, n_validation, share_right)
+    def _accuracy(self, rows: DataFrame, settings: Settings, fold: int, idf: IDFModel | None) -> float | None:
+        if idf is None:
+            return None
+        counts, n_validation = _counts(rows, settings.num_features), self._sizes[fold]
+        model = fit_counts(counts.where(F.col("fold") != fold), settings, self.n_rows - n_validation, idf, self._shards)
+        return accuracy(model, counts.where(F.col("fold") == fold).coalesce(solver_tasks(self._spark, n_validation)))[1]
