@@ -233,7 +233,8 @@ class _Folds:
         done = {(trial.candidate, trial.fold) for trial in finished}
         missing = [(c, fold) for c in candidates for fold in range(self._grid.folds) if (c, fold) not in done]
         # The widest fits take longest; starting with them keeps the end of the search parallel.
-        missing = sorted(missing, key=lambda todo: -candidates[todo[0]].num_features)[:max_fits]
+        # Going fold by fold, an early end parts at most one set of penalties that could share their passes.
+        missing = sorted(missing, key=lambda todo: (-candidates[todo[0]].num_features, todo[1]))[:max_fits]
 
         def finish(candidate: int, fold: int, share_right: float | None) -> Trial:
             settings, n_validation = candidates[candidate], self._sizes.get(fold, 0)

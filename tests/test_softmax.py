@@ -69,3 +69,11 @@ def test_shared_passes_cope_with_one_label_no_terms_and_an_empty_fold(learnable,
     assert [trial.accuracy for trial in trials] == [1.0, 1.0, None]
     with pytest.raises(Exception, match="whole numbers from 0 to 5"):
         tuning.cross_validate(rows.withColumn("label", F.lit(6)), Grid((8,), (0.1,)), key=None, shards=1)
+
+
+def test_a_stop_keeps_the_penalties_of_a_fold_together(learnable, single_trials, passes, tmp_path):
+    first = tuning.cross_validate(learnable, GRID, record=str(tmp_path), max_fits=2)
+    assert [(trial.candidate, trial.fold) for trial in first] == [(3, 0), (4, 0)]
+    passes.clear()
+    assert tuning.cross_validate(learnable, GRID, record=str(tmp_path), max_fits=0) == first and not passes
+    assert tuning.cross_validate(learnable, GRID, record=str(tmp_path)) == single_trials
