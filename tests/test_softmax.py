@@ -77,3 +77,9 @@ def test_a_stop_keeps_the_penalties_of_a_fold_together(learnable, single_trials,
     passes.clear()
     assert tuning.cross_validate(learnable, GRID, record=str(tmp_path), max_fits=0) == first and not passes
     assert tuning.cross_validate(learnable, GRID, record=str(tmp_path)) == single_trials
+
+
+def test_shared_passes_honor_shards_and_parallelism(learnable, single_trials, passes):
+    grid = replace(GRID, widths=GRID.widths[:1])
+    assert tuning.cross_validate(learnable, grid, shards=3, parallelism=1) == single_trials[:4]
+    assert set(passes) == {(3, 1)}
