@@ -103,7 +103,8 @@ def fit(
     start, priors = np.zeros((len(used) + 1, classes)), np.log1p(np.trim_zeros(labels, "b"))
     start[-1, : len(priors)] = priors - priors.mean()
     if np.count_nonzero(labels) == 1:
-        return [Fit(idf, np.zeros((width, classes)), np.where(labels, np.inf, 0), [0.0])] * len(penalties)
+        # The start already predicts the only label, and the objective has no minimum.
+        return [as_fit(lbfgs.Minimum(start.ravel(), [0.0]))] * len(penalties)
     return list(map(as_fit, lbfgs.minimize_together([start.ravel()] * len(penalties), measure, max_iter, tolerance)))
 
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from itertools import groupby
 from statistics import fmean
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starlex.functions.splits import FOLDS
 from starlex.functions.text import TEXT
-from starlex.operators import softmax
+from starlex.operators import classifiers, softmax
 from starlex.operators.compaction import compacted
 from starlex.operators.features import COUNTS, counts_at, with_counts, with_counts_at
 from starlex.operators.metrics import confusion_matrix
@@ -96,7 +96,8 @@ _Finish = Callable[[int, int, float | None], Trial]
 class Tuned:
     """The outcome of a search: its trials, the winning settings, and their model fitted on all ``n_rows``.
 
-    ``cells`` is that model's confusion matrix ``(label, prediction, n)`` on the same rows.
+    ``cells`` is that model's confusion matrix ``(label, prediction, n)`` on the same rows. If the winner's trials
+    were fitted in shared passes, ``fold_models`` has their models, which score ``counts``, by held-out fold.
     """
 
     trials: list[Trial]
@@ -104,6 +105,7 @@ class Tuned:
     model: PipelineModel
     n_rows: int
     cells: DataFrame
+    fold_models: dict[int, PipelineModel] = field(default_factory=dict)
 
 
 def tune(
@@ -125,7 +127,7 @@ def tune(
         counts = folds.counts(settings.num_features)
         model = fit_counts(counts, settings, folds.n_rows, tasks=shards)
         cells = materialize(confusion_matrix(predict(model, counts)))
-    return Tuned(trials, settings, as_text_model(model, settings), folds.n_rows, cells)
+    return Tuned(trials, settings, as_text_model(model, settings), folds.n_rows, cells, folds.best_models())
 
 
 def cross_validate(
@@ -175,15 +177,23 @@ def candidate_table(spark: SparkSession, grid: Grid, trials: Sequence[Trial]) ->
 
 
 def out_of_fold_predictions(
-    training: DataFrame, settings: Settings, folds: int = FOLDS, key: str | None = KEY, shards: int | None = None
+    training: DataFrame,
+    settings: Settings,
+    folds: int = FOLDS,
+    key: str | None = KEY,
+    shards: int | None = None,
+    models: Mapping[int, PipelineModel] | None = None,
 ) -> DataFrame:
     """``(key, fold, label, prediction)``, each row predicted by the model fitted on the other folds.
 
     The prediction is null if those folds are empty. With ``key`` None, the rows bring their own ``fold``
-    and keep all their columns.
+    and keep all their columns. Nothing is fitted if ``models``, from a search on these rows, has every fold's.
     """
     spark, kept = training.sparkSession, (key, "fold", "label") if key else training.columns
     counted = with_counts(sharded(with_fold(training, folds, key), shards), settings.num_features, settings.stop_words)
+    if models and len(models) == folds:
+        parts = [predict(model, counted.where(F.col("fold") == fold)) for fold, model in models.items()]
+        return stored(reduce(DataFrame.unionByName, parts).select(*kept, "prediction"), "out-of-fold")
     with held(counted.select(*kept, COUNTS)) as wide, compacted(wide, {COUNTS: settings.num_features}) as counts:
         sizes = dict(counts.groupBy("fold").count().collect())
         n_rows = sum(sizes.values())
@@ -219,6 +229,7 @@ class _Folds:
         totals = rows.groupBy("fold").agg(F.count("*"), F.sum(F.col("digest").cast("decimal(38,0)"))).collect()
         self._sizes = {fold: size for fold, size, _ in totals}
         self.n_rows = sum(self._sizes.values())
+        self._fits: dict[tuple[int, int], softmax.Fit] = {}
         # Sums of row digests ignore order and layout, but change with any label, text or fold.
         described = json.dumps([sorted(map(tuple, totals)), asdict(grid)], default=str)
         self._fingerprint = hashlib.sha256(described.encode()).hexdigest()
@@ -226,6 +237,13 @@ class _Folds:
     def counts(self, width: int) -> DataFrame:
         return _counts(self._rows, width)
 
+    def best_models(self) -> dict[int, PipelineModel]:
+        """The best candidate's models from shared passes, by held-out fold. Their weights include the idf."""
+        return {
+            fold: PipelineModel([classifiers.from_weights(fit.weights.T * fit.idf, fit.intercepts, COUNTS)])
+            for (_, fold), fit in sorted(self._fits.items())
+        }
+
     def run_trials(self, parallelism: int | None, record: str | None, max_fits: int | None = None) -> list[Trial]:
         candidates = self._grid.candidates
         folder = record and f"{record}/{self._fingerprint}"
@@ -249,6 +267,8 @@ class _Folds:
             return sorted(finished + self._fit_singly(missing, parallelism, finish))
         for width, alike in groupby(missing, lambda todo: candidates[todo[0]].num_features):
             finished += self._fit_together(width, list(alike), parallelism, finish)
+            best = best_candidate(finished) if self._fits else None
+            self._fits = {trial: fit for trial, fit in self._fits.items() if trial[0] == best}
         return sorted(finished)
 
     def _fit_singly(self, missing: list[tuple[int, int]], parallelism: int | None, finish: _Finish) -> list[Trial]:
@@ -294,6 +314,7 @@ class _Folds:
         penalties = [self._grid.candidates[candidate].reg_param for candidate in members]
         others = packed.where(F.col("fold") != fold)
         fits = softmax.fit(others, base.num_features, base.num_classes, penalties, base.max_iter, base.tolerance)
+        self._fits.update({(candidate, fold): fit for candidate, fit in zip(members, fits, strict=True)})
         right = softmax.right_predictions(packed.where(F.col("fold") == fold), fits)
         return [finish(candidate, fold, n / n_validation) for candidate, n in zip(members, right, strict=True)]
 

@@ -12,6 +12,7 @@ from starlex.operators.features import COUNTS, with_counts
 from starlex.operators.training import RIDGE
 from starlex.operators.tuning import Grid
 from starlex.runtime import held
+from tests.comparing import rows_of
 
 GRID = Grid(widths=(8, 256), penalties=(2.0, 1e-10), folds=2, base=replace(RIDGE, max_iter=4))
 
@@ -83,3 +84,11 @@ def test_shared_passes_honor_shards_and_parallelism(learnable, single_trials, pa
     grid = replace(GRID, widths=GRID.widths[:1])
     assert tuning.cross_validate(learnable, grid, shards=3, parallelism=1) == single_trials[:4]
     assert set(passes) == {(3, 1)}
+
+
+def test_the_winners_trials_predict_their_folds_without_new_fits(learnable, passes, monkeypatch):
+    tuned = tuning.tune(learnable, GRID)
+    refitted = rows_of(tuning.out_of_fold_predictions(learnable, tuned.settings, GRID.folds))
+    monkeypatch.setattr(tuning, "fit_counts", lambda *_, **__: pytest.fail("a fold was fitted again"))
+    reused = tuning.out_of_fold_predictions(learnable, tuned.settings, GRID.folds, models=tuned.fold_models)
+    assert rows_of(reused) == refitted
