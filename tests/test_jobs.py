@@ -94,6 +94,16 @@ def test_search_honors_partitions_and_iterations(spark, exports, monkeypatch):
     assert winner["objective", None, 3] < winner["objective", None, 0]
 
 
+def test_the_winner_report_is_the_same_from_shared_passes(spark, exports, monkeypatch):
+    def report():
+        outcome = jobs.search_grid(spark, exports, 2, 3, grid=tuning.Grid((32,), (2.0, 0.01), folds=2))
+        return {row[:3]: row.value for row in outcome.reports["winner"].collect()}
+
+    expected = report()
+    monkeypatch.setattr(tuning, "MIN_ROWS_TO_SHARE_PASSES", 0)
+    assert report() == pytest.approx(expected, abs=1e-9)
+
+
 def test_files_without_ids_are_split_at_random_and_scored_row_by_row(spark, tmp_path):
     lines = [f"{text}\t{label}" for _, label, text in USABLE] + ["great\t5"] * 200
     exports = Exports(write_export(tmp_path / "a.tsv", lines, "review_body\tstar_rating"))
