@@ -119,6 +119,15 @@ def test_files_without_ids_are_split_at_random_and_scored_row_by_row(spark, tmp_
     assert rows_of(scored.select("review_id", "label", "prediction")) == [(None, None, 1), (None, None, 5)]
 
 
+def test_predictions_come_from_the_pass_that_measured_the_model(spark, exports, capsys):
+    outcome = jobs.train_and_evaluate(spark, exports, replace(UNPENALIZED, num_features=WIDTH, max_iter=2), key=None)
+    predictions = outcome.reports["predictions"]
+    predictions.explain()
+    assert "UDF" not in capsys.readouterr().out
+    again = training.predict(outcome.model, predictions.drop("prediction")).select(predictions.columns)
+    assert Counter(predictions.collect()) == Counter(again.collect()) and again.count() == len(USABLE)
+
+
 def test_a_search_without_ids_draws_split_and_folds_once_and_row_by_row(spark, tmp_path):
     lines = [f"{text}\t{label}" for _, label, text in USABLE] + ["great\t5"] * 300
     exports = Exports(write_export(tmp_path / "a.tsv", lines, "review_body\tstar_rating"))
