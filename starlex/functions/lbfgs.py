@@ -54,17 +54,22 @@ def minimize_together(
     return [found[number] for number in range(len(runs))]
 
 
+def dot(left: np.ndarray, right: np.ndarray) -> float:
+    """The inner product, in the calling thread. BLAS would wait for a thread on every core, which tasks may hold."""
+    return np.einsum("i,i", left, right)
+
+
 def _minimize(point: np.ndarray, max_iter: int, tolerance: float) -> Generator[np.ndarray, Measured, Minimum]:
     value, gradient = yield point
     history, corrections, failed = [value], deque(maxlen=CORRECTIONS), False
     accepted = [np.inf]
     while len(accepted) <= max_iter:
-        steepness = np.linalg.norm(gradient)
+        steepness = np.sqrt(dot(gradient, gradient))
         if steepness <= max(tolerance, 1e-8) or abs(value - max(accepted[-STALLED_ITERATIONS:])) <= tolerance:
             break
         direction = _direction(gradient, corrections)
-        first_step = 1 / np.linalg.norm(direction) if len(accepted) == 1 else 1.0
-        start = _Probe(0.0, value, gradient @ direction, gradient)
+        first_step = 1 / np.sqrt(dot(direction, direction)) if len(accepted) == 1 else 1.0
+        start = _Probe(0.0, value, dot(gradient, direction), gradient)
         probe = yield from _line_search(point, direction, start, first_step)
         if probe is None or probe.step * steepness < 1e-10:
             # The corrections may have misled the search, so it gets one more try without them.
@@ -75,7 +80,7 @@ def _minimize(point: np.ndarray, max_iter: int, tolerance: float) -> Generator[n
             failed = True
             continue
         move, change = probe.step * direction, probe.gradient - gradient
-        corrections.appendleft((move, change, move @ change))
+        corrections.appendleft((move, change, dot(move, change)))
         point, value, gradient, failed = point + move, probe.value, probe.gradient, False
         history.append(value)
         accepted.append(value)
@@ -86,13 +91,13 @@ def _direction(gradient: np.ndarray, corrections: deque) -> np.ndarray:
     """The two-loop recursion over ``corrections``, which come latest first."""
     direction, shares = -gradient, []
     for move, change, curvature in corrections:
-        shares.append(move @ direction / curvature)
+        shares.append(dot(move, direction) / curvature)
         direction -= shares[-1] * change
     if corrections:
         _, change, curvature = corrections[0]
-        direction *= curvature / (change @ change)
+        direction *= curvature / dot(change, change)
     for (move, change, curvature), share in zip(reversed(corrections), reversed(shares), strict=True):
-        direction += (share - change @ direction / curvature) * move
+        direction += (share - dot(change, direction) / curvature) * move
     return direction
 
 
@@ -107,7 +112,7 @@ def _line_search(
         is_open, tries = high is None, tries + 1
         step = step if is_open else _interpolated(*sorted((low, high), key=lambda end: end.step))
         value, gradient = yield point + step * direction
-        probe = _Probe(step, value, gradient @ direction, gradient)
+        probe = _Probe(step, value, dot(gradient, direction), gradient)
         if not np.isfinite(value) and is_open:
             step /= 2
         elif not value <= start.value + SUFFICIENT_DECREASE * step * start.slope or (

@@ -21,6 +21,9 @@ DENSE_SHARE = 0.06
 # The numbers gathered for one product stay within a core's own cache.
 GATHERED_NUMBERS = 50_000
 
+# Up to this margin, exponentials can be added up without an overflow.
+MAX_PLAIN_MARGIN = 500
+
 
 class Bands(NamedTuple):
     """A sparse matrix whose non-empty ``lines`` are padded to a few lengths, and lie together by length."""
@@ -59,7 +62,7 @@ def packed(batches: Iterable[pa.RecordBatch], classes: int) -> Iterator[pa.Recor
 
 def unpacked(blob: bytes) -> Tile:
     labels, common, dense, by_row, by_bucket = pickle.loads(blob)
-    return Tile(labels.astype(np.intp), common, dense.astype(np.float64), Bands(*by_row), Bands(*by_bucket))
+    return Tile(labels.astype(np.intp), common, dense, Bands(*by_row), Bands(*by_bucket))
 
 
 def tallies(tiles: Iterable[Tile], width: int, classes: int) -> np.ndarray:
@@ -67,68 +70,98 @@ def tallies(tiles: Iterable[Tile], width: int, classes: int) -> np.ndarray:
     labels, moments = np.zeros(classes), np.zeros((3, width))
     for tile in tiles:
         labels += np.bincount(tile.labels, minlength=classes)
+        counts, dense = tile.by_row.counts.astype(np.float64), tile.dense.astype(np.float64)
         for moment, term in zip(moments, (np.sign, np.positive, np.square), strict=True):
-            moment += np.bincount(tile.by_row.positions, term(tile.by_row.counts.astype(np.float64)), width)
-            moment[tile.common] += term(tile.dense).sum(axis=0)
+            moment += np.bincount(tile.by_row.positions, term(counts), width)
+            moment[tile.common] += term(dense).sum(axis=0)
     return np.concatenate([labels, moments.ravel()])
 
 
-def loss_sums(tiles: Iterable[Tile], weights: np.ndarray) -> np.ndarray:
-    """The summed log loss of several softmax models, and its gradient.
+def loss_sums(tiles: Iterable[Tile], weights: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient and the summed log loss of several softmax models: the slots that these rows reach, and their sums.
 
-    ``weights`` is indexed by bucket, class and model, with the intercepts as a last bucket. The result has their
-    gradient and one more bucket, which holds each model's loss under class 0.
+    ``weights`` is indexed by slot, class and model, and ``slots`` has each bucket's slot. Class 0 is left out: its
+    margin is 0. The last slot holds the intercepts. The sums have one more, with each model's loss in first place.
     """
-    sums = np.zeros((len(weights) + 1, *weights.shape[1:]))
+    by_slot = weights.reshape(len(weights), -1)
+    sums, reached = np.zeros((len(weights) + 1, by_slot.shape[1])), np.zeros(len(weights) + 1, bool)
     for tile in tiles:
-        errors, rows = _margins(tile, weights), np.arange(len(tile.labels))
-        errors -= errors.max(axis=0)
-        np.exp(errors, out=errors)
-        errors /= errors.sum(axis=0)
-        own = errors[tile.labels, :, rows]
-        with np.errstate(divide="ignore"):
-            sums[-1, 0] -= np.log(own).sum(axis=0)
-        errors[tile.labels, :, rows] = own - 1
-        sums[-2] += errors.sum(axis=2)
-        errors, gradient = errors.reshape(-1, len(rows)).T, sums.reshape(len(sums), -1)
-        gradient[tile.common] += tile.dense.T @ errors
-        if tile.by_bucket.shapes:
-            found = _product(tile.by_bucket, np.ascontiguousarray(errors))
-            found += gradient.take(tile.by_bucket.lines, axis=0)
-            gradient[tile.by_bucket.lines] = found
-    return sums
+        common, rare = slots[tile.common], slots[tile.by_bucket.lines]
+        errors, of_common = _rare_margins(tile, by_slot, slots), by_slot[common]
+        gradient = np.zeros_like(of_common)
+        for rows, dense in _strips(tile, by_slot.shape[1]):
+            strip = errors[rows]
+            strip += dense @ of_common
+            sums[-1, : weights.shape[2]] += _turn_into_errors(strip, tile.labels[rows], weights.shape[2])
+            gradient += dense.T @ strip
+        sums[common] += gradient
+        sums[-2] += np.ones(len(errors)) @ errors
+        for lines, found in _products(tile.by_bucket, tile.by_bucket.positions, errors):
+            found += sums.take(rare[lines], axis=0)
+            sums[rare[lines]] = found
+        reached[common] = reached[rare] = True
+    reached[-2:] = True
+    return np.flatnonzero(reached), sums.compress(reached, axis=0)
 
 
 def right_predictions(tiles: Iterable[Tile], weights: np.ndarray) -> np.ndarray:
-    """For each model of ``weights``, laid out as for ``loss_sums``, the rows whose label is its likeliest class."""
-    right = np.zeros(weights.shape[2])
+    """For each model, the rows whose label is its likeliest class.
+
+    ``weights`` is indexed by bucket, class and model, with the intercepts as a last bucket.
+    """
+    right, by_bucket = np.zeros(weights.shape[2]), weights.reshape(len(weights), -1)
     for tile in tiles:
-        right += (_margins(tile, weights).argmax(axis=0) == tile.labels).sum(axis=1)
+        margins = _rare_margins(tile, by_bucket, np.arange(len(weights)))
+        margins += tile.dense.astype(np.float64) @ by_bucket[tile.common]
+        right += (margins.reshape(-1, *weights.shape[1:]).argmax(axis=1) == tile.labels[:, None]).sum(axis=0)
     return right
 
 
-def _margins(tile: Tile, weights: np.ndarray) -> np.ndarray:
-    """Indexed by class, model and row. A tile's rows are in the order of its bands, and those in none come last."""
-    by_bucket = weights.reshape(len(weights), -1)
-    margins = by_bucket[tile.common].T @ tile.dense.T
-    margins[:, : len(tile.by_row.lines)] += _product(tile.by_row, by_bucket).T
-    margins += weights[-1].reshape(-1, 1)
-    return margins.reshape(*weights.shape[1:], -1)
-
-
-def _product(bands: Bands, dense: np.ndarray) -> np.ndarray:
-    product = np.empty((len(bands.lines), 1, dense.shape[1]))
-    positions, counts, line, cell = bands.positions.astype(np.intp), bands.counts.astype(np.float64), 0, 0
+def _strips(tile: Tile, columns: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """The dense counts, of so few rows at a time that they and their margins stay in the cache."""
+    height = max(1, GATHERED_NUMBERS // (len(tile.common) + columns))
+    for first in range(0, len(tile.labels), height):
+        yield slice(first, first + height), tile.dense[first : first + height].astype(np.float64)
+
+
+def _rare_margins(tile: Tile, weights: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Each row's margins without the common buckets. Rows are in the order of their bands, those in none last."""
+    margins = np.empty((len(tile.labels), weights.shape[1]))
+    for rows, found in _products(tile.by_row, slots.take(tile.by_row.positions), weights):
+        np.add(found, weights[-1], out=margins[rows])
+    margins[len(tile.by_row.lines) :] = weights[-1]
+    return margins
+
+
+def _turn_into_errors(margins: np.ndarray, labels: np.ndarray, models: int) -> np.ndarray:
+    """Overwrite ``margins`` by the probabilities, less 1 for the true class, and return each model's summed loss."""
+    chances, rows = np.zeros((margins.shape[1] // models + 1, models, len(labels))), np.arange(len(labels))
+    others = chances[1:].reshape(-1, len(labels))
+    others[:] = margins.T
+    if not others.max() <= MAX_PLAIN_MARGIN:
+        chances -= chances.max(axis=0)
+    np.exp(chances, out=chances)
+    chances *= 1 / chances.sum(axis=0)
+    places = labels * chances[0].size + rows + np.arange(models)[:, None] * len(labels)
+    own = chances.take(places)
+    chances.ravel()[places] = own - 1
+    margins[:] = others.T
+    with np.errstate(divide="ignore"):
+        return -np.log(own).sum(axis=1)
+
+
+def _products(bands: Bands, positions: np.ndarray, dense: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The product of ``bands`` and the rows of ``dense`` at their ``positions``, a few lines at a time."""
+    positions, counts, line, cell = positions.astype(np.intp, copy=False), bands.counts.astype(np.float64), 0, 0
     for height, length in bands.shapes:
         most = max(1, GATHERED_NUMBERS // (length * dense.shape[1]))
         for first in range(0, height, most):
             taken = min(most, height - first)
             cells = slice(cell, cell + taken * length)
-            gathered = dense.take(positions[cells], axis=0).reshape(taken, length, -1)
+            gathered = dense.take(positions[cells], axis=0, mode="clip").reshape(taken, length, -1)
             multiply = np.matmul if length > 1 else np.multiply
-            multiply(counts[cells].reshape(taken, 1, length), gathered, out=product[line : line + taken])
+            yield slice(line, line + taken), multiply(counts[cells].reshape(taken, 1, length), gathered)[:, 0]
             line, cell = line + taken, cells.stop
-    return product[:, 0]
 
 
 def _packed(fold: int, batches: list[pa.RecordBatch], classes: int) -> pa.RecordBatch:

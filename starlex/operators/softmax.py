@@ -4,6 +4,10 @@ MLlib decodes, summarizes, scales and packs the rows anew for every fit, and eac
 Here the counts are packed once for all folds and penalties. The idf and the standardization scale the weights
 instead of the rows, and a pass gives every penalty its next gradient. Objective, starting point and steps are
 MLlib's, so the models equal its own up to rounding.
+
+A bucket's weights add up to 0 over the classes at the start and after every step, so one class need not be kept.
+The optimizer works in an orthonormal basis of such weights, which changes none of its steps, and the tasks get
+each class's lead over class 0.
 """
 
 from __future__ import annotations
@@ -11,11 +15,12 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from operator import add
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +32,16 @@ from starlex.runtime import held
 cloudpickle.register_pickle_by_value(tiles)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The optimizer's corrections, points and gradients take about this many bytes per coefficient and penalty.
+# The optimizer's corrections, points and gradients take about this many bytes per kept coefficient and penalty.
 BYTES_PER_COEFFICIENT = 240
 
 # Larger partial sums are added up by the executors, a slab of them in each task.
 MAX_COLLECTED_NUMBERS = 6_000_000
 NUMBERS_PER_SLAB = 500_000
 
+# Part of a matrix: the ascending numbers of some lines, and those lines. The others are 0.
+Lines = tuple[np.ndarray, np.ndarray]
+
 
 class Fit(NamedTuple):
     """The ``weights`` of TF-IDF values by bucket and class, their ``idf``, and the objective at each iteration."""
@@ -65,43 +73,59 @@ def fit(
     packed: DataFrame, width: int, classes: int, penalties: Sequence[float], max_iter: int, tolerance: float
 ) -> list[Fit]:
     """Fit the idf of the ``packed`` rows, and one model for each of ``penalties``."""
-    blobs = packed.select("tile").rdd
+    # Cached in the form in which tasks receive them, the tiles are not converted again for every pass.
+    blobs = packed.select("tile").rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        return _fit(blobs, width, classes, penalties, max_iter, tolerance)
+    finally:
+        blobs.unpersist()
+
+
+def _fit(
+    blobs: RDD, width: int, classes: int, penalties: Sequence[float], max_iter: int, tolerance: float
+) -> list[Fit]:
     tallies = _total(blobs, lambda own: tiles.tallies(own, width, classes), classes + 3 * width)
     labels, (documents, sums, squares) = tallies[:classes], tallies[classes:].reshape(3, width)
     n_rows = labels.sum()
     idf = np.log((n_rows + 1) / (documents + 1))
     deviations = idf * np.sqrt(np.maximum(squares - sums * sums / n_rows, 0) / max(n_rows - 1, 1))
-    # The other buckets have no gradient and keep the weight 0.
+    # The other buckets have no gradient and keep the weight 0. They share a spare slot before the intercepts.
     used = np.flatnonzero(deviations)
-    scales = (idf[used] / deviations[used])[:, None]
-    means = sums[used] / n_rows
+    scales = np.append(idf[used] / deviations[used], [0, 1])
+    means = np.append(sums[used] / n_rows, [0, 0])
+
+    def leads(rows: np.ndarray) -> np.ndarray:
+        """From the optimizer's basis to the leads over class 0. It is symmetric, so it also takes gradients back."""
+        return rows + rows.sum(axis=0) / (np.sqrt(classes) + 1)
 
     def on_counts(point: np.ndarray) -> np.ndarray:
-        """A point has the weights of centered, standardized values, and then the intercepts."""
-        weights = point.reshape(-1, classes).copy()
-        weights[:-1] *= scales
-        weights[-1] -= means @ weights[:-1]
+        """A point has, class by class, the weights of centered, standardized values and then the intercept."""
+        weights = leads(point.reshape(classes - 1, -1))
+        weights *= scales
+        weights[:, -1] -= [lbfgs.dot(means, row) for row in weights]
         return weights
 
     def measure(points: dict[int, np.ndarray]) -> list[lbfgs.Measured]:
-        weights = np.stack([on_counts(point) for point in points.values()], axis=2)
+        weights = np.stack([on_counts(point) for point in points.values()], axis=1).transpose(2, 0, 1)
         totals, measured = _loss_sums(blobs, weights, used, width), []
         for model, (number, point) in enumerate(points.items()):
-            gradient, penalized = totals[:-1, :, model] / n_rows, point[:-classes]
-            gradient[:-1] -= np.outer(means, gradient[-1])
-            gradient[:-1] *= scales
-            gradient[:-1] += penalties[number] * penalized.reshape(-1, classes)
-            loss = totals[-1, 0, model] / n_rows
-            measured.append((loss + penalties[number] / 2 * (penalized @ penalized), gradient.ravel()))
+            gradient, penalized = np.divide(totals[:-1, :, model].T, n_rows, order="C"), point.copy()
+            gradient -= np.outer(gradient[:, -1], means)
+            gradient *= scales
+            penalized.reshape(classes - 1, -1)[:, -1] = 0
+            loss = totals[-1, 0, model] / n_rows + penalties[number] / 2 * lbfgs.dot(penalized, penalized)
+            measured.append((loss, leads(gradient).ravel() + penalties[number] * penalized))
         return measured
 
     def as_fit(minimum: lbfgs.Minimum) -> Fit:
-        found, weights = on_counts(minimum.point), np.zeros((width, classes))
-        weights[used] = found[:-1] / idf[used, None]
-        return Fit(idf, weights, found[-1] - found[-1].mean(), minimum.history)
-
-    start, priors = np.zeros((len(used) + 1, classes)), np.log1p(np.trim_zeros(labels, "b"))
-    start[-1, : len(priors)] = priors - priors.mean()
+        found, weights = np.pad(on_counts(minimum.point).T, [(0, 0), (1, 0)]), np.zeros((width, classes))
+        found -= found.mean(axis=1, keepdims=True)
+        weights[used] = found[:-2] / idf[used, None]
+        return Fit(idf, weights, found[-1], minimum.history)
+
+    priors = np.log1p(np.trim_zeros(labels, "b"))
+    priors, start = np.pad(priors - priors.mean(), (0, classes - len(priors))), np.zeros((classes - 1, len(scales)))
+    start[:, -1] = priors[1:] - priors[0] / (np.sqrt(classes) + 1)
     if np.count_nonzero(labels) == 1:
         # The start already predicts the only label, and the objective has no minimum.
         return [as_fit(lbfgs.Minimum(start.ravel(), [0.0]))] * len(penalties)
@@ -120,28 +144,61 @@ def right_predictions(packed: DataFrame, fits: Sequence[Fit]) -> list[int]:
 
 
 def _loss_sums(blobs: RDD, weights: np.ndarray, used: np.ndarray, width: int) -> np.ndarray:
-    """``tiles.loss_sums`` over all tiles. Only the ``used`` buckets travel, in either direction."""
-    shared, shape = blobs.context.broadcast((weights, used)), weights.shape[1:]
-
-    def partial(own: Iterable[tiles.Tile]) -> np.ndarray:
+    """``tiles.loss_sums`` over all tiles. Only the ``used`` buckets go out, and only those a task reaches return."""
+    models = weights.shape[2]
+    # All penalties start alike and try the same first step.
+    if all(np.array_equal(weights[:, :, 0], weights[:, :, model]) for model in range(1, models)):
+        weights = weights[:, :, :1]
+    shared = blobs.context.broadcast((np.ascontiguousarray(weights), used.astype(np.int32)))
+
+    def partial(own: Iterable[tiles.Tile]) -> Lines:
         known, buckets = shared.value
-        spread = np.zeros((width + 1, *shape))
-        spread[np.append(buckets, width)] = known
-        return tiles.loss_sums(own, spread)[np.append(buckets, [width, width + 1])].ravel()
+        slots = np.full(width, len(buckets))
+        slots[buckets] = np.arange(len(buckets))
+        return tiles.loss_sums(own, known, slots)
 
     try:
-        return _total(blobs, partial, weights.size).reshape(-1, *shape)
+        totals = _total_lines(blobs, partial, len(weights) + 1, weights[0].size).reshape(-1, *weights.shape[1:])
     finally:
         shared.destroy()
+    return np.broadcast_to(totals, (*totals.shape[:2], models))
 
 
 def _total(blobs: RDD, partial: Callable[[Iterable[tiles.Tile]], np.ndarray], size: int) -> np.ndarray:
-    """The sum of each partition's ``partial`` result, an array of about ``size`` numbers."""
+    """The sum of each partition's ``partial`` result, an array of ``size`` numbers."""
+
+    def non_zero(own: Iterable[tiles.Tile]) -> Lines:
+        found = partial(own)
+        return np.flatnonzero(found).astype(np.int32), found[found != 0, None]
+
+    return _total_lines(blobs, non_zero, size, 1).ravel()
+
+
+def _total_lines(blobs: RDD, partial: Callable[[Iterable[tiles.Tile]], Lines], height: int, length: int) -> np.ndarray:
+    """The sum of each partition's ``partial`` result, a matrix of ``height`` lines of ``length`` numbers."""
     parts = blobs.mapPartitions(lambda rows: [partial(tiles.unpacked(row.tile) for row in rows)])
-    if size * blobs.getNumPartitions() <= MAX_COLLECTED_NUMBERS:
-        return parts.reduce(add)
-    slabs = -(-size // NUMBERS_PER_SLAB)
-    summed = parts.flatMap(lambda part: enumerate(np.array_split(part, slabs))).reduceByKey(add, slabs, int)
-    found = summed.collectAsMap()
+    if height * length * blobs.getNumPartitions() <= MAX_COLLECTED_NUMBERS:
+        return _added(parts.collect(), height, length)
+    slabs = -(-height * length // NUMBERS_PER_SLAB)
+    edges = np.arange(slabs + 1) * height // slabs
+
+    def split(part: Lines) -> Iterator[tuple[int, Lines]]:
+        lines, sums = part
+        for slab, (first, end) in enumerate(pairwise(np.searchsorted(lines, edges))):
+            yield slab, (lines[first:end] - edges[slab], sums[first:end])
+
+    def add_up(pieces: Iterable[tuple[int, Lines]]) -> Iterator[np.ndarray]:
+        for slab, own in groupby(pieces, itemgetter(0)):
+            yield _added(map(itemgetter(1), own), edges[slab + 1] - edges[slab], length)
+
+    summed = parts.flatMap(split).partitionBy(slabs, int).mapPartitions(add_up)
+    found = summed.collect()
     summed.cleanShuffleDependencies()
-    return np.concatenate([found[slab] for slab in range(slabs)])
+    return np.concatenate(found)
+
+
+def _added(parts: Iterable[Lines], height: int, length: int) -> np.ndarray:
+    total = np.zeros((height, length))
+    for lines, sums in parts:
+        total[lines] = total.take(lines, axis=0) + sums
+    return total

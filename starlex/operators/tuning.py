@@ -293,7 +293,7 @@ class _Folds:
     ) -> list[Trial]:
         """The trials of one width. A team is as many of a fold's candidates as may be fitted at a time."""
         base = replace(self._grid.base, num_features=width)
-        state = base.num_coefficients * softmax.BYTES_PER_COEFFICIENT
+        state = width * (base.num_classes - 1) * softmax.BYTES_PER_COEFFICIENT
         at_once = parallelism or max(1, optimizer_memory(self._spark) // state)
         teams = []
         for fold in range(self._grid.folds):

@@ -2,6 +2,8 @@
 
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
@@ -92,3 +94,38 @@ def test_the_winners_trials_predict_their_folds_without_new_fits(learnable, pass
     monkeypatch.setattr(tuning, "fit_counts", lambda *_, **__: pytest.fail("a fold was fitted again"))
     reused = tuning.out_of_fold_predictions(learnable, tuned.settings, GRID.folds, models=tuned.fold_models)
     assert rows_of(reused) == refitted
+
+
+@pytest.mark.parametrize("size", [0.1, 150.0], ids=["ordinary margins", "margins that overflow"])
+def test_a_task_returns_only_the_buckets_that_its_rows_reach(size):
+    random, width = np.random.default_rng(3), 1000
+    counts, labels = np.zeros((60, width)), np.arange(60) % 3
+    counts[1:, 7], counts[np.arange(1, 60), random.integers(100, 160, 59)] = 1, 2
+    used = [np.flatnonzero(row) for row in counts]
+    cells = {"buckets": used, "counts": [row[at] for row, at in zip(counts, used, strict=True)]}
+    batches = tiles.packed([pa.record_batch({"fold": [0] * 60, "label": labels, **cells})], 3)
+    leads = size * (2 + random.random((width + 1, 2, 1)) / 10)
+    leads[-1] = 0
+    own = (tiles.unpacked(batch["tile"][0].as_py()) for batch in batches)
+    reached, sums = tiles.loss_sums(own, leads, np.arange(width))
+
+    margins = np.pad(counts @ leads[:-1, :, 0], [(0, 0), (1, 0)])
+    chances = np.exp(margins - np.logaddexp.reduce(margins, axis=1, keepdims=True))
+    errors = (chances - np.eye(3)[labels])[:, 1:]
+    assert reached.tolist() == [*np.flatnonzero(counts.any(axis=0)), width, width + 1]
+    assert sums[:-1] == pytest.approx(np.vstack([counts.T @ errors, errors.sum(axis=0)])[reached[:-1]])
+    with np.errstate(divide="ignore"):
+        assert sums[-1, 0] == pytest.approx(-np.log(chances[np.arange(60), labels]).sum())
+
+
+def test_passes_leave_out_one_class_and_measure_equal_models_once(learnable, passes, monkeypatch):
+    lengths, total_lines = [], softmax._total_lines
+
+    def recording(blobs, partial, height, length):
+        lengths.append(length)
+        return total_lines(blobs, partial, height, length)
+
+    monkeypatch.setattr(softmax, "_total_lines", recording)
+    tuning.cross_validate(learnable, Grid((64,), (0.1, 0.01), 2, replace(RIDGE, max_iter=2)), shards=2, max_fits=2)
+    gradients, kept = [length for length in lengths if length > 1], RIDGE.num_classes - 1
+    assert gradients[:2] == [kept, kept] and max(gradients) == 2 * kept
