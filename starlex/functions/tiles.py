@@ -44,8 +44,8 @@ class Tile(NamedTuple):
     by_bucket: Bands
 
 
-def packed(batches: Iterable[pa.RecordBatch], classes: int) -> Iterator[pa.RecordBatch]:
-    """Turn rows of ``(fold, label, buckets, counts)`` into rows of ``TILE_SCHEMA``."""
+def packed(batches: Iterable[pa.RecordBatch], classes: int, width: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Turn rows of ``(fold, label, buckets, counts)`` into rows of ``TILE_SCHEMA``, with buckets modulo ``width``."""
     waiting, cells = defaultdict(list), defaultdict(int)
     for batch in batches:
         folds = batch["fold"].to_numpy()
@@ -55,9 +55,9 @@ def packed(batches: Iterable[pa.RecordBatch], classes: int) -> Iterator[pa.Recor
             cells[fold] += len(own) + len(own["buckets"].flatten())
             if cells[fold] >= TILE_CELLS:
                 cells[fold] = 0
-                yield _packed(fold, waiting.pop(fold), classes)
+                yield _packed(fold, waiting.pop(fold), classes, width)
     for fold, rest in waiting.items():
-        yield _packed(fold, rest, classes)
+        yield _packed(fold, rest, classes, width)
 
 
 def unpacked(blob: bytes) -> Tile:
@@ -104,17 +104,20 @@ def loss_sums(tiles: Iterable[Tile], weights: np.ndarray, slots: np.ndarray) ->
     return np.flatnonzero(reached), sums.compress(reached, axis=0)
 
 
-def right_predictions(tiles: Iterable[Tile], weights: np.ndarray) -> np.ndarray:
-    """For each model, the rows whose label is its likeliest class.
+def confusions(tiles: Iterable[Tile], weights: np.ndarray) -> np.ndarray:
+    """The number of rows by model, label and likeliest class.
 
     ``weights`` is indexed by bucket, class and model, with the intercepts as a last bucket.
     """
-    right, by_bucket = np.zeros(weights.shape[2]), weights.reshape(len(weights), -1)
+    _, classes, models = weights.shape
+    cells, by_bucket = np.zeros(models * classes * classes), weights.reshape(len(weights), -1)
     for tile in tiles:
         margins = _rare_margins(tile, by_bucket, np.arange(len(weights)))
         margins += tile.dense.astype(np.float64) @ by_bucket[tile.common]
-        right += (margins.reshape(-1, *weights.shape[1:]).argmax(axis=1) == tile.labels[:, None]).sum(axis=0)
-    return right
+        likeliest = margins.reshape(-1, classes, models).argmax(axis=1)
+        places = (np.arange(models) * classes + tile.labels[:, None]) * classes + likeliest
+        cells += np.bincount(places.ravel(), minlength=len(cells))
+    return cells
 
 
 def _strips(tile: Tile, columns: int) -> Iterator[tuple[slice, np.ndarray]]:
@@ -164,13 +167,16 @@ def _products(bands: Bands, positions: np.ndarray, dense: np.ndarray) -> Iterato
             line, cell = line + taken, cells.stop
 
 
-def _packed(fold: int, batches: list[pa.RecordBatch], classes: int) -> pa.RecordBatch:
+def _packed(fold: int, batches: list[pa.RecordBatch], classes: int, width: int | None) -> pa.RecordBatch:
     table = pa.Table.from_batches(batches)
     labels, lists = table["label"].to_numpy(), table["buckets"].combine_chunks()
     if not np.isin(labels, np.arange(classes)).all():
         raise ValueError(f"Labels must be whole numbers from 0 to {classes - 1}.")
     sizes, buckets = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
     rows, counts = np.repeat(np.arange(len(labels)), sizes), table["counts"].combine_chunks().flatten().to_numpy()
+    if width and buckets.max(initial=0) >= width:
+        cells, merged = np.unique(rows * width + buckets % width, return_inverse=True)
+        (rows, buckets), counts = np.divmod(cells, width), np.bincount(merged, counts)
     is_common = np.bincount(buckets) > DENSE_SHARE * len(labels)
     counts, in_dense = _narrow(counts), is_common[buckets]
     dense = np.zeros((len(labels), is_common.sum()), counts.dtype)

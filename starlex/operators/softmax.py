@@ -44,19 +44,25 @@ Lines = tuple[np.ndarray, np.ndarray]
 
 
 class Fit(NamedTuple):
-    """The ``weights`` of TF-IDF values by bucket and class, their ``idf``, and the objective at each iteration."""
+    """The ``weights`` of TF-IDF values by bucket and class, their ``idf``, and the objective at each iteration.
+
+    Of the ``n_rows`` that were fitted, ``documents`` has the number that use each bucket.
+    """
 
     idf: np.ndarray
     weights: np.ndarray
     intercepts: np.ndarray
     history: list[float]
+    documents: np.ndarray
+    n_rows: int
 
 
 @contextmanager
-def tiled(counts: DataFrame, classes: int) -> Iterator[DataFrame]:
+def tiled(counts: DataFrame, classes: int, width: int | None = None) -> Iterator[DataFrame]:
     """Rows of ``fold``, ``label`` and sparse ``counts`` as tiles that each have one ``fold``, in the same partitions.
 
-    They are cached while the block runs. Rows without a fold are left out.
+    They are cached while the block runs. Rows without a fold are left out. A ``width`` that divides that of
+    the counts gives the tiles of the same terms hashed into that many buckets.
     """
     cells = counts.where(F.col("fold").isNotNull()).select(
         F.col("fold").cast("int"),
@@ -64,7 +70,7 @@ def tiled(counts: DataFrame, classes: int) -> Iterator[DataFrame]:
         vectors.buckets(COUNTS).alias("buckets"),
         vectors.values(COUNTS).alias("counts"),
     )
-    with held(cells.mapInArrow(lambda batches: tiles.packed(batches, classes), tiles.TILE_SCHEMA)) as packed:
+    with held(cells.mapInArrow(lambda batches: tiles.packed(batches, classes, width), tiles.TILE_SCHEMA)) as packed:
         packed.count()
         yield packed
 
@@ -121,24 +127,31 @@ def _fit(
         found, weights = np.pad(on_counts(minimum.point).T, [(0, 0), (1, 0)]), np.zeros((width, classes))
         found -= found.mean(axis=1, keepdims=True)
         weights[used] = found[:-2] / idf[used, None]
-        return Fit(idf, weights, found[-1], minimum.history)
+        return Fit(idf, weights, found[-1], minimum.history, documents, int(n_rows))
 
     priors = np.log1p(np.trim_zeros(labels, "b"))
     priors, start = np.pad(priors - priors.mean(), (0, classes - len(priors))), np.zeros((classes - 1, len(scales)))
     start[:, -1] = priors[1:] - priors[0] / (np.sqrt(classes) + 1)
     if np.count_nonzero(labels) == 1:
-        # The start already predicts the only label, and the objective has no minimum.
-        return [as_fit(lbfgs.Minimum(start.ravel(), [0.0]))] * len(penalties)
+        # The objective has no minimum. As in MLlib, the only label becomes certain.
+        certain = as_fit(lbfgs.Minimum(start.ravel(), [0.0]))._replace(intercepts=np.where(labels, np.inf, 0))
+        return [certain] * len(penalties)
     return list(map(as_fit, lbfgs.minimize_together([start.ravel()] * len(penalties), measure, max_iter, tolerance)))
 
 
 def right_predictions(packed: DataFrame, fits: Sequence[Fit]) -> list[int]:
     """For each of ``fits``, the number of ``packed`` rows whose label it predicts."""
+    return confusions(packed, fits).trace(axis1=1, axis2=2).tolist()
+
+
+def confusions(packed: DataFrame, fits: Sequence[Fit]) -> np.ndarray:
+    """For each of ``fits``, the number of ``packed`` rows by label and prediction."""
     blobs = packed.select("tile").rdd
     weights = np.stack([np.vstack([one.weights * one.idf[:, None], one.intercepts]) for one in fits], axis=2)
-    shared = blobs.context.broadcast(weights)
+    shared, classes = blobs.context.broadcast(weights), weights.shape[1]
     try:
-        return _total(blobs, lambda own: tiles.right_predictions(own, shared.value), len(fits)).astype(int).tolist()
+        cells = _total(blobs, lambda own: tiles.confusions(own, shared.value), len(fits) * classes * classes)
+        return cells.astype(int).reshape(-1, classes, classes)
     finally:
         shared.destroy()
 

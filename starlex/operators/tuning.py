@@ -3,7 +3,8 @@
 The scores are those of MLlib's ``CrossValidator`` over the same folds, which would tokenize the
 text and fit an idf anew for every candidate and fold. Here the text is read once, all penalties
 share the idf of their width and fold, buckets that no review uses cost the solver nothing, and a
-search can be stopped and resumed. On all but small tables, those penalties also share their passes.
+search can be stopped and resumed. On all but small tables, those penalties also share their passes,
+terms are hashed once for all widths that divide the widest, and the winner is refitted by the same solver.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from itertools import groupby
 from statistics import fmean
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,7 @@ from starlex.operators.training import (
     RIDGE,
     Settings,
     accuracy,
+    as_counts_model,
     as_text_model,
     concurrent_fits,
     fit_counts,
@@ -124,9 +127,7 @@ def tune(
     with _folded(training, grid, key, shards) as folds:
         trials = folds.run_trials(parallelism, record)
         settings = grid.candidates[best_candidate(trials)]
-        counts = folds.counts(settings.num_features)
-        model = fit_counts(counts, settings, folds.n_rows, tasks=shards)
-        cells = materialize(confusion_matrix(predict(model, counts)))
+        model, cells = folds.refit(settings)
     return Tuned(trials, settings, as_text_model(model, settings), folds.n_rows, cells, folds.best_models())
 
 
@@ -211,9 +212,21 @@ def out_of_fold_predictions(
 
 @contextmanager
 def _folded(training: DataFrame, grid: Grid, key: str | None, shards: int | None) -> Iterator[_Folds]:
-    counted = with_counts_at(sharded(with_fold(training, grid.folds, key), shards), grid.widths, grid.base.stop_words)
-    vectors = [counts_at(width) for width in sorted(set(grid.widths))]
-    with held(counted.select("fold", "label", F.xxhash64("label", TEXT).alias("digest"), *vectors)) as rows:
+    dealt, widest = sharded(with_fold(training, grid.folds, key), shards), max(grid.widths)
+
+    def counted(widths: set[int]) -> DataFrame:
+        rows = with_counts_at(dealt, widths, grid.base.stop_words)
+        return rows.select("fold", "label", F.xxhash64("label", TEXT).alias("digest"), *map(counts_at, sorted(widths)))
+
+    # A term's bucket is its hash modulo the width, so tiles can take a divisor's buckets from the widest counts.
+    derived = {width for width in grid.widths if grid.base.is_smooth_softmax and width < widest and not widest % width}
+    with held(counted(set(grid.widths) - derived)) as rows:
+        folds = _Folds(rows, grid, shards)
+        if folds.shares_passes or not derived:
+            yield folds
+            return
+    # MLlib needs vectors of every width, and so few rows are soon counted again.
+    with held(counted(set(grid.widths))) as rows:
         yield _Folds(rows, grid, shards)
 
 
@@ -222,20 +235,34 @@ def _counts(rows: DataFrame, width: int) -> DataFrame:
 
 
 class _Folds:
-    """The cached count vectors of a training set at every width of a grid."""
+    """The cached count vectors of a training set at every width of a grid, or at a multiple of it."""
 
     def __init__(self, rows: DataFrame, grid: Grid, shards: int | None):
         self._rows, self._grid, self._shards, self._spark = rows, grid, shards, rows.sparkSession
         totals = rows.groupBy("fold").agg(F.count("*"), F.sum(F.col("digest").cast("decimal(38,0)"))).collect()
         self._sizes = {fold: size for fold, size, _ in totals}
         self.n_rows = sum(self._sizes.values())
+        self.shares_passes = self.n_rows >= MIN_ROWS_TO_SHARE_PASSES and grid.base.is_smooth_softmax
         self._fits: dict[tuple[int, int], softmax.Fit] = {}
         # Sums of row digests ignore order and layout, but change with any label, text or fold.
         described = json.dumps([sorted(map(tuple, totals)), asdict(grid)], default=str)
         self._fingerprint = hashlib.sha256(described.encode()).hexdigest()
 
-    def counts(self, width: int) -> DataFrame:
-        return _counts(self._rows, width)
+    def refit(self, settings: Settings) -> tuple[PipelineModel, DataFrame]:
+        """The model of all rows, which scores ``counts``, and its confusion matrix on them."""
+        width, classes = settings.num_features, settings.num_classes
+        counts = self._counts_covering(width)
+        if not self.shares_passes:
+            model = fit_counts(counts, settings, self.n_rows, tasks=self._shards)
+            return model, materialize(confusion_matrix(predict(model, counts)))
+        tasks = self._shards or solver_tasks(self._spark, self.n_rows, settings.num_coefficients)
+        with softmax.tiled(counts.withColumn("fold", F.lit(0)).coalesce(tasks), classes, width) as packed:
+            [fit] = softmax.fit(packed, width, classes, [settings.reg_param], settings.max_iter, settings.tolerance)
+            [matrix] = softmax.confusions(packed, [fit])
+        found = [(*cell, matrix.item(*cell)) for cell in np.argwhere(matrix).tolist()]
+        cells = small_table(self._spark, found, "label int, prediction int, n bigint")
+        label = F.col("label").cast(counts.schema["label"].dataType)
+        return as_counts_model(fit, settings), cells.withColumn("label", label)
 
     def best_models(self) -> dict[int, PipelineModel]:
         """The best candidate's models from shared passes, by held-out fold. Their weights include the idf."""
@@ -263,7 +290,7 @@ class _Folds:
                 filesystem.publish(self._spark, f"{folder}/{candidate}-{fold}.json", json.dumps(trial._asdict()))
             return trial
 
-        if self.n_rows < MIN_ROWS_TO_SHARE_PASSES or not self._grid.base.is_smooth_softmax:
+        if not self.shares_passes:
             return sorted(finished + self._fit_singly(missing, parallelism, finish))
         for width, alike in groupby(missing, lambda todo: candidates[todo[0]].num_features):
             finished += self._fit_together(width, list(alike), parallelism, finish)
@@ -301,7 +328,7 @@ class _Folds:
             teams += [(fold, own[first : first + at_once]) for first in range(0, len(own), at_once)]
         largest = max(len(members) for _, members in teams)
         tasks = self._shards or solver_tasks(self._spark, self.n_rows, base.num_coefficients * largest)
-        with softmax.tiled(self.counts(width).coalesce(tasks), base.num_classes) as packed:
+        with softmax.tiled(self._counts_covering(width).coalesce(tasks), base.num_classes, width) as packed:
             run = partial(self._fit_team, packed, base, finish)
             return sum(concurrently(self._spark, lambda team: run(*team), teams, at_once // largest), [])
 
@@ -318,6 +345,10 @@ class _Folds:
         right = softmax.right_predictions(packed.where(F.col("fold") == fold), fits)
         return [finish(candidate, fold, n / n_validation) for candidate, n in zip(members, right, strict=True)]
 
+    def _counts_covering(self, width: int) -> DataFrame:
+        """The counts of this width if they are cached, and otherwise the widest, which it divides."""
+        return _counts(self._rows, width if counts_at(width) in self._rows.columns else max(self._grid.widths))
+
     def _recorded(self, folder: str) -> list[Trial]:
         if not filesystem.names_in(self._spark, folder):
             return []

@@ -5,11 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from starlex.functions import tiles
-from starlex.operators import softmax, training, tuning
+from starlex.operators import features, softmax, training, tuning
 from starlex.operators.features import COUNTS, with_counts
 from starlex.operators.training import RIDGE
 from starlex.operators.tuning import Grid
@@ -129,3 +130,33 @@ def test_passes_leave_out_one_class_and_measure_equal_models_once(learnable, pas
     tuning.cross_validate(learnable, Grid((64,), (0.1, 0.01), 2, replace(RIDGE, max_iter=2)), shards=2, max_fits=2)
     gradients, kept = [length for length in lengths if length > 1], RIDGE.num_classes - 1
     assert gradients[:2] == [kept, kept] and max(gradients) == 2 * kept
+
+
+@pytest.mark.parametrize("labels", ["label", "4"], ids=["plain", "one label"])
+def test_a_large_search_hashes_once_and_refits_the_model_of_mllib(spark, learnable, monkeypatch, tmp_path, labels):
+    grid = Grid((128, 3, 256), (0.01,), 2, GRID.base)
+    rows = learnable.selectExpr("review_id % 2 AS fold", f"{labels} AS label", "review_body")
+    stock = tuning.tune(rows, grid, key=None, shards=2)
+    hashed, hash_terms = [], features.hash_terms
+
+    def recording(terms, width, output):
+        hashed.append(width)
+        return hash_terms(terms, width, output)
+
+    monkeypatch.setattr(features, "hash_terms", recording)
+    monkeypatch.setattr(tuning, "MIN_ROWS_TO_SHARE_PASSES", 0)
+    monkeypatch.setattr(LogisticRegression, "fit", lambda *_: pytest.fail("the counts were decoded for MLlib"))
+    tuned = tuning.tune(rows, grid, key=None, shards=2)
+    assert hashed == [3, 256]
+    assert (tuned.trials, tuned.settings, tuned.n_rows) == (stock.trials, stock.settings, stock.n_rows)
+    assert (tuned.cells.dtypes, rows_of(tuned.cells)) == (stock.cells.dtypes, rows_of(stock.cells))
+    for report in (training.coefficients, training.objective_history):
+        found, expected = ({row[:-1]: row[-1] for row in report(spark, one.model).collect()} for one in (tuned, stock))
+        assert found == pytest.approx(expected, abs=1e-9)
+
+    tuned.model.save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    (*_, idf, classifier), stock_idf = loaded.stages, stock.model.stages[-2]
+    assert (list(idf.docFreq), idf.numDocs) == (list(stock_idf.docFreq), stock_idf.numDocs)
+    assert (classifier.getRegParam(), classifier.getMaxIter()) == (0.01, grid.base.max_iter)
+    assert training.accuracy(loaded, rows) == training.accuracy(stock.model, rows)
